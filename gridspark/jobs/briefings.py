@@ -28,25 +28,21 @@ PRIVATE_OUTBOX = "private/outbox"
 
 def brief_evening(warehouse: Warehouse, run_time: datetime, first_day: date | None = None) -> DataFrame:
     """Brief the days from ``first_day``, by default all history, through the day after the run."""
-    last_day = delivery_day(run_time)
-    hours = _market_hours(warehouse, first_day, last_day)
-    figures = briefing.evening_briefing(warehouse.read(PRICE_AREAS), hours, first_day, last_day)
-    days = Period.of_dates(first_day, last_day)
-    return _store_by_status(warehouse, figures, days, EVENING_BRIEFINGS, NO_DATA_ALERTS)
+    days = first_day, delivery_day(run_time)
+    return _store_evening(warehouse, _market_hours(warehouse, *days), *days)
 
 
-def brief_morning(warehouse: Warehouse, first_day: date | None = None, last_day: date | None = None) -> DataFrame:
+def brief_morning(
+    warehouse: Warehouse, first_day: date | None = None, last_day: date | None = None
+) -> DataFrame:
     """Brief the newest predictions for the given days, by default all, and report incomplete ones."""
-    figures = briefing.forecast_briefing(_predicted_hours(warehouse, first_day, last_day))
-    days = Period.of_dates(first_day, last_day)
-    return _store_by_status(warehouse, figures, days, FORECAST_BRIEFINGS, INCOMPLETE_FORECASTS)
+    return _store_morning(warehouse, _predicted_hours(warehouse, first_day, last_day), first_day, last_day)
 
 
 def queue_evening_messages(warehouse: Warehouse, first_day: date | None, last_day: date) -> DataFrame:
-    """Put the evening briefings in the public outbox and the no-data warnings in the private one."""
-    hours = _market_hours(warehouse, first_day, last_day)
-    figures = briefing.evening_briefing(warehouse.read(PRICE_AREAS), hours, first_day, last_day)
-    with cached(hours), cached(figures):
+    """Brief the days, then queue them in the public outbox and no-data warnings in the private one."""
+    with cached(_market_hours(warehouse, first_day, last_day)) as hours:
+        figures = _store_evening(warehouse, hours, first_day, last_day)
         briefs = messages.evening_messages(figures, briefing.evening_hour_table(hours))
         outboxes = {
             f"{PUBLIC_OUTBOX}/{messages.EVENING}": briefs,
@@ -56,11 +52,12 @@ def queue_evening_messages(warehouse: Warehouse, first_day: date | None, last_da
 
 
 def queue_morning_messages(warehouse: Warehouse, first_day: date | None, last_day: date) -> DataFrame:
-    """Put the morning briefings in the private outbox."""
-    hours = _predicted_hours(warehouse, first_day, last_day)
-    briefs = messages.morning_messages(briefing.forecast_briefing(hours), briefing.forecast_hour_table(hours))
-    outboxes = {f"{PRIVATE_OUTBOX}/{messages.MORNING}": briefs}
-    return _queue(warehouse, outboxes, Period.of_dates(first_day, last_day))
+    """Brief the predictions for the days, then queue the complete ones in the private outbox."""
+    with cached(_predicted_hours(warehouse, first_day, last_day)) as hours:
+        figures = _store_morning(warehouse, hours, first_day, last_day)
+        briefs = messages.morning_messages(figures, briefing.forecast_hour_table(hours))
+        outboxes = {f"{PRIVATE_OUTBOX}/{messages.MORNING}": briefs}
+        return _queue(warehouse, outboxes, Period.of_dates(first_day, last_day))
 
 
 def _market_hours(warehouse: Warehouse, first_day: date | None, last_day: date) -> DataFrame:
@@ -74,6 +71,17 @@ def _predicted_hours(warehouse: Warehouse, first_day: date | None, last_day: dat
     return briefing.predicted_hours(newest_receipts(receipts))
 
 
+def _store_evening(warehouse: Warehouse, hours: DataFrame, first_day: date | None, last_day: date):
+    figures = briefing.evening_briefing(warehouse.read(PRICE_AREAS), hours, first_day, last_day)
+    days = Period.of_dates(first_day, last_day)
+    return _store_by_status(warehouse, figures, days, EVENING_BRIEFINGS, NO_DATA_ALERTS)
+
+
+def _store_morning(warehouse: Warehouse, hours: DataFrame, first_day: date | None, last_day: date | None):
+    figures, days = briefing.forecast_briefing(hours), Period.of_dates(first_day, last_day)
+    return _store_by_status(warehouse, figures, days, FORECAST_BRIEFINGS, INCOMPLETE_FORECASTS)
+
+
 def _store_by_status(warehouse: Warehouse, figures: DataFrame, days: Period, briefs: str, faults: str):
     briefed = F.col("status") == "ok"
     status_columns = figures.columns[: figures.columns.index("hours") + 1]

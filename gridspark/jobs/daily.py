@@ -1,8 +1,9 @@
 """One market day from the morning's weather to the night's compaction, resumable step by step."""
 
-from collections.abc import Callable
-from datetime import date, time
+from collections.abc import Callable, Sequence
+from datetime import date, datetime, time
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,86 +20,91 @@ from gridspark.sources.warehouse import Warehouse
 # wind forecast, which is published late.
 MORNING_RUN = time(8, 15)
 EVENING_RUN = time(22, 15)
+LAST_STEP = "compaction"
 
 CYCLE_LOG = Table(
     "cycle_log",
-    {"cycle_day": "date", "step_number": "int", "step": "string", "items": "bigint", "unit": "string"},
+    {"cycle_day": "date", "stage": "int", "step": "string", "items": "bigint", "unit": "string"},
     key=("cycle_day", "step"),
 )
 
 
-def run_daily_cycle(warehouse: Warehouse, day: date, last_step: str | None = None) -> DataFrame:
+class Step(NamedTuple):
+    """``action`` returns how many ``unit`` it handled. Steps of one stage run side by side."""
+
+    stage: int
+    name: str
+    unit: str
+    action: Callable[[], int]
+
+
+def run_daily_cycle(warehouse: Warehouse, day: date, morning_only: bool = False) -> DataFrame:
     """Run the day's steps that are not logged as done, and return the day's log.
 
     Each step sees only the responses fetched before its run time. A step is logged after it has
     finished and can be repeated safely, so a rerun after a stop picks up where that one ended.
-    With ``last_step="morning_briefing"`` only the morning half runs.
     """
-    steps = _Day(warehouse, day).steps()
-    if last_step and last_step not in steps:
-        raise ValueError(f"{last_step!r} is none of the steps: {', '.join(steps)}.")
 
-    def logged() -> DataFrame:
+    def log_of_day() -> DataFrame:
         return warehouse.read(CYCLE_LOG).where(F.col("cycle_day") == day)
 
-    done = {row.step for row in logged().select("step").collect()}
-    for number, (name, (action, unit)) in enumerate(steps.items(), start=1):
-        if name not in done:
-            line = (day, number, name, action(), unit)
-            warehouse.append(CYCLE_LOG, report_frame(warehouse.spark, [line], CYCLE_LOG.schema))
-        if name == last_step:
-            break
-    return logged()
-
-
-class _Day:
-    def __init__(self, warehouse: Warehouse, day: date):
-        self.warehouse = warehouse
-        self.tomorrow = day + DAY
-        self.morning = local_instant(day, MORNING_RUN)
-        self.evening = local_instant(day, EVENING_RUN)
-        finished = (F.col("step") == "compaction") & (F.col("cycle_day") < day)
-        self.previous_day = warehouse.read(CYCLE_LOG).where(finished).select(F.max("cycle_day")).first()[0]
-
-    def steps(self) -> dict[str, tuple[Callable[[], int], str]]:
-        """In order: each step's action, and the unit of the number that it returns."""
-        return {
-            "weather": (partial(self.load, [WEATHER_FEED], MORNING_RUN, self.morning), "rows upserted"),
-            "gas": (partial(self.load, [GAS_FEED], MORNING_RUN, self.morning), "rows upserted"),
-            "missed_prices": (partial(self.load, [PRICE_FEED], EVENING_RUN, self.morning), "rows upserted"),
-            "forecast": (self.forecast, "receipts"),
-            "morning_briefing": (self.brief_morning, "messages"),
-            "nightly_load": (partial(self.load, MARKET_FEEDS, EVENING_RUN, self.evening), "rows upserted"),
-            "rollup_refresh": (self.refresh, "rollups"),
-            "evening_briefing": (self.brief_evening, "messages"),
-            "compaction": (partial(compaction.compact_history, self.warehouse, self.evening), "months"),
-        }
-
-    def load(self, feeds: list[Feed], usual_time: time, until) -> int:
-        """Load what has landed since the last finished cycle, whichever months it is about."""
-        since = self.previous_day and local_instant(self.previous_day, usual_time)
-        reports = ingest.load_feeds(self.warehouse, feeds, fetched=Period(since, until))
-        return sum(report.total.upserted for report in reports)
-
-    def forecast(self) -> int:
-        return forecast.forecast_tomorrow(self.warehouse, self.morning).count()
-
-    def brief_morning(self) -> int:
-        figures = partial(briefings.brief_morning, self.warehouse, self.tomorrow, self.tomorrow)
-        return self._brief(figures, briefings.queue_morning_messages)
-
-    def brief_evening(self) -> int:
-        figures = partial(briefings.brief_evening, self.warehouse, self.evening, self.tomorrow)
-        return self._brief(figures, briefings.queue_evening_messages)
-
-    def refresh(self) -> int:
-        """Refresh the rollups, or build them if yesterday's cycle has not left them current."""
-        if self.previous_day == self.tomorrow - 2 * DAY:
-            rollups.refresh_rollups(self.warehouse, self.evening)
+    def run(step: Step) -> None:
+        line = (day, step.stage, step.name, step.action(), step.unit)
+        warehouse.append(CYCLE_LOG, report_frame(warehouse.spark, [line], CYCLE_LOG.schema))
+
+    finished_before = (F.col("step") == LAST_STEP) & (F.col("cycle_day") < day)
+    previous_day = warehouse.read(CYCLE_LOG).where(finished_before).select(F.max("cycle_day")).first()[0]
+    steps = _morning_steps(warehouse, day, previous_day)
+    if not morning_only:
+        steps += _evening_steps(warehouse, day, previous_day)
+
+    done = {row.step for row in log_of_day().select("step").collect()}
+    for stage in sorted({step.stage for step in steps}):
+        due = [step for step in steps if step.stage == stage and step.name not in done]
+        run_together(warehouse.spark, [partial(run, step) for step in due])
+    return log_of_day()
+
+
+def _morning_steps(warehouse: Warehouse, day: date, previous_day: date | None) -> list[Step]:
+    now, tomorrow = local_instant(day, MORNING_RUN), day + DAY
+    since_morning = _since(previous_day, MORNING_RUN, now)
+    since_evening = _since(previous_day, EVENING_RUN, now)
+    brief = partial(briefings.queue_morning_messages, warehouse, tomorrow, tomorrow)
+    return [
+        Step(1, "weather", "rows upserted", partial(_load, warehouse, [WEATHER_FEED], since_morning)),
+        Step(1, "gas", "rows upserted", partial(_load, warehouse, [GAS_FEED], since_morning)),
+        # The forecast needs today's prices even if last night's load did not run.
+        Step(1, "missed_prices", "rows upserted", partial(_load, warehouse, [PRICE_FEED], since_evening)),
+        Step(2, "forecast", "receipts", lambda: forecast.forecast_tomorrow(warehouse, now).count()),
+        Step(3, "morning_briefing", "messages", lambda: brief().count()),
+    ]
+
+
+def _evening_steps(warehouse: Warehouse, day: date, previous_day: date | None) -> list[Step]:
+    now, tomorrow = local_instant(day, EVENING_RUN), day + DAY
+    since_evening = _since(previous_day, EVENING_RUN, now)
+    brief = partial(briefings.queue_evening_messages, warehouse, tomorrow, tomorrow)
+
+    def refresh() -> int:
+        """A refresh looks back only a few days, so after a missed cycle the rollups are rebuilt."""
+        if previous_day == day - DAY:
+            rollups.refresh_rollups(warehouse, now)
         else:
-            rollups.build_rollups(self.warehouse)
+            rollups.build_rollups(warehouse)
         return len(ROLLUPS)
 
-    def _brief(self, store_figures: Callable, queue_messages: Callable) -> int:
-        queue = partial(queue_messages, self.warehouse, self.tomorrow, self.tomorrow)
-        return run_together(self.warehouse.spark, [store_figures, queue])[1].count()
+    return [
+        Step(4, "nightly_load", "rows upserted", partial(_load, warehouse, MARKET_FEEDS, since_evening)),
+        Step(5, "rollup_refresh", "rollups", refresh),
+        Step(5, "evening_briefing", "messages", lambda: brief().count()),
+        Step(6, LAST_STEP, "months", partial(compaction.compact_history, warehouse, now)),
+    ]
+
+
+def _since(previous_day: date | None, run: time, now: datetime) -> Period:
+    return Period(previous_day and local_instant(previous_day, run), now)
+
+
+def _load(warehouse: Warehouse, feeds: Sequence[Feed], fetched: Period) -> int:
+    """Load the responses fetched in the period, whichever months they are about."""
+    return sum(report.total.upserted for report in ingest.load_feeds(warehouse, feeds, fetched=fetched))

@@ -94,7 +94,7 @@ def forecast_tomorrow(warehouse: Warehouse, run_time: datetime) -> DataFrame:
     """Predict tomorrow for every zone with a complete day, store the receipts and return them.
 
     The newest saved model is used; if there is none, one is trained first. The run's ``summary``
-    gives each zone's mean and extremes, which are null for a zone that the model has not seen yet.
+    gives each zone's mean, lowest and highest prediction.
     """
     day = delivery_day(run_time)
     hours = Period.of_local_days(day, day)

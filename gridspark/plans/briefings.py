@@ -51,10 +51,10 @@ def landing_to_briefing(
 
 
 def daily_cycle(
-    spark: SparkSession, data_dir: str, *, day=TOMORROW, last_step=None, warehouse_dir=None
+    spark: SparkSession, data_dir: str, *, day=TOMORROW, morning_only=False, warehouse_dir=None
 ) -> DataFrame:
     """Run a whole day's loads, forecast, briefings and upkeep, and return the log of its steps."""
-    return daily.run_daily_cycle(open_warehouse(spark, data_dir, warehouse_dir), day, last_step)
+    return daily.run_daily_cycle(open_warehouse(spark, data_dir, warehouse_dir), day, morning_only)
 
 
 def briefing_hours(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,40 +16,54 @@ from gridspark.sources.tables import MARKET_TABLES, PRIVATE_CONSUMPTION, Snapsho
 CURRENT_MONTH = month_of(AS_OF)
 
 
-def ingest_spot_prices(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def ingest_spot_prices(
+    spark: SparkSession, data_dir: str, *, first_month=None, last_month=None, warehouse_dir=None
+) -> DataFrame:
     """Load the hourly and quarter-hourly price feeds; return all stored prices, also with VAT."""
-    prices = with_consumer_price(_ingest(spark, data_dir, feeds.PRICE_FEED, **options))
+    prices = with_consumer_price(_ingest(spark, data_dir, feeds.PRICE_FEED, first_month, last_month, warehouse_dir))
     return prices.select("ts", "price_area", "spot_price_dkk_mwh", "price_dkk_kwh", "created_at")
 
 
-def ingest_production_forecasts(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def ingest_production_forecasts(
+    spark: SparkSession, data_dir: str, *, first_month=None, last_month=None, warehouse_dir=None
+) -> DataFrame:
     """Load wind and solar forecasts as one row per hour and zone; return the stored table."""
-    return _ingest(spark, data_dir, feeds.PRODUCTION_FEED, **options)
+    return _ingest(spark, data_dir, feeds.PRODUCTION_FEED, first_month, last_month, warehouse_dir)
 
 
-def ingest_co2(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def ingest_co2(
+    spark: SparkSession, data_dir: str, *, first_month=None, last_month=None, warehouse_dir=None
+) -> DataFrame:
     """Load five-minute carbon intensity, for any zone; return the stored table."""
-    return _ingest(spark, data_dir, feeds.CO2_FEED, **options)
+    return _ingest(spark, data_dir, feeds.CO2_FEED, first_month, last_month, warehouse_dir)
 
 
-def ingest_consumption(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def ingest_consumption(
+    spark: SparkSession, data_dir: str, *, first_month=None, last_month=None, warehouse_dir=None
+) -> DataFrame:
     """Load late and revised household consumption; return the stored table."""
-    return _ingest(spark, data_dir, feeds.CONSUMPTION_FEED, **options)
+    return _ingest(spark, data_dir, feeds.CONSUMPTION_FEED, first_month, last_month, warehouse_dir)
 
 
-def ingest_weather(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def ingest_weather(
+    spark: SparkSession, data_dir: str, *, first_month=None, last_month=None, warehouse_dir=None
+) -> DataFrame:
     """Load archived and live weather forecasts per site; return the stored table."""
-    return _ingest(spark, data_dir, feeds.WEATHER_FEED, **options)
+    return _ingest(spark, data_dir, feeds.WEATHER_FEED, first_month, last_month, warehouse_dir)
 
 
-def ingest_weather_vintage(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def ingest_weather_vintage(
+    spark: SparkSession, data_dir: str, *, first_month=None, last_month=None, warehouse_dir=None
+) -> DataFrame:
     """Load the wind as it was forecast the day before, per site; return the stored table."""
-    return _ingest(spark, data_dir, feeds.VINTAGE_FEED, **options)
+    return _ingest(spark, data_dir, feeds.VINTAGE_FEED, first_month, last_month, warehouse_dir)
 
 
-def ingest_gas(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def ingest_gas(
+    spark: SparkSession, data_dir: str, *, first_month=None, last_month=None, warehouse_dir=None
+) -> DataFrame:
     """Load daily gas closes; return the stored table."""
-    return _ingest(spark, data_dir, feeds.GAS_FEED, **options)
+    return _ingest(spark, data_dir, feeds.GAS_FEED, first_month, last_month, warehouse_dir)
 
 
 def nightly_ingest(spark: SparkSession, data_dir: str, *, month=CURRENT_MONTH, warehouse_dir=None) -> DataFrame:
@@ -113,9 +127,9 @@ def _ingest(
     spark: SparkSession,
     data_dir: str,
     feed: feeds.Feed,
-    first_month: date | None = None,
-    last_month: date | None = None,
-    warehouse_dir: str | None = None,
+    first_month: date | None,
+    last_month: date | None,
+    warehouse_dir: str | None,
 ) -> DataFrame:
     warehouse = open_warehouse(spark, data_dir, warehouse_dir)
     ingest.load_feed(warehouse, feed, first_month, last_month)

@@ -13,17 +13,22 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 MAX_CONCURRENT_ACTIONS = 8
+DEFAULT_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Parquet keeps no statistics for the default INT96, so time filters could skip no row group.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Noting the Python call site of every column makes building a plan several times slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
+}
 
 
 def build_session(app_name: str = "gridspark", settings: dict | None = None) -> SparkSession:
     """A session for the jobs. Master, memory and shuffle width are left to ``spark-submit``."""
-    defaults = {
-        "spark.sql.session.timeZone": "UTC",
-        "spark.sql.adaptive.enabled": "true",
-        "spark.sql.adaptive.skewJoin.enabled": "true",
-        "spark.ui.enabled": "false",
-    }
-    return SparkSession.builder.appName(app_name).config(map=defaults | (settings or {})).getOrCreate()
+    builder = SparkSession.builder.appName(app_name)
+    return builder.config(map=DEFAULT_SETTINGS | (settings or {})).getOrCreate()
 
 
 def scratch_folder(spark: SparkSession) -> str:

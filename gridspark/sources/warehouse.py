@@ -37,8 +37,6 @@ class Warehouse:
         self.snapshot = snapshot
         self.files = Files(spark)
         self._locks = defaultdict(threading.RLock)
-        # Parquet keeps no statistics for the default INT96, so time filters could skip nothing.
-        spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
 
     def holds(self, table: Table) -> bool:
         """Whether the table is stored here, once any interrupted overwrite has been finished."""

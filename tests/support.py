@@ -107,3 +107,17 @@ def response(
     """One row of ``feed_responses``."""
     text = json.dumps(body) if isinstance(body, dict) else body
     return response_id, dataset, location, *map(utc, window), utc(fetched), status, text
+
+
+def files_by_partition(folder, table: tables.Table) -> dict[str, set[str]]:
+    """The names of a stored table's data files, which change whenever a partition is rewritten."""
+    partitions = Path(table.path(folder)).glob(f"{tables.PARTITION}=*")
+    return {p.name.partition("=")[2]: {file.name for file in p.glob("*.parquet")} for p in partitions}
+
+
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+def stop(*_, **__):
+    raise Stopped
