@@ -92,6 +92,16 @@ class Period:
         month_end = add_months(as_of.date(), 1 - months) - DAY
         return cls(as_of.replace(month_end.year, month_end.month, min(as_of.day, month_end.day)))
 
+    @property
+    def label(self) -> str:
+        """The period as part of a folder name."""
+        bounds = (f"{bound:%Y%m%dT%H%M}" if bound else "any" for bound in (self.start, self.end))
+        return "-".join(bounds)
+
+    def months(self) -> list[date]:
+        """The first days of the UTC months that a closed period reaches into."""
+        return months_from(month_of(self.start), month_of(self.end - timedelta.resolution))
+
     def overlaps(self, other: "Period") -> bool:
         apart = [(self.end, other.start), (other.end, self.start)]
         return not any(end and start and end <= start for end, start in apart)

@@ -29,7 +29,7 @@ PRIVATE_OUTBOX = "private/outbox"
 def brief_evening(warehouse: Warehouse, run_time: datetime, first_day: date | None = None) -> DataFrame:
     """Brief the days from ``first_day``, by default all history, through the day after the run."""
     days = first_day, delivery_day(run_time)
-    return _store_evening(warehouse, _market_hours(warehouse, *days), *days)
+    return _store_evening(warehouse, _market_hours(warehouse, *days), *days).drop("ratio")
 
 
 def brief_morning(

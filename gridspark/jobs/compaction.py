@@ -11,7 +11,7 @@ from gridspark.functions.clock import utc_month
 from gridspark.functions.periods import Period, midnight, month_of
 from gridspark.operators.series import stacked
 from gridspark.session import run_together
-from gridspark.sources.tables import MARKET_TABLES, PARTITION, Table
+from gridspark.sources.tables import MARKET_TABLES, Table
 from gridspark.sources.warehouse import Warehouse
 
 SETTLED_AFTER = timedelta(days=30)
@@ -34,8 +34,7 @@ def compact_history(warehouse: Warehouse, as_of: datetime, tables: Sequence[Tabl
             if not warehouse.is_compact(table, month)
         ]
         if due:
-            # Rows that carry their partition are staged as they lie; only the sort shuffles them.
-            warehouse.rewrite(table, due, lambda rows: rows.withColumn(PARTITION, table.partition()), compact=True)
+            warehouse.rewrite(table, due, lambda rows: rows, compact=True)
         return len(due)
 
     return sum(run_together(warehouse.spark, [partial(compact, table) for table in tables]))

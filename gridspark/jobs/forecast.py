@@ -19,13 +19,22 @@ from gridspark.operators.features import TARGET, ZONE_HOUR
 from gridspark.operators.rollups import PRICES_HOURLY
 from gridspark.operators.series import price_series
 from gridspark.session import run_together
-from gridspark.sources.tables import GAS_PRICES, PRICE_AREAS, PRICE_PREDICTIONS, SPOT_PRICES, WEATHER_FORECASTS, Snapshot
+from gridspark.sources.tables import (
+    GAS_PRICES,
+    PRICE_AREAS,
+    PRICE_PREDICTIONS,
+    SPOT_PRICES,
+    WEATHER_FORECASTS,
+    Snapshot,
+)
 from gridspark.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 
-def feature_inputs(source: Snapshot | Warehouse, hours: Period = ALL_TIME) -> tuple[DataFrame, DataFrame, DataFrame]:
+def feature_inputs(
+    source: Snapshot | Warehouse, hours: Period = ALL_TIME
+) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The price series, zone weather and gas closes that the features of the given hours need."""
     series = price_series(PRICES_HOURLY.of(source.read(SPOT_PRICES, features.lag_history(hours))))
     weather = features.weather_by_zone(source.read(WEATHER_FORECASTS, hours), source.read(PRICE_AREAS))
@@ -37,7 +46,9 @@ def labelled_rows(source: Snapshot | Warehouse) -> DataFrame:
     return features.training_features(*feature_inputs(source)).where(F.isnotnull(TARGET))
 
 
-def train(warehouse: Warehouse, version_day: date, settings: BoostSettings = PRODUCTION_SETTINGS) -> DataFrame:
+def train(
+    warehouse: Warehouse, version_day: date, settings: BoostSettings = PRODUCTION_SETTINGS
+) -> DataFrame:
     """Fit on all history, save under the date, and report per zone how the saved model does.
 
     A version that is already saved is kept and only reported on.

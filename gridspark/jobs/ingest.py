@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass, field
 from datetime import date, datetime
 from functools import partial
@@ -11,11 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridspark.functions.clock import utc_midnight, utc_month
-from gridspark.functions.filters import overlaps
+from gridspark.functions.filters import day_starts_during, overlaps
 from gridspark.functions.periods import ALL_TIME, Period, merged, months_from
 from gridspark.operators import upsert
 from gridspark.operators.series import stacked
-from gridspark.session import cached, report_frame, run_together
+from gridspark.session import cached, fills_cluster, report_frame, run_together
 from gridspark.sources import responses as landed
 from gridspark.sources.feeds import MARKET_FEEDS, Feed
 from gridspark.sources.tables import FEED_RESPONSES, LOAD_LOG, PRICE_AREAS, Table
@@ -56,51 +57,58 @@ def load_feed(
     fetched: Period = ALL_TIME,
 ) -> LoadReport:
     """Load a feed's records of the given UTC months, all by default, from responses ``fetched`` then."""
-    responses = warehouse.read(FEED_RESPONSES, fetched)
-    bounds = (first_month, last_month, fetched.start, fetched.end)
-    name = "_".join(f"{bound:%Y%m%dT%H%M}" if bound else "open" for bound in bounds)
-    return load_responses(warehouse, feed, responses, name, [Period.of_months(first_month, last_month)])
+    months = Period.of_months(first_month, last_month)
+    with parsed(warehouse, feed, warehouse.read(FEED_RESPONSES, fetched), [months]) as records:
+        return load_records(warehouse, feed, records, f"of_{months.label}_fetched_{fetched.label}", [months])
 
 
 def load_feeds(warehouse: Warehouse, feeds: Sequence[Feed], **selection) -> list[LoadReport]:
     """Run ``load_feed`` for several feeds side by side. If one fails, the others still finish."""
-    return run_together(warehouse.spark, [partial(load_feed, warehouse, feed, **selection) for feed in feeds])
+    loads = [partial(load_feed, warehouse, feed, **selection) for feed in feeds]
+    return run_together(warehouse.spark, loads)
 
 
-def load_responses(
+def parsed(
+    warehouse: Warehouse, feed: Feed, responses: DataFrame, periods: Sequence[Period] = (ALL_TIME,)
+) -> AbstractContextManager[DataFrame]:
+    """The records of the feed's responses about the periods, kept so that bodies are parsed once."""
+    responses = responses.where(F.col("dataset").isin(*feed.datasets))
+    if feed.windowed:
+        responses = responses.where(overlaps("window_start", "window_end", *periods))
+    if not fills_cluster(responses):
+        # JSON compresses so well that a few small files can hold minutes of parsing.
+        responses = responses.repartition(warehouse.spark.sparkContext.defaultParallelism)
+    records = feed.records(responses, warehouse.read(PRICE_AREAS) if feed.tracked_zones_only else None)
+    return cached(records.withColumn("record", F.when(F.isnotnull("reason"), F.col("record"))))
+
+
+def load_records(
     warehouse: Warehouse,
     feed: Feed,
-    responses: DataFrame,
+    records: DataFrame,
     load_name: str,
     periods: Sequence[Period] = (ALL_TIME,),
 ) -> LoadReport:
-    """Merge the responses' records of the given periods into the feed's table.
+    """Merge the ``parsed`` records of the given periods into the feed's table.
 
-    Bodies are parsed once. Only months with an accepted record are read and rewritten. Whatever is
-    unusable goes to ``rejected/<table>/<load_name>`` with its reason.
+    Only months with an accepted record are read and rewritten. Whatever is unusable goes to
+    ``rejected/<table>/<load_name>`` with its reason.
     """
-    table, spark = feed.table, warehouse.spark
+    table = feed.table
+    accepted = landed.accepted(records).where(table.during(*periods))
+    touched, _ = run_together(
+        warehouse.spark, [lambda: touched_periods(table, accepted), lambda: warehouse.adopt(table)]
+    )
 
-    def merge(accepted: DataFrame, touched: list[Period]) -> LoadReport:
-        if not touched:
-            return LoadReport()
+    def merge() -> dict[date, Counts]:
         change = partial(upsert.merge_winners, winners=feed.winners(accepted), table=table)
-        return LoadReport(touched, warehouse.rewrite(table, touched, change, partial(_count, table)))
+        return warehouse.rewrite(table, touched, change, partial(_count, table)) if touched else {}
 
-    if feed.windowed:
-        responses = responses.where(overlaps("window_start", "window_end", *periods))
-    with cached(feed.records(responses, warehouse.read(PRICE_AREAS))) as records:
-        accepted = landed.accepted(records).where(table.during(*periods))
-        touched, _ = run_together(
-            spark, [lambda: touched_periods(table, accepted), lambda: warehouse.adopt(table)]
-        )
-        report, _ = run_together(
-            spark,
-            [
-                lambda: merge(accepted, touched),
-                lambda: warehouse.publish(f"rejected/{table.name}/{load_name}", landed.rejected(records)),
-            ],
-        )
+    def set_aside() -> None:
+        warehouse.publish(f"rejected/{table.name}/{load_name}", landed.rejected(records))
+
+    counts, _ = run_together(warehouse.spark, [merge, set_aside])
+    report = LoadReport(touched, counts)
     log.info("Loaded %s: %s", table.name, report.total)
     return report
 
@@ -126,7 +134,8 @@ def backfill(
     """Load every feed and month that the load log has no ``OK`` for, and log and return the outcomes."""
     months = months_from(first_month, last_month)
     assets = [feed.table.name for feed in feeds]
-    in_scope = F.col("asset").isin(assets) & F.col("month_start").between(first_month.replace(day=1), last_month)
+    in_months = day_starts_during("month_start", Period.of_months(first_month, last_month))
+    in_scope = in_months & F.col("asset").isin(assets)
     succeeded = warehouse.read(LOAD_LOG).where(in_scope & (F.col("status") == OK))
     done = {tuple(pair) for pair in succeeded.select("asset", "month_start").distinct().collect()}
 
@@ -147,16 +156,11 @@ def backfill(
 
 def _load_and_log(warehouse: Warehouse, feed: Feed, months: list[date]) -> list[tuple]:
     """Load the months in one pass. If that fails, halve them until the failing ones stand alone."""
-    responses = warehouse.read(FEED_RESPONSES)
-    name = f"backfill_{months[0]}_{months[-1]}"
+    name, spans = f"backfill_{months[0]}_{months[-1]}", _spans(months)
     try:
-        report, answered = run_together(
-            warehouse.spark,
-            [
-                lambda: load_responses(warehouse, feed, responses, name, _spans(months)),
-                lambda: _answered_months(feed, responses, months),
-            ],
-        )
+        with parsed(warehouse, feed, warehouse.read(FEED_RESPONSES), spans) as records:
+            report = load_records(warehouse, feed, records, name, spans)
+            answered = _answered_months(records, months)
     except Exception:
         log.exception("Loading %s failed for %s to %s", feed.table.name, months[0], months[-1])
         if len(months) > 1:
@@ -168,10 +172,9 @@ def _load_and_log(warehouse: Warehouse, feed: Feed, months: list[date]) -> list[
     return [(*status, *report.months.get(month, Counts())[:2]) for month, status in zip(months, statuses)]
 
 
-def _answered_months(feed: Feed, responses: DataFrame, months: list[date]) -> set[date]:
+def _answered_months(records: DataFrame, months: list[date]) -> set[date]:
     """The months that some usable response was asked about, even if it holds no record."""
-    relevant = F.col("dataset").isin(*feed.datasets) & overlaps("window_start", "window_end", *_spans(months))
-    usable = feed.parse(responses.where(relevant)).where(landed.is_usable() & landed.stands_for_response())
+    usable = records.where(landed.is_usable() & landed.stands_for_response())
     month = F.col("month")
     reached = (F.col("window_end") > utc_midnight(month)) & (
         F.col("window_start") < utc_midnight(F.add_months(month, 1))

@@ -20,8 +20,8 @@ def audit_responses(warehouse: Warehouse) -> DataFrame:
 
 def preview_changes(source: Snapshot | Warehouse, feed: Feed) -> DataFrame:
     """A dry run of a load: the keys that it would insert or change, with old and new values."""
-    records = feed.records(source.read(FEED_RESPONSES), source.read(PRICE_AREAS))
-    winners = feed.winners(landed.accepted(records))
+    zones = source.read(PRICE_AREAS) if feed.tracked_zones_only else None
+    winners = feed.winners(landed.accepted(feed.records(source.read(FEED_RESPONSES), zones)))
     return upsert.pending_changes(source.read(feed.table), winners, feed.table)
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from gridspark.functions.filters import during
 from gridspark.functions.periods import ALL_TIME, HOUR, Period, floor_to
 from gridspark.operators.rollups import PRICES_HOURLY, ROLLUPS, Rollup
+from gridspark.operators.series import stacked
 from gridspark.session import run_together
 from gridspark.sources.warehouse import Warehouse
 
@@ -49,4 +50,4 @@ def realtime_prices_hourly(warehouse: Warehouse, watermark: datetime) -> DataFra
     edge = floor_to(watermark, HOUR)
     stored = warehouse.read(PRICES_HOURLY.table, Period(end=edge))
     fresh = PRICES_HOURLY.of(warehouse.read(PRICES_HOURLY.source, Period(edge)))
-    return stored.withColumn("origin", F.lit("stored")).unionByName(fresh.withColumn("origin", F.lit("fresh")))
+    return stacked([stored.withColumn("origin", F.lit("stored")), fresh.withColumn("origin", F.lit("fresh"))])

@@ -18,9 +18,10 @@ NO_DATA = "no_data_alert"
 def evening_messages(briefing: DataFrame, hour_table: DataFrame) -> DataFrame:
     """The public message for every briefed day: alerts first, then the summary and the hours."""
     cost = F.col("ev_window_cost")
+    times_normal = F.when(F.col("expensive"), _number(F.col("ratio"), 1))
     lines = [
         _text("<b>Power prices in ", _zone(), " on ", _day(), "</b>"),
-        F.when(F.col("expensive"), f"<b>Expensive day:</b> far above the past {BASELINE_DAYS} days."),
+        _text("<b>Expensive day:</b> ", times_normal, f" times the mean of the past {BASELINE_DAYS} days"),
         _text("<b>Below zero:</b> ", F.col("negative_ranges")),
         *_price_lines("Average"),
         _text(
@@ -43,7 +44,7 @@ def evening_messages(briefing: DataFrame, hour_table: DataFrame) -> DataFrame:
 
 
 def morning_messages(briefing: DataFrame, hour_table: DataFrame) -> DataFrame:
-    """The private message for every completely predicted day, marked so that nobody takes it as official."""
+    """The private message for every completely predicted day, clearly marked as unofficial."""
     hours = _hour_block(hour_table, "hour   kr/kWh", _price_cell("predicted_price"))
     lines = [
         _text("<b>Price prediction for ", _zone(), " on ", _day(), "</b>"),

@@ -20,7 +20,8 @@ def ingest_spot_prices(
     spark: SparkSession, data_dir: str, *, first_month=None, last_month=None, warehouse_dir=None
 ) -> DataFrame:
     """Load the hourly and quarter-hourly price feeds; return all stored prices, also with VAT."""
-    prices = with_consumer_price(_ingest(spark, data_dir, feeds.PRICE_FEED, first_month, last_month, warehouse_dir))
+    stored = _ingest(spark, data_dir, feeds.PRICE_FEED, first_month, last_month, warehouse_dir)
+    prices = with_consumer_price(stored)
     return prices.select("ts", "price_area", "spot_price_dkk_mwh", "price_dkk_kwh", "created_at")
 
 
@@ -66,7 +67,9 @@ def ingest_gas(
     return _ingest(spark, data_dir, feeds.GAS_FEED, first_month, last_month, warehouse_dir)
 
 
-def nightly_ingest(spark: SparkSession, data_dir: str, *, month=CURRENT_MONTH, warehouse_dir=None) -> DataFrame:
+def nightly_ingest(
+    spark: SparkSession, data_dir: str, *, month=CURRENT_MONTH, warehouse_dir=None
+) -> DataFrame:
     """Reload one month of the four market feeds and count what was inserted and changed."""
     return ingest.nightly_ingest(open_warehouse(spark, data_dir, warehouse_dir), month)
 

@@ -211,14 +211,14 @@ ROW_CENSUS = f"""
     FROM ({_ASSETS}) LEFT JOIN ({_STORED}) USING (asset) GROUP BY ROLLUP (asset)"""
 
 LATE_ARRIVALS = f"""
-    WITH judged AS (
+    WITH flagged AS (
         SELECT *, created_at > ts::DATE + if(asset = 'private_consumption', 10, 3) AS late,
                (epoch_us(created_at) - epoch_us(ts)) / 3.6e9 AS delay
         FROM ({_STORED}) WHERE asset <> 'production_forecasts')
     SELECT asset, month_start, count(*) AS row_count, count(*) FILTER (late) AS late_rows,
            count(DISTINCT (ts::DATE, series)) FILTER (late) AS stale_buckets,
            avg(delay) AS avg_delay_hours, max(delay) AS max_delay_hours
-    FROM judged GROUP BY 1, 2"""
+    FROM flagged GROUP BY 1, 2"""
 
 _RECORD_DATASETS = f"{_PRICE_DATASETS}, 'Forecasts_Hour', 'CO2Emis', 'PrivateConsumptionHeatingHour'"
 RESPONSE_AUDIT = f"""

@@ -21,6 +21,10 @@ DEFAULT_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Noting the Python call site of every column makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Streams and the daily cycle repeat more generated classes than the default cache of 100 holds,
+    # and can reuse them only if all sessions share one class loader.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
@@ -61,6 +65,11 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def fills_cluster(scan: DataFrame) -> bool:
+    """Whether a file scan has a task for every core."""
+    return scan.rdd.getNumPartitions() >= scan.sparkSession.sparkContext.defaultParallelism
+
+
 def report_frame(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
     """A job's few report lines as a DataFrame that needs no Python worker to read."""
     struct = StructType.fromDDL(schema)

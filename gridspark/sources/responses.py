@@ -18,6 +18,8 @@ NO_RECORDS = "no_records"
 UNREADABLE_TIME = "unreadable_time"
 MISSING_KEY = "missing_key"
 OUTSIDE_WINDOW = "outside_window"
+# The columns that say where a record stood and what is wrong with it.
+FINDING = ("dataset", "response_id", "fetched_at", "http_status", "position", "reason")
 
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -47,10 +49,8 @@ def unpack(responses: DataFrame, schema: str, records: Callable[[Column], Column
     well_formed = (
         parsed.closed & parsed.unparsed.isNull() & (F.size(parsed.documents) == 1) & document.isNotNull()
     )
-    fault = (
-        F.when(~F.col("http_status").eqNullSafe(200), FAILED)
-        .when(~well_formed.eqNullSafe(True), MALFORMED)
-    )
+    answered = F.col("http_status").eqNullSafe(200)
+    fault = F.when(~answered, FAILED).when(~well_formed.eqNullSafe(True), MALFORMED)
     context = [name for name in responses.columns if name != "body"]
     return (
         responses.withColumn("parsed", parse_body(schema))
@@ -96,19 +96,8 @@ def stands_for_response() -> Column:
 
 def rejected(records: DataFrame) -> DataFrame:
     """What was set aside and why, once per response and position however often it landed."""
-    return (
-        records.where(F.col("reason") != NO_RECORDS)
-        .select(
-            "dataset",
-            "response_id",
-            "fetched_at",
-            "http_status",
-            "position",
-            "reason",
-            F.to_json("record").alias("record"),
-        )
-        .distinct()
-    )
+    set_aside = records.where(F.col("reason") != NO_RECORDS)
+    return set_aside.select(*FINDING, F.to_json("record").alias("record")).distinct()
 
 
 def origin() -> Column:

@@ -1,5 +1,6 @@
 """The market's tables: declared schemas, keys and how each is laid out in time."""
 
+import math
 from dataclasses import dataclass
 from datetime import date
 
@@ -19,7 +20,8 @@ class Table:
 
     ``time`` names the timestamp or date column that places a row in time. ``grain`` is ``"month"``
     or ``"year"`` if the warehouse partitions the table by it. ``bookkeeping`` columns are stored
-    for the jobs that maintain the table and are hidden from its readers.
+    for the jobs that maintain the table and are hidden from its readers. A ``supplied`` table comes
+    from outside: no job creates it, so its absence is an error.
     """
 
     name: str
@@ -28,6 +30,7 @@ class Table:
     time: str | None = None
     grain: str | None = None
     bookkeeping: tuple[tuple[str, str], ...] = ()
+    supplied: bool = False
 
     @property
     def stored_columns(self) -> dict[str, str]:
@@ -62,12 +65,18 @@ class Table:
     def partition_span(self, start: date) -> Period:
         return Period.of_months(start, start.replace(month=12) if self.grain == "year" else start)
 
+    def partition_of(self, day: date) -> date:
+        return day.replace(month=1, day=1) if self.grain == "year" else day.replace(day=1)
+
+    def partition_count(self, *periods: Period) -> float:
+        """How many partitions the periods can reach into; infinite if one is open."""
+        if not all(period.start and period.end for period in periods):
+            return math.inf
+        return len({self.partition_of(month) for period in periods for month in period.months()})
+
     def from_partition_start(self, period: Period) -> Period:
         """The period extended back to the start of its first partition."""
-        if period.start is None:
-            return period
-        month = month_of(period.start)
-        return Period(midnight(month.replace(month=1) if self.grain == "year" else month), period.end)
+        return Period(period.start and midnight(self.partition_of(month_of(period.start))), period.end)
 
 
 @dataclass(frozen=True)
@@ -188,11 +197,13 @@ PRICE_AREAS = Table(
     "price_areas",
     {"price_area": "string", "west_site": "string", "sea_site": "string", "east_site": "string"},
     key=("price_area",),
+    supplied=True,
 )
 MUNICIPALITIES = Table(
     "municipalities",
     {"municipality_code": "bigint", "municipality": "string", "population": "bigint"},
     key=("municipality_code",),
+    supplied=True,
 )
 LOAD_LOG = Table("load_log", {"asset": "string", "month_start": "date", "status": "string"})
 FEED_RESPONSES = Table(
@@ -208,6 +219,7 @@ FEED_RESPONSES = Table(
         "body": "string",
     },
     time="fetched_at",
+    supplied=True,
 )
 
 MARKET_TABLES = (SPOT_PRICES, PRODUCTION_FORECASTS, CO2_EMISSIONS, PRIVATE_CONSUMPTION)

@@ -7,8 +7,7 @@ opens the table next finishes a noted overwrite before going on. One job writes
 
 import json
 import threading
-from collections import defaultdict
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial
 
@@ -16,12 +15,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridspark.functions.periods import ALL_TIME, Period, merged
-from gridspark.session import report_frame, run_together
+from gridspark.session import fills_cluster, report_frame, run_together
 from gridspark.sources.files import Files, StagingFolder
 from gridspark.sources.tables import PARTITION, Snapshot, Table
 
 FRESH_CODEC = "snappy"
 COMPACT_CODEC = "zstd"
+# Every task writes one file per partition that it meets. Up to this many, that beats a shuffle.
+FEW_PARTITIONS = 4
+# A journal's content while a derived table is being written from scratch.
+_BEING_BUILT = "being built"
 
 
 class Warehouse:
@@ -36,12 +39,15 @@ class Warehouse:
         self.root = str(root).rstrip("/")
         self.snapshot = snapshot
         self.files = Files(spark)
-        self._locks = defaultdict(threading.RLock)
+        self._locks = {}
 
     def holds(self, table: Table) -> bool:
-        """Whether the table is stored here, once any interrupted overwrite has been finished."""
-        with self._locks[table.name]:
-            if pending := self.files.read_text(self._journal(table)):
+        """Whether the whole table is stored here, once any interrupted overwrite has been finished."""
+        with self._lock(table):
+            pending = self.files.read_text(self._journal(table))
+            if pending == _BEING_BUILT:
+                return False
+            if pending:
                 self._overwrite(table, **json.loads(pending))
             return self.files.exists(table.path(self.root))
 
@@ -54,24 +60,27 @@ class Warehouse:
         return None
 
     def read(self, table: Table, *periods: Period) -> DataFrame:
-        """The table's rows in the given periods, or all. A table not written yet is empty."""
+        """The table's rows in the given periods, or all. A table that no job has filled yet is empty."""
         if folder := self.folder_of(table):
             return Snapshot(self.spark, folder).read(table, *periods)
+        if table.supplied:
+            raise FileNotFoundError(f"{table.name}.parquet is in neither {self.root} nor {self.snapshot}.")
         return self._scan(table, []).select(*table.columns)
 
     def adopt(self, table: Table) -> None:
         """Copy the table in from the snapshot, unless it is here already."""
-        with self._locks[table.name]:
-            if not self.holds(table) and self.folder_of(table):
+        with self._lock(table):
+            if self.folder_of(table) not in (self.root, None):
                 self._commit(table, table.path(self.snapshot))
 
     def partitions(self, table: Table, *periods: Period) -> list[date]:
         """The first days of the stored partitions that reach into the periods, or of all."""
         names = self.files.names_in(table.path(self.root)) if self.holds(table) else []
-        starts = sorted(_partition_starts(names))
+        if table.grain and any(name.endswith(".parquet") for name in names):
+            raise ValueError(f"{table.path(self.root)} is not partitioned. Pass its folder as the snapshot.")
         return [
             start
-            for start in starts
+            for start in sorted(_partition_starts(names))
             if any(table.partition_span(start).overlaps(period) for period in periods or [ALL_TIME])
         ]
 
@@ -81,14 +90,15 @@ class Warehouse:
         return all(COMPACT_CODEC in name for name in names if name.endswith(".parquet"))
 
     def save(self, table: Table, rows: DataFrame) -> None:
-        """Store rows derived from other tables as the table's whole content."""
-        with self._locks[table.name]:
-            self.holds(table)
-            self._write(table, rows, table.path(self.root), overwrite_mode="static")
+        """Store rows derived from other tables as the whole table. After a stop it counts as missing."""
+        with self._lock(table):
+            self.files.write_text(self._journal(table), _BEING_BUILT)
+            _write(table, rows, table.path(self.root), whole_table=True, rebalance=True)
+            self.files.write_text(self._journal(table), "")
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add a few lines to an unpartitioned log, as one file so that all or none appear."""
-        with self._locks[table.name]:
+        with self._lock(table):
             self.adopt(table)
             rows.select(*table.columns).coalesce(1).write.mode("append").parquet(table.path(self.root))
 
@@ -104,7 +114,7 @@ class Warehouse:
     def rewrite(
         self,
         table: Table,
-        periods: list[Period],
+        periods: Sequence[Period],
         change: Callable[[DataFrame], DataFrame],
         inspect: Callable[[DataFrame], object] = lambda staged: None,
         compact: bool = False,
@@ -114,7 +124,7 @@ class Warehouse:
         Other partitions are neither read nor written. ``inspect`` sees the changed rows, with any
         extra columns that ``change`` added, and its result is returned.
         """
-        with self._locks[table.name]:
+        with self._lock(table):
             self.adopt(table)
             partitions = self.partitions(table, *periods)
             paths = [self._partition_path(table, start) for start in partitions]
@@ -123,7 +133,8 @@ class Warehouse:
             rows = change(self._scan(table, paths))
 
             staging = StagingFolder(self.files, f"{self.root}/_staging")
-            self._write(table, rows, staging.path)
+            scattered = not compact and table.partition_count(*periods) > FEW_PARTITIONS
+            _write(table, rows, staging.path, rebalance=scattered)
             filled = _partition_starts(self.files.names_in(staging.path))
             emptied = [start.isoformat() for start in partitions if start not in filled]
             _, finding = run_together(
@@ -147,34 +158,21 @@ class Warehouse:
         writes = [partial(self.publish, name, rows) for name, rows in reports.items()]
         return dict(zip(reports, run_together(self.spark, writes)))
 
-    def _commit(self, table: Table, source: str, emptied=(), compact: bool = False) -> None:
+    def _commit(self, table: Table, source: str, emptied: Sequence[str] = (), compact: bool = False) -> None:
         step = {"source": source, "emptied": emptied, "compact": compact}
         self.files.write_text(self._journal(table), json.dumps(step))
         self._overwrite(table, **step)
 
-    def _overwrite(self, table: Table, source: str, emptied: list[str], compact: bool) -> None:
+    def _overwrite(self, table: Table, source: str, emptied: Sequence[str], compact: bool) -> None:
         """Copy finished partitions into the table. Doing so twice does no harm."""
         rows = self._scan(table, [source])
-        self._write(table, rows, table.path(self.root), compact=compact)
+        # An import keeps its files' layout, unless they are too few to occupy the cluster.
+        narrow_import = PARTITION not in rows.columns and not fills_cluster(rows)
+        _write(table, rows, table.path(self.root), rebalance=narrow_import, compact=compact)
         for start in emptied:
             self._scan(table, []).write.mode("overwrite").parquet(self._partition_path(table, start))
         self.files.write_text(self._journal(table), "")
 
-    def _write(self, table, rows, path, overwrite_mode="dynamic", compact=False) -> None:
-        if table.grain and PARTITION not in rows.columns:
-            # Rebalancing merges small months and splits large ones into files of a good size.
-            rows = rows.withColumn(PARTITION, table.partition()).hint("rebalance", PARTITION)
-        if compact:
-            # Ranges include the time, so even one very large series is spread over many tasks.
-            order = [PARTITION, table.series, table.time]
-            rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-        rows.write.option("partitionOverwriteMode", overwrite_mode).parquet(
-            path,
-            mode="overwrite",
-            partitionBy=PARTITION if table.grain else None,
-            compression=COMPACT_CODEC if compact else FRESH_CODEC,
-        )
-
     def _scan(self, table: Table, paths: list[str]) -> DataFrame:
         if not paths:
             return report_frame(self.spark, [], table.schema)
@@ -184,7 +182,10 @@ class Warehouse:
         return f"{table.path(self.root)}/{PARTITION}={start}"
 
     def _journal(self, table: Table) -> str:
-        return f"{self.root}/_journal/{table.name}.json"
+        return f"{self.root}/_journal/{table.name}"
+
+    def _lock(self, table: Table):
+        return self._locks.setdefault(table.name, threading.RLock())
 
 
 def touched_periods(table: Table, rows: DataFrame) -> list[Period]:
@@ -194,6 +195,25 @@ def touched_periods(table: Table, rows: DataFrame) -> list[Period]:
     return merged(Period.of_dates(first, last) for _, first, last in spans)
 
 
+def _write(table: Table, rows: DataFrame, path: str, whole_table=False, rebalance=False, compact=False):
+    """Overwrite the partitions that the rows fall into, or with ``whole_table`` all of them."""
+    if table.grain and PARTITION not in rows.columns:
+        rows = rows.withColumn(PARTITION, table.partition())
+    if table.grain and rebalance:
+        # Spark merges small months and splits large ones into files of a good size.
+        rows = rows.hint("rebalance", PARTITION)
+    if compact:
+        # Ranges include the time, so even one very large series is spread over many tasks.
+        order = [PARTITION, table.series, table.time]
+        rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    rows.write.option("partitionOverwriteMode", "static" if whole_table else "dynamic").parquet(
+        path,
+        mode="overwrite",
+        partitionBy=PARTITION if table.grain else None,
+        compression=COMPACT_CODEC if compact else FRESH_CODEC,
+    )
+
+
 def _partition_starts(names: list[str]) -> set[date]:
     prefix = f"{PARTITION}="
     return {date.fromisoformat(name.removeprefix(prefix)) for name in names if name.startswith(prefix)}

@@ -13,12 +13,13 @@ from gridspark.sources.warehouse import Warehouse
 from gridspark.streaming.batches import LAST_BATCH, Landing, accumulate, added
 
 _HOUR_TOTALS = {"ts": "timestamp", "price_area": "string", "price_sum": "double", "price_count": "bigint"}
+_RECEIPT = "struct<predicted_at: timestamp, model_version: string, predicted_price: double>"
 _ADD_PRICES = {"price_sum": added, "price_count": added}
 
 PRICE_HOURS = Table("live_price_hours", _HOUR_TOTALS, ("ts", "price_area"), "ts", "month", LAST_BATCH)
 MATCHED_HOURS = Table(
     "live_matched_hours",
-    _HOUR_TOTALS | {"receipt": "struct<predicted_at: timestamp, model_version: string, predicted_price: double>"},
+    _HOUR_TOTALS | {"receipt": _RECEIPT},
     key=("ts", "price_area"),
     time="ts",
     grain="month",
@@ -79,7 +80,7 @@ def stream_price_alerts(warehouse: Warehouse, landing: Landing) -> DataFrame:
     """Keep the negative-price and expensive-day alerts current, withdrawing those that stop holding.
 
     A price belongs to its own local day and to the baseline of the next thirty, so each batch
-    judges those days again.
+    checks those days again.
     """
     # One day of slack covers the difference between UTC and local days.
     reach = briefing.BASELINE_SPAN + DAY
@@ -87,10 +88,10 @@ def stream_price_alerts(warehouse: Warehouse, landing: Landing) -> DataFrame:
     def apply_batch(prices: DataFrame, batch_id: int) -> None:
         totals = prices.groupBy(*PRICE_HOURS.key).agg(*_price_totals())
         if touched := accumulate(warehouse, PRICE_HOURS, totals, batch_id, _ADD_PRICES):
-            judged = merged(period.widened(after=reach) for period in touched)
-            needed = [period.widened(before=reach) for period in judged]
+            affected = merged(period.widened(after=reach) for period in touched)
+            needed = [period.widened(before=reach) for period in affected]
             alerts = briefing.price_alerts(briefing.hours_from_totals(warehouse.read(PRICE_HOURS, *needed)))
-            warehouse.replace(PRICE_ALERTS, alerts.where(PRICE_ALERTS.during(*judged)), *judged)
+            warehouse.replace(PRICE_ALERTS, alerts.where(PRICE_ALERTS.during(*affected)), *affected)
 
     landing.run(warehouse, PRICE_ALERTS.name, _price_stream(warehouse, landing), apply_batch)
     return warehouse.read(PRICE_ALERTS)

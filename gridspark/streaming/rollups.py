@@ -44,7 +44,7 @@ LIVE_HEATING = Table(
 def stream_co2_daily(warehouse: Warehouse, landing: Landing) -> DataFrame:
     """Keep daily carbon intensity per zone current, leaving out readings loaded too late.
 
-    Lateness is judged by each row's own load time, so it does not depend on the order of reading.
+    Lateness goes by each row's own load time, so it does not depend on the order of reading.
     """
     co2 = "co2_g_per_kwh"
     combine = dict.fromkeys(("readings", "co2_sum", "co2_count"), added)
@@ -80,7 +80,9 @@ def stream_consumption_heating(warehouse: Warehouse, landing: Landing) -> DataFr
         accumulate(warehouse, LIVE_HEATING, totals, batch_id, combine)
 
     readings = landing.stream(warehouse.spark, PRIVATE_CONSUMPTION)
-    landing.run(warehouse, LIVE_HEATING.name, readings.drop("municipality_code", "housing_category"), apply_batch)
+    # Spark prunes no columns on behalf of a batch function.
+    needed = readings.drop("municipality_code", "housing_category")
+    landing.run(warehouse, LIVE_HEATING.name, needed, apply_batch)
     return warehouse.read(LIVE_HEATING)
 
 

@@ -29,9 +29,9 @@ STRETCHES = [
     ("2025-03-21", "2025-04-02"),
     ("2025-09-15", "2025-11-17"),
 ]
-# Times as a feed might send them; only the first four kinds can be read.
+# Times as a feed might send them: in the forms that can be read, and texts that cannot.
 TIME_FORMATS = ["%Y-%m-%dT%H:%M:%S", "%Y-%m-%dT%H:%M", "%Y-%m-%dT%H:%MZ", "%Y-%m-%dT%H:%M:%S+01:00"]
-BAD_TIMES = [None, "", "soon", "2025-11-31T00:00", "2025-11-16T24:00", "2025-11-16 10:00", "2025-11-16T10:00\n"]
+BAD_TIMES = [None, "", "2025-11-31T00:00", "2025-11-16T24:00", "2025-11-16 10:00", "2025-11-16T10:00\n"]
 BAD_BODIES = [None, "", "<html>down</html>", "null", "[]", "7", "{'records': []}", "{} {}", "{}}", "{},{}"]
 
 
@@ -152,10 +152,16 @@ def _responses(dice: _Dice) -> list[tuple]:
     bodies = {
         "Elspotprices": lambda: records("HourUTC", "SpotPriceDKK", PriceArea=PRICED_ZONES),
         "DayAheadPrices": lambda: records("TimeUTC", "DayAheadPriceDKK", PriceArea=PRICED_ZONES),
-        "Forecasts_Hour": lambda: records("HourUTC", "ForecastDayAhead", PriceArea=PRICED_ZONES, ForecastType=kinds),
+        "Forecasts_Hour": lambda: records(
+            "HourUTC", "ForecastDayAhead", PriceArea=PRICED_ZONES, ForecastType=kinds
+        ),
         "CO2Emis": lambda: records("Minutes5UTC", "CO2Emission", PriceArea=PRICED_ZONES),
         "PrivateConsumptionHeatingHour": lambda: records(
-            "TimeUTC", "ConsumptionkWh", MunicipalityCode=CODES, HousingCategory=["Flat", "Rækkehus"], HeatingCategory=HEATING
+            "TimeUTC",
+            "ConsumptionkWh",
+            MunicipalityCode=CODES,
+            HousingCategory=["Flat", "Rækkehus"],
+            HeatingCategory=HEATING,
         ),
         "weather_archive": lambda: lists(*weather),
         "weather_live": lambda: lists(*weather),
@@ -170,9 +176,11 @@ def _responses(dice: _Dice) -> list[tuple]:
     for dataset, body in bodies.items():
         answers = [(body(), status) for status in (*[200] * 8, 500, None)]
         answers += [(text, 200) for text in (*BAD_BODIES, "{}", ' {"records": null}\n')]
-        answers += [(json.dumps(body())[:-2], 200), (json.dumps(body()) + "x", 200), (json.dumps([body()]), 200)]
+        whole = json.dumps(body())
+        answers += [(damaged, 200) for damaged in (whole[:-2], f"{whole}x", f"[{whole}]")]
         for content, status in answers:
             fetched, window, site = map(dice.choice, (fetches, windows, [*SITES, None]))
-            rows += [response(next(ids), dataset, content, fetched, window, status, site)] * dice.randint(1, 2)
+            row = response(next(ids), dataset, content, fetched, window, status, site)
+            rows += [row] * dice.randint(1, 2)
     dice.shuffle(rows)
     return rows

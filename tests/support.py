@@ -35,7 +35,7 @@ def run_sql(folder, sql: str) -> pa.Table:
             files = path / "**" / "*.parquet" if path.is_dir() else path
             columns = ", ".join(table.columns)
             connection.execute(f"CREATE VIEW {table.name} AS SELECT {columns} FROM '{files}'")
-        return connection.execute(sql).to_arrow_table()
+        return connection.sql(sql).to_arrow_table()
 
 
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:

@@ -86,14 +86,18 @@ def test_negative_hours_merge_into_ranges_that_end_at_midnight(spark):
     assert [label for _, label in ranges] == ["11:00–14:00", "15:00–16:00", "23:00–24:00", "00:00–01:00"]
 
 
-@pytest.mark.parametrize("day, length, label", [(SHORT_DAY, 23, "01:00–05:00"), (LONG_DAY, 25, "01:00–03:00")])
+@pytest.mark.parametrize(
+    "day, length, label", [(SHORT_DAY, 23, "01:00–05:00"), (LONG_DAY, 25, "01:00–03:00")]
+)
 def test_a_clock_change_breaks_neither_windows_nor_ranges(spark, day, length, label):
     hours = hours_of(spark, flat(1, {1: -1, 2: -1, 3: -1}, length), day=day)
     brief = only_row(briefing.evening_briefing(frame_of(spark, PRICE_AREAS, [ZONE]), hours, None, day))
     assert (brief["hours"], brief["cheapest_start"], brief["negative_ranges"]) == (length, at(1, day), label)
 
 
-@pytest.mark.parametrize("normal, expensive", [(1, True), (2, True), (2.5, False), (-1, False), (None, False)])
+@pytest.mark.parametrize(
+    "normal, expensive", [(1, True), (2, True), (2.5, False), (-1, False), (None, False)]
+)
 def test_expensive_days(spark, normal, expensive):
     days = briefing.expensive_days(hours_of(spark, flat(3, {-1: normal})))
     assert dict(rows_of(days, "local_day", "expensive"))[SUNDAY] is expensive
@@ -121,7 +125,7 @@ def test_evening_message_in_full(spark):
     message = evening_message(spark, {-1: 0.1, 0: -0.004, 1: -0.3, 2: 0.1, 3: 2}, {1: 1500, 2: 1500, 3: 3000})
     assert message.split("\n") == [
         "<b>Power prices in Z on Sun 16 Nov 2025</b>",
-        "<b>Expensive day:</b> far above the past 30 days.",
+        "<b>Expensive day:</b> 4.5 times the mean of the past 30 days",
         "<b>Below zero:</b> 00:00–02:00",
         "Average: 0.45 kr/kWh",
         "Lowest -0.30 at 01:00, highest 2.00 at 03:00",
@@ -169,7 +173,8 @@ def test_a_rerun_replaces_its_days_and_withdraws_the_no_data_alert(spark, wareho
     warehouse = warehouse_with(price_areas=[ZONE], spot_prices=price_rows(flat(1), SUNDAY - DAY))
 
     def days_in(name):
-        return [day for (day,) in rows_of(spark.read.parquet(f"{warehouse.root}/{name}.parquet"), "local_day")]
+        stored = spark.read.parquet(f"{warehouse.root}/{name}.parquet")
+        return [day for (day,) in rows_of(stored, "local_day")]
 
     jobs.brief_evening(warehouse, at(-2))
     assert (days_in(jobs.EVENING_BRIEFINGS), days_in(jobs.NO_DATA_ALERTS)) == ([SUNDAY - DAY], [SUNDAY])

@@ -8,7 +8,7 @@ from tests.support import utc
 
 def test_keywords_become_typed_options():
     parse = cli.build_parser().parse_args
-    options = parse(["evening_briefing", "tables", "--as-of", "2025-11-15T22:15+01:00", "--first-day", "2025-11-16"])
+    options = parse("evening_briefing tables --as-of 2025-11-15T22:15+01:00 --first-day 2025-11-16".split())
     assert (options.as_of, options.first_day) == (utc("2025-11-15T21:15"), date(2025, 11, 16))
     options = parse(["ingest_co2", "tables", "--last-month", "2025-10"])
     assert (options.first_month, options.last_month) == (None, date(2025, 10, 1))
@@ -23,5 +23,5 @@ def test_a_scheduled_job_must_be_given_its_time(capsys):
 def test_a_result_can_be_saved(spark, small_dir, tmp_path, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda name: spark)
     destination = str(tmp_path / "top")
-    cli.main(["top_municipalities", small_dir, "--as-of", "2025-11-15", "--limit", "3", "--save", destination])
+    cli.main(["top_municipalities", small_dir, "--as-of=2025-11-15", "--limit=3", "--save", destination])
     assert spark.read.parquet(destination).count() == 3

@@ -85,7 +85,7 @@ def test_forecast_types_become_columns(spark):
 
 
 def test_archive_and_live_weather_meet_two_days_before_the_fetch(spark):
-    times = ["2025-11-12T22:00", "2025-11-12T23:00", "2025-11-13T00:00", "2025-11-16T23:00", "2025-11-17T00:00"]
+    times = [f"2025-11-{hour}:00" for hour in ("12T22", "12T23", "13T00", "16T23", "17T00")]
     archive = {"hourly": {"time": times, "wind_speed_100m": [None, 1, 1, 1, 1], "temperature_2m": [5, 6]}}
     live = {"hourly": {"time": times, "wind_speed_100m": [2] * 5}}
     winners = winners_of(

@@ -96,10 +96,12 @@ def test_neither_the_test_month_nor_another_zone_influences_a_fit(odd_rows, mode
 
 def test_backtest_scores_every_test_hour_and_both_models_beat_yesterdays_price(backtested, sample_dir):
     _, result = backtested
-    expected = pd.concat(test.assign(train_rows=len(train)) for train, test in folds_by_hand(labelled(sample_dir)))
+    folds = folds_by_hand(labelled(sample_dir))
+    expected = pd.concat(test.assign(train_rows=len(train)) for train, test in folds)
     rows = expected.merge(result, on=ZONE_HOUR, validate="1:1")
     assert len(rows) == len(expected) == len(result)
-    np.testing.assert_allclose(rows[["actual", "naive", "seasonal"]], rows[[TARGET, *FEATURES[:2]]], atol=1e-12)
+    prices = rows[[TARGET, "price_lag_24h", "price_lag_168h"]]
+    np.testing.assert_allclose(rows[["actual", "naive", "seasonal"]], prices, atol=1e-12)
     assert np.isfinite(rows[["linear", "boosted"]]).all(axis=None)
     seasoned = rows[rows.train_rows >= 2000].dropna(subset="naive")
     assert max(mae(seasoned, "linear"), mae(seasoned, "boosted")) < 0.8 * mae(seasoned, "naive")
@@ -132,7 +134,8 @@ def test_error_analysis_agrees_with_the_saved_predictions(spark, backtested):
         quantiles = error.quantile([0.5, 0.75, 0.9, 0.99, 1])
         assert figures == pytest.approx([len(hours), *quantiles, threshold, spike.sum(), *means])
     for name, per_zone in (("marked_hours", 8), ("worst_misses", 10)):
-        assert spark.read.parquet(f"{warehouse.root}/backtest/{name}.parquet").count() == per_zone * len(report)
+        written = spark.read.parquet(f"{warehouse.root}/backtest/{name}.parquet")
+        assert written.count() == per_zone * len(report)
 
 
 def test_validation_gives_the_last_month_of_the_backtest(spark, backtested, sample_dir):
@@ -205,13 +208,15 @@ def test_a_zone_without_a_model_borrows_that_of_the_longest_history(odd_rows):
 def test_training_and_the_morning_forecast(spark, sample_dir, tmp_path):
     warehouse = Warehouse(spark, tmp_path, sample_dir)
     report = as_pandas(forecasting.train_price_model(spark, sample_dir, warehouse_dir=tmp_path))
-    assert dict(zip(report.price_area, report.train_rows)) == dict(labelled(sample_dir).price_area.value_counts())
+    history = labelled(sample_dir)
+    assert dict(zip(report.price_area, report.train_rows)) == dict(history.price_area.value_counts())
     assert (report.train_mae < report.naive_mae).all()
 
     receipts = forecasting.morning_forecast(spark, sample_dir, warehouse_dir=tmp_path).toArrow()
     rows = features.prediction_features(spark, sample_dir)
     complete = [zone for zone, hours in rows_of(rows.groupBy("price_area").count()) if hours == 24]
-    expected = ModelRegistry(warehouse).load("2025-11-15").score(rows.where(F.col("price_area").isin(complete)))
+    model = ModelRegistry(warehouse).load("2025-11-15")
+    expected = model.score(rows.where(F.col("price_area").isin(complete)))
     columns = [*ZONE_HOUR, "predicted_price"]
     assert_same_table(receipts.select(columns), expected.select(columns).toArrow())
     run = f"{tmp_path}/forecast_runs/2025-11-16"
@@ -219,7 +224,8 @@ def test_training_and_the_morning_forecast(spark, sample_dir, tmp_path):
     assert set(rejected.price_area) == set(report.price_area) - set(complete)
     assert spark.read.parquet(f"{run}/summary.parquet").count() == len(complete) > 0
 
-    rerun = forecasting.morning_forecast(spark, sample_dir, as_of=utc("2025-11-15T09:00"), warehouse_dir=tmp_path)
+    later = utc("2025-11-15T09:00")
+    rerun = forecasting.morning_forecast(spark, sample_dir, as_of=later, warehouse_dir=tmp_path)
     assert_same_table(rerun.toArrow(), receipts)
     earlier_receipts = Snapshot(spark, sample_dir).read(PRICE_PREDICTIONS).count()
     assert warehouse.read(PRICE_PREDICTIONS).count() == earlier_receipts + len(receipts)

@@ -63,7 +63,12 @@ def test_partitionings_are_reused(plan_of, query, shuffles):
 
 @pytest.mark.parametrize(
     "query",
-    [dashboard.top_municipalities, dashboard.duration_curve, dashboard.live_mae, features.prediction_features],
+    [
+        dashboard.top_municipalities,
+        dashboard.duration_curve,
+        dashboard.live_mae,
+        features.prediction_features,
+    ],
     ids=lambda query: query.__name__,
 )
 def test_periods_reach_every_scan_of_a_time_series(plan_of, query):

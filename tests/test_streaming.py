@@ -14,13 +14,15 @@ from gridspark.streaming.batches import Landing
 from tests.support import INPUT_TABLES, Stopped, assert_same_table, land, rows_of, run_sql, utc
 
 LOADED = utc("2025-11-15")
+RESPONSES, PRICES, RECEIPTS = tables.FEED_RESPONSES, tables.SPOT_PRICES, tables.PRICE_PREDICTIONS
+CO2, CONSUMPTION = tables.CO2_EMISSIONS, tables.PRIVATE_CONSUMPTION
 STREAMS = [
-    (streams.stream_ingest_consumption, streams_sql.LOADED_CONSUMPTION_DAILY, [tables.FEED_RESPONSES]),
-    (streams.stream_ingest_prices, streams_sql.LOADED_PRICES_HOURLY, [tables.FEED_RESPONSES]),
-    (streams.stream_co2_daily, streams_sql.TIMELY_CO2_DAILY, [tables.CO2_EMISSIONS]),
-    (streams.stream_consumption_heating, streams_sql.TIMELY_CONSUMPTION_BY_HEATING, [tables.PRIVATE_CONSUMPTION]),
-    (streams.stream_forecast_errors, streams_sql.DAILY_FORECAST_ERRORS, [tables.SPOT_PRICES, tables.PRICE_PREDICTIONS]),
-    (streams.stream_price_alerts, streams_sql.STANDING_ALERTS, [tables.SPOT_PRICES]),
+    (streams.stream_ingest_consumption, streams_sql.LOADED_CONSUMPTION_DAILY, [RESPONSES]),
+    (streams.stream_ingest_prices, streams_sql.LOADED_PRICES_HOURLY, [RESPONSES]),
+    (streams.stream_co2_daily, streams_sql.TIMELY_CO2_DAILY, [CO2]),
+    (streams.stream_consumption_heating, streams_sql.TIMELY_CONSUMPTION_BY_HEATING, [CONSUMPTION]),
+    (streams.stream_forecast_errors, streams_sql.DAILY_FORECAST_ERRORS, [PRICES, RECEIPTS]),
+    (streams.stream_price_alerts, streams_sql.STANDING_ALERTS, [PRICES]),
 ]
 
 
@@ -63,9 +65,10 @@ def test_shuffled_arrival_and_a_replayed_batch_give_the_batch_result(
 
 
 def test_a_replay_of_the_very_first_batch_counts_once(spark, tmp_path, monkeypatch):
-    warehouse, landing = Warehouse(spark, tmp_path / "warehouse"), Landing(str(tmp_path), max_files_per_batch=1)
+    warehouse = Warehouse(spark, tmp_path / "warehouse")
+    landing = Landing(str(tmp_path), max_files_per_batch=1)
     for hour, value in enumerate([10, None, 20]):
-        land(tmp_path, tables.CO2_EMISSIONS, [(LOADED + hour * HOUR, "Z", value, LOADED)])
+        land(tmp_path, CO2, [(LOADED + hour * HOUR, "Z", value, LOADED)])
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="Stopped"):
         stop_before_the_batch_is_recorded(patch)
         rollups.stream_co2_daily(warehouse, landing)
@@ -74,7 +77,7 @@ def test_a_replay_of_the_very_first_batch_counts_once(spark, tmp_path, monkeypat
 
 def test_later_rows_withdraw_alerts(spark, tmp_path):
     def alerts_after(*prices):
-        land(tmp_path, tables.SPOT_PRICES, [(utc(time), "Z", price, LOADED) for time, price in prices])
+        land(tmp_path, PRICES, [(utc(time), "Z", price, LOADED) for time, price in prices])
         standing = streams.stream_price_alerts(spark, str(tmp_path), warehouse_dir=tmp_path / "warehouse")
         return rows_of(standing, "local_day", "alert")
 
@@ -86,8 +89,7 @@ def test_later_rows_withdraw_alerts(spark, tmp_path):
 
 
 def test_windowed_rollup_revises_open_days_and_drops_rows_behind_the_watermark(spark, tmp_path):
-    for times in (["01T10", "09T10", "10T10"], ["10T11"], ["01T11", "09T11"]):
-        rows = [(utc(f"2025-11-{time}:00"), "Z", 800 if time.endswith("10") else 2400, LOADED) for time in times]
-        land(tmp_path, tables.SPOT_PRICES, rows)
+    for price, hours in ((800, ["01T10", "09T10", "10T10"]), (2400, ["10T11"]), (2400, ["01T11", "09T11"])):
+        land(tmp_path, PRICES, [(utc(f"2025-11-{hour}:00"), "Z", price, LOADED) for hour in hours])
         daily = streams.stream_prices_daily(spark, str(tmp_path), warehouse_dir=tmp_path / "warehouse")
-    assert [(day.day, price) for day, price in rows_of(daily, "day", "avg_price")] == [(1, 1), (9, 2), (10, 2)]
+    assert {day.day: mean for day, mean in rows_of(daily, "day", "avg_price")} == {1: 1, 9: 2, 10: 2}

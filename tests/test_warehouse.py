@@ -3,12 +3,14 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from gridspark.functions.periods import Period
 from gridspark.jobs import compaction
 from gridspark.session import scratch_folder
 from gridspark.sources.csv_files import read_csv, write_csv
-from gridspark.sources.tables import SPOT_PRICES, Table
+from gridspark.sources.tables import FEED_RESPONSES, SPOT_PRICES, Table
 from gridspark.sources.warehouse import Warehouse
 from tests.odd_market import AWKWARD_ZONE
 from tests.support import Stopped, files_by_partition, frame_of, rows_of, stop, utc
@@ -48,6 +50,22 @@ def test_an_interrupted_overwrite_is_finished_by_the_next_job(spark, warehouse_w
     assert rows_of(Warehouse(spark, warehouse.root).read(NOTES)) == [(date(2025, 1, 1), 1.0), (JANUARY, 9.0)]
 
 
+def test_a_half_built_table_counts_as_missing(spark, warehouse_with):
+    warehouse = warehouse_with()
+    failing = frame_of(spark, NOTES, [(JANUARY, 1.0)]).repartition(1)
+    with pytest.raises(PySparkException):
+        warehouse.save(NOTES, failing.withColumn("amount", F.raise_error("stopped").cast("double")))
+    Path(NOTES.path(warehouse.root)).mkdir(exist_ok=True)
+    assert not Warehouse(spark, warehouse.root).holds(NOTES)
+
+
+def test_a_wrong_folder_is_an_error_not_an_empty_load(spark, warehouse_with, tmp_path):
+    with pytest.raises(FileNotFoundError, match="feed_responses"):
+        Warehouse(spark, tmp_path / "new", tmp_path / "mistyped").read(FEED_RESPONSES)
+    with pytest.raises(ValueError, match="not partitioned"):
+        compaction.compact_history(Warehouse(spark, warehouse_with().snapshot), NOW)
+
+
 def test_reading_a_period_opens_no_other_partition(warehouse_with):
     warehouse = warehouse_with(spot_prices=PRICES)
     warehouse.adopt(SPOT_PRICES)
