@@ -3,6 +3,7 @@
 It answers questions about the market as a whole, such as which features carry the price.
 """
 
+import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import GBTRegressor
@@ -13,8 +14,8 @@ from gridspark.models.trees import BINS, BoostSettings
 from gridspark.operators.features import CALENDAR_VALUES, FEATURES, NUMERIC_FEATURES, TARGET, calendar_code
 from gridspark.session import report_frame
 
-# MLlib adds its first tree at full weight and doubles later residuals, so 20 of its rounds remove
-# about as much error as 60 rounds that start from the mean.
+# MLlib adds its first tree at full weight and doubles later residuals, so it needs far fewer rounds
+# than the zone models. Each round costs a pass over all rows per tree level.
 POOLED_SETTINGS = BoostSettings(rounds=20)
 
 
@@ -49,8 +50,16 @@ def fit_pooled_model(rows: DataFrame, settings: BoostSettings = POOLED_SETTINGS)
 
 
 def pooled_gains(rows: DataFrame, settings: BoostSettings = POOLED_SETTINGS) -> DataFrame:
-    """Each ``feature``'s relative ``gain`` in a model fitted on the rows; all 0 without rows."""
-    gains = [0.0] * len(FEATURES)
-    if not rows.isEmpty():
-        gains = fit_pooled_model(rows, settings).stages[-1].featureImportances.toArray().tolist()
-    return report_frame(rows.sparkSession, zip(FEATURES, gains), "feature string, gain double")
+    """The mean squared error that each ``feature`` removes, as its ``gain``; all 0 without rows.
+
+    MLlib's own importances ignore that only the first tree enters at full weight. Here the error
+    that each tree really removed is divided among the features that the tree splits on.
+    """
+    gains = np.zeros(len(FEATURES))
+    if variance := rows.select(F.var_pop(TARGET)).first()[0]:
+        model = fit_pooled_model(rows, settings)
+        ensemble = model.stages[-1]
+        errors = ensemble.evaluateEachIteration(model.transform(with_category_codes(rows)), "squared")
+        shares = np.array([tree.featureImportances.toArray() for tree in ensemble.trees])
+        gains = np.maximum(-np.diff([variance, *errors]), 0) @ shares
+    return report_frame(rows.sparkSession, zip(FEATURES, gains.tolist()), "feature string, gain double")
