@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from gridspark.functions.periods import MARKET_ZONE
 
 HOUR_SECONDS = 3600
+HOUR_MICROS = HOUR_SECONDS * 1_000_000
 DAY_SECONDS = 86400
 
 
@@ -21,9 +22,9 @@ def hour_start(ts: Column | str) -> Column:
     return F.timestamp_seconds(epoch_hour(ts) * HOUR_SECONDS)
 
 
-def plus_hours(ts: Column | str, hours: int) -> Column:
+def plus_hours(ts: Column | str, hours: Column | int) -> Column:
     """Shift by elapsed hours, whatever the clocks do in between."""
-    return F.timestamp_micros(F.unix_micros(ts) + hours * HOUR_SECONDS * 1_000_000)
+    return F.timestamp_micros(F.unix_micros(ts) + hours * HOUR_MICROS)
 
 
 def utc_day(ts: Column | str) -> Column:

@@ -14,7 +14,7 @@ from gridspark.functions.periods import Period, delivery_day
 from gridspark.operators import briefing, messages
 from gridspark.operators.evaluation import newest_receipts
 from gridspark.operators.series import stacked
-from gridspark.session import cached, run_together
+from gridspark.session import run_together
 from gridspark.sources.tables import PRICE_AREAS, PRICE_PREDICTIONS, PRODUCTION_FORECASTS, SPOT_PRICES, Table
 from gridspark.sources.warehouse import Warehouse
 
@@ -41,7 +41,7 @@ def brief_morning(
 
 def queue_evening_messages(warehouse: Warehouse, first_day: date | None, last_day: date) -> DataFrame:
     """Brief the days, then queue them in the public outbox and no-data warnings in the private one."""
-    with cached(_market_hours(warehouse, first_day, last_day)) as hours:
+    with warehouse.staged(_market_hours(warehouse, first_day, last_day)) as hours:
         figures = _store_evening(warehouse, hours, first_day, last_day)
         briefs = messages.evening_messages(figures, briefing.evening_hour_table(hours))
         outboxes = {
@@ -53,7 +53,7 @@ def queue_evening_messages(warehouse: Warehouse, first_day: date | None, last_da
 
 def queue_morning_messages(warehouse: Warehouse, first_day: date | None, last_day: date) -> DataFrame:
     """Brief the predictions for the days, then queue the complete ones in the private outbox."""
-    with cached(_predicted_hours(warehouse, first_day, last_day)) as hours:
+    with warehouse.staged(_predicted_hours(warehouse, first_day, last_day)) as hours:
         figures = _store_morning(warehouse, hours, first_day, last_day)
         briefs = messages.morning_messages(figures, briefing.forecast_hour_table(hours))
         outboxes = {f"{PRIVATE_OUTBOX}/{messages.MORNING}": briefs}
@@ -85,8 +85,8 @@ def _store_morning(warehouse: Warehouse, hours: DataFrame, first_day: date | Non
 def _store_by_status(warehouse: Warehouse, figures: DataFrame, days: Period, briefs: str, faults: str):
     briefed = F.col("status") == "ok"
     status_columns = figures.columns[: figures.columns.index("hours") + 1]
-    with cached(figures):
-        tables = {briefs: figures.where(briefed), faults: figures.where(~briefed).select(*status_columns)}
+    with warehouse.staged(figures) as rows:
+        tables = {briefs: rows.where(briefed), faults: rows.where(~briefed).select(*status_columns)}
         return stacked(_replace_days(warehouse, tables, days))
 
 

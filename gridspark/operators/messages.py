@@ -13,6 +13,7 @@ from gridspark.operators.briefing import BASELINE_DAYS, CAR_BATTERY_KWH, RUN_HOU
 EVENING = "evening_briefing"
 MORNING = "morning_forecast"
 NO_DATA = "no_data_alert"
+CELL_WIDTH = 9
 
 
 def evening_messages(briefing: DataFrame, hour_table: DataFrame) -> DataFrame:
@@ -37,15 +38,14 @@ def evening_messages(briefing: DataFrame, hour_table: DataFrame) -> DataFrame:
         _text("Peak solar: ", _number(F.col("solar_peak_mw"), 0), " MW"),
         _text("Most wind and sun: ", _run("greenest_start"), " (", _number(F.col("greenest_mw"), 0), " MW)"),
     ]
-    # A missing forecast stays blank, because 0 would read as calm weather.
-    wind = F.lpad(F.coalesce(_number(F.col("wind_mw"), 0), F.lit("")), 9, " ")
-    hours = _hour_block(hour_table, "hour   kr/kWh  wind MW", _text(_price_cell("price"), wind))
+    cells = {"kr/kWh": _number(F.col("price"), 2), "wind MW": _number(F.col("wind_mw"), 0)}
+    hours = _hour_block(hour_table, cells)
     return _messages(briefing.join(hours, list(ZONE_DAY)), EVENING, [*lines, F.col("hour_block")])
 
 
 def morning_messages(briefing: DataFrame, hour_table: DataFrame) -> DataFrame:
     """The private message for every completely predicted day, clearly marked as unofficial."""
-    hours = _hour_block(hour_table, "hour   kr/kWh", _price_cell("predicted_price"))
+    hours = _hour_block(hour_table, {"kr/kWh": _number(F.col("predicted_price"), 2)})
     lines = [
         _text("<b>Price prediction for ", _zone(), " on ", _day(), "</b>"),
         *_price_lines("Predicted average"),
@@ -78,18 +78,25 @@ def _price_lines(average_label: str) -> list[Column]:
     ]
 
 
-def _hour_block(hour_table: DataFrame, heading: str, cells: Column) -> DataFrame:
-    """Each day's hours, at most 25, as one monospaced block."""
+def _hour_block(hour_table: DataFrame, cells: dict[str, Column]) -> DataFrame:
+    """Each day's hours, at most 25, as one monospaced block with the cells under their headings.
+
+    A null cell stays blank: a 0 for a missing wind forecast would read as calm weather.
+    """
     line = _text(
         F.lpad(F.col("hour_of_day").cast("string"), 2, "0"),
         F.when(F.col("in_cheapest"), " *").otherwise("  "),
-        cells,
+        *[
+            F.lpad(F.coalesce(cell, F.lit("")), F.greatest(F.length(cell) + 1, F.lit(CELL_WIDTH)), " ")
+            for cell in cells
+        ],
         "  ",
         F.repeat(F.lit("█"), F.col("bar_level")),
     )
+    heading = "hour" + "".join(cell.rjust(CELL_WIDTH) for cell in cells)
     in_order = F.sort_array(F.collect_list(F.struct("ts", F.rtrim(line).alias("line")))).line
     block = _text(f"<pre>{heading}\n", F.array_join(in_order, "\n"), "</pre>")
-    return hour_table.groupBy(*ZONE_DAY).agg(block.alias("hour_block"))
+    return hour_table.withColumns(cells).groupBy(*ZONE_DAY).agg(block.alias("hour_block"))
 
 
 def _text(*parts: Column | str) -> Column:
@@ -97,12 +104,9 @@ def _text(*parts: Column | str) -> Column:
 
 
 def _number(value: Column, decimals: int) -> Column:
-    # Rounding first turns a tiny negative number into a plain zero.
-    return F.format_number(F.bround(value, decimals), decimals)
-
-
-def _price_cell(name: str) -> Column:
-    return F.format_string("%9s", _number(F.col(name), 2))
+    # A tiny negative number would otherwise be printed with a minus before its zeros.
+    rounds_to_zero = F.abs(value) <= 0.5 / 10**decimals
+    return F.format_number(F.when(rounds_to_zero, 0.0).otherwise(value), decimals)
 
 
 def _run(start: str) -> Column:

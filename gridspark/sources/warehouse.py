@@ -7,7 +7,8 @@ opens the table next finishes a noted overwrite before going on. One job writes
 
 import json
 import threading
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date
 from functools import partial
 
@@ -158,6 +159,16 @@ class Warehouse:
         writes = [partial(self.publish, name, rows) for name, rows in reports.items()]
         return dict(zip(reports, run_together(self.spark, writes)))
 
+    @contextmanager
+    def staged(self, rows: DataFrame) -> Iterator[DataFrame]:
+        """Compute rows once for several uses. As a written table they outlive any executor."""
+        staging = StagingFolder(self.files, f"{self.root}/_staging")
+        try:
+            rows.write.parquet(staging.path)
+            yield self.spark.read.schema(rows.schema).parquet(staging.path)
+        finally:
+            staging.remove()
+
     def _commit(self, table: Table, source: str, emptied: Sequence[str] = (), compact: bool = False) -> None:
         step = {"source": source, "emptied": emptied, "compact": compact}
         self.files.write_text(self._journal(table), json.dumps(step))

@@ -1,11 +1,12 @@
 """Daily rollups maintained from streams of readings that are never revised."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridspark.functions.clock import utc_day
 from gridspark.operators.rollups import LOOKBACK_DAYS, Rollup, arrived_late
-from gridspark.session import cached
 from gridspark.sources.tables import CO2_EMISSIONS, PRIVATE_CONSUMPTION, Table
 from gridspark.sources.warehouse import Warehouse, touched_periods
 from gridspark.streaming.batches import LAST_BATCH, Landing, accumulate, added
@@ -94,13 +95,13 @@ def stream_windowed_rollup(warehouse: Warehouse, landing: Landing, rollup: Rollu
     """
     table = rollup.table
 
-    def apply_batch(updated: DataFrame, batch_id: int) -> None:
-        def overlay(stored: DataFrame) -> DataFrame:
-            return stored.join(updated, list(table.key), "left_anti").unionByName(updated)
+    def overlay(updated: DataFrame, stored: DataFrame) -> DataFrame:
+        return stored.join(updated, list(table.key), "left_anti").unionByName(updated)
 
-        with cached(updated):
+    def apply_batch(windows: DataFrame, batch_id: int) -> None:
+        with warehouse.staged(windows) as updated:
             if touched := touched_periods(table, updated):
-                warehouse.rewrite(table, touched, overlay)
+                warehouse.rewrite(table, touched, partial(overlay, updated))
 
     lateness = f"{LOOKBACK_DAYS[rollup.source.name]} days"
     rows = landing.stream(warehouse.spark, rollup.source).withWatermark("ts", lateness)
