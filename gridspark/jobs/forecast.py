@@ -78,11 +78,11 @@ def train(
 
 
 def train_if_missing(warehouse: Warehouse, version_day: date) -> None:
-    """Give a warehouse without any model its first one."""
-    registry = ModelRegistry(warehouse)
-    if not registry.versions():
-        models = boosted.fit_zone_models(labelled_rows(warehouse))
-        registry.save(version_day.isoformat(), models, PRODUCTION_SETTINGS)
+    """Give a warehouse its first model. One saved before there was any history does not count."""
+    registry, version = ModelRegistry(warehouse), version_day.isoformat()
+    saved = registry.versions()
+    if not saved or (version not in saved and registry.load().zone_models.isEmpty()):
+        registry.save(version, boosted.fit_zone_models(labelled_rows(warehouse)), PRODUCTION_SETTINGS)
 
 
 def prepare_features(warehouse: Warehouse, run_time: datetime) -> DataFrame:

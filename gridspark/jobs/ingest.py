@@ -16,7 +16,7 @@ from gridspark.functions.filters import day_starts_during, overlaps
 from gridspark.functions.periods import ALL_TIME, Period, merged, months_from
 from gridspark.operators import upsert
 from gridspark.operators.series import stacked
-from gridspark.session import cached, fills_cluster, report_frame, run_together
+from gridspark.session import cached, report_frame, run_together
 from gridspark.sources import responses as landed
 from gridspark.sources.feeds import MARKET_FEEDS, Feed
 from gridspark.sources.tables import FEED_RESPONSES, LOAD_LOG, PRICE_AREAS, Table
@@ -72,12 +72,8 @@ def parsed(
     warehouse: Warehouse, feed: Feed, responses: DataFrame, periods: Sequence[Period] = (ALL_TIME,)
 ) -> AbstractContextManager[DataFrame]:
     """The records of the feed's responses about the periods, kept so that bodies are parsed once."""
-    responses = responses.where(F.col("dataset").isin(*feed.datasets))
     if feed.windowed:
         responses = responses.where(overlaps("window_start", "window_end", *periods))
-    if not fills_cluster(responses):
-        # JSON compresses so well that a few small files can hold minutes of parsing.
-        responses = responses.repartition(warehouse.spark.sparkContext.defaultParallelism)
     records = feed.records(responses, warehouse.read(PRICE_AREAS) if feed.tracked_zones_only else None)
     return cached(records.withColumn("record", F.when(F.isnotnull("reason"), F.col("record"))))
 
@@ -157,8 +153,9 @@ def backfill(
 def _load_and_log(warehouse: Warehouse, feed: Feed, months: list[date]) -> list[tuple]:
     """Load the months in one pass. If that fails, halve them until the failing ones stand alone."""
     name, spans = f"backfill_{months[0]}_{months[-1]}", _spans(months)
+    responses = warehouse.read(FEED_RESPONSES)
     try:
-        with parsed(warehouse, feed, warehouse.read(FEED_RESPONSES), spans) as records:
+        with parsed(warehouse, feed, responses, spans) as records:
             report = load_records(warehouse, feed, records, name, spans)
             answered = _answered_months(records, months)
     except Exception:

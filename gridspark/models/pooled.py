@@ -1,6 +1,7 @@
 """One boosted model over all zones together, fitted across the cluster by MLlib.
 
-It answers questions about the market as a whole, such as which features carry the price.
+It answers questions about the market as a whole, such as which features carry the price, and
+shows what the zone models gain over a shared one.
 """
 
 import numpy as np
@@ -49,6 +50,11 @@ def fit_pooled_model(rows: DataFrame, settings: BoostSettings = POOLED_SETTINGS)
     return Pipeline(stages=stages).fit(with_category_codes(rows))
 
 
+def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
+    """Add ``predicted_price``."""
+    return model.transform(with_category_codes(rows))
+
+
 def pooled_gains(rows: DataFrame, settings: BoostSettings = POOLED_SETTINGS) -> DataFrame:
     """The mean squared error that each ``feature`` removes, as its ``gain``; all 0 without rows.
 
@@ -59,7 +65,7 @@ def pooled_gains(rows: DataFrame, settings: BoostSettings = POOLED_SETTINGS) ->
     if variance := rows.select(F.var_pop(TARGET)).first()[0]:
         model = fit_pooled_model(rows, settings)
         ensemble = model.stages[-1]
-        errors = ensemble.evaluateEachIteration(model.transform(with_category_codes(rows)), "squared")
+        errors = ensemble.evaluateEachIteration(predict(model, rows), "squared")
         shares = np.array([tree.featureImportances.toArray() for tree in ensemble.trees])
         gains = np.maximum(-np.diff([variance, *errors]), 0) @ shares
     return report_frame(rows.sparkSession, zip(FEATURES, gains.tolist()), "feature string, gain double")

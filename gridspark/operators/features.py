@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from gridspark.functions import clock
 from gridspark.functions.filters import during
+from gridspark.functions.joins import lookup
 from gridspark.functions.periods import DAY, Period
 from gridspark.operators.renewables import total_wind
 from gridspark.operators.series import hours_before, overall, with_hour_index, zone_hours
@@ -31,9 +32,6 @@ WEEK_HOURS = 168
 # On the morning before delivery, the newest gas close is that of two days before delivery.
 GAS_DELAY_DAYS = 2
 SITE_ROLES = ("west", "sea", "east")
-# The site list has three short rows per zone; this many zones make a few tens of megabytes.
-MAX_BROADCAST_ZONES = 200_000
-SITE_SALTS = 64
 
 
 def row_lags(series: DataFrame) -> DataFrame:
@@ -74,14 +72,8 @@ def lags_both_ways(series: DataFrame) -> DataFrame:
     return with_hour_index(series).withColumns(lags).select(*ZONE_HOUR, "price", *lags)
 
 
-def weather_by_zone(
-    weather: DataFrame, zones: DataFrame, max_broadcast_zones: int = MAX_BROADCAST_ZONES
-) -> DataFrame:
-    """One row per zone and hour: each site's wind, and radiation and temperature over the sites.
-
-    The site list is broadcast if a count shows it to be small. Otherwise each site's days are
-    spread over ``SITE_SALTS`` tasks, because one site can be shared by very many zones.
-    """
+def weather_by_zone(weather: DataFrame, zones: DataFrame) -> DataFrame:
+    """One row per zone and hour: each site's wind, and radiation and temperature over the sites."""
     sites = zones.withColumn(
         "location", F.explode(F.array_distinct(F.array(*[f"{role}_site" for role in SITE_ROLES])))
     ).select(
@@ -89,12 +81,7 @@ def weather_by_zone(
         "location",
         *[(F.col("location") == F.col(f"{role}_site")).alias(role) for role in SITE_ROLES],
     )
-    if zones.select().offset(max_broadcast_zones).isEmpty():
-        at_sites = weather.join(F.broadcast(sites), "location")
-    else:
-        salted_sites = sites.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SITE_SALTS - 1))))
-        salted_weather = weather.withColumn("salt", F.pmod(F.unix_date(clock.utc_day("ts")), SITE_SALTS))
-        at_sites = salted_weather.join(salted_sites.hint("merge"), ["location", "salt"])
+    at_sites = lookup(weather, sites, "location", "inner", spread_by=["ts"])
     return at_sites.groupBy(*ZONE_HOUR).agg(
         *[
             F.max(F.when(F.col(role), F.col("wind_speed_100m_ms"))).alias(f"wind_{role}_ms")

@@ -9,12 +9,13 @@ from gridspark.models.folds import TEST_MONTHS
 from gridspark.operators import evaluation
 from gridspark.plans.inputs import AS_OF, hourly_series, open_warehouse, read
 from gridspark.session import scratch_folder
-from gridspark.sources.csv_files import read_csv, write_csv
+from gridspark.sources.csv_files import CsvExport
 from gridspark.sources.tables import PRICE_AREAS, PRICE_PREDICTIONS, WEATHER_FORECASTS
 
-SCORED_CSV_SCHEMA = (
+SCORED_HOURS = CsvExport(
+    "scored_hours",
     "price_area string, ts timestamp, actual double, naive double, seasonal double, "
-    "predicted_price double, year int"
+    "predicted_price double, year int",
 )
 
 
@@ -70,9 +71,9 @@ def model_version_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scored_hours_csv(spark: SparkSession, data_dir: str, *, output_dir=None) -> DataFrame:
     """Export predictions beside actual and naive prices as CSV, and return them as read back."""
-    path = f"{output_dir or scratch_folder(spark)}/scored_hours.csv"
-    write_csv(_scored_with_naive(spark, data_dir).withColumn("year", utc_year("ts")), path)
-    return read_csv(spark, path, SCORED_CSV_SCHEMA, never_null=("price_area",))
+    folder = output_dir or scratch_folder(spark)
+    SCORED_HOURS.write(_scored_with_naive(spark, data_dir).withColumn("year", utc_year("ts")), folder)
+    return SCORED_HOURS.read(spark, folder)
 
 
 def vintage_gap(spark: SparkSession, data_dir: str, *, warehouse_dir=None) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridspark.functions.clock import parse_feed_time, utc_day
+from gridspark.functions.joins import lookup
 from gridspark.sources import responses as landed
 from gridspark.sources import tables
 from gridspark.sources.tables import Table
@@ -71,11 +72,12 @@ class Feed:
 
     def records(self, responses: DataFrame, zones: DataFrame | None = None) -> DataFrame:
         """The feed's records among all responses. ``zones`` lists the tracked ``price_area``s."""
-        records = self.parse(responses.where(F.col("dataset").isin(*self.datasets)))
+        own = responses.where(F.col("dataset").isin(*self.datasets))
+        records = self.parse(landed.spread_for_parsing(own))
         if not self.tracked_zones_only:
             return records
         tracked = zones.select("price_area", F.lit(True).alias("tracked"))
-        flagged = records.join(tracked, "price_area", "left")
+        flagged = lookup(records, tracked, "price_area", "left", spread_by=["response_id", "position"])
         return landed.reject(flagged, {UNTRACKED_ZONE: F.isnull("tracked")}).drop("tracked")
 
     def winners(self, accepted: DataFrame) -> DataFrame:

@@ -51,7 +51,7 @@ class Files:
 
 
 class StagingFolder:
-    """A folder with a new random name. It is the only thing that this library ever removes."""
+    """A folder with a new random name. Only the run that made it can remove it."""
 
     def __init__(self, files: Files, parent: str):
         self.path = f"{parent}/{uuid.uuid4().hex}"

@@ -1,7 +1,7 @@
 """Turning landed HTTP responses into one row per record, each with the reason it is unusable.
 
-Bodies are parsed where they are scanned and never shuffled. Repeated responses need no removal
-here: their records are equal, so they cannot change which record wins a key.
+A response may land more than once. That cannot change a result, because equal records cannot
+change which of them wins a key.
 """
 
 from collections.abc import Callable
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from gridspark.functions.clock import parse_feed_time
 from gridspark.functions.filters import any_of
+from gridspark.session import fills_cluster
 
 FAILED = "failed_call"
 MALFORMED = "malformed_body"
@@ -18,6 +19,8 @@ NO_RECORDS = "no_records"
 UNREADABLE_TIME = "unreadable_time"
 MISSING_KEY = "missing_key"
 OUTSIDE_WINDOW = "outside_window"
+# Up to this many landings per response, parsing the repeats costs less than removing them.
+TOLERATED_COPIES = 1.2
 # The columns that say where a record stood and what is wrong with it.
 FINDING = ("dataset", "response_id", "fetched_at", "http_status", "position", "reason")
 
@@ -28,6 +31,23 @@ _STRICT_JSON = {
 }
 
 
+def spread_for_parsing(responses: DataFrame) -> DataFrame:
+    """Scanned responses, laid out for parsing, with the number of ``copies`` each row stands for.
+
+    Bodies are large, so as a rule they stay where they are scanned. They are shuffled, and their
+    copies merged, in two cases: JSON compresses so well that a few files can hold minutes of parsing,
+    and a downloader caught in a loop can land one response a great many times.
+    """
+    if not fills_cluster(responses):
+        cores = responses.sparkSession.sparkContext.defaultParallelism
+        responses = responses.repartition(cores, "response_id")
+    else:
+        landings, different = responses.select(F.count("*"), F.approx_count_distinct("response_id")).first()
+        if landings <= different * TOLERATED_COPIES:
+            return responses.withColumn("copies", F.lit(1).cast("bigint"))
+    return responses.groupBy(*responses.columns).agg(F.count("*").alias("copies"))
+
+
 def parse_body(schema: str) -> Column:
     """Parse ``body`` as an object with the given fields; ``unpack`` takes the result.
 

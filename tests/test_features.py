@@ -6,9 +6,8 @@ from gridspark.functions.periods import DAY, HOUR, Period
 from gridspark.jobs.forecast import feature_inputs
 from gridspark.operators import features
 from gridspark.plans import features as plans
-from gridspark.plans import features_sql
-from gridspark.sources.tables import GAS_PRICES, PRICE_AREAS, SPOT_PRICES, WEATHER_FORECASTS, Snapshot
-from tests.support import assert_same_table, frame_of, rows_of, run_sql, utc, write_tables
+from gridspark.sources.tables import GAS_PRICES, SPOT_PRICES, Snapshot
+from tests.support import assert_same_table, frame_of, rows_of, utc, write_tables
 
 LOADED = utc("2025-11-15")
 
@@ -49,10 +48,3 @@ def test_the_last_hour_of_a_25_hour_day_has_no_features(spark, gap_free_dir):
     rows = plans.prediction_features(spark, gap_free_dir, as_of=utc("2025-10-25T06:15"))
     assert [hour for _, hour in rows_of(rows, "ts", "hour_of_day")] == [0, 1, 2, *range(2, 23)]
     assert set(rows_of(rows, "gas_eur_mwh", "weekday", "month")) == {(24, 7, 10)}
-
-
-def test_the_salted_weather_join_gives_the_same_rows_as_the_broadcast(spark, odd_dir):
-    source = Snapshot(spark, odd_dir)
-    weather, zones = source.read(WEATHER_FORECASTS), source.read(PRICE_AREAS)
-    salted = features.weather_by_zone(weather, zones, max_broadcast_zones=1)
-    assert_same_table(salted.toArrow(), run_sql(odd_dir, features_sql.WEATHER_WIDE))

@@ -2,6 +2,8 @@
 
 from datetime import date
 
+import pytest
+
 from gridspark.sources import feeds
 from gridspark.sources import responses as landed
 from gridspark.sources.tables import FEED_RESPONSES, PRICE_AREAS
@@ -43,6 +45,13 @@ def test_every_unusable_response_and_record_gets_its_reason(spark):
     ]
 
 
+@pytest.mark.parametrize("tasks, repeats, rows", [(1, 3, 100), (512, 3, 103), (512, 60, 100)])
+def test_copies_are_merged_only_where_a_shuffle_pays(spark, tasks, repeats, rows):
+    ids = spark.range(-repeats, 100, numPartitions=tasks).selectExpr("greatest(id, 0) AS response_id")
+    spread = landed.spread_for_parsing(ids)
+    assert tuple(spread.selectExpr("count(*)", "sum(copies)").first()) == (rows, 100 + repeats)
+
+
 def test_only_one_complete_json_object_is_well_formed(spark):
     cut_off = '{"records": [{"Minutes5UTC": "2025-11-01T00:05", "PriceArea": "Z"}, {"Minu'
     responses = [response(number, feeds.CO2, body) for number, body in enumerate([*BAD_BODIES, cut_off])]

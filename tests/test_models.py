@@ -145,6 +145,26 @@ def test_validation_gives_the_last_month_of_the_backtest(spark, backtested, samp
     assert mae(validated.dropna(), "predicted") < 0.8 * mae(validated.dropna(), "naive")
 
 
+def test_the_pooled_model_beats_yesterdays_price_on_the_last_month(spark, backtested, sample_dir):
+    validated = as_pandas(forecasting.pooled_forecast(spark, sample_dir))
+    assert len(validated) == len(backtested[1].query("ts >= '2025-10-01T00:00Z'"))
+    assert np.isfinite(validated.predicted).all()
+    assert mae(validated.dropna(), "predicted") < 0.8 * mae(validated.dropna(), "naive")
+
+
+@pytest.mark.parametrize(
+    "job, rows",
+    [
+        (forecasting.morning_forecast, 0),
+        (forecasting.backtest_error_analysis, 0),
+        (forecasting.pooled_forecast, 0),
+        (forecasting.feature_importance, len(FEATURES)),
+    ],
+)
+def test_jobs_finish_without_any_history(spark, empty_dir, job, rows):
+    assert len(job(spark, empty_dir).collect()) == rows
+
+
 def test_gas_ablation_repeats_the_backtest_with_and_without_gas(spark, backtested, sample_dir):
     report = as_pandas(forecasting.gas_ablation(spark, sample_dir)).set_index(["variant", "price_area"])
     for zone, hours in backtested[1].groupby("price_area"):

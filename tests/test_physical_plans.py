@@ -31,8 +31,8 @@ def plan_of(spark, small_dir, capsys):
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.maxMetadataStringLength", "1000")
 
-    def explain(query):
-        query(session, small_dir).explain()
+    def explain(query, mode="simple"):
+        query(session, small_dir).explain(mode)
         return capsys.readouterr().out
 
     return explain
@@ -78,4 +78,4 @@ def test_periods_reach_every_scan_of_a_time_series(plan_of, query):
 
 
 def test_response_bodies_are_parsed_once(plan_of):
-    assert plan_of(loading.consumption_revisions).count("from_json") == 1
+    assert plan_of(loading.consumption_revisions, "formatted").count("from_json") == 1

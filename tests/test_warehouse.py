@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from gridspark.functions.periods import Period
 from gridspark.jobs import compaction
 from gridspark.session import scratch_folder
-from gridspark.sources.csv_files import read_csv, write_csv
+from gridspark.sources.csv_files import CsvExport
 from gridspark.sources.tables import FEED_RESPONSES, SPOT_PRICES, Table
 from gridspark.sources.warehouse import Warehouse
 from tests.odd_market import AWKWARD_ZONE
@@ -110,11 +110,11 @@ def test_a_month_is_settled_exactly_thirty_days_after_its_end():
 def test_csv_gives_back_every_text_instant_and_number(spark, tmp_path):
     zones = [AWKWARD_ZONE, "", " ", "null", "#1", "a\r\nb", "a\rb", '""', "\\N", "zone", "\ufeffx", "a\x00b"]
     amounts = [None, 0.1 + 0.2, -1e-300, 1e22]
-    schema = "zone string, ts timestamp, amount double"
+    export = CsvExport("out", "zone string, ts timestamp, amount double")
     rows = [(zone, utc("2025-11-02T04:00:00.000001"), amount) for zone in zones for amount in amounts]
-    written = spark.createDataFrame(rows, schema)
-    write_csv(written, str(tmp_path / "out"))
-    assert rows_of(read_csv(spark, str(tmp_path / "out"), schema, ("zone",))) == rows_of(written)
+    written = spark.createDataFrame(rows, export.schema)
+    export.write(written, tmp_path)
+    assert rows_of(export.read(spark, tmp_path)) == rows_of(written)
 
 
 def test_scratch_folders_are_new_and_lie_in_the_shared_checkpoint_folder(spark):
