@@ -62,7 +62,7 @@ def run_daily_cycle(warehouse: Warehouse, day: date, morning_only: bool = False)
     for stage in sorted({step.stage for step in steps}):
         due = [step for step in steps if step.stage == stage and step.name not in done]
         run_together(warehouse.spark, [partial(run, step) for step in due])
-    return log_of_day()
+    return log_of_day().orderBy("stage", "step")
 
 
 def _morning_steps(warehouse: Warehouse, day: date, previous_day: date | None) -> list[Step]:
@@ -94,10 +94,11 @@ def _evening_steps(warehouse: Warehouse, day: date, previous_day: date | None) -
         return len(ROLLUPS)
 
     return [
-        Step(4, "nightly_load", "rows upserted", partial(_load, warehouse, MARKET_FEEDS, since_evening)),
-        Step(5, "rollup_refresh", "rollups", refresh),
-        Step(5, "evening_briefing", "messages", lambda: brief().count()),
-        Step(6, LAST_STEP, "months", partial(compaction.compact_history, warehouse, now)),
+        # The load must wait for the forecast, which may not see it, but not for the morning briefing.
+        Step(3, "nightly_load", "rows upserted", partial(_load, warehouse, MARKET_FEEDS, since_evening)),
+        Step(4, "rollup_refresh", "rollups", refresh),
+        Step(4, "evening_briefing", "messages", lambda: brief().count()),
+        Step(5, LAST_STEP, "months", partial(compaction.compact_history, warehouse, now)),
     ]
 
 
