@@ -1,4 +1,4 @@
-"""DuckDB fragments that several reference statements share.
+"""DuckDB fragments that several of the SQL statements share.
 
 The statements expect each table as a view of its name, and a connection in the UTC time zone. They
 favour plain joins over the windows that the Spark plans use, so that the two check each other.

@@ -90,8 +90,8 @@ def stream_consumption_heating(warehouse: Warehouse, landing: Landing) -> DataFr
 def stream_windowed_rollup(warehouse: Warehouse, landing: Landing, rollup: Rollup) -> DataFrame:
     """Maintain any of the five rollups as tumbling windows behind a watermark.
 
-    This is for files that land roughly in time order. Spark holds only the open windows, and drops
-    a row that lies further behind the newest one of earlier batches than a refresh looks back.
+    This is for files that land roughly in time order. A window stays open for as long as a refresh
+    would look back at it, measured from the newest row seen. Rows for a closed window are dropped.
     """
     table = rollup.table
 

@@ -13,7 +13,7 @@ from gridspark.sources.csv_files import CsvExport
 from gridspark.sources.tables import FEED_RESPONSES, SPOT_PRICES, Table
 from gridspark.sources.warehouse import Warehouse
 from tests.odd_market import AWKWARD_ZONE
-from tests.support import Stopped, files_by_partition, frame_of, rows_of, stop, utc
+from tests.support import Stopped, files_by_partition, frame_of, land, rows_of, stop, utc
 
 NOTES = Table("notes", {"day": "date", "amount": "double"}, key=("day",), time="day", grain="month")
 JANUARY, FEBRUARY = date(2025, 1, 31), date(2025, 2, 1)
@@ -66,6 +66,16 @@ def test_a_wrong_folder_is_an_error_not_an_empty_load(spark, warehouse_with, tmp
         compaction.compact_history(Warehouse(spark, warehouse_with().snapshot), NOW)
 
 
+def test_a_snapshot_of_many_files_is_imported_whole(warehouse_with):
+    warehouse = warehouse_with()
+    rows = [(ts, f"{zone}{copy}", *rest) for copy in range(4) for ts, zone, *rest in PRICES]
+    for row in rows:
+        land(warehouse.snapshot, SPOT_PRICES, [row])
+    warehouse.adopt(SPOT_PRICES)
+    assert warehouse.partitions(SPOT_PRICES) == [date(2025, month, 1) for month in (8, 9, 10)]
+    assert rows_of(warehouse.read(SPOT_PRICES)) == sorted(rows)
+
+
 def test_reading_a_period_opens_no_other_partition(warehouse_with):
     warehouse = warehouse_with(spot_prices=PRICES)
     warehouse.adopt(SPOT_PRICES)
