@@ -27,7 +27,7 @@ def bounded_ranges(sizes: np.ndarray, max_size: int, max_rows: int) -> Iterator[
 def text_slices(
     texts: pa.Array, max_bytes: int = SLICE_BYTES, max_rows: int = SLICE_ROWS
 ) -> Iterator[pa.Array]:
-    for rows in bounded_ranges(pc.binary_length(texts).to_numpy(), max_bytes, max_rows):
+    for rows in bounded_ranges(pc.binary_length(texts).fill_null(0).to_numpy(), max_bytes, max_rows):
         yield texts[rows]
 
 

@@ -1,9 +1,20 @@
 """Each corpus operator applied with its production settings to a whole table of a data folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridspark.llm import embeddings, simhash, urls
+from gridspark.llm import (
+    decontamination,
+    embeddings,
+    language,
+    main_text,
+    perplexity,
+    pieces,
+    pii,
+    simhash,
+    toxicity,
+    urls,
+)
 from gridspark.llm.tables import read_table
 
 URL_RULES = """
@@ -15,12 +26,72 @@ URL_RULES = """
 """
 
 
+def _held_out(folds: int, fold: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == fold
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity and offending sentences. The labels of one in five are held out."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _held_out(5, 0)
+    model = toxicity.train(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    scored = toxicity.score_toxicity(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted", "sentences")
+
+
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's predicted language. One document in four is held out of training."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _held_out(4, 2)
+    identified = language.identify_language(docs, language.train(docs.where(~held_out)))
+    return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's article as plain text, without what surrounds it."""
+    pages = read_table(spark, data_dir, "pages")
+    return main_text.extract(pages, main_text.train(pages)).select("page_id", "url", "text", "n_chars")
+
+
+def piece_round_trips(spark: SparkSession, data_dir: str, *, model_path: str | None = None) -> DataFrame:
+    """Each document's SentencePiece ids, and whether decoding them gives the text back."""
+    vocabulary = pieces.Vocabulary.load(model_path)
+    encoded = pieces.tokenise(read_table(spark, data_dir, "documents"), vocabulary)
+    restored = pieces.decode("token_ids", vocabulary).eqNullSafe(F.col("text"))
+    return encoded.select("doc_id", "token_ids", "n_tokens", restored.alias("round_trip"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log probability and perplexity. One document in seven is held out of training."""
+    held_out = _held_out(7, 2)
+    scores = perplexity.score_documents(read_table(spark, data_dir, "documents"), trains=~held_out)
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page's URL is allowed, and by which of ``URL_RULES``."""
     judged = urls.judge_urls(read_table(spark, data_dir, "pages"), spark.sql(URL_RULES))
     return judged.select("page_id", "host", "path", "rule", "verdict")
 
 
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's personal data: counts and a digest of the certain spans, and a list of all."""
+    docs = read_table(spark, data_dir, "documents")
+    found = pii.find_personal_data(docs, pii.train(docs))
+    certain = F.filter("spans", lambda span: span.certain)
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(certain, lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select(
+        "doc_id",
+        *map(count, ("email", "ip", "card", "phone")),
+        F.sha2(listed(certain), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
 def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each embedding's links at a cosine of 0.98 within its label, and the group that they form."""
     return embeddings.near_duplicates(read_table(spark, data_dir, "embeddings"))
@@ -30,3 +101,10 @@ def simhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash in hexadecimal, and the group that links of up to three bits form."""
     groups = simhash.near_duplicates(read_table(spark, data_dir, "documents"))
     return groups.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds benchmark items, word for word or with other values, and which."""
+    docs = read_table(spark, data_dir, "documents")
+    matches = decontamination.benchmark_matches(docs, read_table(spark, data_dir, "benchmark"))
+    return decontamination.flag_contamination(docs, matches)
