@@ -29,6 +29,7 @@ DOUBTFUL_WORDS = set(
     alert popup modal newsletter subscribe signup search share social""".split()
 )
 WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+CUT_OFF_MARKUP = re.compile("<[A-Za-z/!?]")
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -85,8 +86,13 @@ class BlockParser(HTMLParser):
             self._pieces.append(data)
             self._link_chars += len(data) * self._in_link
 
+    def parse_marked_section(self, i, report=1):
+        """Browsers read ``<![`` as a comment, where some versions of the base class raise."""
+        return self.parse_bogus_comment(i, report)
+
     def close(self):
-        super().close()
+        if not CUT_OFF_MARKUP.match(self.rawdata):
+            super().close()
         self._end_block()
 
     def _end_block(self):

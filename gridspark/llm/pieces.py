@@ -88,8 +88,8 @@ class Memo(dict):
         self.function = function
 
     def __missing__(self, key):
-        self[key] = self.function(key)
-        return self[key]
+        value = self[key] = self.function(key)
+        return value
 
 
 class Lattice:

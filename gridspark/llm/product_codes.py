@@ -11,6 +11,8 @@ import numpy as np
 SEED = 42
 TRIAL_PAIRS = 2000
 SLACK = 1e-12
+# Narrower blocks cannot hold many different codewords, and equal ones would flood the lists.
+MIN_BLOCK_WIDTH = 8
 
 
 def unit_rows(vectors: np.ndarray) -> np.ndarray:
@@ -29,7 +31,7 @@ class ProductCode:
     def draw(cls, dimension: int, blocks: int, words: int, list_size: int) -> "ProductCode":
         """A code whose caps are so large that a vector lies in ``list_size`` of them on average."""
         random = np.random.default_rng(SEED)
-        blocks = min(blocks, dimension)
+        blocks = max(1, min(blocks, dimension // MIN_BLOCK_WIDTH))
         rotation = np.linalg.qr(random.standard_normal((dimension, dimension))).Q
         codewords = [
             axes @ unit_rows(random.standard_normal((words, axes.shape[1]))).T / np.sqrt(blocks)

@@ -62,10 +62,11 @@ class Process:
         return tables
 
     def _share_opening(self, log_weight_per_customer: np.ndarray) -> np.ndarray:
+        """Tables per customer, where table sizes are tilted until they add up to the customers."""
         odds = np.exp(np.linspace(60, -20, 400))
-        tilt, rest, d = odds / (1 + odds), 1 / (1 + odds), self.discount
-        grid = (1 - d) * np.log(rest) - np.log(tilt)
-        ratio = np.interp(log_weight_per_customer, grid, np.log((1 - rest**d) / d))
+        log_tilt, log_rest, d = -np.log1p(1 / odds), -np.log1p(odds), self.discount
+        grid = (1 - d) * log_rest - log_tilt
+        ratio = np.interp(log_weight_per_customer, grid, np.log(-np.expm1(d * log_rest) / d))
         return np.exp(np.minimum(log_weight_per_customer + ratio, 0))
 
 
