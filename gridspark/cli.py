@@ -75,4 +75,8 @@ def _option(parameter: inspect.Parameter) -> dict:
         return {"type": month, "metavar": "YYYY-MM", "required": default is not None}
     if name.endswith("day"):
         return {"type": day, "metavar": "YYYY-MM-DD", "required": default is not None}
-    return {"metavar": "FOLDER"}
+    if name == "zones":
+        return {"nargs": "+", "metavar": "ZONE", "help": "default: all"}
+    if name == "municipalities":
+        return {"nargs": "+", "type": int, "metavar": "CODE", "help": "default: all"}
+    return {"metavar": "FOLDER"} if name.endswith("dir") else {}

@@ -44,6 +44,13 @@ def utc_midnight(day: Column | str) -> Column:
     return F.timestamp_seconds(F.unix_date(day).cast("bigint") * DAY_SECONDS)
 
 
+def iso_utc(ts: Column | str) -> Column:
+    """The instant as ``YYYY-MM-DDTHH:MM:SSZ``."""
+    second = F.pmod(F.unix_seconds(ts), DAY_SECONDS)
+    clock = F.floor(second / HOUR_SECONDS), F.floor(second / 60) % 60, second % 60
+    return F.format_string("%sT%02d:%02d:%02dZ", utc_day(ts).cast("string"), *clock)
+
+
 def local_day(ts: Column | str) -> Column:
     return utc_day(F.from_utc_timestamp(ts, MARKET_ZONE.key))
 

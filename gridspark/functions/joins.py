@@ -5,17 +5,13 @@ from pyspark.sql import functions as F
 
 # The lists have short rows; this many make a few tens of megabytes.
 MAX_BROADCAST_ROWS = 500_000
-SALTS = 256
 
 
-def lookup(rows: DataFrame, listing: DataFrame, key: str, how: str, spread_by: list[str]) -> DataFrame:
-    """An inner or left join on ``key`` that sends no key's rows to a single task.
+def lookup(rows: DataFrame, listing: DataFrame, key: str | list[str], how: str) -> DataFrame:
+    """An inner, left or semi join on ``key`` that sends no key's rows to a single task.
 
-    The listing is broadcast if a count shows it to be short. Otherwise it is repeated ``SALTS``
-    times, and each key's rows are dealt out over those copies by their ``spread_by`` columns.
+    The listing is broadcast if a count shows it to be short. Otherwise this is a merge join, in which
+    adaptive execution splits the hot keys and repeats only their part of the listing.
     """
-    if listing.select().offset(MAX_BROADCAST_ROWS).isEmpty():
-        return rows.join(F.broadcast(listing), key, how)
-    salted = rows.withColumn("salt", F.pmod(F.hash(*spread_by), SALTS))
-    repeated = listing.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return salted.join(repeated.hint("merge"), [key, "salt"], how).drop("salt")
+    short = listing.select().offset(MAX_BROADCAST_ROWS).isEmpty()
+    return rows.join(F.broadcast(listing) if short else listing.hint("merge"), key, how)

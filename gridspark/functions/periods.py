@@ -11,7 +11,7 @@ from zoneinfo import ZoneInfo
 MARKET_ZONE = ZoneInfo("Europe/Copenhagen")
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
-_EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
+EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
 
 def midnight(day: date) -> datetime:
@@ -34,11 +34,11 @@ def delivery_day(run_time: datetime) -> date:
 
 
 def floor_to(instant: datetime, step: timedelta) -> datetime:
-    return _EPOCH + (instant - _EPOCH) // step * step
+    return EPOCH + (instant - EPOCH) // step * step
 
 
 def ceil_to(instant: datetime, step: timedelta) -> datetime:
-    return _EPOCH - (_EPOCH - instant) // step * step
+    return EPOCH - (EPOCH - instant) // step * step
 
 
 def month_of(instant: datetime) -> date:

@@ -101,7 +101,7 @@ def _replace_days(warehouse: Warehouse, tables: dict[str, DataFrame], days: Peri
     """Replace the given days in each named table, and return those days as read back."""
 
     def replace(name: str, rows: DataFrame) -> DataFrame:
-        table = Table(name, dict(rows.dtypes), briefing.ZONE_DAY, time="local_day", grain="year")
+        table = Table(name, dict(rows.dtypes), briefing.ZONE_DAY, time="local_day", monthly=True)
         warehouse.replace(table, rows, days)
         return warehouse.read(table, days)
 

@@ -1,18 +1,17 @@
 """One market day from the morning's weather to the night's compaction, resumable step by step."""
 
-from collections.abc import Callable, Sequence
-from datetime import date, datetime, time
+from collections.abc import Callable
+from datetime import date, time
 from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridspark.functions.periods import DAY, Period, local_instant
-from gridspark.jobs import briefings, compaction, forecast, ingest, rollups
-from gridspark.operators.rollups import ROLLUPS
+from gridspark.functions.periods import DAY, local_instant
+from gridspark.jobs import briefings, catch_up, compaction, forecast
 from gridspark.session import report_frame, run_together
-from gridspark.sources.feeds import GAS_FEED, MARKET_FEEDS, PRICE_FEED, WEATHER_FEED, Feed
+from gridspark.sources.feeds import GAS_FEED, MARKET_FEEDS, PRICE_FEED, WEATHER_FEED
 from gridspark.sources.tables import Table
 from gridspark.sources.warehouse import Warehouse
 
@@ -20,7 +19,6 @@ from gridspark.sources.warehouse import Warehouse
 # wind forecast, which is published late.
 MORNING_RUN = time(8, 15)
 EVENING_RUN = time(22, 15)
-LAST_STEP = "compaction"
 
 CYCLE_LOG = Table(
     "cycle_log",
@@ -41,8 +39,9 @@ class Step(NamedTuple):
 def run_daily_cycle(warehouse: Warehouse, day: date, morning_only: bool = False) -> DataFrame:
     """Run the day's steps that are not logged as done, and return the day's log.
 
-    Each step sees only the responses fetched before its run time. A step is logged after it has
-    finished and can be repeated safely, so a rerun after a stop picks up where that one ended.
+    Each load applies the responses fetched before its run time that are not applied yet, however late
+    they landed. A step is logged after it has finished and can be repeated safely, so a rerun after a
+    stop picks up where that one ended.
     """
 
     def log_of_day() -> DataFrame:
@@ -52,12 +51,7 @@ def run_daily_cycle(warehouse: Warehouse, day: date, morning_only: bool = False)
         line = (day, step.stage, step.name, step.action(), step.unit)
         warehouse.append(CYCLE_LOG, report_frame(warehouse.spark, [line], CYCLE_LOG.schema))
 
-    finished_before = (F.col("step") == LAST_STEP) & (F.col("cycle_day") < day)
-    previous_day = warehouse.read(CYCLE_LOG).where(finished_before).select(F.max("cycle_day")).first()[0]
-    steps = _morning_steps(warehouse, day, previous_day)
-    if not morning_only:
-        steps += _evening_steps(warehouse, day, previous_day)
-
+    steps = _morning_steps(warehouse, day) + ([] if morning_only else _evening_steps(warehouse, day))
     done = {row.step for row in log_of_day().select("step").collect()}
     for stage in sorted({step.stage for step in steps}):
         due = [step for step in steps if step.stage == stage and step.name not in done]
@@ -65,47 +59,28 @@ def run_daily_cycle(warehouse: Warehouse, day: date, morning_only: bool = False)
     return log_of_day().orderBy("stage", "step")
 
 
-def _morning_steps(warehouse: Warehouse, day: date, previous_day: date | None) -> list[Step]:
+def _morning_steps(warehouse: Warehouse, day: date) -> list[Step]:
     now, tomorrow = local_instant(day, MORNING_RUN), day + DAY
-    since_morning = _since(previous_day, MORNING_RUN, now)
-    since_evening = _since(previous_day, EVENING_RUN, now)
+    load = partial(catch_up.load_new_responses, warehouse, fetched_before=now)
     brief = partial(briefings.queue_morning_messages, warehouse, tomorrow, tomorrow)
     return [
-        Step(1, "weather", "rows upserted", partial(_load, warehouse, [WEATHER_FEED], since_morning)),
-        Step(1, "gas", "rows upserted", partial(_load, warehouse, [GAS_FEED], since_morning)),
+        Step(1, "weather", "rows upserted", partial(load, [WEATHER_FEED])),
+        Step(1, "gas", "rows upserted", partial(load, [GAS_FEED])),
         # The forecast needs today's prices even if last night's load did not run.
-        Step(1, "missed_prices", "rows upserted", partial(_load, warehouse, [PRICE_FEED], since_evening)),
+        Step(1, "missed_prices", "rows upserted", partial(load, [PRICE_FEED])),
         Step(2, "forecast", "receipts", lambda: forecast.forecast_tomorrow(warehouse, now).count()),
         Step(3, "morning_briefing", "messages", lambda: brief().count()),
     ]
 
 
-def _evening_steps(warehouse: Warehouse, day: date, previous_day: date | None) -> list[Step]:
+def _evening_steps(warehouse: Warehouse, day: date) -> list[Step]:
     now, tomorrow = local_instant(day, EVENING_RUN), day + DAY
-    since_evening = _since(previous_day, EVENING_RUN, now)
+    load = partial(catch_up.load_new_responses, warehouse, MARKET_FEEDS, fetched_before=now)
     brief = partial(briefings.queue_evening_messages, warehouse, tomorrow, tomorrow)
-
-    def refresh() -> int:
-        """A refresh looks back only a few days, so after a missed cycle the rollups are rebuilt."""
-        if previous_day == day - DAY:
-            rollups.refresh_rollups(warehouse, now)
-        else:
-            rollups.build_rollups(warehouse)
-        return len(ROLLUPS)
-
     return [
         # The load must wait for the forecast, which may not see it, but not for the morning briefing.
-        Step(3, "nightly_load", "rows upserted", partial(_load, warehouse, MARKET_FEEDS, since_evening)),
-        Step(4, "rollup_refresh", "rollups", refresh),
+        Step(3, "nightly_load", "rows upserted", load),
+        Step(4, "rollup_refresh", "rollups", partial(catch_up.repair_rollups, warehouse)),
         Step(4, "evening_briefing", "messages", lambda: brief().count()),
-        Step(5, LAST_STEP, "months", partial(compaction.compact_history, warehouse, now)),
+        Step(5, "compaction", "months", partial(compaction.compact_history, warehouse, now)),
     ]
-
-
-def _since(previous_day: date | None, run: time, now: datetime) -> Period:
-    return Period(previous_day and local_instant(previous_day, run), now)
-
-
-def _load(warehouse: Warehouse, feeds: Sequence[Feed], fetched: Period) -> int:
-    """Load the responses fetched in the period, whichever months they are about."""
-    return sum(report.total.upserted for report in ingest.load_feeds(warehouse, feeds, fetched=fetched))

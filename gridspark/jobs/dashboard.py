@@ -1,72 +1,93 @@
-"""The datasets behind the dashboard, and the job that publishes them all."""
+"""The datasets behind the dashboard, served one by one or published all together."""
 
+from collections.abc import Sequence
 from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from gridspark.functions.periods import ALL_TIME, Period
-from gridspark.jobs.rollups import build_rollups
+from gridspark.functions.clock import iso_utc
+from gridspark.functions.periods import ALL_TIME, DAY, Period, floor_to, local_date
+from gridspark.jobs.rollups import build_rollups, hourly_watermark, realtime_prices_hourly
 from gridspark.operators import consumption, evaluation, market, renewables, rollups
 from gridspark.operators.rollups import Rollup
-from gridspark.operators.series import price_series
+from gridspark.operators.series import price_series, stacked
 from gridspark.session import report_frame, run_together
 from gridspark.sources import tables
-from gridspark.sources.tables import Snapshot
+from gridspark.sources.tables import Snapshot, Table
 from gridspark.sources.warehouse import Warehouse
 
-DATASETS = (
-    "kpi_summary",
-    "latest_day_ahead",
-    "forecast_vs_actual",
-    "live_mae",
-    "price_trends",
-    "price_heatmap",
-    "negative_price_hours",
-    "duration_curve",
-    "hourly_profile_by_year",
-    "daily_wind_solar",
-    "renewable_mix",
-    "co2_trend",
-    "wind_vs_price",
-    "wind_price_fit",
-    "consumption_per_resident",
-    "top_municipalities",
-    "municipality_monthly",
-    "monthly_by_heating",
-)
+# Each dataset with its key.
+DATASETS = {
+    "kpi_summary": ("price_area",),
+    "latest_day_ahead": ("ts", "price_area"),
+    "forecast_vs_actual": ("price_area", "ts"),
+    "live_mae": ("price_area",),
+    "price_trends": ("period", "price_area", "day"),
+    "price_heatmap": ("price_area", "month_start", "hour_of_day"),
+    "negative_price_hours": ("month_start", "price_area"),
+    "duration_curve": ("price_area", "seq"),
+    "hourly_profile_by_year": ("price_area", "year", "hour_of_day"),
+    "daily_wind_solar": ("day", "source"),
+    "renewable_mix": ("source",),
+    "co2_trend": ("price_area", "day"),
+    "wind_vs_price": ("price_area", "day"),
+    "wind_price_fit": ("price_area",),
+    "consumption_per_resident": ("municipality_code",),
+    "top_municipalities": ("place",),
+    "municipality_monthly": ("municipality_code", "month_start"),
+    "monthly_by_heating": ("month_start", "heating_category"),
+}
+# The tiles look so far back for all zones, and further only for zones that have no row in that time.
+RECENT = 7 * DAY
+# Up to so many such zones are named in the scan's filter.
+MAX_NAMED_ZONES = 1000
 
 
 class Dashboard:
     """Each method gives one dataset as of a run time.
 
-    With ``stored_rollups`` they read the source's rollup tables. Without, they aggregate just
-    the raw rows that they need, which gives the same results.
+    With ``stored_rollups`` they read a warehouse's rollup tables as they stand, and top up the hourly
+    prices from raw rows. Without, they aggregate just the raw rows that they need, which gives the
+    same results if the rollups are current.
     """
 
     def __init__(self, source: Snapshot | Warehouse, as_of: datetime, stored_rollups: bool = False):
-        self._read = source.read
+        self._source, self._read = source, source.read
         self._as_of = as_of
         self._stored_rollups = stored_rollups
 
     def rollup(self, rollup: Rollup, buckets: Period = ALL_TIME) -> DataFrame:
         """The rollup's buckets that start in the period."""
-        if self._stored_rollups:
-            return self._read(rollup.table, buckets)
-        return rollup.of(self._read(rollup.source, buckets.bucket_starts(rollup.step)))
+        if not self._stored_rollups:
+            return rollup.of(self._read(rollup.source, buckets.bucket_starts(rollup.step)))
+        if rollup is rollups.PRICES_HOURLY:
+            watermark = hourly_watermark(self._source, self._as_of)
+            return realtime_prices_hourly(self._source, watermark, buckets).drop("origin")
+        return self._read(rollup.table, buckets)
 
     def kpi_summary(self) -> DataFrame:
+        """Prices are complete as soon as they exist. Carbon's newest day is partial, and is left out."""
+        prices, co2 = run_together(
+            self._source.spark,
+            [
+                partial(self._last_days, rollups.PRICES_DAILY, with_newest=True),
+                partial(self._last_days, rollups.CO2_DAILY, with_newest=False),
+            ],
+        )
         return market.kpi_summary(
             self._read(tables.PRICE_AREAS),
-            self.rollup(rollups.PRICES_DAILY),
+            prices,
             self.rollup(rollups.PRICES_HOURLY, market.negative_hours_period(self._as_of)),
-            self.rollup(rollups.CO2_DAILY),
+            co2,
             [self._read(table) for table in tables.MARKET_TABLES],
             self._as_of,
         )
 
     def latest_day_ahead(self) -> DataFrame:
-        return market.latest_day_ahead(self._read(tables.SPOT_PRICES))
+        day = local_date(self._newest(tables.SPOT_PRICES))
+        return market.price_curve(self._read(tables.SPOT_PRICES, Period.of_local_days(day, day)))
 
     def forecast_vs_actual(self, days: int = 14) -> DataFrame:
         return evaluation.forecast_vs_actual(*self._receipts_and_prices(days))
@@ -94,7 +115,8 @@ class Dashboard:
         return renewables.output_trend(self._daily_output())
 
     def renewable_mix(self, months: int = 12) -> DataFrame:
-        return renewables.renewable_mix(self._daily_output(), months)
+        newest_day = floor_to(self._newest(tables.PRODUCTION_FORECASTS), DAY)
+        return renewables.renewable_mix(self._daily_output(Period.trailing_months(newest_day, months)))
 
     def co2_trend(self) -> DataFrame:
         return market.co2_trend(self.rollup(rollups.CO2_DAILY))
@@ -125,8 +147,23 @@ class Dashboard:
         period = consumption.full_months(self._as_of, since=consumption.HEATING_HISTORY_START)
         return consumption.monthly_by_heating(self.rollup(rollups.CONSUMPTION_BY_HEATING, period))
 
-    def _daily_output(self) -> DataFrame:
-        return renewables.daily_output(self._read(tables.PRODUCTION_FORECASTS))
+    def _daily_output(self, days: Period = ALL_TIME) -> DataFrame:
+        return renewables.daily_output(self._read(tables.PRODUCTION_FORECASTS, days))
+
+    def _newest(self, table: Table) -> datetime:
+        return self._source.newest(table) or self._as_of
+
+    def _last_days(self, rollup: Rollup, with_newest: bool) -> DataFrame:
+        """Enough of a daily rollup to hold each tracked zone's last two days, however long ago."""
+        newest_day = floor_to(self._newest(rollup.table if self._stored_rollups else rollup.source), DAY)
+        since, end = newest_day - RECENT, None if with_newest else newest_day
+        zones = self._read(tables.PRICE_AREAS).select("price_area")
+        quiet = zones.join(self.rollup(rollup, Period(since + DAY, end)), "price_area", "left_anti")
+        recent, older = self.rollup(rollup, Period(since, end)), self.rollup(rollup, Period(end=since))
+        names = [zone for (zone,) in quiet.limit(MAX_NAMED_ZONES + 1).collect()]
+        if len(names) > MAX_NAMED_ZONES:
+            return recent.unionByName(older.join(quiet, "price_area", "left_semi"))
+        return recent.unionByName(older.where(F.col("price_area").isin(names))) if names else recent
 
     def _receipts_and_prices(self, days: int) -> tuple[DataFrame, DataFrame]:
         period = Period.trailing_days(self._as_of, days)
@@ -134,17 +171,56 @@ class Dashboard:
         return receipts, price_series(self.rollup(rollups.PRICES_HOURLY, period))
 
 
-def publish_dashboard(warehouse: Warehouse, as_of: datetime, output_dir: str | None = None) -> DataFrame:
+def chosen(
+    rows: DataFrame, zones: Sequence[str] | None = None, municipalities: Sequence[int] | None = None
+) -> DataFrame:
+    """A dataset without the rows of other zones or municipalities; figures over all of them stay.
+
+    Spark pushes the choice down to the scans wherever that changes no figure.
+    """
+    for column, wanted in (("price_area", zones), ("municipality_code", municipalities)):
+        if wanted is not None and column in rows.columns:
+            rows = rows.where(F.col(column).isin(list(wanted)))
+    return rows
+
+
+def serve(warehouse: Warehouse, as_of: datetime, dataset: str, **choice) -> DataFrame:
+    """One dataset from the stored rollups and the fresh hours. It writes nothing."""
+    if dataset not in DATASETS:
+        raise ValueError(f"{dataset!r} is none of {', '.join(DATASETS)}.")
+    return chosen(getattr(Dashboard(warehouse, as_of, stored_rollups=True), dataset)(), **choice)
+
+
+def serve_all(warehouse: Warehouse, as_of: datetime, **choice) -> DataFrame:
+    """Every number of every dataset as a row of ``dataset``, ``row_key``, ``field`` and ``value``."""
+
+    def numbers(name: str, key: tuple[str, ...]) -> DataFrame:
+        rows = serve(warehouse, as_of, name, **choice)
+        kinds = dict(rows.dtypes)
+        parts = [iso_utc(part) if kinds[part] == "timestamp" else F.col(part).cast("string") for part in key]
+        fields = [
+            F.struct(F.lit(column).alias("field"), F.col(column).cast("double").alias("value"))
+            for column, kind in kinds.items()
+            if column not in key and kind in ("int", "bigint", "double")
+        ]
+        row_key = F.concat_ws("|", *parts).alias("row_key")
+        return rows.select(F.lit(name).alias("dataset"), row_key, F.inline(F.array(*fields)))
+
+    return stacked(run_together(warehouse.spark, [partial(numbers, *entry) for entry in DATASETS.items()]))
+
+
+def publish_dashboard(
+    warehouse: Warehouse, as_of: datetime, output_dir: str | None = None, **choice
+) -> DataFrame:
     """Rebuild the rollups, write every dataset from them, and return a manifest of what was written.
 
     The datasets go to ``output_dir``, by default ``dashboard/`` in the warehouse.
     """
     build_rollups(warehouse)
-    dashboard = Dashboard(warehouse, as_of, stored_rollups=True)
     output = Warehouse(warehouse.spark, output_dir or f"{warehouse.root}/dashboard")
 
     def publish(name: str) -> tuple[str, int, int]:
-        written = output.publish(name, getattr(dashboard, name)())
+        written = output.publish(name, serve(warehouse, as_of, name, **choice))
         return name, written.count(), len(written.columns)
 
     manifest = run_together(warehouse.spark, [partial(publish, name) for name in DATASETS])

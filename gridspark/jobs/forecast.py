@@ -105,7 +105,8 @@ def forecast_tomorrow(warehouse: Warehouse, run_time: datetime) -> DataFrame:
     """Predict tomorrow for every zone with a complete day, store the receipts and return them.
 
     The newest saved model is used; if there is none, one is trained first. The run's ``summary``
-    gives each zone's mean, lowest and highest prediction.
+    gives each zone's mean, lowest and highest prediction, and ``borrowed_models`` lists the zones that
+    were too new for the model and got another zone's.
     """
     day = delivery_day(run_time)
     hours = Period.of_local_days(day, day)
@@ -129,12 +130,15 @@ def forecast_tomorrow(warehouse: Warehouse, run_time: datetime) -> DataFrame:
             for figure in (F.avg, F.min, F.max)
         ]
     )
+    borrowers = receipts.select("price_area", "model_version").distinct()
+    borrowers = borrowers.join(model.zone_models, "price_area", "left_anti")
     merge = partial(upsert.merge_receipts, receipts=receipts)
     run_together(
         warehouse.spark,
         [
             lambda: warehouse.rewrite(PRICE_PREDICTIONS, [hours], merge),
             lambda: warehouse.publish(f"forecast_runs/{day}/summary", summary),
+            lambda: warehouse.publish(f"forecast_runs/{day}/borrowed_models", borrowers),
         ],
     )
     stored = warehouse.read(PRICE_PREDICTIONS, hours)

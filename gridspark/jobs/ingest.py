@@ -87,8 +87,8 @@ def load_records(
 ) -> LoadReport:
     """Merge the ``parsed`` records of the given periods into the feed's table.
 
-    Only months with an accepted record are read and rewritten. Whatever is unusable goes to
-    ``rejected/<table>/<load_name>`` with its reason.
+    Only months with an accepted record are rewritten, and only their touched days are joined. Whatever
+    is unusable goes to ``rejected/<table>/<load_name>`` with its reason.
     """
     table = feed.table
     accepted = landed.accepted(records).where(table.during(*periods))
@@ -96,8 +96,12 @@ def load_records(
         warehouse.spark, [lambda: touched_periods(table, accepted), lambda: warehouse.adopt(table)]
     )
 
+    def change(stored: DataFrame) -> DataFrame:
+        in_touched = table.during(*touched)
+        joined = upsert.merge_winners(stored.where(in_touched), feed.winners(accepted), table)
+        return stacked([joined, stored.where(~in_touched)])
+
     def merge() -> dict[date, Counts]:
-        change = partial(upsert.merge_winners, winners=feed.winners(accepted), table=table)
         return warehouse.rewrite(table, touched, change, partial(_count, table)) if touched else {}
 
     def set_aside() -> None:

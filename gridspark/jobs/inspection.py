@@ -6,8 +6,8 @@ from gridspark.operators import audits, evaluation, upsert
 from gridspark.session import cached
 from gridspark.sources import responses as landed
 from gridspark.sources.feeds import VINTAGE_FEED, Feed
-from gridspark.sources.tables import FEED_RESPONSES, PRICE_AREAS, WEATHER_FORECASTS, Snapshot
-from gridspark.sources.warehouse import Warehouse
+from gridspark.sources.tables import FEED_RESPONSES, PRICE_AREAS, WEATHER_FORECASTS
+from gridspark.sources.warehouse import Warehouse, touched_periods
 
 
 def audit_responses(warehouse: Warehouse) -> DataFrame:
@@ -18,11 +18,18 @@ def audit_responses(warehouse: Warehouse) -> DataFrame:
     return audits.response_summary(findings)
 
 
-def preview_changes(source: Snapshot | Warehouse, feed: Feed) -> DataFrame:
-    """A dry run of a load: the keys that it would insert or change, with old and new values."""
-    zones = source.read(PRICE_AREAS) if feed.tracked_zones_only else None
-    winners = feed.winners(landed.accepted(feed.records(source.read(FEED_RESPONSES), zones)))
-    return upsert.pending_changes(source.read(feed.table), winners, feed.table)
+def preview_changes(warehouse: Warehouse, feed: Feed) -> DataFrame:
+    """A dry run of a load: the keys that it would insert or change, with old and new values.
+
+    The winning records are kept under ``audit/``, and only their days of the table are read.
+    """
+    table = feed.table
+    zones = warehouse.read(PRICE_AREAS) if feed.tracked_zones_only else None
+    winners = feed.winners(landed.accepted(feed.records(warehouse.read(FEED_RESPONSES), zones)))
+    winners = warehouse.publish(f"audit/{table.name}_winners", winners)
+    touched = touched_periods(table, winners)
+    stored = warehouse.read(table, *touched) if touched else warehouse.read(table).limit(0)
+    return upsert.pending_changes(stored, winners, table)
 
 
 def measure_vintage_gap(warehouse: Warehouse) -> DataFrame:

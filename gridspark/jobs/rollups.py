@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridspark.functions.filters import during
-from gridspark.functions.periods import ALL_TIME, HOUR, Period, floor_to
+from gridspark.functions.periods import ALL_TIME, EPOCH, HOUR, Period, floor_to
 from gridspark.operators.rollups import PRICES_HOURLY, ROLLUPS, Rollup
 from gridspark.operators.series import stacked
 from gridspark.session import run_together
@@ -25,6 +25,7 @@ def build_rollups(
 
     def build(rollup: Rollup) -> None:
         rows = warehouse.read(rollup.source, buckets.bucket_starts(rollup.step))
+        warehouse.files.write_text(_mark(warehouse, rollup), "")
         warehouse.save(rollup.table, rollup.of(rows.where(during("created_at", loaded))))
 
     run_together(warehouse.spark, [partial(build, rollup) for rollup in rollups])
@@ -38,16 +39,44 @@ def recompute(warehouse: Warehouse, rollup: Rollup, *periods: Period) -> None:
 
 def refresh_rollups(warehouse: Warehouse, as_of: datetime, rollups: Sequence[Rollup] = ROLLUPS) -> None:
     """Recompute only the recent buckets, so that the cost does not grow with the history."""
-    refreshes = [partial(recompute, warehouse, rollup, rollup.refresh_window(as_of)) for rollup in rollups]
-    run_together(warehouse.spark, refreshes)
 
+    def refresh(rollup: Rollup) -> None:
+        window = rollup.refresh_window(as_of)
+        recompute(warehouse, rollup, window)
+        warehouse.files.write_text(_mark(warehouse, rollup), window.end.isoformat())
 
-def realtime_prices_hourly(warehouse: Warehouse, watermark: datetime) -> DataFrame:
-    """Stored hours before the watermark and freshly computed ones from it on.
+    run_together(warehouse.spark, [partial(refresh, rollup) for rollup in rollups])
+
+
+def build_missing(warehouse: Warehouse, last_build: datetime) -> list[Rollup]:
+    """Build the rollups that the warehouse lacks from the rows loaded before a time, and list them."""
+    missing = [rollup for rollup in ROLLUPS if not warehouse.holds(rollup.table)]
+    build_rollups(warehouse, missing, loaded=Period(end=last_build))
+    return missing
+
+
+def hourly_watermark(warehouse: Warehouse, as_of: datetime) -> datetime:
+    """Where the stored hourly prices end for a reader: at their last refresh, or else their last hour."""
+    if refreshed := warehouse.files.read_text(_mark(warehouse, PRICES_HOURLY)):
+        stored_until = datetime.fromisoformat(refreshed)
+    else:
+        newest = warehouse.newest(PRICES_HOURLY.table)
+        stored_until = newest + HOUR if newest else EPOCH
+    return min(stored_until, PRICES_HOURLY.refresh_window(as_of).end)
+
+
+def realtime_prices_hourly(warehouse: Warehouse, watermark: datetime, hours: Period = ALL_TIME) -> DataFrame:
+    """Of the hours that start in a period, stored ones before the watermark and fresh ones from it on.
 
     Day-ahead prices are dated in the future, where no refresh reaches; this way they show at once.
     """
-    edge = floor_to(watermark, HOUR)
-    stored = warehouse.read(PRICES_HOURLY.table, Period(end=edge))
-    fresh = PRICES_HOURLY.of(warehouse.read(PRICES_HOURLY.source, Period(edge)))
+    edge, hours = floor_to(watermark, HOUR), hours.bucket_starts(HOUR)
+    earlier = Period(hours.start, min(hours.end or edge, edge))
+    later = Period(max(hours.start or edge, edge), hours.end)
+    stored = warehouse.read(PRICES_HOURLY.table, earlier)
+    fresh = PRICES_HOURLY.of(warehouse.read(PRICES_HOURLY.source, later))
     return stacked([stored.withColumn("origin", F.lit("stored")), fresh.withColumn("origin", F.lit("fresh"))])
+
+
+def _mark(warehouse: Warehouse, rollup: Rollup) -> str:
+    return f"{warehouse.root}/_watermarks/{rollup.name}"

@@ -4,6 +4,8 @@ It answers questions about the market as a whole, such as which features carry t
 shows what the zone models gain over a shared one.
 """
 
+import logging
+
 import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
@@ -11,13 +13,15 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridspark.functions.clock import utc_month
 from gridspark.models.trees import BINS, BoostSettings
 from gridspark.operators.features import CALENDAR_VALUES, FEATURES, NUMERIC_FEATURES, TARGET, calendar_code
 from gridspark.session import report_frame
 
-# MLlib adds its first tree at full weight and doubles later residuals, so it needs far fewer rounds
-# than the zone models. Each round costs a pass over all rows per tree level.
-POOLED_SETTINGS = BoostSettings(rounds=20)
+log = logging.getLogger(__name__)
+
+# Here ``rounds`` is only an upper bound; a validation month decides.
+POOLED_SETTINGS = BoostSettings(rounds=500)
 
 
 def with_category_codes(rows: DataFrame) -> DataFrame:
@@ -29,7 +33,27 @@ def with_category_codes(rows: DataFrame) -> DataFrame:
 
 
 def fit_pooled_model(rows: DataFrame, settings: BoostSettings = POOLED_SETTINGS) -> PipelineModel:
-    """Fit on all rows. A null feature takes its training mean, or 0 if it is never known."""
+    """Fit on all rows, for as many rounds as ``validated_rounds`` finds useful."""
+    return _fit(rows, settings, maxIter=validated_rounds(rows, settings))
+
+
+def validated_rounds(rows: DataFrame, settings: BoostSettings = POOLED_SETTINGS) -> int:
+    """Boost without the rows' last month until a round makes the error on that month worse.
+
+    Rows of a single month cannot be validated so, and get the rounds of the zone models.
+    """
+    first, last = rows.select(F.min(utc_month("ts")), F.max(utc_month("ts"))).first()
+    if first == last:
+        return min(settings.rounds, BoostSettings().rounds)
+    marked = rows.withColumn("validates", utc_month("ts") == last)
+    trial = _fit(marked, settings, maxIter=settings.rounds, validationIndicatorCol="validates", validationTol=0.0)
+    rounds = trial.stages[-1].getNumTrees
+    log.info("The error on %s fell for %d rounds", f"{last:%Y-%m}", rounds)
+    return rounds
+
+
+def _fit(rows: DataFrame, settings: BoostSettings, **stopping) -> PipelineModel:
+    """A null feature takes its mean over the rows, or 0 if it is never known."""
     means = rows.select(*[F.zeroifnull(F.avg(name)) for name in NUMERIC_FEATURES]).first()
     filled = [f"coalesce({name}, {mean!r}D) AS {name}_in" for name, mean in zip(NUMERIC_FEATURES, means)]
     stages = [
@@ -38,13 +62,13 @@ def fit_pooled_model(rows: DataFrame, settings: BoostSettings = POOLED_SETTINGS)
         GBTRegressor(
             labelCol=TARGET,
             predictionCol="predicted_price",
-            maxIter=settings.rounds,
             maxDepth=settings.depth,
             maxBins=BINS,
             stepSize=settings.rate,
             minInstancesPerNode=settings.min_leaf_rows,
             featureSubsetStrategy=str(settings.feature_share),
             seed=settings.seed,
+            **stopping,
         ),
     ]
     return Pipeline(stages=stages).fit(with_category_codes(rows))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from gridspark.functions import clock
 from gridspark.functions.filters import during
+from gridspark.functions.joins import lookup
 from gridspark.functions.numbers import abs_error, correlation, settled
 from gridspark.functions.periods import Period
 from gridspark.operators.features import DAY_HOURS, WEEK_HOURS, ZONE_HOUR, row_lags
@@ -163,29 +164,26 @@ def error_profile(scored: DataFrame, *variants: str) -> DataFrame:
     )
 
 
-def worst_misses(scored: DataFrame, zones: DataFrame, weather: DataFrame, limit: int = 10) -> DataFrame:
-    """Each zone's largest errors, with the naive forecast and the sea wind as context."""
+def worst_misses(scored: DataFrame, limit: int = 10) -> DataFrame:
+    """Each zone's largest errors, with the naive forecast as context."""
     by_error = Window.partitionBy("price_area").orderBy(settled("error").desc(), "ts")
-    sea_sites = zones.select("price_area", F.col("sea_site").alias("location"))
+    error = F.col("error").alias("abs_error")
     return (
         _with_error(scored)
         .withColumn("place", F.row_number().over(by_error))
         .where(F.col("place") <= limit)
-        .join(sea_sites, "price_area", "left")
-        .join(weather, ["location", "ts"], "left")
-        .select(
-            "price_area",
-            "place",
-            "ts",
-            "actual",
-            "predicted_price",
-            F.col("error").alias("abs_error"),
-            "naive",
-            F.col("wind_speed_100m_ms").alias("wind_sea_ms"),
-        )
+        .select("price_area", "place", "ts", "actual", "predicted_price", error, "naive")
     )
 
 
+def with_sea_wind(hours: DataFrame, zones: DataFrame, weather: DataFrame) -> DataFrame:
+    """Add ``wind_sea_ms`` to a few stored hours. The weather is cut down to them as it is scanned."""
+    key = ["location", "ts"]
+    sited = hours.join(zones.select("price_area", F.col("sea_site").alias("location")), "price_area", "left")
+    wind = lookup(weather, sited.select(*key), key, "left_semi")
+    return sited.join(wind, key, "left").select(*hours.columns, wind.wind_speed_100m_ms.alias("wind_sea_ms"))
+
+
 def error_by_hour(scored: DataFrame, marked: int = 4) -> DataFrame:
     """Mean error per zone and local hour of day, ranked, with the worst and best hours marked."""
     by_error = Window.partitionBy("price_area").orderBy(F.desc("mae"), "hour_of_day")

@@ -81,7 +81,7 @@ def weather_by_zone(weather: DataFrame, zones: DataFrame) -> DataFrame:
         "location",
         *[(F.col("location") == F.col(f"{role}_site")).alias(role) for role in SITE_ROLES],
     )
-    at_sites = lookup(weather, sites, "location", "inner", spread_by=["ts"])
+    at_sites = lookup(weather, sites, "location", "inner")
     return at_sites.groupBy(*ZONE_HOUR).agg(
         *[
             F.max(F.when(F.col(role), F.col("wind_speed_100m_ms"))).alias(f"wind_{role}_ms")

@@ -91,12 +91,6 @@ def price_curve(spot_prices: DataFrame) -> DataFrame:
     return spot_prices.select("ts", "price_area", consumer_price().alias("price"))
 
 
-def latest_day_ahead(spot_prices: DataFrame) -> DataFrame:
-    """The price curve of the newest local day that any zone has."""
-    newest_midnight = overall(spot_prices, clock.local_midnight(clock.local_day(F.max("ts"))))
-    return price_curve(spot_prices.where(F.col("ts") >= newest_midnight))
-
-
 def duration_curve(hourly: DataFrame) -> DataFrame:
     """Each zone's hours from dearest to cheapest, unpriced first, with the share of hours reached."""
     by_price = Window.partitionBy("price_area").orderBy(F.desc_nulls_first("avg_price"))
@@ -187,16 +181,11 @@ def kpi_summary(
     zones: DataFrame,
     prices_daily: DataFrame,
     prices_hourly: DataFrame,
-    co2_daily: DataFrame,
+    full_co2_days: DataFrame,
     counted_tables: list[DataFrame],
     as_of: datetime,
 ) -> DataFrame:
-    """The headline tiles, one row per zone even without data.
-
-    Prices are complete as soon as they exist. Carbon is measured, so its newest day is partial and
-    would fake a change; it is left out.
-    """
-    full_co2_days = co2_daily.where(F.col("day") < overall(co2_daily, F.max("day")))
+    """The headline tiles, one row per zone even without data. Only each zone's last two days matter."""
     price = newest_against_day_before(prices_daily, "avg_price", "price")
     co2 = newest_against_day_before(full_co2_days, "avg_co2", "co2")
     negative = recent_negative_hours(zones, prices_hourly, as_of)

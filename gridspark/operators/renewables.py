@@ -1,6 +1,6 @@
 """Wind and solar forecasts over time, and what wind does to prices."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridspark.functions.clock import utc_day
@@ -29,11 +29,9 @@ def output_trend(daily: DataFrame) -> DataFrame:
     return daily.withColumn("smoothed_mw", smoothed("avg_mw", "source"))
 
 
-def renewable_mix(daily: DataFrame, months: int = 12) -> DataFrame:
-    """Always three rows: each source's mean daily output in the last months, and its share."""
-    newest = F.max("day").over(Window.partitionBy("source"))
-    recent = daily.withColumn("since", F.add_months(newest, -months)).where("day >= since")
-    means = recent.select(
+def renewable_mix(daily: DataFrame) -> DataFrame:
+    """Always three rows: each source's mean daily output, and its share."""
+    means = daily.select(
         *[F.avg(F.when(F.col("source") == name, F.col("avg_mw"))).alias(name) for name in SOURCES]
     )
     return (

@@ -40,25 +40,24 @@ class Rollup:
 
     @property
     def table(self) -> Table:
-        hourly = self.bucket == "hour"
         key = {
-            self.bucket: "timestamp" if hourly else "date",
+            self.bucket: "timestamp" if self.bucket == "hour" else "date",
             self.series: self.source.columns[self.series],
         }
         columns = key | {
             name: "bigint" if aggregate is F.count else "double"
             for name, (aggregate, _) in self.measures.items()
         }
-        return Table(self.name, columns, tuple(key), self.bucket, "month" if hourly else "year")
+        return Table(self.name, columns, tuple(key), self.bucket, monthly=True)
 
     def of(self, rows: DataFrame) -> DataFrame:
         """Aggregate rows of the source table."""
-        return self._aggregate(rows, self._bucket_of("ts"))
-
-    def of_windows(self, rows: DataFrame) -> DataFrame:
-        """The same by tumbling windows, which a stream's watermark can close."""
-        windows = self._aggregate(rows, F.window("ts", f"1 {self.bucket}"))
-        return windows.select(self._bucket_of("window.start"), self.series, *self.measures)
+        if self.source is SPOT_PRICES:
+            rows = with_consumer_price(rows)
+        bucket = hour_start("ts") if self.bucket == "hour" else utc_day("ts")
+        return rows.groupBy(bucket.alias(self.bucket), self.series).agg(
+            *[aggregate(value).alias(name) for name, (aggregate, value) in self.measures.items()]
+        )
 
     def refresh_window(self, as_of: datetime) -> Period:
         """The whole buckets that a refresh at ``as_of`` recomputes."""
@@ -66,16 +65,6 @@ class Rollup:
         earliest = as_of - LOOKBACK_DAYS[self.source.name] * DAY
         return Period(ceil_to(earliest, self.step), floor_to(as_of - REFRESH_MARGIN, self.step))
 
-    def _bucket_of(self, ts: str) -> Column:
-        return (hour_start(ts) if self.bucket == "hour" else utc_day(ts)).alias(self.bucket)
-
-    def _aggregate(self, rows: DataFrame, bucket: Column) -> DataFrame:
-        if self.source is SPOT_PRICES:
-            rows = with_consumer_price(rows)
-        return rows.groupBy(bucket, self.series).agg(
-            *[aggregate(value).alias(name) for name, (aggregate, value) in self.measures.items()]
-        )
-
 
 PRICES_DAILY = Rollup(
     "prices_daily",

@@ -14,25 +14,28 @@ RESENT = "resend"
 def merge_winners(stored: DataFrame, winners: DataFrame, table: Table) -> DataFrame:
     """Apply a feed's winning records to the stored rows; ``outcome`` says what each key underwent.
 
-    A winner overwrites every measure, also with null, unless the stored values come from a newer
-    record. So responses can be applied in any order, any number of times. An imported key keeps
-    its ``created_at``; a key that a feed added has the earliest fetch that carried it.
+    A winner overwrites a measure, also with null, unless the stored value comes from a newer record.
+    So responses can be applied in any order and grouping, any number of times. An imported key has all
+    its measures overwritten and keeps its ``created_at``; a key that a feed added has the earliest
+    fetch that carried it.
     """
     old, new = F.col("old"), F.col("new")
-    overwrites = new.isNotNull() & (old.origin.isNull() | (new.origin >= old.origin))
+    origins = {"origin": "origin"}
+    for name in table.measures:
+        origins |= dict.fromkeys((name, table.origin_of(name)), table.origin_of(name))
+
+    def merged(name: str) -> Column:
+        theirs, ours = new[origins[name]], old[origins[name]]
+        newer = F.coalesce(theirs >= ours, theirs.isNotNull())
+        return F.when(new.isNotNull() & (old.origin.isNull() | newer), new[name]).otherwise(old[name])
+
     added_by_feed = old.isNull() | old.added_by_feed.eqNullSafe(True)
     created_at = F.least(old.created_at, F.when(added_by_feed, new.first_fetched_at))
-    outcome = (
-        F.when(old.isNull(), INSERTED)
-        .when(overwrites & _differ(table), CHANGED)
-        .when(new.isNotNull(), RESENT)
-    )
+    changed = any_of(~old[name].eqNullSafe(merged(name)) for name in table.measures)
+    outcome = F.when(old.isNull(), INSERTED).when(changed, CHANGED).when(new.isNotNull(), RESENT)
     return side_by_side(stored, winners, table.key, "full").select(
         *table.key,
-        *[
-            F.when(overwrites, new[name]).otherwise(old[name]).alias(name)
-            for name in (*table.measures, "origin")
-        ],
+        *[merged(name).alias(name) for name in origins],
         created_at.alias("created_at"),
         added_by_feed.alias("added_by_feed"),
         outcome.alias("outcome"),

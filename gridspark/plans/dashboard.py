@@ -1,86 +1,122 @@
-"""The dashboard's datasets: prices, carbon, renewables and household consumption."""
+"""The dashboard's datasets: prices, carbon, renewables and household consumption.
+
+``zones`` and ``municipalities`` choose whose rows to return, by default everyone's.
+"""
 
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gridspark.jobs import dashboard as jobs
+from gridspark.jobs import rollups
 from gridspark.operators import market
 from gridspark.operators.rollups import PRICES_DAILY, PRICES_HOURLY
-from gridspark.plans.inputs import AS_OF, open_warehouse, rolled_up
+from gridspark.plans.inputs import AS_OF, LAST_BUILD, open_warehouse, rolled_up
 from gridspark.sources.tables import Snapshot
 
 
 def publish_dashboard(
-    spark: SparkSession, data_dir: str, *, as_of=AS_OF, output_dir=None, warehouse_dir=None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of=AS_OF,
+    zones=None,
+    municipalities=None,
+    output_dir=None,
+    warehouse_dir=None,
 ) -> DataFrame:
     """Store the rollups, publish the eighteen datasets from them, and return the manifest."""
-    return jobs.publish_dashboard(open_warehouse(spark, data_dir, warehouse_dir), as_of, output_dir)
+    warehouse = open_warehouse(spark, data_dir, warehouse_dir)
+    return jobs.publish_dashboard(warehouse, as_of, output_dir, zones=zones, municipalities=municipalities)
+
+
+def serve_dashboard(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of=AS_OF,
+    dataset=None,
+    zones=None,
+    municipalities=None,
+    last_build=LAST_BUILD,
+    warehouse_dir=None,
+) -> DataFrame:
+    """Answer from the stored rollups plus the fresh hours: one dataset, or every number of all.
+
+    Stored rollups are never changed. One that the warehouse lacks is first built from the rows loaded
+    before ``last_build``, and refreshed.
+    """
+    warehouse = open_warehouse(spark, data_dir, warehouse_dir)
+    rollups.refresh_rollups(warehouse, as_of, rollups.build_missing(warehouse, last_build))
+    choice = {"zones": zones, "municipalities": municipalities}
+    if dataset:
+        return jobs.serve(warehouse, as_of, dataset, **choice)
+    return jobs.serve_all(warehouse, as_of, **choice)
 
 
-def kpi_summary(spark: SparkSession, data_dir: str, *, as_of=AS_OF) -> DataFrame:
+def kpi_summary(spark: SparkSession, data_dir: str, *, as_of=AS_OF, zones=None) -> DataFrame:
     """Headline tiles per zone: newest price and carbon, negative hours, and rows loaded."""
-    return _dashboard(spark, data_dir, as_of).kpi_summary()
+    return jobs.chosen(_dashboard(spark, data_dir, as_of).kpi_summary(), zones)
 
 
-def latest_day_ahead(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_day_ahead(spark: SparkSession, data_dir: str, *, zones=None) -> DataFrame:
     """The price curve of the newest delivery day, at the market's own grain."""
-    return _dashboard(spark, data_dir).latest_day_ahead()
+    return jobs.chosen(_dashboard(spark, data_dir).latest_day_ahead(), zones)
 
 
-def forecast_vs_actual(spark: SparkSession, data_dir: str, *, as_of=AS_OF, days=14) -> DataFrame:
+def forecast_vs_actual(spark: SparkSession, data_dir: str, *, as_of=AS_OF, days=14, zones=None) -> DataFrame:
     """Predicted against realized hourly prices of the last days, and the predictions ahead."""
-    return _dashboard(spark, data_dir, as_of).forecast_vs_actual(days)
+    return jobs.chosen(_dashboard(spark, data_dir, as_of).forecast_vs_actual(days), zones)
 
 
-def live_mae(spark: SparkSession, data_dir: str, *, as_of=AS_OF, days=30) -> DataFrame:
+def live_mae(spark: SparkSession, data_dir: str, *, as_of=AS_OF, days=30, zones=None) -> DataFrame:
     """The live model's mean absolute error per zone over the last days."""
-    return _dashboard(spark, data_dir, as_of).live_mae(days)
+    return jobs.chosen(_dashboard(spark, data_dir, as_of).live_mae(days), zones)
 
 
-def price_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_trends(spark: SparkSession, data_dir: str, *, zones=None) -> DataFrame:
     """Smoothed daily prices per zone: all history, the last twelve months and the crisis."""
-    return _dashboard(spark, data_dir).price_trends()
+    return jobs.chosen(_dashboard(spark, data_dir).price_trends(), zones)
 
 
-def daily_price_change(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_price_change(spark: SparkSession, data_dir: str, *, zones=None) -> DataFrame:
     """Each zone's day-over-day price change, and whether it is good for consumers."""
-    return market.daily_price_change(rolled_up(spark, data_dir, PRICES_DAILY))
+    return jobs.chosen(market.daily_price_change(rolled_up(spark, data_dir, PRICES_DAILY)), zones)
 
 
-def price_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_heatmap(spark: SparkSession, data_dir: str, *, zones=None) -> DataFrame:
     """Mean price per zone, month and local hour of day."""
-    return _dashboard(spark, data_dir).price_heatmap()
+    return jobs.chosen(_dashboard(spark, data_dir).price_heatmap(), zones)
 
 
-def price_heatmap_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_heatmap_grid(spark: SparkSession, data_dir: str, *, zones=None) -> DataFrame:
     """The heatmap with a row per zone, year and hour of day, and a column per month."""
-    return market.price_heatmap_grid(rolled_up(spark, data_dir, PRICES_HOURLY))
+    return jobs.chosen(market.price_heatmap_grid(rolled_up(spark, data_dir, PRICES_HOURLY)), zones)
 
 
-def negative_price_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+def negative_price_hours(spark: SparkSession, data_dir: str, *, zones=None) -> DataFrame:
     """Hours per month in which a zone's price was below zero."""
-    return _dashboard(spark, data_dir).negative_price_hours()
+    return jobs.chosen(_dashboard(spark, data_dir).negative_price_hours(), zones)
 
 
-def duration_curve(spark: SparkSession, data_dir: str, *, as_of=AS_OF, months=12) -> DataFrame:
+def duration_curve(spark: SparkSession, data_dir: str, *, as_of=AS_OF, months=12, zones=None) -> DataFrame:
     """Each zone's hourly prices of the last months from high to low, with the share of hours."""
-    return _dashboard(spark, data_dir, as_of).duration_curve(months)
+    return jobs.chosen(_dashboard(spark, data_dir, as_of).duration_curve(months), zones)
 
 
-def duration_curve_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+def duration_curve_approx(spark: SparkSession, data_dir: str, *, zones=None) -> DataFrame:
     """A duration curve of 99 points per zone and year, from a quantile sketch."""
-    return market.sketched_duration_curve(rolled_up(spark, data_dir, PRICES_HOURLY))
+    return jobs.chosen(market.sketched_duration_curve(rolled_up(spark, data_dir, PRICES_HOURLY)), zones)
 
 
-def hourly_profile_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+def hourly_profile_by_year(spark: SparkSession, data_dir: str, *, zones=None) -> DataFrame:
     """The mean daily price shape per zone and year, which shows the midday solar dip."""
-    return _dashboard(spark, data_dir).hourly_profile_by_year()
+    return jobs.chosen(_dashboard(spark, data_dir).hourly_profile_by_year(), zones)
 
 
-def co2_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def co2_trend(spark: SparkSession, data_dir: str, *, zones=None) -> DataFrame:
     """Daily and smoothed carbon intensity per zone."""
-    return _dashboard(spark, data_dir).co2_trend()
+    return jobs.chosen(_dashboard(spark, data_dir).co2_trend(), zones)
 
 
 def daily_wind_solar(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,29 +129,38 @@ def renewable_mix(spark: SparkSession, data_dir: str, *, months=12) -> DataFrame
     return _dashboard(spark, data_dir).renewable_mix(months)
 
 
-def wind_vs_price(spark: SparkSession, data_dir: str) -> DataFrame:
+def wind_vs_price(spark: SparkSession, data_dir: str, *, zones=None) -> DataFrame:
     """Each zone's daily wind forecast beside its daily price."""
-    return _dashboard(spark, data_dir).wind_vs_price()
+    return jobs.chosen(_dashboard(spark, data_dir).wind_vs_price(), zones)
 
 
-def wind_price_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+def wind_price_fit(spark: SparkSession, data_dir: str, *, zones=None) -> DataFrame:
     """How strongly wind lowers each zone's price: correlation and least-squares line."""
-    return _dashboard(spark, data_dir).wind_price_fit()
+    return jobs.chosen(_dashboard(spark, data_dir).wind_price_fit(), zones)
 
 
-def consumption_per_resident(spark: SparkSession, data_dir: str, *, as_of=AS_OF, months=12) -> DataFrame:
+def consumption_per_resident(
+    spark: SparkSession, data_dir: str, *, as_of=AS_OF, months=12, municipalities=None
+) -> DataFrame:
     """Each municipality's use over the last months, in total and per resident."""
-    return _dashboard(spark, data_dir, as_of).consumption_per_resident(months)
+    rows = _dashboard(spark, data_dir, as_of).consumption_per_resident(months)
+    return jobs.chosen(rows, municipalities=municipalities)
 
 
-def top_municipalities(spark: SparkSession, data_dir: str, *, as_of=AS_OF, months=12, limit=15) -> DataFrame:
+def top_municipalities(
+    spark: SparkSession, data_dir: str, *, as_of=AS_OF, months=12, limit=15, municipalities=None
+) -> DataFrame:
     """The municipalities that used the most over the last months."""
-    return _dashboard(spark, data_dir, as_of).top_municipalities(months, limit)
+    rows = _dashboard(spark, data_dir, as_of).top_municipalities(months, limit)
+    return jobs.chosen(rows, municipalities=municipalities)
 
 
-def municipality_monthly(spark: SparkSession, data_dir: str, *, as_of=AS_OF) -> DataFrame:
+def municipality_monthly(
+    spark: SparkSession, data_dir: str, *, as_of=AS_OF, municipalities=None
+) -> DataFrame:
     """Every municipality's consumption per full month."""
-    return _dashboard(spark, data_dir, as_of).municipality_monthly()
+    rows = _dashboard(spark, data_dir, as_of).municipality_monthly()
+    return jobs.chosen(rows, municipalities=municipalities)
 
 
 def monthly_by_heating(spark: SparkSession, data_dir: str, *, as_of=AS_OF) -> DataFrame:

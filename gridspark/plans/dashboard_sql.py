@@ -1,5 +1,6 @@
 """What the dashboard queries return, stated in DuckDB SQL."""
 
+from gridspark.jobs import dashboard
 from gridspark.plans.inputs_sql import (
     DAILY_PRICES,
     HOURLY_PRICES,
@@ -193,3 +194,35 @@ MANIFEST = " UNION ALL ".join(
                (SELECT count(*) FROM (DESCRIBE {statement}))::INT AS column_count"""
     for name, statement in DATASETS.items()
 )
+
+
+# Rows that the rollups know after a build on 13 November and a refresh at 08:00 two days later, with
+# the hourly prices topped up. Each dataset's statement runs over such a view of its table.
+_KNOWN = "FROM main.{table} WHERE created_at < '2025-11-13' OR ts >= '{start}' AND ts < '{end}'"
+_HOURLY_ROWS = _KNOWN.format(table="spot_prices", start="2025-11-12 08:00", end="infinity")
+_DAILY_ROWS = _KNOWN.format(table="spot_prices", start="2025-11-13", end="2025-11-15")
+_CO2_ROWS = _KNOWN.format(table="co2_emissions", start="2025-11-13", end="2025-11-15")
+_CONSUMPTION_ROWS = _KNOWN.format(table="private_consumption", start="2025-11-06", end="2025-11-15")
+_AS_STORED = {
+    HOURLY_PRICES: HOURLY_PRICES.replace("spot_prices", f"({_HOURLY_ROWS})"),
+    DAILY_PRICES: DAILY_PRICES.replace("spot_prices", f"({_DAILY_ROWS})"),
+    CO2_DAILY: CO2_DAILY.replace("co2_emissions", f"({_CO2_ROWS})"),
+    "FROM private_consumption WHERE ts": f"FROM ({_CONSUMPTION_ROWS}) WHERE ts",
+}
+_TEXTS_AND_DATES = ("price_day", "co2_day", "municipality", "map_key", "heating_label")
+
+
+def _served_numbers(name: str, key: tuple[str, ...]) -> str:
+    statement = DATASETS[name]
+    for computed, stored in _AS_STORED.items():
+        statement = statement.replace(computed, stored)
+    parts = ", ".join("strftime(ts, '%Y-%m-%dT%H:%M:%SZ')" if part == "ts" else part for part in key)
+    return f"""
+        SELECT '{name}' AS dataset, row_key, field, value
+        FROM (SELECT concat_ws('|', {parts}) AS row_key,
+                     COLUMNS(lambda c: c NOT IN {(*key, *_TEXTS_AND_DATES)})::DOUBLE
+              FROM ({statement}))
+        UNPIVOT INCLUDE NULLS (value FOR field IN (COLUMNS(* EXCLUDE row_key)))"""
+
+
+SERVED_NUMBERS = " UNION ALL ".join(_served_numbers(name, key) for name, key in dashboard.DATASETS.items())

@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridspark.functions.clock import utc_year
 from gridspark.functions.periods import Period, add_months, month_of
-from gridspark.jobs import inspection
+from gridspark.jobs import backtest, inspection
 from gridspark.models.folds import TEST_MONTHS
 from gridspark.operators import evaluation
 from gridspark.plans.inputs import AS_OF, hourly_series, open_warehouse, read
 from gridspark.session import scratch_folder
 from gridspark.sources.csv_files import CsvExport
-from gridspark.sources.tables import PRICE_AREAS, PRICE_PREDICTIONS, WEATHER_FORECASTS
+from gridspark.sources.tables import PRICE_PREDICTIONS
 
 SCORED_HOURS = CsvExport(
     "scored_hours",
@@ -52,10 +52,10 @@ def spike_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.spike_errors(_scored_with_naive(spark, data_dir))
 
 
-def worst_misses(spark: SparkSession, data_dir: str, *, limit=10) -> DataFrame:
+def worst_misses(spark: SparkSession, data_dir: str, *, limit=10, warehouse_dir=None) -> DataFrame:
     """Each zone's largest errors, with the naive forecast and the sea wind as context."""
-    zones, weather = read(spark, data_dir, PRICE_AREAS), read(spark, data_dir, WEATHER_FORECASTS)
-    return evaluation.worst_misses(_scored_with_naive(spark, data_dir), zones, weather, limit)
+    warehouse = open_warehouse(spark, data_dir, warehouse_dir)
+    return backtest.misses_with_wind(warehouse, "audit", _scored_with_naive(spark, data_dir), limit)
 
 
 def error_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from gridspark.operators import audits, market
 from gridspark.operators.rollups import LOOKBACK_DAYS, with_consumer_price
 from gridspark.plans.inputs import AS_OF, hourly_series, open_warehouse, read
 from gridspark.sources import feeds
-from gridspark.sources.tables import MARKET_TABLES, PRIVATE_CONSUMPTION, Snapshot
+from gridspark.sources.tables import MARKET_TABLES, PRIVATE_CONSUMPTION
 
 CURRENT_MONTH = month_of(AS_OF)
 
@@ -98,9 +98,10 @@ def response_audit(spark: SparkSession, data_dir: str, *, warehouse_dir=None) ->
     return inspection.audit_responses(open_warehouse(spark, data_dir, warehouse_dir))
 
 
-def consumption_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+def consumption_revisions(spark: SparkSession, data_dir: str, *, warehouse_dir=None) -> DataFrame:
     """List the consumption rows that loading the landed responses would add or change."""
-    changes = inspection.preview_changes(Snapshot(spark, data_dir), feeds.CONSUMPTION_FEED)
+    warehouse = open_warehouse(spark, data_dir, warehouse_dir)
+    changes = inspection.preview_changes(warehouse, feeds.CONSUMPTION_FEED)
     return changes.select(
         *PRIVATE_CONSUMPTION.key,
         "change_type",

@@ -1,17 +1,12 @@
 """Building, refreshing and serving the stored rollups."""
 
-from datetime import UTC, datetime
-
 from pyspark.sql import DataFrame, SparkSession
 
 from gridspark.functions.periods import Period
 from gridspark.jobs import rollups as jobs
 from gridspark.operators import rollups
 from gridspark.operators.series import stacked
-from gridspark.plans.inputs import AS_OF, open_warehouse
-
-# When the rollups were last built in full, unless a caller passes a time.
-LAST_BUILD = datetime(2025, 11, 13, tzinfo=UTC)
+from gridspark.plans.inputs import AS_OF, LAST_BUILD, open_warehouse
 
 
 def prices_daily(spark: SparkSession, data_dir: str, *, warehouse_dir=None) -> DataFrame:
@@ -47,8 +42,7 @@ def refresh_rollups(
     A rollup that the warehouse lacks is first built from the rows loaded before ``last_build``.
     """
     warehouse = open_warehouse(spark, data_dir, warehouse_dir)
-    missing = [rollup for rollup in rollups.ROLLUPS if not warehouse.holds(rollup.table)]
-    jobs.build_rollups(warehouse, missing, loaded=Period(end=last_build))
+    jobs.build_missing(warehouse, last_build)
     jobs.refresh_rollups(warehouse, as_of)
     return stacked(rollups.in_long_form(rollup, warehouse.read(rollup.table)) for rollup in rollups.ROLLUPS)
 

@@ -36,9 +36,9 @@ def stream_consumption_heating(spark: SparkSession, data_dir: str, *, warehouse_
 
 
 def stream_prices_daily(spark: SparkSession, data_dir: str, *, warehouse_dir=None) -> DataFrame:
-    """Maintain the daily price rollup in tumbling windows behind a three-day watermark."""
+    """Maintain the daily price rollup from a stream, in any order and with repeats counted once."""
     warehouse = open_warehouse(spark, data_dir, warehouse_dir)
-    return rollups.stream_windowed_rollup(warehouse, Landing(data_dir), PRICES_DAILY)
+    return rollups.stream_rollup(warehouse, Landing(data_dir), PRICES_DAILY)
 
 
 def stream_forecast_errors(spark: SparkSession, data_dir: str, *, warehouse_dir=None) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 MAX_CONCURRENT_ACTIONS = 8
+LARGE_ROWS_PER_BATCH = 16
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -25,6 +26,8 @@ DEFAULT_SETTINGS = {
     # and can reuse them only if all sessions share one class loader.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
+    # Listing some years of monthly partitions is quicker than starting a job to do it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     "spark.ui.enabled": "false",
 }
 
@@ -35,6 +38,19 @@ def build_session(app_name: str = "gridspark", settings: dict | None = None) ->
     return builder.config(map=DEFAULT_SETTINGS | (settings or {})).getOrCreate()
 
 
+def with_small_batches(spark: SparkSession) -> SparkSession:
+    """A session with the same settings, except that its scans decode only a few rows at a time.
+
+    Spark decodes 4,096 at once, which for rows of megabytes takes gigabytes. A scan keeps the setting
+    of the session that made it, so other tables in the same plan are read at full speed.
+    """
+    sibling = spark.newSession()
+    for name, value in spark.conf.getAll.items() - sibling.conf.getAll.items():
+        sibling.conf.set(name, value)
+    sibling.conf.set("spark.sql.parquet.columnarReaderBatchSize", LARGE_ROWS_PER_BATCH)
+    return sibling
+
+
 def scratch_folder(spark: SparkSession) -> str:
     """The name of a new folder under ``spark.checkpoint.dir``, which every executor can reach."""
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()

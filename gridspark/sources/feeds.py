@@ -70,27 +70,27 @@ class Feed:
     windowed: bool = True
     record_types: dict[str, str] = field(default_factory=dict)
 
+    def own(self, responses: DataFrame) -> DataFrame:
+        return responses.where(F.col("dataset").isin(*self.datasets))
+
     def records(self, responses: DataFrame, zones: DataFrame | None = None) -> DataFrame:
         """The feed's records among all responses. ``zones`` lists the tracked ``price_area``s."""
-        own = responses.where(F.col("dataset").isin(*self.datasets))
-        records = self.parse(landed.spread_for_parsing(own))
+        records = self.parse(landed.spread_for_parsing(self.own(responses)))
         if not self.tracked_zones_only:
             return records
         tracked = zones.select("price_area", F.lit(True).alias("tracked"))
-        flagged = lookup(records, tracked, "price_area", "left", spread_by=["response_id", "position"])
+        flagged = lookup(records, tracked, "price_area", "left")
         return landed.reject(flagged, {UNTRACKED_ZONE: F.isnull("tracked")}).drop("tracked")
 
     def winners(self, accepted: DataFrame) -> DataFrame:
         """One row per key: the newest values, their ``origin`` and when the key was first fetched."""
-        values = []
-        for name in self.table.measures:
-            rank = landed.origin()
-            if self.record_types:
-                rank = F.when(F.col("record_type") == self.record_types[name], rank)
-            values.append(F.max_by(name, rank).alias(name))
+        ranks = {"origin": landed.origin()} | {
+            self.table.origin_of(name): F.when(F.col("record_type") == record_type, landed.origin())
+            for name, record_type in self.record_types.items()
+        }
         return accepted.groupBy(*self.table.key).agg(
-            *values,
-            F.max(landed.origin()).alias("origin"),
+            *[F.max_by(name, ranks[self.table.origin_of(name)]).alias(name) for name in self.table.measures],
+            *[F.max(rank).alias(name) for name, rank in ranks.items()],
             F.min("fetched_at").alias("first_fetched_at"),
         )
 
@@ -232,7 +232,7 @@ WIND_VINTAGES = Table(
     {"ts": "timestamp", "location": "string", "day_before_ms": "double", "created_at": "timestamp"},
     key=("ts", "location"),
     time="ts",
-    grain="month",
+    monthly=True,
     bookkeeping=tables.FEED_BOOKKEEPING,
 )
 

@@ -2,14 +2,16 @@
 
 import math
 from dataclasses import dataclass
-from datetime import date
+from datetime import UTC, date, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridspark.functions.clock import utc_day
+from gridspark.functions.clock import utc_day, utc_midnight
 from gridspark.functions.filters import day_starts_during, during
 from gridspark.functions.periods import ALL_TIME, Period, midnight, month_of
+from gridspark.session import with_small_batches
+from gridspark.sources.files import Files
 
 PARTITION = "partition_start"
 
@@ -18,19 +20,20 @@ PARTITION = "partition_start"
 class Table:
     """A Parquet table called ``<name>.parquet``.
 
-    ``time`` names the timestamp or date column that places a row in time. ``grain`` is ``"month"``
-    or ``"year"`` if the warehouse partitions the table by it. ``bookkeeping`` columns are stored
-    for the jobs that maintain the table and are hidden from its readers. A ``supplied`` table comes
-    from outside: no job creates it, so its absence is an error.
+    ``time`` names the timestamp or date column that places a row in time. A ``monthly`` table is
+    partitioned by its UTC month in the warehouse. ``bookkeeping`` columns are stored for the jobs that
+    maintain the table and are hidden from its readers. A ``supplied`` table comes from outside: no
+    job creates it, so its absence is an error. ``large_rows`` are decoded only a few at a time.
     """
 
     name: str
     columns: dict[str, str]
     key: tuple[str, ...] = ()
     time: str | None = None
-    grain: str | None = None
+    monthly: bool = False
     bookkeeping: tuple[tuple[str, str], ...] = ()
     supplied: bool = False
+    large_rows: bool = False
 
     @property
     def stored_columns(self) -> dict[str, str]:
@@ -44,6 +47,10 @@ class Table:
     def measures(self) -> list[str]:
         return [name for name, kind in self.columns.items() if kind == "double"]
 
+    def origin_of(self, measure: str) -> str:
+        """The bookkeeping column that says which record a loaded measure came from."""
+        return own if (own := f"{measure}_origin") in self.stored_columns else "origin"
+
     @property
     def series(self) -> str:
         """The leading key column besides time: zone, site, municipality or category."""
@@ -52,31 +59,39 @@ class Table:
     def path(self, folder: str) -> str:
         return f"{str(folder).rstrip('/')}/{self.name}.parquet"
 
+    def journal(self, folder: str) -> str:
+        """The file in which a warehouse notes an unfinished write of the table."""
+        return f"{str(folder).rstrip('/')}/_journal/{self.name}"
+
+    def reading_session(self, spark: SparkSession) -> SparkSession:
+        return with_small_batches(spark) if self.large_rows else spark
+
     def day(self) -> Column:
         return F.col(self.time) if self.columns[self.time] == "date" else utc_day(self.time)
 
     def partition(self) -> Column:
-        return F.trunc(self.day(), self.grain)
+        return F.trunc(self.day(), "month")
 
     def during(self, *periods: Period) -> Column:
         within = day_starts_during if self.columns[self.time] == "date" else during
         return within(self.time, *periods)
 
     def partition_span(self, start: date) -> Period:
-        return Period.of_months(start, start.replace(month=12) if self.grain == "year" else start)
-
-    def partition_of(self, day: date) -> date:
-        return day.replace(month=1, day=1) if self.grain == "year" else day.replace(day=1)
+        return Period.of_months(start, start)
 
     def partition_count(self, *periods: Period) -> float:
         """How many partitions the periods can reach into; infinite if one is open."""
         if not all(period.start and period.end for period in periods):
             return math.inf
-        return len({self.partition_of(month) for period in periods for month in period.months()})
+        return len({month for period in periods for month in period.months()})
 
     def from_partition_start(self, period: Period) -> Period:
         """The period extended back to the start of its first partition."""
-        return Period(period.start and midnight(self.partition_of(month_of(period.start))), period.end)
+        return Period(period.start and midnight(month_of(period.start)), period.end)
+
+
+class UnfinishedWrite(RuntimeError):
+    """A job is replacing part of the table, or stopped while it was."""
 
 
 @dataclass(frozen=True)
@@ -87,20 +102,41 @@ class Snapshot:
     folder: str
 
     def read(self, table: Table, *periods: Period) -> DataFrame:
-        """The table's rows in the given periods, or all. Partitions outside them are not opened."""
-        rows = self.spark.read.schema(table.schema).parquet(table.path(self.folder))
+        """The table's rows in the given periods, or all. Partitions outside them are not opened.
+
+        If the folder is a warehouse in which the table is half written, this raises.
+        """
+        if Files(self.spark).read_text(table.journal(self.folder)):
+            raise UnfinishedWrite(f"{table.path(self.folder)} may lack rows. Let its job finish, or rerun it.")
+        return self.scan(table, *periods)
+
+    def scan(self, table: Table, *periods: Period) -> DataFrame:
+        """As ``read``, for a caller that knows the table to be whole."""
+        rows = table.reading_session(self.spark).read.schema(table.schema).parquet(table.path(self.folder))
         if periods and ALL_TIME not in periods:
             rows = rows.where(table.during(*periods))
             if PARTITION in rows.columns:
                 rows = rows.where(day_starts_during(PARTITION, *map(table.from_partition_start, periods)))
         return rows.select(*table.columns)
 
+    def newest(self, table: Table) -> datetime | None:
+        """The latest time in the table, to the second, from its last partition that has a row."""
+        months = sorted(partition_starts(Files(self.spark).names_in(table.path(self.folder))), reverse=True)
+        latest = utc_midnight(F.max(table.time)) if table.columns[table.time] == "date" else F.max(table.time)
+        for period in [*map(table.partition_span, months)] or [ALL_TIME]:
+            if (seconds := self.read(table, period).select(F.unix_seconds(latest)).first()[0]) is not None:
+                return datetime.fromtimestamp(seconds, UTC)
+        return None
+
+
+def partition_starts(names: list[str]) -> set[date]:
+    prefix = f"{PARTITION}="
+    return {date.fromisoformat(name.removeprefix(prefix)) for name in names if name.startswith(prefix)}
+
 
 # Which record a loaded row's values came from, and whether a feed (not an import) added its key.
-FEED_BOOKKEEPING = (
-    ("origin", "struct<fetched_at: timestamp, response_id: bigint, position: int>"),
-    ("added_by_feed", "boolean"),
-)
+ORIGIN = "struct<fetched_at: timestamp, response_id: bigint, position: int>"
+FEED_BOOKKEEPING = (("origin", ORIGIN), ("added_by_feed", "boolean"))
 
 SPOT_PRICES = Table(
     "spot_prices",
@@ -112,7 +148,7 @@ SPOT_PRICES = Table(
     },
     key=("ts", "price_area"),
     time="ts",
-    grain="month",
+    monthly=True,
     bookkeeping=FEED_BOOKKEEPING,
 )
 PRODUCTION_FORECASTS = Table(
@@ -127,8 +163,12 @@ PRODUCTION_FORECASTS = Table(
     },
     key=("ts", "price_area"),
     time="ts",
-    grain="month",
-    bookkeeping=FEED_BOOKKEEPING,
+    monthly=True,
+    # Each measure arrives as a record of its own, and so remembers its own origin.
+    bookkeeping=(
+        *FEED_BOOKKEEPING,
+        *((f"{name}_origin", ORIGIN) for name in ("wind_onshore_mw", "wind_offshore_mw", "solar_mw")),
+    ),
 )
 CO2_EMISSIONS = Table(
     "co2_emissions",
@@ -140,7 +180,7 @@ CO2_EMISSIONS = Table(
     },
     key=("ts", "price_area"),
     time="ts",
-    grain="month",
+    monthly=True,
     bookkeeping=FEED_BOOKKEEPING,
 )
 PRIVATE_CONSUMPTION = Table(
@@ -155,7 +195,7 @@ PRIVATE_CONSUMPTION = Table(
     },
     key=("ts", "municipality_code", "housing_category", "heating_category"),
     time="ts",
-    grain="month",
+    monthly=True,
     bookkeeping=FEED_BOOKKEEPING,
 )
 WEATHER_FORECASTS = Table(
@@ -170,7 +210,7 @@ WEATHER_FORECASTS = Table(
     },
     key=("ts", "location"),
     time="ts",
-    grain="month",
+    monthly=True,
     bookkeeping=FEED_BOOKKEEPING,
 )
 GAS_PRICES = Table(
@@ -191,7 +231,7 @@ PRICE_PREDICTIONS = Table(
     },
     key=("ts", "price_area", "model_version"),
     time="ts",
-    grain="month",
+    monthly=True,
 )
 PRICE_AREAS = Table(
     "price_areas",
@@ -220,6 +260,7 @@ FEED_RESPONSES = Table(
     },
     time="fetched_at",
     supplied=True,
+    large_rows=True,
 )
 
 MARKET_TABLES = (SPOT_PRICES, PRODUCTION_FORECASTS, CO2_EMISSIONS, PRIVATE_CONSUMPTION)

@@ -9,7 +9,7 @@ import json
 import threading
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from datetime import date
+from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from gridspark.functions.periods import ALL_TIME, Period, merged
 from gridspark.session import fills_cluster, report_frame, run_together
 from gridspark.sources.files import Files, StagingFolder
-from gridspark.sources.tables import PARTITION, Snapshot, Table
+from gridspark.sources.tables import PARTITION, Snapshot, Table, partition_starts
 
 FRESH_CODEC = "snappy"
 COMPACT_CODEC = "zstd"
@@ -45,7 +45,7 @@ class Warehouse:
     def holds(self, table: Table) -> bool:
         """Whether the whole table is stored here, once any interrupted overwrite has been finished."""
         with self._lock(table):
-            pending = self.files.read_text(self._journal(table))
+            pending = self.files.read_text(table.journal(self.root))
             if pending == _BEING_BUILT:
                 return False
             if pending:
@@ -63,11 +63,17 @@ class Warehouse:
     def read(self, table: Table, *periods: Period) -> DataFrame:
         """The table's rows in the given periods, or all. A table that no job has filled yet is empty."""
         if folder := self.folder_of(table):
-            return Snapshot(self.spark, folder).read(table, *periods)
+            tables = Snapshot(self.spark, folder)
+            return tables.scan(table, *periods) if folder == self.root else tables.read(table, *periods)
         if table.supplied:
             raise FileNotFoundError(f"{table.name}.parquet is in neither {self.root} nor {self.snapshot}.")
         return self._scan(table, []).select(*table.columns)
 
+    def newest(self, table: Table) -> datetime | None:
+        """The latest time in the table, or ``None`` if it has no row."""
+        folder = self.folder_of(table)
+        return folder and Snapshot(self.spark, folder).newest(table)
+
     def adopt(self, table: Table) -> None:
         """Copy the table in from the snapshot, unless it is here already."""
         with self._lock(table):
@@ -77,11 +83,11 @@ class Warehouse:
     def partitions(self, table: Table, *periods: Period) -> list[date]:
         """The first days of the stored partitions that reach into the periods, or of all."""
         names = self.files.names_in(table.path(self.root)) if self.holds(table) else []
-        if table.grain and any(name.endswith(".parquet") for name in names):
+        if table.monthly and any(name.endswith(".parquet") for name in names):
             raise ValueError(f"{table.path(self.root)} is not partitioned. Pass its folder as the snapshot.")
         return [
             start
-            for start in sorted(_partition_starts(names))
+            for start in sorted(partition_starts(names))
             if any(table.partition_span(start).overlaps(period) for period in periods or [ALL_TIME])
         ]
 
@@ -93,15 +99,16 @@ class Warehouse:
     def save(self, table: Table, rows: DataFrame) -> None:
         """Store rows derived from other tables as the whole table. After a stop it counts as missing."""
         with self._lock(table):
-            self.files.write_text(self._journal(table), _BEING_BUILT)
+            self.files.write_text(table.journal(self.root), _BEING_BUILT)
             _write(table, rows, table.path(self.root), whole_table=True, rebalance=True)
-            self.files.write_text(self._journal(table), "")
+            self.files.write_text(table.journal(self.root), "")
 
-    def append(self, table: Table, rows: DataFrame) -> None:
-        """Add a few lines to an unpartitioned log, as one file so that all or none appear."""
+    def append(self, table: Table, rows: DataFrame, all_or_none: bool = True) -> None:
+        """Add lines to an unpartitioned log. For ``all_or_none`` they must be few, as they form one file."""
+        rows = rows.coalesce(1) if all_or_none else rows
         with self._lock(table):
             self.adopt(table)
-            rows.select(*table.columns).coalesce(1).write.mode("append").parquet(table.path(self.root))
+            rows.select(*table.columns).write.mode("append").parquet(table.path(self.root))
 
     def replace(self, table: Table, rows: DataFrame, *periods: Period) -> None:
         """Make ``rows`` the table's content in the periods and keep all its other rows."""
@@ -129,14 +136,14 @@ class Warehouse:
             self.adopt(table)
             partitions = self.partitions(table, *periods)
             paths = [self._partition_path(table, start) for start in partitions]
-            if not table.grain and self.holds(table):
+            if not table.monthly and self.holds(table):
                 paths = [table.path(self.root)]
             rows = change(self._scan(table, paths))
 
             staging = StagingFolder(self.files, f"{self.root}/_staging")
             scattered = not compact and table.partition_count(*periods) > FEW_PARTITIONS
             _write(table, rows, staging.path, rebalance=scattered)
-            filled = _partition_starts(self.files.names_in(staging.path))
+            filled = partition_starts(self.files.names_in(staging.path))
             emptied = [start.isoformat() for start in partitions if start not in filled]
             _, finding = run_together(
                 self.spark,
@@ -171,7 +178,7 @@ class Warehouse:
 
     def _commit(self, table: Table, source: str, emptied: Sequence[str] = (), compact: bool = False) -> None:
         step = {"source": source, "emptied": emptied, "compact": compact}
-        self.files.write_text(self._journal(table), json.dumps(step))
+        self.files.write_text(table.journal(self.root), json.dumps(step))
         self._overwrite(table, **step)
 
     def _overwrite(self, table: Table, source: str, emptied: Sequence[str], compact: bool) -> None:
@@ -182,7 +189,7 @@ class Warehouse:
         _write(table, rows, table.path(self.root), rebalance=narrow_import, compact=compact)
         for start in emptied:
             self._scan(table, []).write.mode("overwrite").parquet(self._partition_path(table, start))
-        self.files.write_text(self._journal(table), "")
+        self.files.write_text(table.journal(self.root), "")
 
     def _scan(self, table: Table, paths: list[str]) -> DataFrame:
         if not paths:
@@ -192,9 +199,6 @@ class Warehouse:
     def _partition_path(self, table: Table, start: date | str) -> str:
         return f"{table.path(self.root)}/{PARTITION}={start}"
 
-    def _journal(self, table: Table) -> str:
-        return f"{self.root}/_journal/{table.name}"
-
     def _lock(self, table: Table):
         return self._locks.setdefault(table.name, threading.RLock())
 
@@ -208,9 +212,9 @@ def touched_periods(table: Table, rows: DataFrame) -> list[Period]:
 
 def _write(table: Table, rows: DataFrame, path: str, whole_table=False, rebalance=False, compact=False):
     """Overwrite the partitions that the rows fall into, or with ``whole_table`` all of them."""
-    if table.grain and PARTITION not in rows.columns:
+    if table.monthly and PARTITION not in rows.columns:
         rows = rows.withColumn(PARTITION, table.partition())
-    if table.grain and rebalance:
+    if table.monthly and rebalance:
         # Spark merges small months and splits large ones into files of a good size.
         rows = rows.hint("rebalance", PARTITION)
     if compact:
@@ -220,11 +224,6 @@ def _write(table: Table, rows: DataFrame, path: str, whole_table=False, rebalanc
     rows.write.option("partitionOverwriteMode", "static" if whole_table else "dynamic").parquet(
         path,
         mode="overwrite",
-        partitionBy=PARTITION if table.grain else None,
+        partitionBy=PARTITION if table.monthly else None,
         compression=COMPACT_CODEC if compact else FRESH_CODEC,
     )
-
-
-def _partition_starts(names: list[str]) -> set[date]:
-    prefix = f"{PARTITION}="
-    return {date.fromisoformat(name.removeprefix(prefix)) for name in names if name.startswith(prefix)}

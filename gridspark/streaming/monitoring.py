@@ -16,13 +16,15 @@ _HOUR_TOTALS = {"ts": "timestamp", "price_area": "string", "price_sum": "double"
 _RECEIPT = "struct<predicted_at: timestamp, model_version: string, predicted_price: double>"
 _ADD_PRICES = {"price_sum": added, "price_count": added}
 
-PRICE_HOURS = Table("live_price_hours", _HOUR_TOTALS, ("ts", "price_area"), "ts", "month", LAST_BATCH)
+PRICE_HOURS = Table(
+    "live_price_hours", _HOUR_TOTALS, key=("ts", "price_area"), time="ts", monthly=True, bookkeeping=LAST_BATCH
+)
 MATCHED_HOURS = Table(
     "live_matched_hours",
     _HOUR_TOTALS | {"receipt": _RECEIPT},
     key=("ts", "price_area"),
     time="ts",
-    grain="month",
+    monthly=True,
     bookkeeping=LAST_BATCH,
 )
 FORECAST_ERRORS = Table(
@@ -37,14 +39,14 @@ FORECAST_ERRORS = Table(
     },
     key=("price_area", "day"),
     time="day",
-    grain="year",
+    monthly=True,
 )
 PRICE_ALERTS = Table(
     "live_price_alerts",
     {"price_area": "string", "local_day": "date", "alert": "string", "amount": "double"},
     key=("price_area", "local_day", "alert"),
     time="local_day",
-    grain="year",
+    monthly=True,
 )
 
 

@@ -1,12 +1,12 @@
-"""Daily rollups maintained from streams of readings that are never revised."""
+"""Daily rollups maintained from streams of readings, in any order of arrival."""
 
-from functools import partial
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridspark.functions.clock import utc_day
-from gridspark.operators.rollups import LOOKBACK_DAYS, Rollup, arrived_late
+from gridspark.operators.rollups import Rollup, arrived_late
 from gridspark.sources.tables import CO2_EMISSIONS, PRIVATE_CONSUMPTION, Table
 from gridspark.sources.warehouse import Warehouse, touched_periods
 from gridspark.streaming.batches import LAST_BATCH, Landing, accumulate, added
@@ -23,7 +23,7 @@ LIVE_CO2 = Table(
     },
     key=("day", "price_area"),
     time="day",
-    grain="year",
+    monthly=True,
     bookkeeping=(("co2_sum", "double"), ("co2_count", "bigint"), *LAST_BATCH),
 )
 LIVE_HEATING = Table(
@@ -37,7 +37,7 @@ LIVE_HEATING = Table(
     },
     key=("day", "heating_category"),
     time="day",
-    grain="year",
+    monthly=True,
     bookkeeping=LAST_BATCH,
 )
 
@@ -87,23 +87,22 @@ def stream_consumption_heating(warehouse: Warehouse, landing: Landing) -> DataFr
     return warehouse.read(LIVE_HEATING)
 
 
-def stream_windowed_rollup(warehouse: Warehouse, landing: Landing, rollup: Rollup) -> DataFrame:
-    """Maintain any of the five rollups as tumbling windows behind a watermark.
+def stream_rollup(warehouse: Warehouse, landing: Landing, rollup: Rollup) -> DataFrame:
+    """Maintain any of the five rollups over the streamed rows, as the table ``streamed_<rollup>``.
 
-    This is for files that land roughly in time order. A window stays open for as long as a refresh
-    would look back at it, measured from the newest row seen. Rows for a closed window are dropped.
+    The stream keeps each key's latest row and recomputes the days that a batch touches. So the result
+    does not depend on the order or number of files, and a row that lands twice counts once.
     """
-    table = rollup.table
-
-    def overlay(updated: DataFrame, stored: DataFrame) -> DataFrame:
-        return stored.join(updated, list(table.key), "left_anti").unionByName(updated)
-
-    def apply_batch(windows: DataFrame, batch_id: int) -> None:
-        with warehouse.staged(windows) as updated:
-            if touched := touched_periods(table, updated):
-                warehouse.rewrite(table, touched, partial(overlay, updated))
-
-    lateness = f"{LOOKBACK_DAYS[rollup.source.name]} days"
-    rows = landing.stream(warehouse.spark, rollup.source).withWatermark("ts", lateness)
-    landing.run(warehouse, f"windowed_{table.name}", rollup.of_windows(rows), apply_batch, "update")
-    return warehouse.read(table)
+    source = rollup.source
+    seen = replace(source, name=f"streamed_{rollup.name}_rows", bookkeeping=())
+    result = replace(rollup.table, name=f"streamed_{rollup.name}")
+    latest = F.max(F.struct("created_at", *source.measures)).alias("latest")
+
+    def apply_batch(rows: DataFrame, batch_id: int) -> None:
+        if touched := touched_periods(source, rows):
+            together = warehouse.read(seen, *touched).unionByName(rows).groupBy(*source.key).agg(latest)
+            warehouse.replace(seen, together.select(*source.key, "latest.*"), *touched)
+            warehouse.replace(result, rollup.of(warehouse.read(seen, *touched)), *touched)
+
+    landing.run(warehouse, result.name, landing.stream(warehouse.spark, source), apply_batch)
+    return warehouse.read(result)

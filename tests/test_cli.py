@@ -12,6 +12,8 @@ def test_keywords_become_typed_options():
     assert (options.as_of, options.first_day) == (utc("2025-11-15T21:15"), date(2025, 11, 16))
     options = parse(["ingest_co2", "tables", "--last-month", "2025-10"])
     assert (options.first_month, options.last_month) == (None, date(2025, 10, 1))
+    options = parse("publish_dashboard tables --as-of 2025-11-15 --zones DK1 DK2 --municipalities 101".split())
+    assert (options.zones, options.municipalities) == (["DK1", "DK2"], [101])
 
 
 def test_a_scheduled_job_must_be_given_its_time(capsys):

@@ -2,14 +2,44 @@ from datetime import date
 
 import pytest
 
-from gridspark.jobs import briefings, daily, forecast
-from gridspark.operators.rollups import PRICES_DAILY
+from gridspark.jobs import briefings, catch_up, daily, forecast
+from gridspark.operators.rollups import CO2_DAILY, ROLLUPS
 from gridspark.plans import briefings_sql, loading_sql
-from gridspark.sources.tables import CO2_EMISSIONS, PRIVATE_CONSUMPTION, SPOT_PRICES, WEATHER_FORECASTS
+from gridspark.sources import feeds
+from gridspark.sources.tables import (
+    CO2_EMISSIONS,
+    FEED_RESPONSES,
+    PRIVATE_CONSUMPTION,
+    PRODUCTION_FORECASTS,
+    WEATHER_FORECASTS,
+)
 from gridspark.sources.warehouse import Warehouse
-from tests.support import Stopped, assert_same_table, rows_of, run_sql, stop, utc
+from tests.support import (
+    Stopped,
+    assert_same_table,
+    files_by_partition,
+    land,
+    response,
+    rows_of,
+    run_sql,
+    stop,
+    utc,
+)
 
 SUNDAY, MONDAY = date(2025, 11, 16), date(2025, 11, 17)
+WEDNESDAY = date(2025, 11, 19)
+LOADED = utc("2025-11-10")
+
+
+def assert_rollups_current(warehouse):
+    for rollup in ROLLUPS:
+        recomputed = rollup.of(warehouse.read(rollup.source))
+        assert_same_table(warehouse.read(rollup.table).toArrow(), recomputed.toArrow())
+
+
+def co2_response(number, day, value, fetched):
+    record = {"Minutes5UTC": f"2025-{day}T00:00", "PriceArea": "Z", "CO2Emission": value}
+    return response(number, feeds.CO2, {"records": [record]}, fetched)
 
 
 def test_two_days_with_a_stop_in_between_leave_complete_tables(spark, small_dir, tmp_path, monkeypatch):
@@ -28,16 +58,60 @@ def test_two_days_with_a_stop_in_between_leave_complete_tables(spark, small_dir,
     assert len(steps) == len(set(steps)) == 9
     assert daily.run_daily_cycle(warehouse, MONDAY).count() == 9
 
-    loaded = [(CO2_EMISSIONS, loading_sql.LOADED_CO2), (PRIVATE_CONSUMPTION, loading_sql.LOADED_CONSUMPTION)]
+    loaded = [
+        (CO2_EMISSIONS, loading_sql.LOADED_CO2),
+        (PRIVATE_CONSUMPTION, loading_sql.LOADED_CONSUMPTION),
+        (PRODUCTION_FORECASTS, loading_sql.LOADED_PRODUCTION),
+    ]
     for table, sql in loaded:
         assert_same_table(warehouse.read(table).toArrow(), run_sql(small_dir, sql))
 
-    refreshed = PRICES_DAILY.refresh_window(utc("2025-11-17T21:15"))
-    recomputed = PRICES_DAILY.of(warehouse.read(SPOT_PRICES, refreshed))
-    assert_same_table(warehouse.read(PRICES_DAILY.table, refreshed).toArrow(), recomputed.toArrow())
+    assert_rollups_current(warehouse)
 
     tuesday = "local_day = '2025-11-18' AND status = 'ok'"
     expected = run_sql(small_dir, f"FROM ({briefings_sql.BRIEFING_AFTER_LOADING}) WHERE {tuesday}")
     briefed = spark.read.parquet(f"{tmp_path}/{briefings.EVENING_BRIEFINGS}.parquet").where(tuesday)
     assert len(expected) > 0
     assert_same_table(briefed.select(expected.column_names).toArrow(), expected)
+
+
+def test_late_landings_split_rows_and_missed_days_lose_nothing(warehouse_with, monkeypatch):
+    def production(number, kind, value, fetched):
+        record = {"HourUTC": "2025-11-17T12:00", "PriceArea": "Z", "ForecastType": kind}
+        return response(number, feeds.PRODUCTION, {"records": [record | {"ForecastDayAhead": value}]}, fetched)
+
+    # Sunday's evening run is at 21:15 UTC, between these two.
+    around_the_run = [
+        production(1, "Onshore Wind", 500, "2025-11-16T21:14"),
+        production(2, "Solar", 70, "2025-11-16T21:16"),
+    ]
+    warehouse = warehouse_with(
+        price_areas=[("Z", "west", "sea", "east")],
+        co2_emissions=[(utc(f"2025-{month}-01"), "Z", 1.0, LOADED) for month in ("09", "10", "11")],
+        feed_responses=around_the_run,
+    )
+    nothing = warehouse.spark.range(0)
+    monkeypatch.setattr(forecast, "forecast_tomorrow", lambda *_: nothing)
+    monkeypatch.setattr(briefings, "queue_morning_messages", lambda *_: nothing)
+    monkeypatch.setattr(briefings, "queue_evening_messages", lambda *_: nothing)
+    daily.run_daily_cycle(warehouse, SUNDAY)
+    before = files_by_partition(warehouse.root, CO2_DAILY.table)
+
+    land(warehouse.snapshot, FEED_RESPONSES, [co2_response(3, "10-02", 9, "2025-11-16T21:10")])
+    items = dict(rows_of(daily.run_daily_cycle(warehouse, WEDNESDAY), "step", "items"))
+    assert (items["nightly_load"], items["rollup_refresh"]) == (2, 1)
+    assert rows_of(warehouse.read(CO2_EMISSIONS), "co2_g_per_kwh") == [(1,), (1,), (1,), (9,)]
+    assert rows_of(warehouse.read(PRODUCTION_FORECASTS), *PRODUCTION_FORECASTS.measures) == [(500, None, 70)]
+    assert_rollups_current(warehouse)
+    after = files_by_partition(warehouse.root, CO2_DAILY.table)
+    assert [month for month in after if after[month] != before[month]] == ["2025-10-01"]
+
+
+def test_days_stay_due_until_their_rollups_are_repaired(warehouse_with):
+    warehouse = warehouse_with(co2_emissions=[(LOADED, "Z", 1.0, LOADED)])
+    catch_up.repair_rollups(warehouse)
+    for number, day in enumerate(("09-05", "11-10")):
+        land(warehouse.snapshot, FEED_RESPONSES, [co2_response(number, day, 7, "2025-11-16T10:00")])
+        assert catch_up.load_new_responses(warehouse, [feeds.CO2_FEED], utc("2025-11-17")) == 1
+    assert [catch_up.repair_rollups(warehouse) for _ in range(2)] == [1, 0]
+    assert rows_of(warehouse.read(CO2_DAILY.table), "avg_co2") == [(7,), (7,)]

@@ -185,6 +185,26 @@ def test_ceiling_ablation_scores_only_hours_with_a_full_production_forecast(spar
         assert np.isfinite(line.mae)
 
 
+def test_both_ceiling_variants_beat_yesterdays_price_and_differ(spark, small_dir):
+    report = as_pandas(forecasting.ceiling_ablation(spark, small_dir))
+    longest = report[report.hours == report.hours.max()]
+    assert (longest.mae < longest.naive_mae).all()
+    assert (report.groupby("price_area").mae.nunique() == 2).all()
+
+
+def test_wind_matters_more_than_the_weekday(spark, small_dir):
+    gains = dict(rows_of(forecasting.feature_importance(spark, small_dir), "feature", "gain_pct"))
+    assert sum(gains[f"wind_{site}_ms"] for site in ("west", "sea", "east")) > gains["weekday"]
+    assert sum(gains.values()) == pytest.approx(100, abs=0.6)
+
+
+def test_the_last_month_decides_how_long_the_pooled_model_boosts(odd_rows):
+    signal = F.coalesce("wind_sea_ms", F.lit(12)) + F.col("hour_of_day") + F.col("weekday")
+    reversed_in_last_month = F.when(F.col("ts") >= utc("2025-11-01"), -signal).otherwise(signal)
+    assert pooled.validated_rounds(odd_rows.withColumn(TARGET, signal), QUICK) == QUICK.rounds
+    assert pooled.validated_rounds(odd_rows.withColumn(TARGET, reversed_in_last_month), QUICK) == 1
+
+
 def test_a_leaking_feature_shows_in_a_comparison(odd_rows):
     rows = odd_rows.withColumn("leak", F.col(TARGET))
     report = backtest.compare_features(rows, {"honest": FEATURES, "leaky": [*FEATURES, "leak"]})
@@ -239,6 +259,7 @@ def test_training_and_the_morning_forecast(spark, sample_dir, tmp_path):
     expected = model.score(rows.where(F.col("price_area").isin(complete)))
     columns = [*ZONE_HOUR, "predicted_price"]
     assert_same_table(receipts.select(columns), expected.select(columns).toArrow())
+    assert (receipts.to_pandas().groupby("price_area").predicted_price.nunique() > 1).all()
     run = f"{tmp_path}/forecast_runs/2025-11-16"
     rejected = as_pandas(spark.read.parquet(f"{run}/incomplete_zones.parquet"))
     assert set(rejected.price_area) == set(report.price_area) - set(complete)
@@ -249,3 +270,9 @@ def test_training_and_the_morning_forecast(spark, sample_dir, tmp_path):
     assert_same_table(rerun.toArrow(), receipts)
     earlier_receipts = Snapshot(spark, sample_dir).read(PRICE_PREDICTIONS).count()
     assert warehouse.read(PRICE_PREDICTIONS).count() == earlier_receipts + len(receipts)
+
+    assert spark.read.parquet(f"{run}/borrowed_models.parquet").isEmpty()
+    lacking_a_zone = model.zone_models.where(F.col("price_area") != complete[0])
+    ModelRegistry(warehouse).save("2025-11-16", lacking_a_zone, QUICK)
+    forecasting.morning_forecast(spark, sample_dir, warehouse_dir=tmp_path)
+    assert rows_of(spark.read.parquet(f"{run}/borrowed_models.parquet")) == [(complete[0], "2025-11-16")]

@@ -1,10 +1,14 @@
 """Properties of the plans that matter on a cluster and that small data would not reveal."""
 
 import re
+from functools import partial
 
 import pytest
 
 from gridspark.plans import briefings, dashboard, evaluation, features, loading
+from gridspark.sources import responses
+from gridspark.sources.feeds import CONSUMPTION_FEED
+from gridspark.sources.tables import FEED_RESPONSES, Snapshot
 
 LAZY_QUERIES = [
     loading.consumption_revisions,
@@ -77,5 +81,59 @@ def test_periods_reach_every_scan_of_a_time_series(plan_of, query):
     assert all("GreaterThanOrEqual(ts," in scan and "created_at" not in scan for scan in scans)
 
 
+def scans_of(plan, table):
+    scans = [line for line in plan.splitlines() if "FileScan" in line and f"/{table}.parquet" in line]
+    assert scans
+    return scans
+
+
+@pytest.mark.parametrize(
+    "query, table",
+    [
+        (loading.consumption_revisions, "private_consumption"),
+        (dashboard.latest_day_ahead, "spot_prices"),
+        (dashboard.renewable_mix, "production_forecasts"),
+    ],
+)
+def test_periods_that_depend_on_the_data_reach_the_scan(plan_of, query, table):
+    assert all("GreaterThanOrEqual(ts," in scan for scan in scans_of(plan_of(query), table))
+
+
+def test_the_tiles_read_older_rows_only_for_named_zones(plan_of):
+    scans = [scan for scan in plan_of(dashboard.kpi_summary).splitlines() if "FileScan parquet [ts#" in scan]
+    assert len(scans) >= 3
+    assert all(re.search(r"GreaterThanOrEqual\(ts,|(In|EqualTo)\(price_area", scan) for scan in scans)
+
+
+def test_the_weather_is_cut_down_to_the_worst_misses_before_it_is_shuffled(plan_of):
+    above_weather = plan_of(evaluation.worst_misses).partition("/weather_forecasts.parquet")[0]
+    assert re.search("BroadcastHashJoin.*LeftSemi", above_weather.rpartition("Exchange hashpartitioning")[2])
+
+
+@pytest.mark.parametrize(
+    "query, choice, table, pushed",
+    [
+        (dashboard.duration_curve, {"zones": ["DK1"]}, "spot_prices", "price_area,DK1"),
+        (dashboard.wind_price_fit, {"zones": ["DK1"]}, "production_forecasts", "price_area,DK1"),
+        (dashboard.municipality_monthly, {"municipalities": [7]}, "private_consumption", "municipality_code,7"),
+    ],
+)
+def test_a_choice_of_zones_or_municipalities_reaches_the_scan(plan_of, query, choice, table, pushed):
+    assert all(f"EqualTo({pushed})" in scan for scan in scans_of(plan_of(partial(query, **choice)), table))
+
+
 def test_response_bodies_are_parsed_once(plan_of):
-    assert plan_of(loading.consumption_revisions, "formatted").count("from_json") == 1
+    def winners(spark, folder):
+        records = CONSUMPTION_FEED.records(Snapshot(spark, folder).read(FEED_RESPONSES))
+        return CONSUMPTION_FEED.winners(responses.accepted(records))
+
+    assert plan_of(winners, "formatted").count("from_json") == 1
+    assert "from_json" not in plan_of(loading.consumption_revisions, "formatted")
+
+
+def test_only_responses_are_decoded_in_small_batches(spark, small_dir):
+    batch_rows, session = "spark.sql.parquet.columnarReaderBatchSize", spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "3")
+    reader = Snapshot(session, small_dir).read(FEED_RESPONSES).sparkSession
+    assert (reader.conf.get(batch_rows), reader.conf.get("spark.sql.shuffle.partitions")) == ("16", "3")
+    assert session.conf.get(batch_rows) == "4096"

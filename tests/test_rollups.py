@@ -22,7 +22,7 @@ def test_a_refresh_leaves_older_buckets_alone_and_can_be_repeated(warehouse_with
     late = [(utc(f"{day}T02:00"), "Z", 2400.0, NOW) for day in (*days, "2025-11-14", "2025-11-15")]
     warehouse = warehouse_with(spot_prices=early + late)
     jobs.build_rollups(warehouse, [PRICES_DAILY], loaded=Period(end=NOW))
-    last_year = files_by_partition(warehouse.root, PRICES_DAILY.table)["2024-01-01"]
+    last_year = files_by_partition(warehouse.root, PRICES_DAILY.table)["2024-05-01"]
     for _ in range(2):
         jobs.refresh_rollups(warehouse, NOW, [PRICES_DAILY])
         assert rows_of(warehouse.read(PRICES_DAILY.table), "day", "avg_price") == [
@@ -31,7 +31,7 @@ def test_a_refresh_leaves_older_buckets_alone_and_can_be_repeated(warehouse_with
             (date(2025, 11, 13), 2.0),
             (date(2025, 11, 14), 3.0),
         ]
-    assert files_by_partition(warehouse.root, PRICES_DAILY.table)["2024-01-01"] == last_year
+    assert files_by_partition(warehouse.root, PRICES_DAILY.table)["2024-05-01"] == last_year
 
 
 def test_datasets_published_from_stored_rollups_replace_earlier_ones(spark, small_dir, odd_dir, tmp_path):

@@ -6,12 +6,24 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from gridspark.functions.periods import HOUR
+from gridspark.jobs.rollups import build_rollups
+from gridspark.operators.rollups import PRICES_DAILY
 from gridspark.plans import streams, streams_sql
-from gridspark.sources import tables
+from gridspark.sources import feeds, tables
 from gridspark.sources.warehouse import Warehouse
-from gridspark.streaming import rollups
+from gridspark.streaming import ingest, rollups
 from gridspark.streaming.batches import Landing
-from tests.support import INPUT_TABLES, Stopped, assert_same_table, land, rows_of, run_sql, utc
+from tests.support import (
+    INPUT_TABLES,
+    Stopped,
+    assert_same_table,
+    land,
+    response,
+    rows_of,
+    run_sql,
+    utc,
+    write_tables,
+)
 
 LOADED = utc("2025-11-15")
 RESPONSES, PRICES, RECEIPTS = tables.FEED_RESPONSES, tables.SPOT_PRICES, tables.PRICE_PREDICTIONS
@@ -88,8 +100,35 @@ def test_later_rows_withdraw_alerts(spark, tmp_path):
     assert alerts_after(("2025-01-11T12:15", 6)) == []
 
 
-def test_windowed_rollup_revises_open_days_and_drops_rows_behind_the_watermark(spark, tmp_path):
-    for price, hours in ((800, ["01T10", "09T10", "10T10"]), (2400, ["10T11"]), (2400, ["01T11", "09T11"])):
-        land(tmp_path, PRICES, [(utc(f"2025-11-{hour}:00"), "Z", price, LOADED) for hour in hours])
-        daily = streams.stream_prices_daily(spark, str(tmp_path), warehouse_dir=tmp_path / "warehouse")
-    assert {day.day: mean for day, mean in rows_of(daily, "day", "avg_price")} == {1: 1, 9: 2, 10: 2}
+def test_the_streamed_price_rollup_ignores_file_order_and_repeats_and_spares_the_batch_table(spark, tmp_path):
+    def prices(zone, price, *hours):
+        return [(utc(f"2025-{hour}:00"), zone, price, LOADED) for hour in hours]
+
+    history = write_tables(tmp_path / "history", spot_prices=prices("A", 8000, "11-10T01"))
+    warehouse = Warehouse(spark, tmp_path / "warehouse", history)
+    build_rollups(warehouse, [PRICES_DAILY])
+    # By zone and not by time, one batch each, and the first file lands a second time.
+    first = prices("A", 800, "09-01T10", "11-10T10")
+    for rows in (first, prices("B", 1600, "09-01T10"), first + prices("A", 2400, "09-01T11")):
+        land(tmp_path, PRICES, rows)
+    streamed = rollups.stream_rollup(warehouse, Landing(str(tmp_path), max_files_per_batch=1), PRICES_DAILY)
+    assert rows_of(streamed) == [
+        (date(2025, 9, 1), "A", 2, 1, 3),
+        (date(2025, 9, 1), "B", 2, 2, 2),
+        (date(2025, 11, 10), "A", 1, 1, 1),
+    ]
+    assert rows_of(warehouse.read(PRICES_DAILY.table)) == [(date(2025, 11, 10), "A", 10, 10, 10)]
+
+
+def test_a_feeds_stream_never_hands_on_the_bodies_of_other_feeds(warehouse_with, monkeypatch):
+    warehouse = warehouse_with(feed_responses=[response(1, feeds.CO2, {}), response(2, feeds.CONSUMPTION, {})])
+    datasets = []
+
+    def note_and_stop(warehouse, feed, responses):
+        datasets.extend(rows_of(responses, "dataset"))
+        raise Stopped
+
+    monkeypatch.setattr(ingest, "parsed", note_and_stop)
+    with pytest.raises(StreamingQueryException, match="Stopped"):
+        ingest.stream_feed(warehouse, Landing(warehouse.snapshot), feeds.CO2_FEED)
+    assert datasets == [(feeds.CO2,)]

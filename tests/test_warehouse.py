@@ -10,12 +10,12 @@ from gridspark.functions.periods import Period
 from gridspark.jobs import compaction
 from gridspark.session import scratch_folder
 from gridspark.sources.csv_files import CsvExport
-from gridspark.sources.tables import FEED_RESPONSES, SPOT_PRICES, Table
+from gridspark.sources.tables import FEED_RESPONSES, SPOT_PRICES, Snapshot, Table, UnfinishedWrite
 from gridspark.sources.warehouse import Warehouse
 from tests.odd_market import AWKWARD_ZONE
 from tests.support import Stopped, files_by_partition, frame_of, land, rows_of, stop, utc
 
-NOTES = Table("notes", {"day": "date", "amount": "double"}, key=("day",), time="day", grain="month")
+NOTES = Table("notes", {"day": "date", "amount": "double"}, key=("day",), time="day", monthly=True)
 JANUARY, FEBRUARY = date(2025, 1, 31), date(2025, 2, 1)
 NOW = utc("2025-11-15T08:00")
 PRICES = [
@@ -47,7 +47,10 @@ def test_an_interrupted_overwrite_is_finished_by_the_next_job(spark, warehouse_w
     with pytest.raises(Stopped):
         warehouse.replace(NOTES, frame_of(spark, NOTES, [(JANUARY, 9.0)]), Period.of_dates(JANUARY, JANUARY))
     lose_files(warehouse, NOTES, "2025-01-01")
-    assert rows_of(Warehouse(spark, warehouse.root).read(NOTES)) == [(date(2025, 1, 1), 1.0), (JANUARY, 9.0)]
+    with pytest.raises(UnfinishedWrite):
+        Snapshot(spark, warehouse.root).read(NOTES)
+    for reader in (Warehouse, Snapshot):
+        assert rows_of(reader(spark, warehouse.root).read(NOTES)) == [(date(2025, 1, 1), 1.0), (JANUARY, 9.0)]
 
 
 def test_a_half_built_table_counts_as_missing(spark, warehouse_with):
