@@ -1,12 +1,7 @@
 """SentencePiece encoding and decoding, with one Viterbi pass shared by words that start alike.
 
-A task cuts each batch of texts into words, each with the spaces before it as its mark, and sorts the distinct
-ones. That order is a depth-first walk of their trie, so the forward scores of the prefix that a word
-shares with the one before it stay on a stack, and only its other characters are worked out.
-
-For a unigram model the best path has the highest sum of piece scores. The scores of a BPE model are
-merge ranks, whose sum means nothing; there a piece may follow another only if merging their text
-would keep the two apart. Exactly one path is left, and it is the one that BPE gives.
+A task cuts each batch of texts into words, each with the spaces before it as its mark. It sorts the
+distinct ones, segments them in one walk of their trie and hands every text the ids of its words.
 """
 
 import os
@@ -21,12 +16,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridspark.llm.batches import bounded_ranges, offsets_of, text_slices
+from gridspark.llm.lattice import Lattice
 
 MARK = "▁"
 DEFAULT_MODEL = "piece_bpe_32k.model"
 DECODED_IDS = 1 << 20
-# How far below the rarest piece SentencePiece scores a character that has no piece.
-UNKNOWN_PENALTY = 10.0
+IDS = pa.list_(pa.int32())
 
 
 @dataclass(frozen=True)
@@ -72,6 +67,19 @@ class Vocabulary:
             prefix=normalised.removesuffix(probe),
         )
 
+    def lattice(self) -> Lattice:
+        return Lattice(self.scores, self.is_bpe)
+
+    def spell(self, pieces: pa.ListArray) -> pa.ListArray:
+        """Lists of pieces as lists of ids. A character without an id gives those of its bytes."""
+        distinct = pieces.values.dictionary_encode()
+        spellings = [
+            [self.ids[piece]] if piece in self.ids else [self.byte_ids[byte] for byte in piece.encode()]
+            for piece in distinct.dictionary.to_pylist()
+        ]
+        ids = pa.array(spellings, IDS).take(distinct.indices)
+        return pa.ListArray.from_arrays(ids.offsets.take(pieces.offsets), ids.values)
+
 
 def _ranks_alternatives(model: sentencepiece.SentencePieceProcessor) -> bool:
     """Only unigram models can, and the library tells a model's type in no other way."""
@@ -81,96 +89,6 @@ def _ranks_alternatives(model: sentencepiece.SentencePieceProcessor) -> bool:
         return False
 
 
-class Memo(dict):
-    """A function's results by argument; a hit costs no Python call."""
-
-    def __init__(self, function):
-        self.function = function
-
-    def __missing__(self, key):
-        value = self[key] = self.function(key)
-        return value
-
-
-class Lattice:
-    """The pieces that end at each character, and which may follow which, worked out as they occur."""
-
-    MAX_REMEMBERED = 300_000
-
-    def __init__(self, vocabulary: Vocabulary):
-        self.vocabulary = vocabulary
-        self.beginnings = {piece[:end] for piece in vocabulary.ids for end in range(len(piece) + 1)}
-        self.unknown_score = min(vocabulary.scores.values()) - UNKNOWN_PENALTY
-        self.steps, self.follows = Memo(self._step), Memo(self._follows)
-        self.spellings = Memo(self._spelling)
-
-    def segment(self, words: list[str]) -> pa.ListArray:
-        """The ids of each word. Any order is right, but only sorted words share their work."""
-        for memo in (self.steps, self.follows):
-            if len(memo) > self.MAX_REMEMBERED:
-                memo.clear()
-        steps, follows, spellings, is_bpe = self.steps, self.follows, self.spellings, self.vocabulary.is_bpe
-        # For each depth in the trie: the longest unfinished piece, the best score and its last piece.
-        stack = [("", 0.0, "")]
-        ids, ends, previous = [], [0], ""
-        for word in words:
-            shared = 0
-            for ours, theirs in zip(word, previous, strict=False):
-                if ours != theirs:
-                    break
-                shared += 1
-            del stack[shared + 1 :]
-            unfinished = stack[-1][0]
-            for character in word[shared:]:
-                unfinished, candidates = steps[unfinished + character]
-                best, last = None, ""
-                for length, piece, score in candidates:
-                    _, before, neighbour = stack[-length]
-                    if is_bpe:
-                        if follows[neighbour, piece]:
-                            best, last = before + score, piece
-                            break
-                    elif best is None or before + score > best:
-                        best, last = before + score, piece
-                stack.append((unfinished, best, last))
-            depth, backwards = len(word), []
-            while depth:
-                piece = stack[depth][2]
-                backwards += spellings[piece]
-                depth -= len(piece)
-            ids += reversed(backwards)
-            ends.append(len(ids))
-            previous = word
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids, pa.int32()))
-
-    def _step(self, text: str) -> tuple[str, list[tuple[int, str, float]]]:
-        """The longest end of the text that could grow into a piece, and the pieces that it ends in."""
-        scores = self.vocabulary.scores
-        suffixes = [text[start:] for start in range(len(text) + 1)]
-        pieces = [suffix for suffix in suffixes if suffix in scores or len(suffix) == 1]
-        unfinished = next(suffix for suffix in suffixes if suffix in self.beginnings)
-        return unfinished, [(len(piece), piece, scores.get(piece, self.unknown_score)) for piece in pieces]
-
-    def _follows(self, pair: tuple[str, str]) -> bool:
-        """Whether merging the two pieces' characters, best rank first, gives just those pieces."""
-        scores, parts = self.vocabulary.scores, list("".join(pair))
-        ranks = [scores.get(a + b, -np.inf) for a, b in zip(parts, parts[1:], strict=False)]
-        while ranks and (best := max(ranks)) > -np.inf:
-            at = ranks.index(best)
-            parts[at] += parts.pop(at + 1)
-            del ranks[at]
-            for left in (at - 1, at):
-                if 0 <= left < len(ranks):
-                    ranks[left] = scores.get(parts[left] + parts[left + 1], -np.inf)
-        return parts == [piece for piece in pair if piece]
-
-    def _spelling(self, piece: str) -> list[int]:
-        """The piece's id, or those of its bytes, last first."""
-        if piece in self.vocabulary.ids:
-            return [self.vocabulary.ids[piece]]
-        return [self.vocabulary.byte_ids[byte] for byte in reversed(piece.encode())]
-
-
 def encode(text: Column | str, vocabulary: Vocabulary) -> Column:
     """The piece ids of a whole text; null stays null and an empty text has none.
 
@@ -180,9 +98,9 @@ def encode(text: Column | str, vocabulary: Vocabulary) -> Column:
     """
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        lattice = Lattice(vocabulary)
+        lattice = vocabulary.lattice()
         for batch in batches:
-            yield from encode_batch(batch, lattice)
+            yield from encode_batch(batch, vocabulary, lattice)
 
     return F.arrow_udf(apply, "array<int>")(F.make_valid_utf8(text))
 
@@ -212,14 +130,14 @@ def tokenise(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> Dat
     return encoded.withColumn("n_tokens", F.zeroifnull(F.array_size("token_ids")).cast("long"))
 
 
-def encode_batch(texts: pa.Array, lattice: Lattice) -> Iterator[pa.ListArray]:
+def encode_batch(texts: pa.Array, vocabulary: Vocabulary, lattice: Lattice) -> Iterator[pa.ListArray]:
     """Segment the distinct words of all the texts once, then hand out the texts' ids slice by slice."""
     parts = list(text_slices(texts))
-    marked = [_marked_words(part.fill_null(""), lattice.vocabulary.prefix) for part in parts]
+    marked = [_marked_words(part.fill_null(""), vocabulary.prefix) for part in parts]
     words = pa.chunked_array([words for words, _ in marked], pa.string()).dictionary_encode().combine_chunks()
     order = pc.sort_indices(words.dictionary).to_numpy()
     walks = text_slices(words.dictionary.take(order), max_rows=len(order))
-    segmented = pa.concat_arrays([lattice.segment([]), *(lattice.segment(w.to_pylist()) for w in walks)])
+    segmented = pa.concat_arrays([pa.array([], IDS), *(vocabulary.spell(lattice.segment(w)) for w in walks)])
     segmented, remaining = segmented.take(np.argsort(order)), words.indices
     for part, (own, first_words) in zip(parts, marked, strict=True):
         ids, remaining = segmented.take(remaining[: len(own)]), remaining[len(own) :]

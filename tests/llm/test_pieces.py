@@ -8,6 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from gridspark.llm import pieces, queries
+from gridspark.llm.lattice import Trie
 from tests.llm.support import by_id, frame, prose, records, sample_table
 
 TEXTS = st.lists(st.text(" aehinrst\n\ré漢😀=", max_size=40) | st.text(st.characters(codec="utf-8")), max_size=8)
@@ -20,62 +21,68 @@ def library():
 
 
 @pytest.fixture(scope="module")
-def lattice(library):
-    return pieces.Lattice(pieces.Vocabulary.of(library))
+def vocabulary(library):
+    return pieces.Vocabulary.of(library)
 
 
-def encoded(texts, lattice):
-    return [ids for part in pieces.encode_batch(pa.array(texts, pa.string()), lattice) for ids in part.to_pylist()]
+@pytest.fixture(scope="module")
+def lattice(vocabulary):
+    return vocabulary.lattice()
+
+
+def encoded(texts, vocabulary, lattice=None):
+    parts = pieces.encode_batch(pa.array(texts, pa.string()), vocabulary, lattice or vocabulary.lattice())
+    return [ids for part in parts for ids in part.to_pylist()]
 
 
 @given(texts=TEXTS)
 @settings(deadline=None, derandomize=True)
-def test_ids_equal_those_of_the_library(library, lattice, texts):
+def test_ids_equal_those_of_the_library(library, vocabulary, lattice, texts):
     texts = [text.replace(pieces.MARK, "") for text in texts] + [" " * 37 + "x", "=" * 70, "<s></s><0x41>"]
-    assert encoded(texts, lattice) == library.encode(texts)
+    assert encoded(texts, vocabulary, lattice) == library.encode(texts)
 
 
-def test_a_unigram_model_takes_the_highest_sum_of_scores(lattice):
+def test_a_unigram_model_takes_the_highest_sum_of_scores(vocabulary):
     scores = {" ": -1.0, "a": -2.0, "b": -2.5, "ab": -4.75, "ba": -3.0, " a": -2.25, "aba": -4.5, "bab": -5.25}
-    vocabulary = replace(lattice.vocabulary, scores=scores, ids={p: n for n, p in enumerate(scores)}, is_bpe=False)
+    vocabulary = replace(vocabulary, scores=scores, ids={p: n for n, p in enumerate(scores)}, is_bpe=False)
 
     def best(word):
         return max(score + best(word[len(p) :]) for p, score in scores.items() if word.startswith(p)) if word else 0
 
     words = [f"{number:b}"[1:].replace("0", "a").replace("1", "b") for number in range(2, 256)]
-    for word, ids in zip(words, encoded(words, pieces.Lattice(vocabulary)), strict=True):
+    for word, ids in zip(words, encoded(words, vocabulary), strict=True):
         chosen = [list(scores)[number] for number in ids]
         assert ("".join(chosen), sum(map(scores.get, chosen))) == (f" {word}", best(f" {word}"))
 
 
-def test_each_node_of_the_trie_is_visited_once(library):
-    class Counting(pieces.Memo):
-        visits = 0
+def test_the_walk_reaches_each_prefix_once_and_depth_first():
+    words = sorted(["interest", "zoo", "international", "inter", "inter\n", "internal", "é", "\n", "\n\n"])
+    prefixes = sorted({word[: end + 1] for word in words for end in range(len(word))})
+    trie = Trie.of(pa.array(words))
+    assert list(zip(trie.characters, trie.depths, strict=True)) == [(p[-1], len(p)) for p in prefixes]
+    assert [prefixes[node] for node in trie.ends] == words
 
-        def __getitem__(self, key):
-            self.visits += 1
-            return super().__getitem__(key)
 
-    lattice = pieces.Lattice(pieces.Vocabulary.of(library))
-    lattice.steps = Counting(lattice.steps.function)
-    words = ["interest", "zoo", "international", "inter", "interest", "internal"]
-    encoded([" ".join(words[:3]), " ".join(words[3:])], lattice)
-    assert lattice.steps.visits == len({word[:end] for word in words for end in range(len(word) + 1)})
+def test_a_full_memory_is_emptied_without_changing_the_ids(library, vocabulary, lattice, monkeypatch):
+    monkeypatch.setattr("gridspark.llm.lattice.MAX_REMEMBERED", 0)
+    for texts in ([prose(1, 300)], ["a few more"]):
+        assert encoded(texts, vocabulary, lattice) == library.encode(texts)
+    assert lattice.remembered < 50
 
 
-def test_odd_texts_come_back_exactly(spark, lattice):
+def test_odd_texts_come_back_exactly(spark, vocabulary):
     texts = [None, "", " ", "  a \n\tb  ", "a▁b ▁", "\x00﻿😀", "same", "same", "xy" * 100_000, prose(1, 200_000)]
-    docs = pieces.tokenise(frame(spark, [(None, text) for text in texts]), lattice.vocabulary)
-    found = records(docs.withColumn("back", pieces.decode("token_ids", lattice.vocabulary)))
+    docs = pieces.tokenise(frame(spark, [(None, text) for text in texts]), vocabulary)
+    found = records(docs.withColumn("back", pieces.decode("token_ids", vocabulary)))
     assert [row["back"] for row in found] == texts
     assert [(row["token_ids"], row["n_tokens"]) for row in found[:2]] == [(None, 0), ([], 0)]
-    assert encoded([None, ""], lattice) == [None, []]
-    assert records(pieces.tokenise(frame(spark, []), lattice.vocabulary)) == []
+    assert encoded([None, ""], vocabulary) == [None, []]
+    assert records(pieces.tokenise(frame(spark, []), vocabulary)) == []
 
 
-def test_decoding_skips_what_is_no_piece(spark, library, lattice):
-    ids = [library.bos_id(), *library.encode("hello"), None, -1, 10**6, lattice.vocabulary.byte_ids[0xFF]]
-    decoded = frame(spark, [(ids,)], "ids array<int>").select(pieces.decode("ids", lattice.vocabulary))
+def test_decoding_skips_what_is_no_piece(spark, library, vocabulary):
+    ids = [library.bos_id(), *library.encode("hello"), None, -1, 10**6, vocabulary.byte_ids[0xFF]]
+    decoded = frame(spark, [(ids,)], "ids array<int>").select(pieces.decode("ids", vocabulary))
     assert decoded.first()[0] == "hello�"
 
 
