@@ -40,10 +40,10 @@ CONTEXTS, ROOT = Process(discount=0.8, strength=5.0), Process(discount=0.7, stre
 # Logarithms are summed as integers of this unit, so that no order of summing changes a score.
 UNIT = 2.0**-32
 SUM = np.dtype([("doc", "i8"), ("n_tokens", "i8"), ("n_known", "i8"), ("base_loss", "i8"), ("loss", "i8")])
-ANSWER = np.dtype([("context", "i8"), ("word", "i8"), *((name, "f8") for name in ("own", "backoff", "parent", "seen"))])
 COUNT = np.dtype(np.int64)
 # The addresses of the parcels that do not hold sums.
 ANSWERS, WAITING = -1, -2
+SEATINGS = "shard long, contexts binary, words binary, repeats binary"
 SHARDS_PER_SWEEP_TASK = 8
 
 
@@ -91,7 +91,7 @@ def score_documents(
     replies = checkpointed(uses.groupBy("shard").applyInArrow(score_shard, PARCELS))
     schema = ", ".join(f"{name} long" for name in SUM.names)
     direct = replies.where("shard >= 0").groupBy("shard").applyInArrow(_add_up, schema)
-    totals = direct.unionByName(_score_waiting(replies, vocabulary)).groupBy("doc")
+    totals = direct.unionByName(_score_waiting(replies, vocabulary, samples)).groupBy("doc")
     return totals.agg(*(F.sum(name).alias(name) for name in SUM.names[1:])).select(
         F.col("doc").alias(id_column),
         "n_tokens",
@@ -141,7 +141,7 @@ def _sample_chain(pairs: DataFrame, model: Hierarchy, sweeps: int) -> list[Broad
         return pa.table({"shard": [shard], **parts})
 
     context = pairs.sparkSession.sparkContext
-    condensed = pairs.groupBy("shard").applyInArrow(condense, "shard long, contexts binary, words binary, repeats binary")
+    condensed = pairs.groupBy("shard").applyInArrow(condense, SEATINGS)
     tasks = max(model.shards // SHARDS_PER_SWEEP_TASK, min(model.shards, context.defaultParallelism))
     # An RDD, because each sweep's totals are dense vectors that are best summed in a tree. The cached
     # tables are seeded draws, so a lost block is drawn again, identically, from the checkpoint.
@@ -163,7 +163,8 @@ def _swept(model: Hierarchy, shared: Broadcast | None, shard: tuple) -> tuple[Ro
     parts = unpack([row.contexts], ENTITY), unpack([row.words], ENTITY), unpack([row.repeats], REPEAT)
     seating = Seating(model, row.shard, *parts)
     if shared:
-        seating.tables, seating.root_tables = (unpack([parcel], COUNT).copy() for parcel in tables)
+        pair_tables, seating.root_tables = (unpack([parcel], COUNT).copy() for parcel in tables)
+        seating.seat(pair_tables)
         seating.sweep(Shared(**shared.value))
     return row, [pack(seating.tables), pack(seating.root_tables)], pack(seating.totals())
 
@@ -181,20 +182,22 @@ def _score_shard(
     seen = overlaid(word_keys, sums(word, counts.customers, len(word_keys)), vocabulary.counts)
     seated = overlaid(context_keys, sums(context, counts.customers, len(context_keys)), vocabulary.counts)
     scale = 1 / (samples * (model.contexts.strength + seated))
-    tables, inherited, backoff, parent = np.minimum(counts.customers, 1) * samples, 0, 0, 0
+    tables, backoffs, parents = np.minimum(counts.customers, 1) * samples, [], []
     for before, after in pairwise(Shared(**state.value) for state in chain):
         seating.sweep(before)
         if after.sweep >= len(chain) - samples:
-            left, root = seating.backoff(after) * scale, seating.parent(after)
             tables[counts.repeated] += seating.tables - 1
-            inherited, backoff, parent = inherited + left[context] * root[word], backoff + left, parent + root / samples
+            backoffs.append(seating.backoff(after) * scale)
+            parents.append(seating.parent(after))
+    inherited = sum(backoff[context] * parent[word] for backoff, parent in zip(backoffs, parents, strict=True))
     own = (counts.customers * samples - model.contexts.discount * tables) * scale[context]
 
     asked = np.unique(counts.pair[records["roles"] & REPORT > 0])
     ours = [np.where((keys >= 0) | seating.owns(keys), 1, 0) for keys in (context_keys, word_keys)]
-    by_context = np.stack([own[asked], backoff[context[asked]]]) * ours[0][context[asked]]
-    by_word = np.stack([parent[word[asked]], seen[word[asked]]]) * ours[1][word[asked]]
-    answers = records_of(ANSWER, context_keys[context[asked]], word_keys[word[asked]], *by_context, *by_word)
+    by_context = np.stack([own[asked], *(backoff[context[asked]] for backoff in backoffs)]) * ours[0][context[asked]]
+    by_word = np.stack([values[word[asked]] for values in (seen, *parents)]) * ours[1][word[asked]]
+    asked_keys = context_keys[context[asked]], word_keys[word[asked]]
+    answers = records_of(_answer_layout(samples), *asked_keys, *by_context, *by_word)
 
     scored = records["roles"] & SCORE > 0
     (docs, doc), pair, times = numbered(records["doc"][scored]), counts.pair[scored], records["times"][scored]
@@ -211,10 +214,18 @@ def _add_up(parcels: pa.Table) -> pa.Table:
     return totals.rename_columns({f"{name}_sum": name for name in SUM.names[1:]})
 
 
-def _score_waiting(replies: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+def _answer_layout(samples: int) -> np.dtype:
+    """A pair's report: what its context's shard knows, then its word's, with a factor for each sample."""
+    backoffs, parents = ([f"{name}_{sample}" for sample in range(samples)] for name in ("backoff", "parent"))
+    values = [(name, "f8") for name in ("own", *backoffs, "seen", *parents)]
+    return np.dtype([("context", "i8"), ("word", "i8"), *values])
+
+
+def _score_waiting(replies: DataFrame, vocabulary: Vocabulary, samples: int) -> DataFrame:
     """Join the uses that waited to their pair's report. A shard reports zero for the side that it lacks."""
-    halves = as_rows(replies.where(F.col("shard") == ANSWERS), ANSWER).groupBy("context", "word")
-    answers = checkpointed(halves.agg(*(F.max(name).alias(name) for name in ANSWER.names[2:])))
+    halves = as_rows(replies.where(F.col("shard") == ANSWERS), _answer_layout(samples)).groupBy("context", "word")
+    inherited = sum(F.max(f"backoff_{sample}") * F.max(f"parent_{sample}") for sample in range(samples))
+    answers = checkpointed(halves.agg((F.max("own") + inherited).alias("probability"), F.max("seen").alias("seen")))
     times, seen = F.col("times").cast("long"), F.col("seen")
 
     def loss(probability: Column) -> Column:
@@ -228,6 +239,6 @@ def _score_waiting(replies: DataFrame, vocabulary: Vocabulary) -> DataFrame:
             times.alias("n_tokens"),
             F.when(seen > 0, times).otherwise(0).alias("n_known"),
             loss((seen + 1) / (vocabulary.train_tokens + vocabulary.distinct + 1)).alias("base_loss"),
-            loss(F.col("own") + F.col("backoff") * F.col("parent")).alias("loss"),
+            loss(F.col("probability")).alias("loss"),
         )
     )

@@ -137,6 +137,12 @@ class Seating:
     def owns(self, keys: np.ndarray) -> np.ndarray:
         return (keys < 0) & (keys % self.model.shards == self.shard)
 
+    def seat(self, tables: np.ndarray) -> None:
+        """Give the repeated pairs so many tables, each of which is a customer of the root."""
+        self.tables = tables
+        self.context_tables = self.contexts["pairs"] + sums(self.repeats["context"], tables - 1, len(self.contexts))
+        self.root_customers = self.words["pairs"] + sums(self.repeats["word"], tables - 1, len(self.words))
+
     def sweep(self, shared: Shared) -> None:
         model, own = self.model, self.own_words
         random = np.random.default_rng([model.seed, shared.sweep, self.shard])
@@ -144,9 +150,7 @@ class Seating:
         openness[self.own_contexts] = model.contexts.draw_openness(self.context_tables[self.own_contexts], random)
         context, word = self.repeats["context"], self.repeats["word"]
         weights = overlaid(self.contexts["key"], openness, shared.openness)[context] * self.parent(shared)[word]
-        self.tables = model.contexts.draw_tables(self.repeats["customers"], weights, random)
-        self.context_tables = self.contexts["pairs"] + sums(context, self.tables - 1, len(self.contexts))
-        self.root_customers = self.words["pairs"] + sums(word, self.tables - 1, len(self.words))
+        self.seat(model.contexts.draw_tables(self.repeats["customers"], weights, random))
         self.root_tables[own] = model.draw_root_tables(self.root_customers[own], shared.root_openness, random)
 
     def totals(self) -> np.ndarray:
