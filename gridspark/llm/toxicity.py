@@ -22,11 +22,14 @@ SENTENCE_ENDS = [ord(mark) for mark in ".!?\n。！？"]
 STEM_LENGTHS = (None, 3, 5, 7)
 # The log odds that a sentence without a known word offends, before training.
 START_BIAS = -7.0
-# What each unit of weight costs in log likelihood; it keeps chance words at zero.
-WEIGHT_PENALTY = 0.3
 # The G statistic that a stem needs to become a feature; by chance one in two thousand reaches it.
 MIN_EVIDENCE = 10.8
+# What a unit of weight costs in log likelihood at that evidence; it keeps chance words at zero.
+WEIGHT_PENALTY = 0.8
+# The share of features hidden in each step, so that an insult that never comes alone is learned too.
+DROPOUT = 0.15
 STEPS = 400
+SEED = 42
 SCORES = """struct<score: double, predicted: int,
     sentences: array<struct<start: long, end: long, score: double>>>"""
 
@@ -113,9 +116,9 @@ def train(
     if not len(table):
         return ToxicityModel(np.empty(0, np.uint64), np.empty(0), START_BIAS)
     toxic, weight = table["label"].to_numpy() == 1, table["weight"].to_numpy()
-    features = _telling_stems(sample, int(toxic.sum()), int((~toxic).sum()), max_features)
+    features, evidence = _telling_stems(sample, int(toxic.sum()), int((~toxic).sum()), max_features)
     bags = Bags.joined([Bags.of(texts, features) for texts in text_slices(table["text"].combine_chunks())])
-    fitted = _fit(bags, len(features), toxic, weight / weight.min())
+    fitted = _fit(bags, evidence, toxic, weight / weight.min())
     used = fitted["weights"] > 0
     return ToxicityModel(features[used], fitted["weights"][used], float(fitted["bias"][0]))
 
@@ -141,10 +144,10 @@ def _distinct_stems(texts: pa.Array) -> pa.ListArray:
     return lists_of(np.concatenate(distinct), [len(stems) for stems in distinct])
 
 
-def _telling_stems(sample: DataFrame, toxic: int, clean: int, limit: int) -> np.ndarray:
-    """The stems that lean most to the toxic documents, by a likelihood-ratio test on their counts."""
+def _telling_stems(sample: DataFrame, toxic: int, clean: int, limit: int) -> tuple[np.ndarray, np.ndarray]:
+    """The stems that lean most to the toxic documents, and their evidence in a likelihood-ratio test."""
     if not toxic or not clean:
-        return np.empty(0, np.uint64)
+        return np.empty(0, np.uint64), np.empty(0)
     spread = sample.repartition(sample.sparkSession.sparkContext.defaultParallelism)
     stems = spread.select("label", F.explode(map_texts("text", _distinct_stems, "array<long>")).alias("stem"))
     counts = stems.groupBy("stem").agg(F.sum("label").alias("toxic"), F.count("*").alias("all"))
@@ -160,19 +163,23 @@ def _telling_stems(sample: DataFrame, toxic: int, clean: int, limit: int) -> np.
     evidence = 2 * sum(F.when(seen > 0, seen * F.log(seen / expected)).otherwise(0) for seen, expected in cells)
     # A rare stem cannot reach that evidence, but may stay if no clean document has it.
     telling = counts.where((hits > holders * share) & (evidence >= MIN_EVIDENCE) | (hits == holders) & (hits > 1))
-    best = telling.orderBy(evidence.desc(), "stem").limit(limit).select("stem")
-    return best.toArrow()["stem"].to_numpy().view(np.uint64)
+    best = telling.select("stem", evidence.alias("evidence")).orderBy(F.desc("evidence"), "stem").limit(limit)
+    stems, strengths = (column.to_numpy() for column in best.toArrow().columns)
+    return stems.view(np.uint64), strengths
 
 
-def _fit(bags: Bags, features: int, toxic: np.ndarray, weight: np.ndarray) -> Parameters:
+def _fit(bags: Bags, evidence: np.ndarray, toxic: np.ndarray, weight: np.ndarray) -> Parameters:
     """Maximise the noisy-or likelihood. No weight is negative, so no word can excuse an insult."""
+    features, random = len(evidence), np.random.default_rng(SEED)
+    penalties = WEIGHT_PENALTY / np.maximum(evidence / MIN_EVIDENCE, 1) ** 3
 
     def gradient(values: Parameters) -> Parameters:
-        logits = bags.logits(values["weights"], values["bias"])
+        shown = random.random(features) >= DROPOUT
+        logits = bags.logits(values["weights"] * shown, values["bias"])
         hazards = np.clip(bags.hazards(logits), 1e-12, 50)
         slopes = (weight * np.where(toxic, -1 / np.expm1(hazards), 1))[bags.row] * sigmoid(logits)
         return {
-            "weights": np.bincount(bags.hit_feature, slopes[bags.hit_sentence], features) + WEIGHT_PENALTY,
+            "weights": np.bincount(bags.hit_feature, slopes[bags.hit_sentence], features) * shown + penalties,
             "bias": slopes.sum() + values["bias"] - START_BIAS,
         }
 

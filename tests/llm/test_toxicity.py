@@ -40,13 +40,21 @@ def test_document_labels_teach_it_to_find_the_sentence(spark, model):
 
 
 def test_sentence_scores_combine_by_noisy_or(spark, model):
-    weak = toxicity.ToxicityModel(model.features, model.weights * 0.6, model.bias)
+    weak = toxicity.ToxicityModel(model.features, np.full(len(model.features), 0.5), -3.0)
     texts = ["zzgrob here", "qqwump there", "zzgrob here! qqwump there", "zzgrob. " * 100_000]
-    one, other, both, many = (row["score"] for row in records(toxicity.score_toxicity(frame(spark, enumerate(texts)), weak)))
+    scored = records(toxicity.score_toxicity(frame(spark, enumerate(texts)), weak))
+    one, other, both, many = (row["score"] for row in scored)
     assert 0.01 < one < 0.99
     assert (both, many) == (pytest.approx(1 - (1 - one) * (1 - other)), 1)
 
 
+def test_an_insult_that_never_comes_alone_is_learned_too(spark):
+    insults = {0: ". zzgrob", 4: ". zzgrob. qqwump"}
+    docs = frame(spark, [(doc, ". ".join(sentences(doc, 6)) + insults.get(doc % 8, "")) for doc in range(240)])
+    model = toxicity.train(docs, frame(spark, [(doc, int(doc % 4 == 0)) for doc in range(240)], LABELS))
+    assert by_id(toxicity.score_toxicity(frame(spark, [(1, "qqwump")]), model))[1]["predicted"] == 1
+
+
 def test_without_labels_nothing_is_toxic(spark):
     docs = frame(spark, [(1, "zzgrob")])
     model = toxicity.train(docs, frame(spark, [], LABELS))
