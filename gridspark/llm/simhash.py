@@ -29,6 +29,7 @@ BITS = 64
 HASH_SEED = 42
 FAMILY_PIVOTS = 6
 FREE_PIVOTS = 33
+STRANGERS_PER_CELL = 2
 
 
 @dataclass(frozen=True)
@@ -84,6 +85,17 @@ class Pivots:
         return compare
 
 
+def families_for(fingerprints: int, max_distance: int) -> int:
+    """How many families must agree for a fingerprint to meet only a few strangers in each of its cells.
+
+    At three bits, two give every fingerprint 10 cells of 25 bits, three 20 of 32 and four 35 of 36.
+    """
+    agreeing = 2
+    while fingerprints > STRANGERS_PER_CELL * 2 ** (BITS * agreeing // (agreeing + max_distance)):
+        agreeing += 1
+    return agreeing
+
+
 def fingerprint(text: Column | str, shingle_words: int = 3) -> Column:
     """The SimHash of a whole text as a signed long.
 
@@ -113,7 +125,7 @@ def near_duplicates(
     *,
     shingle_words: int = 3,
     max_distance: int = 3,
-    agreeing_families: int = 2,
+    agreeing_families: int | None = None,
     tile_rows: int = 4096,
 ) -> DataFrame:
     """For every row its integer id, ``fingerprint`` and ``component_id``; no link is lost.
@@ -123,10 +135,8 @@ def near_duplicates(
     A row without an id links nothing: it takes the component of an equal fingerprint, else null.
     Other columns are ignored.
 
-    The last two settings change only the cost. Two agreeing families give 10 cells of about 25 bits
-    per fingerprint; for billions of texts, three give 20 of 32 bits and four 35 of 36 bits.
+    The last two settings change only the cost, and the first of them follows the corpus by default.
     """
-    pivots = Pivots.draw(max_distance, agreeing_families)
     rows = checkpointed(
         docs.select(
             F.col(id_column).cast("long").alias("row_id"),
@@ -136,6 +146,7 @@ def near_duplicates(
     members = checkpointed(
         rows.dropna().groupBy("fingerprint").agg(F.min("row_id").alias("id"), F.count("*").alias("copies"))
     )
+    pivots = Pivots.draw(max_distance, agreeing_families or families_for(members.count(), max_distance))
     links = bucket_links(pivots.cells(members), members, pivots.comparison, tile_rows)
     classes = members.join(connected_components(links.select("id", "root")), "id", "left")
     return rows.join(classes, "fingerprint", "left").select(

@@ -52,7 +52,7 @@ def test_an_empty_table(spark):
     assert records(simhash.near_duplicates(frame(spark, []))) == []
 
 
-@pytest.mark.parametrize("max_distance, agreeing_families", [(3, 2), (5, 1)])
+@pytest.mark.parametrize("max_distance, agreeing_families", [(3, 2), (3, 4), (5, 1)])
 def test_pivot_cells_and_tiles_lose_no_link(spark, max_distance, agreeing_families):
     random = np.random.default_rng(5)
 
@@ -71,6 +71,10 @@ def test_pivot_cells_and_tiles_lose_no_link(spark, max_distance, agreeing_famili
     assert found == components_by_hand(prints, max_distance)
 
 
+def test_cells_get_finer_as_the_corpus_grows():
+    assert [simhash.families_for(count, 3) for count in (0, 10**7, 10**9, 5 * 10**10)] == [2, 2, 3, 4]
+
+
 def test_components_of_a_long_chain_a_star_and_a_cycle(spark):
     chain = np.random.default_rng(1).permutation(40).tolist()
     links = [*zip(chain, chain[1:], strict=False), *((150, leaf) for leaf in range(100, 150))]
