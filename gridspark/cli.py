@@ -5,6 +5,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
+from types import ModuleType
 
 from gridspark.plans import briefings, dashboard, evaluation, features, forecasting, loading, rollups, streams
 from gridspark.session import build_session
@@ -12,10 +13,10 @@ from gridspark.session import build_session
 PLAN_MODULES = (loading, rollups, dashboard, briefings, features, forecasting, evaluation, streams)
 
 
-def commands() -> dict[str, Callable]:
+def commands(modules: Sequence[ModuleType] = PLAN_MODULES) -> dict[str, Callable]:
     return {
         name: function
-        for module in PLAN_MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and name[0] != "_"
     }
@@ -35,10 +36,10 @@ def day(text: str) -> date:
     return date.fromisoformat(text)
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("gridspark", description="Electricity-market jobs on Spark.")
+def build_parser(modules: Sequence[ModuleType] = PLAN_MODULES) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser("gridspark", description="Run a job on a folder of tables.")
     subcommands = parser.add_subparsers(required=True, metavar="job")
-    for name, function in commands().items():
+    for name, function in commands(modules).items():
         description = inspect.getdoc(function)
         command = subcommands.add_parser(name, help=description.splitlines()[0], description=description)
         command.set_defaults(function=function)
@@ -50,8 +51,8 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = PLAN_MODULES) -> None:
+    options = vars(build_parser(modules).parse_args(arguments))
     function, destination = options.pop("function"), options.pop("save")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("gridspark").setLevel(logging.INFO)
