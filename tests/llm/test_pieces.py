@@ -71,7 +71,8 @@ def test_a_full_memory_is_emptied_without_changing_the_ids(library, vocabulary,
 
 
 def test_odd_texts_come_back_exactly(spark, vocabulary):
-    texts = [None, "", " ", "  a \n\tb  ", "a▁b ▁", "\x00﻿😀", "same", "same", "xy" * 100_000, prose(1, 200_000)]
+    texts = [None, "", " ", "  a \n\tb  ", "a▁b ▁", "\x00﻿😀", "same", "same"]
+    texts += ["xy" * 100_000, prose(1, 200_000)]
     docs = pieces.tokenise(frame(spark, [(None, text) for text in texts]), vocabulary)
     found = records(docs.withColumn("back", pieces.decode("token_ids", vocabulary)))
     assert [row["back"] for row in found] == texts

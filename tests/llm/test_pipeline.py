@@ -1,6 +1,7 @@
 """The addresses here are made up for the tests."""
 
 import os
+from collections import Counter
 
 import pytest
 
@@ -40,6 +41,29 @@ def test_every_stages_decisions_take_effect(spark, tmp_path):
     assert found[60]["lang"] == "aa"
 
 
+@pytest.mark.parametrize(
+    "stage, dropped",
+    [
+        ("language_id", [1, 2]),
+        ("simhash_near_dedup", [2, 3, 4, None]),
+        ("decontamination", [6]),
+        ("pii", []),
+        ("sentencepiece", []),
+    ],
+)
+def test_each_stage_alone_on_odd_rows(spark, tmp_path, stage, dropped):
+    long = prose(5, 100_000)
+    texts = {1: None, 2: "", 3: prose(3, 90), 4: prose(3, 90), None: prose(4, 90), 5: f"{long} a@b.org", 6: ITEM}
+    rows = [(doc, texts[doc], None if doc == 4 else "aa", None, None) for doc in [*texts, 3]]
+    result = dict(corpus_pipeline.STAGES)[stage](spark, frame(spark, rows, DOCUMENTS), corpus(spark, tmp_path, []))
+    if stage == "pii":
+        texts[5] = f"{long} [EMAIL]"
+    found = records(result)
+    assert tuple(result.columns[:5]) == corpus_pipeline.COLUMNS
+    assert Counter(row["doc_id"] for row in found) == Counter([*texts, 3]) - Counter(dropped)
+    assert all(row["text"] == texts[row["doc_id"]] for row in found)
+
+
 def test_no_documents_in_means_none_out(spark, tmp_path):
     assert records(corpus_pipeline.run(spark, corpus(spark, tmp_path, []))) == []
 

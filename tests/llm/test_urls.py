@@ -3,6 +3,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from gridspark.cli import build_parser
 from gridspark.llm import bloom_cascade, queries, queries_sql, urls
 from gridspark.llm.bloom_cascade import Cascade
 from tests.llm.support import frame, records, run_sql
@@ -18,6 +19,11 @@ def test_the_query_equals_its_sql_without_a_join_or_python(spark, sample_dir, ca
     assert not re.search("Join|Exchange|Python|Arrow", capsys.readouterr().out)
 
 
+def test_the_query_is_a_subcommand():
+    options = build_parser([queries]).parse_args(["url_verdicts", "corpus", "--save", "verdicts"])
+    assert vars(options) == {"function": queries.url_verdicts, "data_dir": "corpus", "save": "verdicts"}
+
+
 def test_a_cascade_of_weak_filters_is_exact_on_its_universe(spark, monkeypatch):
     universe = spark.range(3000, numPartitions=2).select("id", (F.col("id") % 1000).cast("string").alias("key"))
     listed = universe.where("id % 20 = 0")
