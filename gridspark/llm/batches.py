@@ -1,6 +1,7 @@
 """Handing texts to NumPy in slices of bounded size."""
 
 from collections.abc import Callable, Iterator
+from functools import wraps
 
 import numpy as np
 import pyarrow as pa
@@ -52,6 +53,23 @@ def map_texts(
     return F.arrow_udf(apply, returns)(readable(text))
 
 
+def release_memory() -> None:
+    """Hand freed memory back. Spark keeps its Python workers, and each would stay at its largest size."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
+def releasing(task: Callable[..., Iterator]) -> Callable[..., Iterator]:
+    """The same generator, followed by ``release_memory`` once its work arrays are gone."""
+
+    @wraps(task)
+    def run(*arguments):
+        yield from task(*arguments)
+        release_memory()
+
+    return run
+
+
 def struct_of(**fields) -> pa.StructArray:
     return pa.StructArray.from_arrays(list(fields.values()), names=list(fields))
 

@@ -15,7 +15,7 @@ import sentencepiece
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridspark.llm.batches import bounded_ranges, offsets_of, text_slices
+from gridspark.llm.batches import bounded_ranges, offsets_of, releasing, text_slices
 from gridspark.llm.lattice import Lattice
 
 MARK = "▁"
@@ -130,6 +130,7 @@ def tokenise(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> Dat
     return encoded.withColumn("n_tokens", F.zeroifnull(F.array_size("token_ids")).cast("long"))
 
 
+@releasing
 def encode_batch(texts: pa.Array, vocabulary: Vocabulary, lattice: Lattice) -> Iterator[pa.ListArray]:
     """Segment the distinct words of all the texts once, then hand out the texts' ids slice by slice."""
     parts = list(text_slices(texts))
