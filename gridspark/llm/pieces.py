@@ -15,7 +15,8 @@ import sentencepiece
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridspark.llm.batches import bounded_ranges, offsets_of, releasing, text_slices
+from gridspark.llm.batches import bounded_ranges, offsets_of, releasing, struct_of, text_slices
+from gridspark.llm.frames import with_fields
 from gridspark.llm.lattice import Lattice
 
 MARK = "▁"
@@ -126,7 +127,23 @@ def tokenise(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> Dat
 
     A null text has null ids and no tokens. Repeated rows get the same ids.
     """
-    encoded = docs.withColumn("token_ids", encode(text, vocabulary))
+    return _counted(docs.withColumn("token_ids", encode(text, vocabulary)))
+
+
+def round_trip(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataFrame:
+    """As ``tokenise``, and with the text ``decoded`` from the ids. One Python worker does both."""
+
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        lattice, surfaces = vocabulary.lattice(), pa.array([*vocabulary.surfaces, b""], pa.binary())
+        for batch in batches:
+            for ids in encode_batch(batch, vocabulary, lattice):
+                yield struct_of(token_ids=ids, decoded=_decode_lists(ids, surfaces, vocabulary.prefix))
+
+    both = F.arrow_udf(apply, "struct<token_ids: array<int>, decoded: string>")
+    return _counted(with_fields(docs, both(F.make_valid_utf8(text))))
+
+
+def _counted(encoded: DataFrame) -> DataFrame:
     return encoded.withColumn("n_tokens", F.zeroifnull(F.array_size("token_ids")).cast("long"))
 
 

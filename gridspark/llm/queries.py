@@ -53,9 +53,8 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def piece_round_trips(spark: SparkSession, data_dir: str, *, model_path: str | None = None) -> DataFrame:
     """Each document's SentencePiece ids, and whether decoding them gives the text back."""
-    vocabulary = pieces.Vocabulary.load(model_path)
-    encoded = pieces.tokenise(read_table(spark, data_dir, "documents"), vocabulary)
-    restored = pieces.decode("token_ids", vocabulary).eqNullSafe(F.col("text"))
+    encoded = pieces.round_trip(read_table(spark, data_dir, "documents"), pieces.Vocabulary.load(model_path))
+    restored = F.col("decoded").eqNullSafe(F.col("text"))
     return encoded.select("doc_id", "token_ids", "n_tokens", restored.alias("round_trip"))
 
 

@@ -77,6 +77,8 @@ def test_odd_texts_come_back_exactly(spark, vocabulary):
     found = records(docs.withColumn("back", pieces.decode("token_ids", vocabulary)))
     assert [row["back"] for row in found] == texts
     assert [(row["token_ids"], row["n_tokens"]) for row in found[:2]] == [(None, 0), ([], 0)]
+    both = records(pieces.round_trip(frame(spark, [(None, text) for text in texts]), vocabulary))
+    assert [(row["token_ids"], row["decoded"]) for row in both] == [(row["token_ids"], row["back"]) for row in found]
     assert encoded([None, ""], vocabulary) == [None, []]
     assert records(pieces.tokenise(frame(spark, []), vocabulary)) == []
 
