@@ -54,9 +54,8 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add ``token_ids`` and ``n_tokens`` to every row; ``text`` is now what the ids decode to."""
-    vocabulary = pieces.Vocabulary.load()
-    encoded = pieces.tokenise(docs.select(*COLUMNS), vocabulary)
-    return encoded.withColumn("text", pieces.decode("token_ids", vocabulary))
+    encoded = pieces.round_trip(docs.select(*COLUMNS), pieces.Vocabulary.load())
+    return encoded.withColumn("text", F.col("decoded")).drop("decoded")
 
 
 STAGES = [
