@@ -30,6 +30,17 @@ def connected_components(links: DataFrame) -> DataFrame:
     return edges.select(F.col("high").alias("id"), F.col("low").alias("component_id"))
 
 
+def component_names(members: DataFrame, links: DataFrame) -> DataFrame:
+    """For each linked member its ``id`` and ``component``, the smallest ``name`` that it can reach.
+
+    ``members`` has one row per ``id``. Names need only sort; two members that share one stay apart.
+    """
+    followers = connected_components(links)
+    linked = followers.union(followers.select("component_id").distinct().select("component_id", "component_id"))
+    smallest = linked.join(members, "id").groupBy("component_id").agg(F.min("name").alias("component"))
+    return linked.join(checkpointed(smallest), "component_id").select("id", "component")
+
+
 def _downward(rows: DataFrame, one: Column, other: Column, moved: Column) -> DataFrame:
     edges = rows.where(one != other).groupBy(
         F.greatest(one, other).alias("high"), F.least(one, other).alias("low")

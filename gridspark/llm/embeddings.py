@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridspark.llm.batches import lists_of
-from gridspark.llm.components import connected_components
+from gridspark.llm.components import component_names
 from gridspark.llm.frames import checkpointed
 from gridspark.llm.product_codes import ProductCode, unit_rows
 from gridspark.llm.tiles import Comparison, bucket_links
@@ -45,7 +45,8 @@ def near_duplicates(
 
     A row links nothing if its id, label or vector is null, or the vector is empty, zero or holds a
     null or non-finite number. Vectors of different lengths do not link. Repeated rows each get their
-    row and link each other. Other columns are ignored.
+    row and link each other, and different vectors under one id each have their own links. Other
+    columns are ignored.
     """
     rows = vectors.select(
         F.col(id_column).cast("long").alias("row_id"),
@@ -58,22 +59,24 @@ def near_duplicates(
         length: ProductCode.tuned(length, min_cosine, recall, blocks, max_codewords, list_size)
         for (length,) in lengths
     }
-    distinct = usable.groupBy("label", "vector").agg(F.min("row_id").alias("id"), F.count("*").alias("copies"))
-    members = checkpointed(distinct.withColumn("filters", _filters(codes, "vector")))
+    distinct = usable.groupBy("label", "vector").agg(F.min("row_id").alias("name"), F.count("*").alias("copies"))
+    decoded = distinct.withColumn("filters", _filters(codes, "vector"))
+    # The numbers are only read from the checkpoint, so a repeated task cannot change them.
+    members = checkpointed(decoded.withColumn("id", F.monotonically_increasing_id()))
 
     entries = members.withColumn("filter", F.explode("filters")).select(
         "id", "filter", F.struct("label", F.size("vector").alias("length"), "filter").alias("bucket")
     )
     comparison = partial(_first_meetings, min_cosine)
-    links = checkpointed(bucket_links(entries, members.drop("label"), comparison, tile_rows))
+    links = checkpointed(bucket_links(entries, members.drop("label", "name"), comparison, tile_rows))
     partners = links.groupBy("id").agg(F.sum("partners").alias("partners"))
-    linked = partners.join(connected_components(links.select("id", "root")), "id", "left")
+    linked = partners.join(component_names(members, links.select("id", "root")), "id")
 
     classes = members.join(linked, "id", "left").select(
         "label",
         "vector",
         (F.zeroifnull("partners") + F.col("copies") - 1).alias("n_links"),
-        F.coalesce("component_id", "id").alias("component_id"),
+        F.coalesce("component", "name").alias("component_id"),
     )
     placed = usable.join(classes.where("n_links > 0"), ["label", "vector"], "left")
     component = F.coalesce("component_id", "row_id")

@@ -70,3 +70,17 @@ def test_the_query_equals_brute_force(spark, small_dir):
     expected = ((units @ units.T >= 0.98) & (labels[:, None] == labels)).sum(axis=1) - 1
     found = by_id(queries.embedding_duplicates(spark, small_dir), "vec_id")
     assert [found[row["vec_id"]]["n_links"] for row in rows] == expected.tolist()
+
+
+def test_different_vectors_under_one_id_keep_their_own_links(spark):
+    east, north = [1.0, 0.0], [0.0, 1.0]
+    rows = [(1, [1.0, 0.01], 1), (5, east, 1), (5, north, 1), (7, [0.01, 1.0], 1), (5, east, 2), (5, [*east, 0.0], 1)]
+    found = records(embeddings.near_duplicates(frame(spark, rows, SCHEMA)))
+    assert sorted(tuple(row.values()) for row in found) == [
+        (1, 1, 1, True),
+        (5, 0, 5, True),
+        (5, 0, 5, True),
+        (5, 1, 1, False),
+        (5, 1, 5, True),
+        (7, 1, 5, False),
+    ]
