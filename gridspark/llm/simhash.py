@@ -10,6 +10,7 @@ base, depend on that block alone. ``k`` differing bits spoil at most ``k`` famil
 agree exactly on all the others, and Spark can group by those coordinates without losing a link.
 """
 
+import uuid
 from dataclasses import dataclass
 from functools import partial
 from itertools import combinations, repeat
@@ -21,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridspark.llm.batches import map_texts
-from gridspark.llm.components import connected_components
+from gridspark.llm.components import component_names
 from gridspark.llm.frames import checkpointed
 from gridspark.llm.tiles import Comparison, bucket_links
 
@@ -30,6 +31,7 @@ HASH_SEED = 42
 FAMILY_PIVOTS = 6
 FREE_PIVOTS = 33
 STRANGERS_PER_CELL = 2
+TILE_ROWS = 4096
 
 
 @dataclass(frozen=True)
@@ -126,29 +128,65 @@ def near_duplicates(
     shingle_words: int = 3,
     max_distance: int = 3,
     agreeing_families: int | None = None,
-    tile_rows: int = 4096,
+    tile_rows: int = TILE_ROWS,
 ) -> DataFrame:
     """For every row its integer id, ``fingerprint`` and ``component_id``; no link is lost.
 
     Fingerprints link at ``max_distance`` differing bits or fewer, and a component is named after its
     smallest id. Null and wordless texts link like any others, and repeated rows each get their row.
     A row without an id links nothing: it takes the component of an equal fingerprint, else null.
-    Other columns are ignored.
+    Sharing an id does not link two texts. Other columns are ignored.
 
     The last two settings change only the cost, and the first of them follows the corpus by default.
     """
-    rows = checkpointed(
-        docs.select(
-            F.col(id_column).cast("long").alias("row_id"),
-            fingerprint(text, shingle_words).alias("fingerprint"),
-        )
-    )
-    members = checkpointed(
-        rows.dropna().groupBy("fingerprint").agg(F.min("row_id").alias("id"), F.count("*").alias("copies"))
+    rows = _fingerprinted(docs, id_column, text, shingle_words)
+    classes = _classes(rows, max_distance, agreeing_families, tile_rows)
+    return rows.join(classes.drop("name"), "fingerprint", "left").select(
+        F.col("name.id").alias(id_column), "fingerprint", F.col("component.id").alias("component_id")
     )
+
+
+def without_near_duplicates(
+    docs: DataFrame,
+    id_column: str = "doc_id",
+    text: str = "text",
+    *,
+    shingle_words: int = 3,
+    max_distance: int = 3,
+    agreeing_families: int | None = None,
+    tile_rows: int = TILE_ROWS,
+) -> DataFrame:
+    """Exactly one row of each component of ``near_duplicates``, with all its columns.
+
+    The smallest id stays, and a hash of the text decides between rows that share it. Null and
+    wordless texts form one component. A row without an id cannot stand for one, and goes.
+    """
+    rows = _fingerprinted(docs, id_column, text, shingle_words)
+    classes = _classes(rows, max_distance, agreeing_families, tile_rows)
+    key = {f"{field}_{uuid.uuid4().hex}": _name(id_column, text)[field] for field in ("id", "digest")}
+    firsts = classes.where(F.col("name") == F.col("component")).select("name.*").toDF(*key)
+    # Each task merges its repeats of a row before the one shuffle of the texts, which the join reuses.
+    distinct = docs.withColumns(key).dropDuplicates([*key])
+    return distinct.join(firsts, [*key], "semi").drop(*key)
+
+
+def _name(id_column: str, text: str) -> Column:
+    """What tells rows apart even if their ids repeat. It sorts by id."""
+    return F.struct(F.col(id_column).cast("long").alias("id"), F.xxhash64(text, F.isnull(text)).alias("digest"))
+
+
+def _fingerprinted(docs: DataFrame, id_column: str, text: str, shingle_words: int) -> DataFrame:
+    rows = docs.select(_name(id_column, text), fingerprint(text, shingle_words))
+    return checkpointed(rows.toDF("name", "fingerprint"))
+
+
+def _classes(rows: DataFrame, max_distance: int, agreeing_families: int | None, tile_rows: int) -> DataFrame:
+    """Each distinct ``fingerprint`` with the smallest ``name`` of its rows and of its ``component``."""
+    copies = rows.where(F.isnotnull("name.id")).groupBy("fingerprint")
+    distinct = copies.agg(F.min("name").alias("name"), F.count("*").alias("copies"))
+    members = checkpointed(distinct.withColumn("id", F.col("fingerprint")))
     pivots = Pivots.draw(max_distance, agreeing_families or families_for(members.count(), max_distance))
-    links = bucket_links(pivots.cells(members), members, pivots.comparison, tile_rows)
-    classes = members.join(connected_components(links.select("id", "root")), "id", "left")
-    return rows.join(classes, "fingerprint", "left").select(
-        F.col("row_id").alias(id_column), "fingerprint", F.coalesce("component_id", "id").alias("component_id")
-    )
+    links = bucket_links(pivots.cells(members), members.drop("name"), pivots.comparison, tile_rows)
+    classes = members.join(component_names(members, links.select("id", "root")), "id", "left")
+    # Read back from a checkpoint, this side is a plain shuffle, so a join to it can split a hot fingerprint.
+    return checkpointed(classes.select("fingerprint", "name", F.coalesce("component", "name").alias("component")))

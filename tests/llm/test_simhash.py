@@ -48,6 +48,21 @@ def test_odd_rows(spark):
     assert {row["component_id"] for row in found if row["doc_id"] is None} == {-4, None}
 
 
+def test_an_id_that_two_texts_share_does_not_join_their_groups(spark):
+    one, other = prose(2, 500), prose(3, 500)
+    longer = (f"{one} {prose(seed, 2)}" for seed in range(100))
+    near = next(text for text in longer if (fingerprint_by_hand(text) ^ fingerprint_by_hand(one)).bit_count() == 2)
+    docs = frame(spark, [(1, one), (1, one), (5, near), (5, other), (7, other), (8, None), (8, ""), (None, "alone")])
+    found = records(simhash.near_duplicates(docs).dropna())
+    assert len({row["fingerprint"] for row in found}) == 4
+    pairs = sorted((row["doc_id"], row["component_id"]) for row in found)
+    assert pairs == [(1, 1), (1, 1), (5, 1), (5, 5), (7, 5), (8, 8), (8, 8)]
+
+    kept = simhash.without_near_duplicates(docs)
+    assert kept.columns == docs.columns
+    assert sorted((row["doc_id"], row["text"] or "") for row in records(kept)) == [(1, one), (5, other), (8, "")]
+
+
 def test_an_empty_table(spark):
     assert records(simhash.near_duplicates(frame(spark, []))) == []
 
