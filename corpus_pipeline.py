@@ -34,9 +34,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Null and wordless texts form one group. A row without an id cannot stand for a group, and goes.
     """
-    groups = simhash.near_duplicates(docs, shingle_words=3, max_distance=3)
-    firsts = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    return docs.select(*COLUMNS).join(firsts, "doc_id", "semi").dropDuplicates(["doc_id"])
+    return simhash.without_near_duplicates(docs.select(*COLUMNS), shingle_words=3, max_distance=3)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
