@@ -17,7 +17,7 @@ def labelled_sample(texts: DataFrame, labels: DataFrame, max_rows: int, max_char
     ``texts`` has ``id`` and ``text``, ``labels`` has ``id`` and ``label``. Rows are drawn by a hash of
     their id, before any text is read, and only the drawn texts are shuffled. The result has ``text``,
     ``label``, a random ``draw`` to sort by, and the ``weight`` that restores each label's frequency.
-    Null ids and labels are left out; a repeated row counts once.
+    Null ids and labels are left out. An id gives one text however many rows have it: the last in order.
     """
     known = labels.dropna().join(texts.select("id"), "id", "semi")
     known = checkpointed(known.select("id", "label", F.pmod(F.xxhash64("id"), DRAWS).alias("draw")).distinct())
@@ -34,12 +34,11 @@ def labelled_sample(texts: DataFrame, labels: DataFrame, max_rows: int, max_char
         .withColumn("place", F.row_number().over(by_label.orderBy("draw")))
         .where(F.col("place") <= rows_each)
     )
-    running = by_label.orderBy("draw", "text").rowsBetween(Window.unboundedPreceding, 0)
+    running = by_label.orderBy("draw").rowsBetween(Window.unboundedPreceding, 0)
     sample = (
         texts.join(F.broadcast(drawn), "id")
-        .select("label", "draw", "population", readable("text").alias("text"))
-        .repartition("label")
-        .distinct()
+        .groupBy("label", "draw", "population")
+        .agg(F.max(readable("text")).alias("text"))
         .where(F.length("text") <= chars_each)
         .withColumns({"rows": F.count("*").over(running), "chars": F.sum(F.length("text")).over(running)})
         .where((F.col("rows") <= rows_each) & (F.col("chars") <= chars_each))

@@ -76,3 +76,9 @@ def test_a_sample_keeps_its_bounds_and_weighs_rare_labels_back(spark):
     rows = spark.range(2000, numPartitions=2).selectExpr("id", "int(id < 20) AS label", "repeat('x', 10) AS text")
     sample = records(labelled_sample(rows.drop("label"), rows.drop("text"), max_rows=100, max_chars=800))
     assert sorted((row["label"], row["weight"]) for row in sample) == [(0, 1980 / 40)] * 40 + [(1, 1)] * 20
+
+
+def test_an_id_that_holds_a_third_of_the_rows_gives_one_text(spark):
+    rows = spark.range(90, numPartitions=2).selectExpr("if(id < 30, 0, id) AS id", "0 AS label", "string(id) AS text")
+    sample = records(labelled_sample(rows.drop("label"), rows.drop("text"), max_rows=100, max_chars=800))
+    assert sorted(int(row["text"]) for row in sample) == [9, *range(30, 90)]
