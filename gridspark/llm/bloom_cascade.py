@@ -3,11 +3,13 @@
 The first level holds the listed keys, the second the other keys that the first wrongly accepts, the
 third the listed keys that the second wrongly accepts, and so on until a level makes no mistake
 (Larisch et al., 2017). The answer is then exact for every key of the universe it was built over.
+
+The first level is made so selective that it wrongly accepts about as many keys as are listed. The
+cascade thus grows with the list, and only with the logarithm of the universe.
 """
 
+import math
 from dataclasses import dataclass
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +17,7 @@ from pyspark.sql import functions as F
 from gridspark.llm.frames import checkpointed
 
 WORD_BITS = 64
-# A cascade travels inside the query plan. This is 32 MB, or some twenty million listed keys.
+# A cascade travels inside the query plan. This is 32 MB, or six million keys listed among a trillion.
 MAX_BITS = 1 << 28
 
 
@@ -29,7 +31,7 @@ class Level:
 
     @classmethod
     def build(cls, keys: DataFrame, depth: int, hashes: int, size: int) -> "Level":
-        positions = _positions(F.col("key"), depth, hashes, size)
+        positions = (_position(F.col("key"), depth, F.lit(number), size) for number in range(hashes))
         bits = keys.select(F.explode(F.array(*positions)).alias("position"))
         filled = bits.groupBy(F.expr(f"position div {WORD_BITS}")).agg(
             F.bit_or(F.expr(f"shiftleft(1L, int(position % {WORD_BITS}))"))
@@ -40,15 +42,17 @@ class Level:
     def accepts(self, key: Column) -> Column:
         # One literal that Catalyst folds into an array, instead of an expression for every word.
         words = F.split(F.lit(",".join(map(str, self.words))), ",").cast("array<long>")
-        tests = (
-            F.getbit(words[F.floor(position / WORD_BITS)], (position % WORD_BITS).cast("int")) == 1
-            for position in _positions(key, self.depth, self.hashes, len(self.words))
-        )
-        return reduce(and_, tests)
 
+        def is_set(number: Column) -> Column:
+            position = _position(key, self.depth, number, len(self.words))
+            return F.getbit(words[F.floor(position / WORD_BITS)], (position % WORD_BITS).cast("int")) == 1
+
+        # The plan holds the words once, and most keys are refused by their first two hashes.
+        return F.forall(F.sequence(F.lit(0), F.lit(self.hashes - 1)), is_set)
 
-def _positions(key: Column, depth: int, hashes: int, size: int) -> list[Column]:
-    return [F.pmod(F.xxhash64(F.lit(depth), F.lit(i), key), size * WORD_BITS) for i in range(hashes)]
+
+def _position(key: Column, depth: int, number: Column, size: int) -> Column:
+    return F.pmod(F.xxhash64(F.lit(depth), number, key), size * WORD_BITS)
 
 
 @dataclass(frozen=True)
@@ -56,21 +60,24 @@ class Cascade:
     levels: tuple[Level, ...]
 
     @classmethod
-    def build(cls, listed: DataFrame, universe: DataFrame, bits_per_key: int = 12) -> "Cascade":
+    def build(
+        cls, listed: DataFrame, universe: DataFrame, bits_per_key: int = 12, universe_rows: int | None = None
+    ) -> "Cascade":
         """A cascade for the ``listed`` keys, exact on them and on ``universe``; both have ``key``.
 
-        The universe is scanned once and may repeat keys. Only what passes the first level is
-        shuffled, after each task has merged its repeats.
+        The universe may repeat keys. It is scanned once, and counted first unless ``universe_rows``
+        bounds it. Only what passes the first level is shuffled, after each task has merged its repeats.
         """
-        hashes = max(1, round(bits_per_key * 0.69))
+        universe_rows = universe.count() if universe_rows is None else universe_rows
         encoded = checkpointed(listed.select("key").distinct())
         opposed, levels, total_bits = universe.select("key"), [], 0
         while count := encoded.count():
-            size = -(-count * bits_per_key // WORD_BITS)
+            bits = bits_per_key if levels else max(bits_per_key, _bits_to_refuse(universe_rows / count))
+            size = math.ceil(count * bits / WORD_BITS)
             total_bits += size * WORD_BITS
             if total_bits > MAX_BITS:
                 raise ValueError(f"The cascade needs over {MAX_BITS} bits; split the list.")
-            level = Level.build(encoded, len(levels), hashes, size)
+            level = Level.build(encoded, len(levels), max(1, round(bits * math.log(2))), size)
             mistakes = opposed.where(level.accepts(F.col("key")))
             if not levels:
                 mistakes = _without(mistakes, encoded)
@@ -86,6 +93,11 @@ class Cascade:
         return accepted
 
 
+def _bits_to_refuse(strangers: float) -> float:
+    """The bits per key with which a Bloom filter wrongly accepts one in so many other keys."""
+    return math.log(max(strangers, 1)) / math.log(2) ** 2
+
+
 def _without(keys: DataFrame, listed: DataFrame) -> DataFrame:
     marked = keys.withColumn("listed", F.lit(False)).unionByName(listed.withColumn("listed", F.lit(True)))
     return marked.groupBy("key").agg(F.bool_or("listed").alias("listed")).where("NOT listed").select("key")

@@ -31,15 +31,15 @@ def judge_urls(
 
     Every URL yields one key for each shape of rule. These keys, over all pages, are the universe of
     a cascade that knows which are rules; a second cascade over the rules knows which of them block.
-    The pages are read once for the universe and once for the result, and must not change in between.
+    The URLs are read once for the universe and once for the result, and must not change in between.
     """
     rules = _keyed(rules)
-    shapes = rules.agg(F.to_json(F.collect_set("shape"))).first()[0]
+    shapes, keys_per_url = rules.agg(F.to_json(F.collect_set("shape")), F.size(F.collect_set("shape"))).first()
     shapes = F.from_json(F.lit(shapes), "array<struct<labels: int, path_length: int>>")
     parts = url_parts(F.col(url))
 
     universe = pages.select(F.inline(let(parts, lambda part: _candidates(part, shapes))))
-    listed = Cascade.build(rules, universe, bits_per_key)
+    listed = Cascade.build(rules, universe, bits_per_key, universe_rows=pages.count() * keys_per_url)
     blocking = Cascade.build(rules.where(F.col("verdict") == BLOCK), rules, bits_per_key)
 
     def judgement(part: Column, rule: Column) -> Column:

@@ -35,6 +35,14 @@ def test_a_cascade_of_weak_filters_is_exact_on_its_universe(spark, monkeypatch):
         Cascade.build(listed, universe)
 
 
+@pytest.mark.parametrize("keys", [5_000, 5_000_000])
+def test_a_cascade_hardly_grows_with_its_universe(spark, keys):
+    universe = spark.range(keys).select("id", F.col("id").cast("string").alias("key"))
+    cascade = Cascade.build(universe.where("id < 100"), universe)
+    assert sum(len(level.words) for level in cascade.levels) * bloom_cascade.WORD_BITS <= 50 * 100
+    assert rows_of(universe.where(cascade.contains(F.col("key"))), "id") == [(key,) for key in range(100)]
+
+
 def test_odd_urls_and_rules(spark):
     rules = [
         ("org", "/", "allow"),
