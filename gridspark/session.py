@@ -38,19 +38,22 @@ def build_session(app_name: str = "gridspark", settings: dict | None = None) ->
     return builder.config(map=DEFAULT_SETTINGS | (settings or {})).getOrCreate()
 
 
-def with_small_batches(spark: SparkSession) -> SparkSession:
-    """A session with the same settings, except that its scans decode only a few rows at a time.
+def with_settings(spark: SparkSession, settings: dict) -> SparkSession:
+    """A session with the same settings but for these.
 
-    Spark decodes 4,096 at once, which for rows of megabytes takes gigabytes. A scan keeps the setting
-    of the session that made it, so other tables in the same plan are read at full speed.
+    A scan keeps the settings of the session that made it, so other tables in the same plan are not affected.
     """
     sibling = spark.newSession()
-    for name, value in spark.conf.getAll.items() - sibling.conf.getAll.items():
+    for name, value in [*(spark.conf.getAll.items() - sibling.conf.getAll.items()), *settings.items()]:
         sibling.conf.set(name, value)
-    sibling.conf.set("spark.sql.parquet.columnarReaderBatchSize", LARGE_ROWS_PER_BATCH)
     return sibling
 
 
+def with_small_batches(spark: SparkSession) -> SparkSession:
+    """A session whose scans decode a few rows at a time. Spark's 4,096 rows of megabytes take gigabytes."""
+    return with_settings(spark, {"spark.sql.parquet.columnarReaderBatchSize": LARGE_ROWS_PER_BATCH})
+
+
 def scratch_folder(spark: SparkSession) -> str:
     """The name of a new folder under ``spark.checkpoint.dir``, which every executor can reach."""
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()

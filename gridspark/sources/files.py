@@ -30,6 +30,11 @@ class Files:
             return []
         return [status.getPath().getName() for status in system.listStatus(location)]
 
+    def rename(self, path: str, new_path: str) -> None:
+        system, location = self.locate(path)
+        if not system.rename(location, self._path_class(new_path)):
+            raise OSError(f"{path} could not be renamed to {new_path}.")
+
     def read_text(self, path: str) -> str:
         """A small file's content, or an empty text if there is no such file."""
         system, location = self.locate(path)
