@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 # Work arrays take some tens of bytes per character, so this keeps them near the processor's cache.
 SLICE_BYTES = 1 << 18
 SLICE_ROWS = 1024
+# What a row counts for beside its text, so that a run of empty texts also fills a batch.
+ROW_BYTES = 64
 
 
 def bounded_ranges(sizes: np.ndarray, max_size: int, max_rows: int) -> Iterator[slice]:
@@ -70,6 +72,39 @@ def releasing(task: Callable[..., Iterator]) -> Callable[..., Iterator]:
     return run
 
 
+def regrouped(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches with about ``max_bytes`` of one column, however they arrive."""
+    held, size = [], 0
+    for batch in batches:
+        sizes = pc.binary_length(batch[column]).to_numpy() + ROW_BYTES
+        for rows in bounded_ranges(sizes, max_bytes // 16, len(batch)):
+            held.append(batch[rows])
+            if (size := size + sizes[rows].sum()) >= max_bytes:
+                yield pa.concat_batches(held)
+                held, size = [], 0
+    if held:
+        yield pa.concat_batches(held)
+
+
+def bytes_of(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of strings without nulls, end to end, and where each starts followed by where the last ends."""
+    if not len(values):
+        return np.empty(0, np.uint8), np.zeros(1, np.int64)
+    values = values.cast(pa.large_binary())
+    _, offsets, data = values.buffers()
+    offsets = np.frombuffer(offsets, np.int64)[values.offset : values.offset + len(values) + 1]
+    return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
+
+
+def spaced_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """All words between ASCII white space, as numbers of the distinct ones, and how many each text has."""
+    lists = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(texts))
+    pieces, sizes = lists.flatten(), lists.value_lengths().to_numpy()
+    # Only a text without any word is split into an empty piece.
+    filled = pc.greater(pc.binary_length(pieces), 0)
+    return pieces.filter(filled).dictionary_encode(), sizes * np.asarray(filled)[offsets_of(sizes)[:-1]]
+
+
 def struct_of(**fields) -> pa.StructArray:
     return pa.StructArray.from_arrays(list(fields.values()), names=list(fields))
 
@@ -91,3 +126,10 @@ def run_starts(*columns: np.ndarray) -> np.ndarray:
     for column in columns:
         differs[1:] |= column[1:] != column[:-1]
     return differs
+
+
+def tally(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values in order, and how often each occurs."""
+    values = np.sort(values)
+    starts = np.flatnonzero(run_starts(values))
+    return values[starts], np.diff(starts, append=len(values))

@@ -1,31 +1,93 @@
 """DataFrame helpers that the corpus operators share. None of them runs Python on executors."""
 
+import threading
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridspark.session import scratch_folder
 
 RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Rows may hold megabytes each, so the writer looks at its buffers after every one and keeps them small.
+LARGE_ROW_OPTIONS = {
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": 1,
+    "parquet.enable.dictionary": "false",
+    "parquet.block.size": 16 << 20,
+    "parquet.page.size.row.check.min": 1,
+}
 
+_releasers_lock = threading.Lock()
+_releasers: dict[SparkSession, list[str]] = {}
 
-def checkpointed(rows: DataFrame) -> DataFrame:
-    """Compute rows once into the shared checkpoint folder, where they outlive any executor.
 
-    Nothing can read the shuffles behind a checkpoint again, so Spark is told to release them.
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let Spark delete a query's shuffle files as soon as it ends, for results that are stored.
+
+    The setting belongs to the session, so of several threads the last one to leave restores it.
     """
+    with _releasers_lock:
+        _releasers.setdefault(spark, []).append(spark.conf.get(RELEASE_SHUFFLES))
+        spark.conf.set(RELEASE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        with _releasers_lock:
+            spark.conf.set(RELEASE_SHUFFLES, _releasers[spark].pop())
+            if not _releasers[spark]:
+                del _releasers[spark]
+
+
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """Compute rows once into the shared checkpoint folder, where they outlive any executor."""
     spark = rows.sparkSession
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(scratch_folder(spark))
-    before = spark.conf.get(RELEASE_SHUFFLES)
-    spark.conf.set(RELEASE_SHUFFLES, "true")
-    try:
+    with releasing_shuffles(spark):
         # The setting is read when a frame is made, hence the new projection.
         return rows.select("*").checkpoint()
-    finally:
-        spark.conf.set(RELEASE_SHUFFLES, before)
+
+
+def stored(rows: DataFrame, path: str | None = None) -> DataFrame:
+    """As ``checkpointed``, but into a new Parquet table, which is compressed and read column by column."""
+    spark = rows.sparkSession
+    path = path or scratch_folder(spark)
+    with releasing_shuffles(spark):
+        rows.write.options(**LARGE_ROW_OPTIONS).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def shuffle_width(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def spread_join(rows: DataFrame, listing: DataFrame, key: str) -> DataFrame:
+    """A left join to a listing with one row per key, in which no key's rows all go to one task.
+
+    A key with more than one task's share of the rows is salted. There are fewer such keys than tasks,
+    which bounds their broadcast. The salt is a row's position, so ``rows`` must be stored.
+    """
+    tasks, code, salts, salt = shuffle_width(rows.sparkSession), *(unused_name() for _ in range(3))
+    share = max(rows.count() / tasks, 1)
+    sizes = rows.groupBy(F.xxhash64(key).alias(code)).agg(F.ceil(F.count("*") / share).alias(salts))
+    hot = F.broadcast(checkpointed(sizes.where(F.col(salts) > 1)))
+
+    def salted(side: DataFrame, choose: Callable[[Column], Column]) -> DataFrame:
+        marked = side.join(hot, F.xxhash64(key) == F.col(code), "left")
+        return marked.withColumn(salt, choose(F.coalesce(salts, F.lit(1)))).drop(code, salts)
+
+    left = salted(rows, lambda count: F.pmod(F.xxhash64(F.monotonically_increasing_id()), count))
+    right = salted(listing, lambda count: F.explode(F.sequence(F.lit(0), count - 1)))
+    return left.join(right, [key, salt], "left").drop(salt)
+
+
+def unused_name() -> str:
+    """A name for a working column that no caller's column can clash with."""
+    return f"column_{uuid.uuid4().hex}"
 
 
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
@@ -33,7 +95,7 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
 
     The struct passes through a generator, so a later filter on a field cannot compute it again.
     """
-    name = f"fields_{uuid.uuid4().hex}"
+    name = unused_name()
     rows = rows.withColumn(name, F.explode(F.array(struct)))
     fields = rows.schema[name].dataType.names
     return rows.withColumns({field: F.col(name)[field] for field in fields}).drop(name)

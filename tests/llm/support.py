@@ -1,5 +1,8 @@
 """Small corpora for the tests. All their texts are made up."""
 
+import re
+from contextlib import redirect_stdout
+from io import StringIO
 from random import Random
 
 import duckdb
@@ -13,6 +16,7 @@ from pyspark.sql.types import StructType
 CLASHING = """
     id row_id label score predicted sentences lang_pred fingerprint component_id vector copies bucket key
     host path rule verdict spans token_ids n_tokens trains draw count weight item_id kept coverage
+    row rank n_features part digest words a e good shard header payload address size capture first
 """.split()
 
 
@@ -43,9 +47,16 @@ def sample_table(folder, name):
     return pq.read_table(f"{folder}/{name}.parquet").to_pylist()
 
 
-def run_sql(folder, table, sql):
+def write_tables(folder, **frames):
+    for name, rows in frames.items():
+        pq.write_table(rows.toArrow(), f"{folder}/{name}.parquet")
+    return str(folder)
+
+
+def run_sql(folder, tables, sql):
     with duckdb.connect() as connection:
-        connection.execute(f"CREATE VIEW {table} AS FROM '{folder}/{table}.parquet'")
+        for table in tables.split():
+            connection.execute(f"CREATE VIEW {table} AS FROM '{folder}/{table}.parquet'")
         return connection.sql(sql).to_arrow_table()
 
 
@@ -56,3 +67,15 @@ def smallest_reachable(ids, links):
         for a, b in apart:
             component[a] = component[b] = min(component[a], component[b])
     return component
+
+
+def plan_of(rows):
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
+def shuffled_columns(rows):
+    """For each shuffle in the plan, the names of the columns that pass through it."""
+    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", plan_of(rows))
+    return [set(re.findall(r"(\w+)#", columns)) for columns in inputs]
