@@ -6,16 +6,21 @@ from pyspark.sql import functions as F
 from gridspark.llm import (
     decontamination,
     embeddings,
+    filter_audit,
     language,
     main_text,
     perplexity,
     pieces,
     pii,
+    resampling,
     simhash,
     toxicity,
     urls,
+    warc,
+    warc_files,
 )
 from gridspark.llm.tables import read_table
+from gridspark.session import scratch_folder
 
 URL_RULES = """
     VALUES ('org', '/', 'allow'),
@@ -107,3 +112,27 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     matches = decontamination.benchmark_matches(docs, read_table(spark, data_dir, "benchmark"))
     return decontamination.flag_contamination(docs, matches)
+
+
+def archived_pages(spark: SparkSession, data_dir: str, *, archive_dir: str | None = None) -> DataFrame:
+    """Archive the pages by content, rebuild WARC files from that archive, and list the records in them."""
+    folder = archive_dir or scratch_folder(spark)
+    archive = warc.archive_pages(read_table(spark, data_dir, "pages"), f"{folder}/archive")
+    warc_files.write_files(archive.records(), f"{folder}/warc")
+    listed = warc.index(warc_files.read_files(spark, f"{folder}/warc"))
+    return listed.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
+
+
+def importance_sample(spark: SparkSession, data_dir: str, *, percent: int = 10) -> DataFrame:
+    """Each document's likeness to the benchmark's words, and its rank if the weighted draw takes it."""
+    docs = read_table(spark, data_dir, "documents")
+    model = resampling.train(docs, read_table(spark, data_dir, "benchmark"))
+    return resampling.resample(docs, model, percent=percent)
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each of five quality filters removes from each source, at every step of all their orders."""
+    marks = {"good": F.col("quality") == 1, "toxic": F.col("toxic") == 1}
+    failed = filter_audit.failures(read_table(spark, data_dir, "documents"))
+    marked = filter_audit.with_marks(failed, read_table(spark, data_dir, "labels"), marks)
+    return filter_audit.audit_orders(marked, marks=list(marks))
