@@ -7,10 +7,10 @@ from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 from types import ModuleType
 
-from gridspark.plans import briefings, dashboard, evaluation, features, forecasting, loading, rollups, streams
+from gridspark.plans import briefings, dashboard, evaluation, features, forecasting, landing, loading, rollups, streams
 from gridspark.session import build_session
 
-PLAN_MODULES = (loading, rollups, dashboard, briefings, features, forecasting, evaluation, streams)
+PLAN_MODULES = (landing, loading, rollups, dashboard, briefings, features, forecasting, evaluation, streams)
 
 
 def commands(modules: Sequence[ModuleType] = PLAN_MODULES) -> dict[str, Callable]:

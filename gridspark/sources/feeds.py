@@ -253,3 +253,4 @@ VINTAGE_FEED = Feed(WIND_VINTAGES, (WEATHER_VINTAGE,), _weather_vintage, windowe
 GAS_FEED = Feed(tables.GAS_PRICES, (GAS_CHART,), _gas, windowed=False)
 
 MARKET_FEEDS = (PRICE_FEED, PRODUCTION_FEED, CO2_FEED, CONSUMPTION_FEED)
+DAILY_FEEDS = (*MARKET_FEEDS, WEATHER_FEED, GAS_FEED)

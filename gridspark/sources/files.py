@@ -30,6 +30,14 @@ class Files:
             return []
         return [status.getPath().getName() for status in system.listStatus(location)]
 
+    def uri_of(self, path: str) -> str:
+        system, location = self.locate(path)
+        return system.makeQualified(location).toUri().toASCIIString()
+
+    def make_folder(self, folder: str) -> None:
+        system, location = self.locate(folder)
+        system.mkdirs(location)
+
     def rename(self, path: str, new_path: str) -> None:
         system, location = self.locate(path)
         if not system.rename(location, self._path_class(new_path)):

@@ -62,7 +62,8 @@ def parse_body(schema: str) -> Column:
 def unpack(responses: DataFrame, schema: str, records: Callable[[Column], Column]) -> DataFrame:
     """One row per element of ``records(document)``, as ``record`` with its ``position``.
 
-    A response that yields no record still gives one row, whose ``reason`` says why.
+    A response that yields no record still gives one row, whose ``reason`` says why. A ``fault`` that
+    its source has already found comes first.
     """
     parsed = F.col("parsed")
     document = F.get(parsed.documents, 0)
@@ -71,7 +72,9 @@ def unpack(responses: DataFrame, schema: str, records: Callable[[Column], Column
     )
     answered = F.col("http_status").eqNullSafe(200)
     fault = F.when(~answered, FAILED).when(~well_formed.eqNullSafe(True), MALFORMED)
-    context = [name for name in responses.columns if name != "body"]
+    if "fault" in responses.columns:
+        fault = F.coalesce("fault", fault)
+    context = [name for name in responses.columns if name not in ("body", "fault")]
     return (
         responses.withColumn("parsed", parse_body(schema))
         .select(*context, fault.alias("reason"), F.when(well_formed, records(document)).alias("all"))
@@ -115,9 +118,10 @@ def stands_for_response() -> Column:
 
 
 def rejected(records: DataFrame) -> DataFrame:
-    """What was set aside and why, once per response and position however often it landed."""
+    """What was set aside and why, once per response and position; for files, once per ``path``."""
     set_aside = records.where(F.col("reason") != NO_RECORDS)
-    return set_aside.select(*FINDING, F.to_json("record").alias("record")).distinct()
+    file = ["path"] if "path" in records.columns else []
+    return set_aside.select(*FINDING, F.to_json("record").alias("record"), *file).distinct()
 
 
 def origin() -> Column:

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from gridspark.functions.periods import ALL_TIME, Period, merged
 from gridspark.session import fills_cluster, report_frame, run_together
 from gridspark.sources.files import Files, StagingFolder
-from gridspark.sources.tables import PARTITION, Snapshot, Table, partition_starts
+from gridspark.sources.landed_files import read_responses
+from gridspark.sources.tables import FEED_RESPONSES, PARTITION, Snapshot, Table, partition_starts
 
 FRESH_CODEC = "snappy"
 COMPACT_CODEC = "zstd"
@@ -32,13 +33,15 @@ class Warehouse:
     """The tables under ``root``.
 
     ``snapshot`` is an optional read-only folder of tables. A table that the warehouse does not hold
-    is read from there, and is copied in when a job first changes it.
+    is read from there, and is copied in when a job first changes it. Without a table of responses,
+    jobs read the JSON files in the folder ``landing`` of the snapshot, or else of the warehouse.
     """
 
     def __init__(self, spark: SparkSession, root: str, snapshot: str | None = None):
         self.spark = spark
         self.root = str(root).rstrip("/")
         self.snapshot = snapshot
+        self.landing = f"{str(snapshot or root).rstrip('/')}/landing"
         self.files = Files(spark)
         self._locks = {}
 
@@ -65,6 +68,9 @@ class Warehouse:
         if folder := self.folder_of(table):
             tables = Snapshot(self.spark, folder)
             return tables.scan(table, *periods) if folder == self.root else tables.read(table, *periods)
+        if table is FEED_RESPONSES and self.files.exists(self.landing):
+            responses = read_responses(self.spark, self.landing).where(F.isnotnull("fetched_at"))
+            return responses.where(table.during(*periods or [ALL_TIME])).select(*table.columns)
         if table.supplied:
             raise FileNotFoundError(f"{table.name}.parquet is in neither {self.root} nor {self.snapshot}.")
         return self._scan(table, []).select(*table.columns)
@@ -80,6 +86,13 @@ class Warehouse:
             if self.folder_of(table) not in (self.root, None):
                 self._commit(table, table.path(self.snapshot))
 
+    def create(self, table: Table) -> None:
+        """As ``adopt``, and store a table that exists nowhere yet as an empty one."""
+        with self._lock(table):
+            self.adopt(table)
+            if not self.holds(table):
+                self.save(table, self._scan(table, []))
+
     def partitions(self, table: Table, *periods: Period) -> list[date]:
         """The first days of the stored partitions that reach into the periods, or of all."""
         names = self.files.names_in(table.path(self.root)) if self.holds(table) else []
