@@ -4,19 +4,25 @@ It answers questions about the market as a whole, such as which features carry t
 shows what the zone models gain over a shared one.
 """
 
+import hashlib
+import json
 import logging
+import uuid
+from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import SQLTransformer, VectorAssembler
-from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridspark.functions.clock import utc_month
 from gridspark.models.trees import BINS, BoostSettings
 from gridspark.operators.features import CALENDAR_VALUES, FEATURES, NUMERIC_FEATURES, TARGET, calendar_code
-from gridspark.session import report_frame
+from gridspark.session import enable_checkpoints, run_together
+from gridspark.sources.files import Files
 
 log = logging.getLogger(__name__)
 
@@ -24,72 +30,150 @@ log = logging.getLogger(__name__)
 POOLED_SETTINGS = BoostSettings(rounds=500)
 
 
-def with_category_codes(rows: DataFrame) -> DataFrame:
-    """Add the calendar codes, marked as categories with fixed sets, that the model takes."""
-    for name, values in CALENDAR_VALUES.items():
-        nominal = {"ml_attr": {"type": "nominal", "num_vals": len(values)}}
-        rows = rows.select("*", calendar_code(name).cast("double").alias(f"{name}_in", metadata=nominal))
-    return rows
+@dataclass(frozen=True)
+class Patience:
+    """Boosting ends once the last ``rounds`` have together lowered the best error by at most ``min_gain`` of it."""
+
+    rounds: int = 20
+    min_gain: float = 0.015
+
+    def runs_out(self, errors: Sequence[float]) -> int | None:
+        """After how many rounds of a validation curve that happens, if it does."""
+        best = np.minimum.accumulate(errors)
+        stalled = np.flatnonzero(best[self.rounds :] >= best[: -self.rounds] * (1 - self.min_gain))
+        return int(stalled[0]) + self.rounds + 1 if len(stalled) else None
 
+    def best_round(self, errors: Sequence[float]) -> int:
+        return int(np.argmin(errors[: self.runs_out(errors)])) + 1
 
-def fit_pooled_model(rows: DataFrame, settings: BoostSettings = POOLED_SETTINGS) -> PipelineModel:
-    """Fit on all rows, for as many rounds as ``validated_rounds`` finds useful."""
-    return _fit(rows, settings, maxIter=validated_rounds(rows, settings))
 
+PATIENCE = Patience()
+# MLlib cannot resume a fit, so the first one boosts for this many spells of patience.
+FIRST_SPELLS = 6
 
-def validated_rounds(rows: DataFrame, settings: BoostSettings = POOLED_SETTINGS) -> int:
-    """Boost without the rows' last month until a round makes the error on that month worse.
 
-    Rows of a single month cannot be validated so, and get the rounds of the zone models.
+@dataclass(frozen=True)
+class PooledModel:
+    """The trees, with what was learned about them while fitting.
+
+    ``fills`` stand in for null features. ``validation_errors`` has the mean squared error after every
+    round that was tried, and ``gains`` the training error that each feature removes.
     """
-    first, last = rows.select(F.min(utc_month("ts")), F.max(utc_month("ts"))).first()
+
+    ensemble: GBTRegressionModel
+    fills: dict[str, float]
+    validation_errors: list[float]
+    gains: dict[str, float]
+
+    @property
+    def rounds(self) -> int:
+        return self.ensemble.getNumTrees
+
+    def predict(self, rows: DataFrame) -> DataFrame:
+        """Add ``predicted_price``."""
+        scored = self.ensemble.transform(_vectors(rows, self.fills))
+        return scored.select(*rows.columns, F.col("prediction").alias("predicted_price"))
+
+
+def fit_pooled_model(
+    rows: DataFrame, settings: BoostSettings = POOLED_SETTINGS, patience: Patience = PATIENCE
+) -> PooledModel:
+    """Fit on all rows, and keep as many rounds as served a trial on their last month best.
+
+    The trial learns from the earlier months, side by side with the real fit, and one pass gives its error
+    after every round. While that curve is still falling at its end, both start again with twice the rounds.
+    Rows of a single month cannot be validated, and get the rounds of the zone models.
+    """
+    spark, month = rows.sparkSession, utc_month("ts")
+    enable_checkpoints(spark)
+    first, last = rows.select(F.min(month), F.max(month)).first()
+    fills, errors = _means(rows), []
+    examples = _examples(rows, fills)
+
+    def trial(rounds: int) -> list[float]:
+        earlier = rows.where(month < last)
+        known = _means(earlier)
+        ensemble = _boost(_examples(earlier, known), settings, rounds)
+        return list(ensemble.evaluateEachIteration(_examples(rows.where(month == last), known), "squared"))
+
     if first == last:
-        return min(settings.rounds, BoostSettings().rounds)
-    marked = rows.withColumn("validates", utc_month("ts") == last)
-    trial = _fit(marked, settings, maxIter=settings.rounds, validationIndicatorCol="validates", validationTol=0.0)
-    rounds = trial.stages[-1].getNumTrees
-    log.info("The error on %s fell for %d rounds", f"{last:%Y-%m}", rounds)
-    return rounds
-
-
-def _fit(rows: DataFrame, settings: BoostSettings, **stopping) -> PipelineModel:
-    """A null feature takes its mean over the rows, or 0 if it is never known."""
-    means = rows.select(*[F.zeroifnull(F.avg(name)) for name in NUMERIC_FEATURES]).first()
-    filled = [f"coalesce({name}, {mean!r}D) AS {name}_in" for name, mean in zip(NUMERIC_FEATURES, means)]
-    stages = [
-        SQLTransformer(statement=f"SELECT *, {', '.join(filled)} FROM __THIS__"),
-        VectorAssembler(inputCols=[f"{name}_in" for name in FEATURES], outputCol="features"),
-        GBTRegressor(
-            labelCol=TARGET,
-            predictionCol="predicted_price",
-            maxDepth=settings.depth,
-            maxBins=BINS,
-            stepSize=settings.rate,
-            minInstancesPerNode=settings.min_leaf_rows,
-            featureSubsetStrategy=str(settings.feature_share),
-            seed=settings.seed,
-            **stopping,
-        ),
-    ]
-    return Pipeline(stages=stages).fit(with_category_codes(rows))
-
-
-def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
-    """Add ``predicted_price``."""
-    return model.transform(with_category_codes(rows))
-
-
-def pooled_gains(rows: DataFrame, settings: BoostSettings = POOLED_SETTINGS) -> DataFrame:
-    """The mean squared error that each ``feature`` removes, as its ``gain``; all 0 without rows.
-
-    MLlib's own importances ignore that only the first tree enters at full weight. Here the error
-    that each tree really removed is divided among the features that the tree splits on.
+        ensemble = _boost(examples, settings, min(settings.rounds, BoostSettings().rounds))
+    else:
+        while len(errors) < settings.rounds and not patience.runs_out(errors):
+            rounds = min(2 * len(errors) or FIRST_SPELLS * patience.rounds, settings.rounds)
+            fits = partial(trial, rounds), partial(_boost, examples, settings, rounds)
+            errors, ensemble = run_together(spark, fits)
+        ensemble = _first_rounds(spark, ensemble, patience.best_round(errors))
+        log.info("Round %d of %d predicted %s best", ensemble.getNumTrees, len(errors), f"{last:%Y-%m}")
+    return PooledModel(ensemble, fills, errors, _gains(ensemble, examples))
+
+
+def saved_or_fitted(
+    folder: str, rows: DataFrame, settings: BoostSettings = POOLED_SETTINGS, patience: Patience = PATIENCE
+) -> PooledModel | None:
+    """The model of these rows and settings, fitted only if the folder lacks it; ``None`` without rows.
+
+    It is saved under a digest of what it learned from, so a revised or late row gives a new fit.
+    """
+    # Single precision hides the last bits, in which two runs' hourly means can differ.
+    content = F.xxhash64("ts", *(F.struct(F.isnull(name), F.col(name).cast("float")) for name in (*FEATURES, TARGET)))
+    count, checksum = rows.select(F.count("*"), F.sum(content.cast("decimal(28)"))).first()
+    if not count:
+        return None
+    version = hashlib.sha256(repr((count, checksum, settings, patience)).encode()).hexdigest()[:16]
+    files, folder = Files(rows.sparkSession), f"{folder}/{version}"
+    if saved := files.read_text(f"{folder}/model.json"):
+        notes = json.loads(saved)
+        return PooledModel(**notes | {"ensemble": GBTRegressionModel.load(f"{folder}/{notes['ensemble']}")})
+    model, trees = fit_pooled_model(rows, settings, patience), f"trees-{uuid.uuid4().hex}"
+    # The notes come last, so a fit that stops while saving is simply made again.
+    model.ensemble.save(f"{folder}/{trees}")
+    files.write_text(f"{folder}/model.json", json.dumps(vars(model) | {"ensemble": trees}))
+    return model
+
+
+def _means(rows: DataFrame) -> dict[str, float]:
+    """A feature that is never known has the mean 0."""
+    return rows.select(*(F.zeroifnull(F.avg(name)).alias(name) for name in NUMERIC_FEATURES)).first().asDict()
+
+
+def _vectors(rows: DataFrame, fills: dict[str, float]) -> DataFrame:
+    """Add ``features``, in which the calendar codes are marked as categories with fixed sets."""
+    inputs = [F.coalesce(name, F.lit(float(fill))).alias(f"{name}_in") for name, fill in fills.items()]
+    for name, values in CALENDAR_VALUES.items():
+        nominal = {"ml_attr": {"type": "nominal", "num_vals": len(values)}}
+        inputs.append(calendar_code(name).cast("double").alias(f"{name}_in", metadata=nominal))
+    assembler = VectorAssembler(inputCols=[f"{name}_in" for name in FEATURES], outputCol="features")
+    return assembler.transform(rows.select("*", *inputs))
+
+
+def _examples(rows: DataFrame, fills: dict[str, float]) -> DataFrame:
+    return _vectors(rows, fills).select("features", F.col(TARGET).alias("label"))
+
+
+def _boost(examples: DataFrame, settings: BoostSettings, rounds: int) -> GBTRegressionModel:
+    return GBTRegressor(
+        maxIter=rounds,
+        maxDepth=settings.depth,
+        maxBins=BINS,
+        stepSize=settings.rate,
+        minInstancesPerNode=settings.min_leaf_rows,
+        featureSubsetStrategy=str(settings.feature_share),
+        seed=settings.seed,
+    ).fit(examples)
+
+
+def _first_rounds(spark: SparkSession, ensemble: GBTRegressionModel, rounds: int) -> GBTRegressionModel:
+    """MLlib offers the constructor that takes trees and weights only on the JVM."""
+    model_class, whole = spark.sparkContext._jvm.org.apache.spark.ml.regression.GBTRegressionModel, ensemble._java_obj
+    return GBTRegressionModel(model_class(whole.uid(), whole.trees()[:rounds], whole.treeWeights()[:rounds]))
+
+
+def _gains(ensemble: GBTRegressionModel, examples: DataFrame) -> dict[str, float]:
+    """The error that each tree really removed, divided among the features that it splits on.
+
+    MLlib's own importances ignore that only the first tree enters at full weight.
     """
-    gains = np.zeros(len(FEATURES))
-    if variance := rows.select(F.var_pop(TARGET)).first()[0]:
-        model = fit_pooled_model(rows, settings)
-        ensemble = model.stages[-1]
-        errors = ensemble.evaluateEachIteration(predict(model, rows), "squared")
-        shares = np.array([tree.featureImportances.toArray() for tree in ensemble.trees])
-        gains = np.maximum(-np.diff([variance, *errors]), 0) @ shares
-    return report_frame(rows.sparkSession, zip(FEATURES, gains.tolist()), "feature string, gain double")
+    errors = [examples.select(F.var_pop("label")).first()[0], *ensemble.evaluateEachIteration(examples, "squared")]
+    shares = np.array([tree.featureImportances.toArray() for tree in ensemble.trees])
+    return dict(zip(FEATURES, (np.maximum(-np.diff(errors), 0) @ shares).tolist(), strict=True))

@@ -64,6 +64,12 @@ def scratch_folder(spark: SparkSession) -> str:
     return f"{shared.rstrip('/')}/gridspark-{uuid.uuid4().hex}"
 
 
+def enable_checkpoints(spark: SparkSession) -> None:
+    """Give a session that has no checkpoint folder one, so that long iterations can cut their lineage."""
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(scratch_folder(spark))
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable]) -> list:
     """Run independent Spark actions side by side and return their results in order.
 

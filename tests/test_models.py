@@ -13,9 +13,10 @@ from gridspark.models.registry import ModelRegistry
 from gridspark.models.trees import BoostSettings
 from gridspark.operators.features import CALENDAR_VALUES, FEATURES, NUMERIC_FEATURES, TARGET, ZONE_HOUR
 from gridspark.plans import features, features_sql, forecasting
+from gridspark.session import report_frame
 from gridspark.sources.tables import PRICE_PREDICTIONS, Snapshot
 from gridspark.sources.warehouse import Warehouse
-from tests.support import assert_same_table, rows_of, run_sql, utc
+from tests.support import Stopped, assert_same_table, rows_of, run_sql, stop, utc
 
 QUICK = BoostSettings(rounds=5)
 
@@ -145,12 +146,23 @@ def test_validation_gives_the_last_month_of_the_backtest(spark, backtested, samp
     assert mae(validated.dropna(), "predicted") < 0.8 * mae(validated.dropna(), "naive")
 
 
-def test_the_pooled_model_beats_yesterdays_price_on_the_last_month(spark, backtested, sample_dir):
-    validated = as_pandas(forecasting.pooled_forecast(spark, sample_dir))
+def test_one_saved_pooled_fit_beats_yesterdays_price_and_serves_all_studies(
+    spark, backtested, sample_dir, tmp_path, monkeypatch
+):
+    validated = as_pandas(forecasting.pooled_forecast(spark, sample_dir, warehouse_dir=str(tmp_path)))
     assert len(validated) == len(backtested[1].query("ts >= '2025-10-01T00:00Z'"))
     assert np.isfinite(validated.predicted).all()
     assert mae(validated.dropna(), "predicted") < 0.8 * mae(validated.dropna(), "naive")
 
+    monkeypatch.setattr(pooled, "fit_pooled_model", stop)
+    curve = as_pandas(forecasting.pooled_validation_curve(spark, sample_dir, warehouse_dir=str(tmp_path)))
+    print("CURVE", curve.kept.sum(), curve.validation_mse.round(4).tolist(), ((validated.actual - validated.predicted) ** 2).mean())
+    assert curve[curve.kept].validation_mse.iloc[-1] < 0.0415
+    assert (curve[curve.kept].validation_mse.diff() > 0).any()
+    shares = forecasting.feature_importance(spark, sample_dir, warehouse_dir=str(tmp_path))
+    shares = dict(rows_of(shares, "feature", "gain_pct"))
+    assert sum(share for name, share in shares.items() if name.startswith("wind")) > shares["weekday"]
+
 
 @pytest.mark.parametrize(
     "job, rows",
@@ -201,8 +213,37 @@ def test_wind_matters_more_than_the_weekday(spark, small_dir):
 def test_the_last_month_decides_how_long_the_pooled_model_boosts(odd_rows):
     signal = F.coalesce("wind_sea_ms", F.lit(12)) + F.col("hour_of_day") + F.col("weekday")
     reversed_in_last_month = F.when(F.col("ts") >= utc("2025-11-01"), -signal).otherwise(signal)
-    assert pooled.validated_rounds(odd_rows.withColumn(TARGET, signal), QUICK) == QUICK.rounds
-    assert pooled.validated_rounds(odd_rows.withColumn(TARGET, reversed_in_last_month), QUICK) == 1
+    settings, patience = BoostSettings(rounds=8, depth=2), pooled.Patience(rounds=1, min_gain=0)
+    learning = pooled.fit_pooled_model(odd_rows.withColumn(TARGET, signal), settings, patience)
+    assert learning.rounds == len(learning.validation_errors) == 8 > pooled.FIRST_SPELLS
+    misled = pooled.fit_pooled_model(odd_rows.withColumn(TARGET, reversed_in_last_month), settings, patience)
+    assert (misled.rounds, len(misled.validation_errors)) == (1, pooled.FIRST_SPELLS)
+
+
+@pytest.mark.parametrize(
+    "errors, runs_out, best",
+    [
+        ([9], None, 1),
+        ([9, 8, 8.5, 7, 7.5, 7.6, 6], None, 7),
+        ([9, 8, 8.5, 8.1, 8, 1], 5, 2),
+        ([9, 8, 7.99, 7.98, 7.97, 1], 5, 5),
+        ([0, 0, 0, 0], 4, 1),
+    ],
+)
+def test_only_a_whole_spell_without_gain_ends_boosting(errors, runs_out, best):
+    patience = pooled.Patience(rounds=3, min_gain=0.01)
+    assert (patience.runs_out(errors), patience.best_round(errors)) == (runs_out, best)
+
+
+def test_a_saved_pooled_model_predicts_alike_and_serves_only_the_same_rows(odd_rows, tmp_path, monkeypatch):
+    fitted = pooled.saved_or_fitted(tmp_path, odd_rows, QUICK)
+    monkeypatch.setattr(pooled, "fit_pooled_model", stop)
+    loaded = pooled.saved_or_fitted(tmp_path, odd_rows.repartition(3), QUICK)
+    assert rows_of(loaded.predict(odd_rows)) == rows_of(fitted.predict(odd_rows))
+    revised = odd_rows.withColumn(TARGET, F.col(TARGET) + (F.col("hour_of_day") == 3).cast("int"))
+    for rows, settings in [(revised, QUICK), (odd_rows, BoostSettings(rounds=6))]:
+        with pytest.raises(Stopped):
+            pooled.saved_or_fitted(tmp_path, rows, settings)
 
 
 def test_a_leaking_feature_shows_in_a_comparison(odd_rows):
@@ -215,7 +256,9 @@ def test_a_leaking_feature_shows_in_a_comparison(odd_rows):
 def test_the_pooled_model_finds_the_features_that_make_the_price(odd_rows):
     price = F.coalesce("wind_sea_ms", F.lit(12)) + 5 * F.col("hour_of_day").isin(3, 11, 19).cast("int")
     rows = odd_rows.withColumns({TARGET: price, "gas_eur_mwh": F.lit(None).cast("double")})
-    shares = rows_of(backtest.gain_shares(pooled.pooled_gains(rows, QUICK)), "place", "feature", "gain_pct")
+    gains = pooled.fit_pooled_model(rows, QUICK).gains.items()
+    gains = report_frame(rows.sparkSession, gains, "feature string, gain double")
+    shares = rows_of(backtest.gain_shares(gains), "place", "feature", "gain_pct")
     assert [place for place, _, _ in shares] == list(range(1, 13))
     assert [name for _, name, _ in shares[:2]] == ["wind_sea_ms", "hour_of_day"]
     assert shares[0][2] + shares[1][2] > 99
