@@ -8,7 +8,8 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridspark.session import scratch_folder
+from gridspark.session import enable_checkpoints, scratch_folder
+from gridspark.sources.files import Files, StagingFolder
 
 RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # Rows may hold megabytes each, so the writer looks at its buffers after every one and keeps them small.
@@ -44,10 +45,8 @@ def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
 
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute rows once into the shared checkpoint folder, where they outlive any executor."""
-    spark = rows.sparkSession
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(scratch_folder(spark))
-    with releasing_shuffles(spark):
+    enable_checkpoints(rows.sparkSession)
+    with releasing_shuffles(rows.sparkSession):
         # The setting is read when a frame is made, hence the new projection.
         return rows.select("*").checkpoint()
 
@@ -61,6 +60,34 @@ def stored(rows: DataFrame, path: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+class WorkTables:
+    """Tables that a long job stores for itself. Those left at the end of its ``with`` block are removed."""
+
+    def __init__(self, spark: SparkSession):
+        self._files, self._parent = Files(spark), scratch_folder(spark)
+        self._folders: dict[DataFrame, StagingFolder] = {}
+
+    def __enter__(self) -> "WorkTables":
+        return self
+
+    def __exit__(self, *_) -> None:
+        self.remove(*self._folders)
+
+    def add(self, rows: DataFrame) -> DataFrame:
+        folder = StagingFolder(self._files, self._parent)
+        self._folders[table := stored(rows, folder.path)] = folder
+        return table
+
+    def remove(self, *tables: DataFrame | None) -> None:
+        for table in tables:
+            if table is not None:
+                self._folders.pop(table).remove()
+
+
+def total(rows: DataFrame, column: str) -> int | float:
+    return rows.select(F.zeroifnull(F.sum(column))).first()[0]
+
+
 def shuffle_width(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

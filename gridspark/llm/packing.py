@@ -22,12 +22,17 @@ def pack(*columns: np.ndarray) -> bytes:
     return bytes([len(planes), *map(len, planes)]) + zstandard.compress(np.concatenate(planes).ravel(), level=1)
 
 
+def columns_in(parcel: bytes) -> int:
+    return parcel[0]
+
+
 def unpack(parcels: Iterable[bytes], columns: int) -> np.ndarray:
     """The columns of several packed values end to end, as the lines of one matrix."""
     opened = []
     for parcel in parcels:
-        edges = offsets_of(list(parcel[1 : 1 + parcel[0]]))
-        planes = np.frombuffer(zstandard.decompress(parcel[1 + parcel[0] :]), np.uint8)
+        header = 1 + columns_in(parcel)
+        edges = offsets_of(list(parcel[1:header]))
+        planes = np.frombuffer(zstandard.decompress(parcel[header:]), np.uint8)
         opened.append((edges.tolist(), planes.reshape(edges[-1], -1)))
     starts = offsets_of([planes.shape[1] for _, planes in opened]).tolist()
     matrix = np.zeros((columns, starts[-1], 8), np.uint8)

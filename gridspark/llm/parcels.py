@@ -1,58 +1,142 @@
-"""Shuffling very many tiny records as compressed parcels, one for each sender and receiver.
+"""Shuffling very many tiny records between shards, as packed parcels that stay full.
 
-A shuffled Spark row of three numbers costs over twenty bytes, more than the word it stands for. Sorted
-records, stored byte plane by byte plane, cost about a third of that.
+A shard is a number, and a frame holds any rows for it, each with packed records in some columns. With a
+parcel for every sender and receiver, parcels would shrink to single records as shards multiply. So beyond
+a fixed number of *routes*, a sender packs one parcel per route, and the task at the end of a route cuts
+what it receives by shard and sorts that on its own disk. A record still crosses the network once.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass
+from functools import reduce
+from itertools import chain, groupby
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql import functions as F
+
+from gridspark.llm.batches import releasing, run_starts
+from gridspark.llm.packing import columns_in, pack, unpack
 
-from gridspark.llm.batches import run_starts
+# So many numbers are gathered before they are packed.
+BUFFERED_NUMBERS = 1 << 21
+
+
+@dataclass(frozen=True)
+class Shard:
+    """All rows that the frames hold for one shard."""
 
-PARCELS = "shard long, parcel binary"
+    number: int
+    rows: pa.Table
 
+    def read(self, name: str, columns: int) -> np.ndarray:
+        return unpack(self.rows[name].drop_null().to_pylist(), columns)
 
-def records_of(layout: np.dtype, *columns) -> np.ndarray:
-    """Records from a column, or a constant, for each field."""
-    records = np.empty(len(columns[0]), layout)
-    for name, column in zip(layout.names, columns, strict=True):
-        records[name] = column
-    return records
-
-
-def pack(records: np.ndarray) -> bytes:
-    planes = records.view(np.uint8).reshape(-1, records.itemsize).T
-    return zstandard.compress(planes.ravel(), level=1)
-
-
-def unpack(parcels: Iterable[bytes], layout: np.dtype) -> np.ndarray:
-    planes = (np.frombuffer(zstandard.decompress(parcel), np.uint8) for parcel in parcels)
-    return np.concatenate([plane.reshape(layout.itemsize, -1).T.ravel() for plane in planes]).view(layout)
-
-
-def addressed(shards: np.ndarray, records: np.ndarray) -> pa.RecordBatch:
-    """One parcel for each shard that has records, which keep their order."""
-    order = np.argsort(shards.astype(np.min_scalar_type(shards.max(initial=0))), stable=True)
-    shards = shards[order]
-    starts = np.flatnonzero(run_starts(shards))
-    parcels = map(pack, np.split(records.take(order), starts)[1:])
-    return pa.record_batch({"shard": pa.array(shards[starts], pa.int64()), "parcel": pa.array(parcels, pa.binary())})
-
-
-def as_batch(records: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch({name: np.ascontiguousarray(records[name]) for name in records.dtype.names})
-
-
-def as_rows(parcels: DataFrame, layout: np.dtype) -> DataFrame:
-    """The records in a frame's parcels as ordinary rows."""
-
-    def opened(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from (as_batch(unpack([parcel], layout)) for parcel in batch["parcel"].to_pylist())
-
-    return parcels.select("parcel").mapInArrow(opened, from_arrow_schema(as_batch(np.empty(0, layout)).schema))
+    def received(self, name: str, columns: int) -> np.ndarray:
+        """The sender and the columns of what was sent under a name, by sender and then in the order of sending."""
+        records = self.read(name, 1 + columns)
+        order = stable_order(records[0])
+        for line in records:
+            line[:] = line[order]
+        return records
+
+    def answers(self, name: str, columns: int, asked: np.ndarray) -> np.ndarray:
+        """The values of one answer for each of the shards ``asked``, in the order of asking."""
+        places = np.empty_like(asked)
+        places[stable_order(asked)] = np.arange(len(asked))
+        return self.received(name, 1 + columns)[2:].take(places, axis=1)
+
+
+@dataclass(frozen=True)
+class Router:
+    """Runs functions of a ``Shard``. A single frame must have one row per shard; several are brought together.
+
+    ``owners`` says, for the records of some names, how their columns give their receiver. All others
+    have it as their first column.
+    """
+
+    shards: int
+    routes: int
+    owners: dict[str, Callable[..., np.ndarray]]
+
+    def apply(self, function: Callable[[Shard], dict], schema: str, *frames: DataFrame) -> DataFrame:
+        """The rows that the function makes of each shard, given as a dict of columns."""
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            yield from (pa.record_batch(function(shard)) for shard in _shards(batches))
+
+        return self._gathered(frames).mapInArrow(releasing(run), schema)
+
+    def send(self, name: str, function: Callable[[Shard], Sequence[np.ndarray]], *frames: DataFrame) -> DataFrame:
+        """Parcels of the records that the function gives for each shard, as a sequence of columns."""
+
+        def signed(shard: Shard) -> list[np.ndarray]:
+            columns = function(shard)
+            return [np.full(len(columns[0]), shard.number), *columns]
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            yield from (self.parcels(name, records) for records in _buffered(map(signed, _shards(batches))))
+
+        parcels = self._gathered(frames).mapInArrow(releasing(run), f"shard long, {name} binary")
+        return parcels.withColumn("sent", F.lit(name))
+
+    def parcels(self, name: str, records: Sequence[np.ndarray], by_route: bool = True) -> pa.RecordBatch:
+        """A parcel for each receiver, or for each route if there are too many. Records keep their order."""
+        addresses = self.owners[name](*records[1:]) if name in self.owners else records[1]
+        if by_route and self.shards > self.routes:
+            addresses = addresses % self.routes
+        order = stable_order(addresses)
+        starts = np.flatnonzero(run_starts(addresses[order]))
+        packed = (pack(*(column[part] for column in records)) for part in np.split(order, starts)[1:])
+        return pa.record_batch({"shard": addresses[order[starts]], name: pa.array(packed, pa.binary())})
+
+    def _gathered(self, frames: Sequence[DataFrame]) -> DataFrame:
+        rows = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
+        if "sent" not in rows.columns and len(frames) == 1:
+            return rows
+        if "sent" not in rows.columns or self.shards <= self.routes:
+            return rows.repartition("shard").sortWithinPartitions("shard")
+        routed = rows.repartition(F.col("shard") % self.routes).sortWithinPartitions("sent", "shard")
+        return routed.mapInArrow(releasing(self._by_shard), rows.schema).sortWithinPartitions("shard")
+
+    def _by_shard(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Cut each route's parcels into parcels for its shards. Stored rows already name theirs and pass."""
+        single_rows = (batch[at : at + 1] for batch in batches for at in range(len(batch)))
+        for (name, _), rows in groupby(single_rows, lambda row: (row["sent"][0].as_py(), row["shard"][0])):
+            if name is None:
+                yield from rows
+                continue
+            first = next(rows)
+            parcels = (row[name][0].as_py() for row in chain([first], rows))
+            for records in _buffered(unpack([parcel], columns_in(parcel)) for parcel in parcels):
+                cut = self.parcels(name, records, by_route=False)
+                empty = {field.name: pa.nulls(len(cut), field.type) for field in first.schema}
+                yield pa.record_batch(empty | {"shard": cut["shard"], name: cut[name], "sent": [name] * len(cut)})
+
+
+def stable_order(numbers: np.ndarray) -> np.ndarray:
+    return np.argsort(numbers.astype(np.min_scalar_type(numbers.max(initial=0))), stable=True)
+
+
+def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[Shard]:
+    def runs(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        starts = np.flatnonzero(run_starts(batch["shard"].to_numpy())).tolist()
+        return (batch[start:end] for start, end in zip(starts, [*starts[1:], len(batch)], strict=False))
+
+    for number, parts in groupby((run for batch in batches for run in runs(batch)), lambda run: run["shard"][0]):
+        yield Shard(number.as_py(), pa.Table.from_batches(parts))
+
+
+def _buffered(parts: Iterable[Sequence[np.ndarray]]) -> Iterator[Sequence[np.ndarray]]:
+    def joined() -> Sequence[np.ndarray]:
+        return held[0] if len(held) == 1 else list(map(np.concatenate, zip(*held, strict=True)))
+
+    held, size = [], 0
+    for columns in parts:
+        held.append(columns)
+        if (size := size + len(columns) * len(columns[0])) >= BUFFERED_NUMBERS:
+            yield joined()
+            held, size = [], 0
+    if held:
+        yield joined()

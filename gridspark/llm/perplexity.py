@@ -2,49 +2,30 @@
 
 The model has every pair of neighbouring training words and never leaves the cluster:
 
-1. Count the words. Only the frequent ones, a bounded list, become known to all tasks.
-2. Deal the training pairs out to shards, and keep of each what a Gibbs sweep needs.
-3. Sweep all shards, sum the frequent words' tables, and repeat.
-4. Deal out every document's pairs. Each shard replays its chain, averages the predictive
-   probabilities of the later sweeps and sends sums back by document.
+1. The texts are read once, into blocks of tokens.
+2. The blocks' distinct words and pairs are counted by the shards that own them (``word_pairs``).
+3. Those shards sample the seating of every repeated pair and every word (``restaurants``).
+4. They answer each block with the counts of the later sweeps. The block averages the predictive
+   probabilities and scores its own rows, so nothing is ever grouped by document.
 """
 
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
-import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridspark.llm.batches import readable
-from gridspark.llm.frames import checkpointed
-from gridspark.llm.parcels import PARCELS, addressed, as_batch, as_rows, pack, records_of, unpack
-from gridspark.llm.seating import ENTITY, REPEAT, Hierarchy, Process, Seating, Shared, numbered, overlaid, sums
-from gridspark.llm.word_pairs import (
-    REPORT,
-    SCORE,
-    TRAIN,
-    USE,
-    WAIT,
-    Vocabulary,
-    count_words,
-    doc_shards,
-    pair_uses,
-    training_pairs,
-)
+from gridspark.llm import word_pairs
+from gridspark.llm.batches import offsets_of, readable, releasing
+from gridspark.llm.frames import WorkTables, stored, total
+from gridspark.llm.parcels import Router, Shard
+from gridspark.llm.restaurants import Chain
+from gridspark.llm.seating import Process, Sweep
 
 CONTEXTS, ROOT = Process(discount=0.8, strength=5.0), Process(discount=0.7, strength=10.0)
-# Logarithms are summed as integers of this unit, so that no order of summing changes a score.
-UNIT = 2.0**-32
-SUM = np.dtype([("doc", "i8"), ("n_tokens", "i8"), ("n_known", "i8"), ("base_loss", "i8"), ("loss", "i8")])
-COUNT = np.dtype(np.int64)
-# The addresses of the parcels that do not hold sums.
-ANSWERS, WAITING = -1, -2
-SEATINGS = "shard long, contexts binary, words binary, repeats binary"
-SHARDS_PER_SWEEP_TASK = 8
+SCORES = "id long, n_tokens long, n_known long, base_score double, score double"
+MIN_ROUTES = 1024
 
 
 def score_documents(
@@ -58,187 +39,129 @@ def score_documents(
     burn_in: int = 3,
     samples: int = 3,
     seed: int = 42,
-    max_frequent: int = 1 << 21,
+    block_bytes: int = 12 << 20,
     shard_tokens: int = 1 << 20,
-    min_shards: int = 128,
+    min_shards: int = 32,
+    routes: int | None = None,
 ) -> DataFrame:
-    """Learn from the rows where ``trains`` holds, all by default, and score all rows by their integer id.
+    """Learn from the rows where ``trains`` holds, all by default, and give every row its integer id and scores.
 
     Tokens are the words between ASCII white space, with A-Z in lower case, and one end per text; a
     null or empty text is just its end. The result has ``n_tokens``, the ``n_known`` of them that
     training saw, ``train_tokens``, the log10 probability under add-one word counts as ``base_score``
     and under the model as ``score``, and the model's ``perplexity``. With nothing to learn from, both
-    scores are 0. Rows that share an id are summed into one, and rows without an id only train. Other
-    columns are ignored.
+    scores are 0. Repeated rows and rows without an id each train and each get their row. Other
+    columns are ignored, and an empty table gives no rows. Words are told apart by 64 bits of hash.
 
-    Words are told apart by 63 bits of hash. A pair of two words that each make up less than one
-    ``max_frequent``-th of the corpus keeps the single table that it almost surely has.
+    The last four settings change only the cost. A shuffle has at most ``routes`` receiving tasks, by
+    default 1024 or one for each core.
     """
+    if burn_in < 0 or samples < 1:
+        raise ValueError("Average at least one sweep, after a burn-in of none or more.")
+    spark = docs.sparkSession
     texts = docs.select(
         F.col(id_column).cast("long").alias("id"),
         readable(text).alias("text"),
         (F.lit(True) if trains is None else F.coalesce(trains, F.lit(False))).alias("trains"),
     )
-    vocabulary = count_words(texts, max_frequent)
-    shards = max(min_shards, vocabulary.tokens // shard_tokens)
-    model = Hierarchy(contexts, root, vocabulary.distinct, len(vocabulary.hashes), shards, seed)
-    chain = _sample_chain(training_pairs(texts, vocabulary, shards), model, burn_in + samples)
-
-    def score_shard(parcels: pa.Table) -> pa.Table:
-        return _score_shard(parcels, model, chain, samples, vocabulary)
-
-    uses = pair_uses(texts, vocabulary, shards)
-    replies = checkpointed(uses.groupBy("shard").applyInArrow(score_shard, PARCELS))
-    schema = ", ".join(f"{name} long" for name in SUM.names)
-    direct = replies.where("shard >= 0").groupBy("shard").applyInArrow(_add_up, schema)
-    totals = direct.unionByName(_score_waiting(replies, vocabulary, samples)).groupBy("doc")
-    return totals.agg(*(F.sum(name).alias(name) for name in SUM.names[1:])).select(
-        F.col("doc").alias(id_column),
+    blocks = _numbered(texts.mapInArrow(releasing(partial(word_pairs.cut_blocks, block_bytes)), word_pairs.BLOCKS))
+    train_tokens, shards = total(blocks, "train_tokens"), max(min_shards, total(blocks, "n_tokens") // shard_tokens)
+    routes = routes or max(MIN_ROUTES, spark.sparkContext.defaultParallelism)
+    router = Router(max(shards, blocks.count()), routes, word_pairs.owners(shards))
+
+    with WorkTables(spark) as work:
+        listed = router.send("words", word_pairs.list_words, blocks.select("shard", "vocabulary"))
+        words = work.add(router.apply(word_pairs.count_words, word_pairs.WORDS, listed))
+        ids = router.send("ids_of_words", partial(word_pairs.name_words, shards), words.select("shard", "word_askers"))
+        listed = router.send("pairs", word_pairs.list_pairs, blocks.select("shard", "rows", "tokens"), ids)
+        pairs = work.add(router.apply(word_pairs.count_pairs, word_pairs.PAIRS, listed))
+
+        distinct, chain = total(words, "n_distinct"), Chain(router, work, shards, pairs, total(pairs, "n_distinct"))
+        kept = [chain.start(words)]
+        for number in range(burn_in + samples):
+            kept.append(chain.after(kept[-1], Sweep(contexts, root, distinct, seed, number)))
+            if len(kept) > samples:
+                superseded = kept.pop(0)
+                work.remove(superseded.restaurants, superseded.pairs)
+
+        tables = (state.pairs.selectExpr("shard", f"tables AS tables_{at}") for at, state in enumerate(kept))
+        askers = pairs.select("shard", "pair_askers", "repeats")
+        pair_counts = stored(router.send("pair_counts", partial(_pair_counts, samples), askers, *tables))
+        work.remove(pairs)
+        seats = (state.restaurants.selectExpr("shard", f"seats AS seats_{at}") for at, state in enumerate(kept))
+        askers = words.select("shard", "word_askers", "counts")
+        word_counts = stored(router.send("word_counts", partial(_word_counts, samples, shards), askers, *seats))
+
+    root_totals = [(state.root_customers, state.root_tables) for state in kept]
+    predictor = Predictor(contexts, root, distinct, train_tokens, root_totals, shards)
+    tokens = blocks.select("shard", "ids", "rows", "tokens")
+    return router.apply(predictor.score_block, SCORES, tokens, word_counts, pair_counts).select(
+        F.col("id").alias(id_column),
         "n_tokens",
         "n_known",
-        F.lit(vocabulary.train_tokens).cast("long").alias("train_tokens"),
-        (-F.col("base_loss") * UNIT).alias("base_score"),
-        (-F.col("loss") * UNIT).alias("score"),
-        F.pow(10, F.col("loss") * UNIT / F.col("n_tokens")).alias("perplexity"),
+        F.lit(train_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+        F.pow(10, -F.col("score") / F.col("n_tokens")).alias("perplexity"),
     )
 
 
 @dataclass(frozen=True)
-class Counts:
-    """A shard's distinct pairs, as places in its seating's contexts and words, and each record's pair."""
-
-    seating: Seating
-    pair: np.ndarray
-    context: np.ndarray
-    word: np.ndarray
-    customers: np.ndarray
-    repeated: np.ndarray
-
-    @classmethod
-    def of(cls, records: np.ndarray, model: Hierarchy, shard: int) -> "Counts":
-        (contexts, context), (words, word) = numbered(records["context"]), numbered(records["word"])
-        pairs, pair = np.unique(context << 32 | word, return_inverse=True)
-        context, word = pairs >> 32, pairs & 0xFFFFFFFF
-        customers = sums(pair, records["times"] * (records["roles"] & TRAIN > 0), len(pairs))
-        repeated = np.flatnonzero((customers > 1) & ((contexts[context] >= 0) | (words[word] >= 0)))
-        seating = Seating(
-            model,
-            shard,
-            records_of(ENTITY, contexts, sums(context, customers > 0, len(contexts))),
-            records_of(ENTITY, words, sums(word, customers > 0, len(words))),
-            records_of(REPEAT, context[repeated], word[repeated], customers[repeated]),
-        )
-        return cls(seating, pair, context, word, customers, repeated)
-
-
-def _sample_chain(pairs: DataFrame, model: Hierarchy, sweeps: int) -> list[Broadcast]:
-    """The shared state at the start and after each sweep."""
-
-    def condense(parcels: pa.Table) -> pa.Table:
-        shard = parcels["shard"][0].as_py()
-        seating = Counts.of(unpack(parcels["parcel"].to_pylist(), USE), model, shard).seating
-        parts = {name: [pack(getattr(seating, name))] for name in ("contexts", "words", "repeats")}
-        return pa.table({"shard": [shard], **parts})
-
-    context = pairs.sparkSession.sparkContext
-    condensed = pairs.groupBy("shard").applyInArrow(condense, SEATINGS)
-    tasks = max(model.shards // SHARDS_PER_SWEEP_TASK, min(model.shards, context.defaultParallelism))
-    # An RDD, because each sweep's totals are dense vectors that are best summed in a tree. The cached
-    # tables are seeded draws, so a lost block is drawn again, identically, from the checkpoint.
-    shards = checkpointed(condensed.repartition(tasks)).rdd.map(lambda row: (row, None, None))
-    nothing, chain, shared = np.zeros(2 * model.frequent + 2, np.int64), [], None
-    for _ in range(sweeps + 1):
-        previous, shards = shards, shards.map(partial(_swept, model, chain[-1] if chain else None)).cache()
-        totals = shards.map(lambda shard: unpack([shard[2]], COUNT)).treeAggregate(nothing, np.add, np.add)
-        previous.unpersist()
-        shared = Shared.after(model, totals, shared)
-        chain.append(context.broadcast(vars(shared)))
-    shards.unpersist()
-    return chain
-
-
-def _swept(model: Hierarchy, shared: Broadcast | None, shard: tuple) -> tuple[Row, list[bytes], bytes]:
-    """A shard's counts, tables and totals after one more sweep, or at the start if nothing is shared yet."""
-    row, tables, _ = shard
-    parts = unpack([row.contexts], ENTITY), unpack([row.words], ENTITY), unpack([row.repeats], REPEAT)
-    seating = Seating(model, row.shard, *parts)
-    if shared:
-        pair_tables, seating.root_tables = (unpack([parcel], COUNT).copy() for parcel in tables)
-        seating.seat(pair_tables)
-        seating.sweep(Shared(**shared.value))
-    return row, [pack(seating.tables), pack(seating.root_tables)], pack(seating.totals())
-
-
-def _score_shard(
-    parcels: pa.Table, model: Hierarchy, chain: list[Broadcast], samples: int, vocabulary: Vocabulary
-) -> pa.Table:
-    records = unpack(parcels["parcel"].to_pylist(), USE)
-    waiting = records.compress(records["roles"] == WAIT)
-    records = records.compress(records["roles"] & (TRAIN | SCORE | REPORT))
-    counts = Counts.of(records, model, parcels["shard"][0].as_py())
-    seating, context, word = counts.seating, counts.context, counts.word
-    context_keys, word_keys = seating.contexts["key"], seating.words["key"]
-
-    seen = overlaid(word_keys, sums(word, counts.customers, len(word_keys)), vocabulary.counts)
-    seated = overlaid(context_keys, sums(context, counts.customers, len(context_keys)), vocabulary.counts)
-    scale = 1 / (samples * (model.contexts.strength + seated))
-    tables, backoffs, parents = np.minimum(counts.customers, 1) * samples, [], []
-    for before, after in pairwise(Shared(**state.value) for state in chain):
-        seating.sweep(before)
-        if after.sweep >= len(chain) - samples:
-            tables[counts.repeated] += seating.tables - 1
-            backoffs.append(seating.backoff(after) * scale)
-            parents.append(seating.parent(after))
-    inherited = sum(backoff[context] * parent[word] for backoff, parent in zip(backoffs, parents, strict=True))
-    own = (counts.customers * samples - model.contexts.discount * tables) * scale[context]
-
-    asked = np.unique(counts.pair[records["roles"] & REPORT > 0])
-    ours = [np.where((keys >= 0) | seating.owns(keys), 1, 0) for keys in (context_keys, word_keys)]
-    by_context = np.stack([own[asked], *(backoff[context[asked]] for backoff in backoffs)]) * ours[0][context[asked]]
-    by_word = np.stack([values[word[asked]] for values in (seen, *parents)]) * ours[1][word[asked]]
-    asked_keys = context_keys[context[asked]], word_keys[word[asked]]
-    answers = records_of(_answer_layout(samples), *asked_keys, *by_context, *by_word)
-
-    scored = records["roles"] & SCORE > 0
-    (docs, doc), pair, times = numbered(records["doc"][scored]), counts.pair[scored], records["times"][scored]
-    base_loss = np.log10((vocabulary.train_tokens + vocabulary.distinct + 1) / (seen + 1)) / UNIT
-    per_pair = np.ones(len(word)), (seen > 0)[word], base_loss[word], -np.log10(own + inherited) / UNIT
-    totals = records_of(SUM, docs, *(np.rint(np.bincount(doc, times * values[pair])) for values in per_pair))
-    others = pa.record_batch({"shard": [ANSWERS, WAITING], "parcel": [pack(answers), pack(waiting)]})
-    return pa.Table.from_batches([addressed(doc_shards(docs, model.shards), totals), others])
-
-
-def _add_up(parcels: pa.Table) -> pa.Table:
-    parts = pa.table(as_batch(unpack(parcels["parcel"].to_pylist(), SUM)))
-    totals = parts.group_by("doc", use_threads=False).aggregate([(name, "sum") for name in SUM.names[1:]])
-    return totals.rename_columns({f"{name}_sum": name for name in SUM.names[1:]})
-
-
-def _answer_layout(samples: int) -> np.dtype:
-    """A pair's report: what its context's shard knows, then its word's, with a factor for each sample."""
-    backoffs, parents = ([f"{name}_{sample}" for sample in range(samples)] for name in ("backoff", "parent"))
-    values = [(name, "f8") for name in ("own", *backoffs, "seen", *parents)]
-    return np.dtype([("context", "i8"), ("word", "i8"), *values])
-
-
-def _score_waiting(replies: DataFrame, vocabulary: Vocabulary, samples: int) -> DataFrame:
-    """Join the uses that waited to their pair's report. A shard reports zero for the side that it lacks."""
-    halves = as_rows(replies.where(F.col("shard") == ANSWERS), _answer_layout(samples)).groupBy("context", "word")
-    inherited = sum(F.max(f"backoff_{sample}") * F.max(f"parent_{sample}") for sample in range(samples))
-    answers = checkpointed(halves.agg((F.max("own") + inherited).alias("probability"), F.max("seen").alias("seen")))
-    times, seen = F.col("times").cast("long"), F.col("seen")
-
-    def loss(probability: Column) -> Column:
-        return F.rint(-times * F.log10(probability) / UNIT).cast("long")
-
-    return (
-        as_rows(replies.where(F.col("shard") == WAITING), USE[["context", "word", "doc", "times"]])
-        .join(answers, ["context", "word"])
-        .select(
-            "doc",
-            times.alias("n_tokens"),
-            F.when(seen > 0, times).otherwise(0).alias("n_known"),
-            loss((seen + 1) / (vocabulary.train_tokens + vocabulary.distinct + 1)).alias("base_loss"),
-            loss(F.col("probability")).alias("loss"),
-        )
-    )
+class Predictor:
+    """What a block needs beside its answers. ``root_totals`` has the customers and tables of each sample."""
+
+    contexts: Process
+    root: Process
+    distinct: int
+    train_tokens: int
+    root_totals: list[tuple[int, int]]
+    shards: int
+
+    def score_block(self, block: Shard) -> dict:
+        contexts, root, samples = self.contexts, self.root, len(self.root_totals)
+        ids, seen, *seats = block.received("word_counts", 3 + 3 * samples)[2:]
+        context, word, pair = word_pairs.pairs_of(block, len(ids))
+        owners = word_pairs.owners(self.shards)["pairs"](ids[context], ids[word])
+        customers, summed_tables = block.answers("pair_counts", 2, owners)
+
+        mass = samples * customers - contexts.discount * summed_tables
+        for at, (all_customers, all_tables) in enumerate(self.root_totals):
+            own_tables, root_customers, root_tables = seats[3 * at : 3 * at + 3]
+            base = (root.strength + root.discount * all_tables) / (self.distinct + 1)
+            parent = (root_customers - root.discount * root_tables + base) / (root.strength + all_customers)
+            mass += (contexts.strength + contexts.discount * own_tables)[context] * parent[word]
+        # A word's restaurant has a customer for each time that the word was seen.
+        log_probability = np.log10(mass / (samples * (contexts.strength + seen))[context])
+        log_frequency = np.log10((seen + 1) / (self.train_tokens + self.distinct + 1))
+
+        lengths, tokens = block.read("rows", 2)[0], word[pair]
+        per_row = partial(np.add.reduceat, indices=offsets_of(lengths)[:-1])
+        return {
+            "id": block.rows["ids"].drop_null()[0].values,
+            "n_tokens": lengths,
+            "n_known": per_row((seen > 0)[tokens], dtype=np.int64),
+            "base_score": per_row(log_frequency[tokens]),
+            "score": per_row(log_probability[pair]),
+        }
+
+
+def _numbered(blocks: DataFrame) -> DataFrame:
+    """Store the blocks, and give them small numbers: all tasks' first blocks, then their second, and so on."""
+    blocks = stored(blocks.withColumns({"task": F.spark_partition_id(), "turn": F.monotonically_increasing_id()}))
+    tasks = 1 + blocks.select(F.zeroifnull(F.max("task"))).first()[0]
+    return blocks.withColumn("shard", F.col("turn") % 2**32 * tasks + F.col("task"))
+
+
+def _pair_counts(samples: int, shard: Shard) -> list[np.ndarray]:
+    blocks, pair = shard.read("pair_askers", 2)
+    customers = np.append([0, 1], shard.read("repeats", 3)[2])
+    summed_tables = np.append([0, samples], sum(shard.read(f"tables_{at}", 1) for at in range(samples)))
+    return [blocks, customers[pair], summed_tables[pair]]
+
+
+def _word_counts(samples: int, shards: int, shard: Shard) -> list[np.ndarray]:
+    (blocks, ids), (counts,) = word_pairs.name_words(shards, shard), shard.read("counts", 1)
+    seats = np.concatenate([shard.read(f"seats_{at}", 3) for at in range(samples)])
+    # The words that training never saw come last, and have no seats.
+    seats = np.pad(seats, [(0, 0), (0, len(counts) - seats.shape[1])])
+    return [blocks, ids, counts[ids // shards], *seats.take(ids // shards, axis=1)]

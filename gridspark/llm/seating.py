@@ -1,22 +1,31 @@
-"""Gibbs sampling of the seating in a hierarchical Pitman-Yor model of word pairs (Teh, 2006).
+"""The steps of a Gibbs sampler for a hierarchical Pitman-Yor model of word pairs (Teh, 2006).
 
 Each context word has a restaurant whose customers are the words seen after it. Every table there is
 one customer of the root restaurant that they all share, whose own tables draw from a uniform base.
-Only the number of tables per dish matters for prediction. Given one gamma variable per restaurant,
-those numbers are independent, so a sweep redraws them all at once.
+Only the number of tables per dish matters for prediction. Given a gamma variable per restaurant, its
+*openness*, and the root's random *mass* per word, those numbers are independent. So a sweep can redraw
+all of them at once, in any number of shards, and still be an exact blocked Gibbs step:
 
-A word's key is its rank if it is frequent and a negative hash otherwise. A shard owns some of the rare
-words outright; the totals of the frequent ones are summed over all shards after each sweep.
+1. From the tables, draw every restaurant's openness and every word's mass.
+2. From those, draw the tables of every pair that occurs more than once.
+3. From their sums, draw the root's tables of every word.
 """
 
 from dataclasses import dataclass, field
 
 import numpy as np
-import pyarrow as pa
 
-EXACT_CUSTOMERS = 128
-ENTITY = np.dtype([("key", "i8"), ("pairs", "i8")])
-REPEAT = np.dtype([("context", "i4"), ("word", "i4"), ("customers", "i8")])
+from gridspark.llm.draws import Draws
+from gridspark.llm.optimise import sigmoid
+from gridspark.llm.stirling import likely_tables, log_scaled_stirling, log_stirling_table
+from gridspark.llm.words import mix
+
+# Up to here all possible numbers of tables are listed, which is quicker. Both ways draw exactly.
+LISTED_CUSTOMERS = 1024
+# A root draws about strength / discount random numbers more than it has tables.
+MAX_STRENGTH_PER_DISCOUNT = 1e6
+# The key of the root restaurant, and of the one word that stands for all that training never saw.
+NO_WORD = np.zeros(1, np.int64)
 
 
 @dataclass(frozen=True)
@@ -25,169 +34,107 @@ class Process:
 
     discount: float
     strength: float
-    log_stirling: np.ndarray = field(init=False, repr=False, compare=False)
+    _known: list[np.ndarray] = field(default_factory=list, init=False, repr=False, compare=False)
 
     def __post_init__(self):
-        if not (0 < self.discount < 1 and self.strength > 0):
-            raise ValueError("The discount must lie between 0 and 1, and the strength above 0.")
-        # The summed weight of all ways to seat so many customers (row) at so many tables (column).
-        table = np.full((EXACT_CUSTOMERS + 1, EXACT_CUSTOMERS + 1), -np.inf)
-        table[1, 1] = 0
-        for seated in range(1, EXACT_CUSTOMERS):
-            tables = np.arange(1, seated + 1)
-            table[seated + 1, tables] = table[seated, tables] + np.log(seated - self.discount * tables)
-            table[seated + 1, 1:] = np.logaddexp(table[seated + 1, 1:], table[seated, :-1])
-        object.__setattr__(self, "log_stirling", table)
-
-    def draw_openness(self, tables: np.ndarray, random: np.random.Generator) -> np.ndarray:
-        """For restaurants with so many tables, the auxiliary weight of one more."""
-        return self.discount * random.gamma(self.strength / self.discount + tables)
+        if not (0 < self.discount < 1 and 0 < self.strength <= MAX_STRENGTH_PER_DISCOUNT * self.discount):
+            raise ValueError("The discount must lie between 0 and 1, and the strength within a million times it.")
 
-    def draw_tables(self, customers: np.ndarray, weights: np.ndarray, random: np.random.Generator) -> np.ndarray:
-        """Tables per dish, where a table weighs the restaurant's openness times the parent's probability.
+    def __reduce__(self):
+        """Tasks work out the Stirling numbers for themselves, which is quicker than sending them."""
+        return type(self), (self.discount, self.strength)
 
-        The draw is exact up to ``EXACT_CUSTOMERS``. Beyond, it is binomial around the saddle point.
-        """
+    def draw_openness(self, tables: np.ndarray, draws: Draws) -> np.ndarray:
+        """For restaurants with so many tables, the auxiliary weight of one more."""
+        return self.discount * draws.gamma(self.strength / self.discount + tables)
+
+    def draw_tables(self, customers: np.ndarray, weights: np.ndarray, draws: Draws) -> np.ndarray:
+        """Tables per dish, where a table weighs the restaurant's openness times the parent's probability."""
         tables = np.minimum(customers, 1).astype(np.int64)
-        log_weights = np.log(np.broadcast_to(weights, customers.shape))
-        for most in 2 ** np.arange(1, EXACT_CUSTOMERS.bit_length()):
-            dishes = np.flatnonzero((customers > most // 2) & (customers <= most))
-            logs = self.log_stirling.T[1 : most + 1].take(customers[dishes], axis=1)
-            logs += np.outer(range(most), log_weights[dishes])
+        log_weights = np.log(np.broadcast_to(np.maximum(weights, 1e-300), customers.shape))
+        listed = np.flatnonzero((customers > 1) & (customers <= LISTED_CUSTOMERS))
+        widths = 2 ** np.frexp(customers[listed] - 1)[1]
+        for width in np.unique(widths)[::-1].tolist():
+            dishes = listed[widths == width]
+            logs = self._log_stirling(width)[customers[dishes], 1 : width + 1].T
+            logs = logs + np.outer(range(width), log_weights[dishes])
             mass = np.cumsum(np.exp(logs - logs.max(axis=0)), axis=0)
-            tables[dishes] += (mass < random.random(len(dishes)) * mass[-1]).sum(axis=0)
-        dishes = np.flatnonzero(customers > EXACT_CUSTOMERS)
-        share = self._share_opening(log_weights[dishes] - np.log(customers[dishes]))
-        tables[dishes] += random.binomial(customers[dishes] - 1, share)
+            tables[dishes] += (mass < draws[dishes].uniform("tables") * mass[-1]).sum(axis=0)
+        if len(crowded := np.flatnonzero(customers > LISTED_CUSTOMERS)):
+            tables[crowded] = self._draw_by_rejection(customers[crowded], log_weights[crowded], draws[crowded])
         return tables
 
-    def _share_opening(self, log_weight_per_customer: np.ndarray) -> np.ndarray:
-        """Tables per customer, where table sizes are tilted until they add up to the customers."""
-        odds = np.exp(np.linspace(60, -20, 400))
-        log_tilt, log_rest, d = -np.log1p(1 / odds), -np.log1p(odds), self.discount
-        grid = (1 - d) * log_rest - log_tilt
-        ratio = np.interp(log_weight_per_customer, grid, np.log(-np.expm1(d * log_rest) / d))
-        return np.exp(np.minimum(log_weight_per_customer + ratio, 0))
+    def _log_stirling(self, customers: int) -> np.ndarray:
+        if not self._known or len(self._known[0]) <= customers:
+            self._known[:] = [log_stirling_table(self.discount, customers)]
+        return self._known[0]
+
+    def _draw_by_rejection(self, customers: np.ndarray, log_weights: np.ndarray, draws: Draws) -> np.ndarray:
+        """The log probability is concave in the tables, so the line through any two neighbours lies above it.
+
+        One such line on each side of the mode makes an envelope of two geometric pieces.
+        """
+
+        def log_mass(dishes, tables: np.ndarray) -> np.ndarray:
+            return log_scaled_stirling(self.discount, customers[dishes], tables) + tables * log_weights[dishes]
+
+        centre, spread = likely_tables(self.discount, customers, log_weights)
+        middle, *anchors = np.clip(np.rint([centre, centre - spread - 1, centre + spread]), 1, customers - 1)
+        anchors, counts = np.array(anchors), np.array([middle, customers - middle])
+        heights, beside = log_mass(slice(None), np.array([anchors, anchors + 1]))
+        slopes = beside - heights
+        peaks = np.array([middle, customers]) - (slopes <= 0) * (counts - 1)
+        rates = np.maximum(np.abs(slopes), 1e-15)
+        log_areas = heights + slopes * (peaks - anchors) + np.log(np.expm1(-rates * counts) / np.expm1(-rates))
+        right_share = sigmoid(log_areas[1] - log_areas[0])
+
+        def propose(dishes: np.ndarray, draws: Draws) -> tuple[np.ndarray, np.ndarray]:
+            side = (draws.uniform("side") < right_share[dishes]).astype(np.intp), dishes
+            steps = -np.log1p(draws.uniform("steps") * np.expm1(-rates[side] * counts[side])) // rates[side]
+            tables = peaks[side] + np.where(slopes[side] > 0, -1, 1) * np.minimum(steps, counts[side] - 1)
+            return tables, log_mass(dishes, tables) - heights[side] - slopes[side] * (tables - anchors[side])
+
+        return draws.accepted(propose)
 
 
 @dataclass(frozen=True)
-class Hierarchy:
-    """What stays fixed while sampling. The base spreads over the ``distinct`` words and one unknown."""
+class Sweep:
+    """The draws of one sweep. Words are named by their hashes; the base spreads over ``distinct`` + 1."""
 
     contexts: Process
     root: Process
     distinct: int
-    frequent: int
-    shards: int
     seed: int
+    number: int
 
-    def draw_root_tables(self, customers: np.ndarray, openness: float, random: np.random.Generator) -> np.ndarray:
-        return self.root.draw_tables(customers, np.float64(openness / (self.distinct + 1)), random)
+    def context_openness(self, words: np.ndarray, tables: np.ndarray) -> np.ndarray:
+        return self.contexts.draw_openness(tables, self._draws(words, "openness"))
 
+    def root_openness(self, tables: int) -> float:
+        return self.root.draw_openness(np.array([tables]), self._draws(NO_WORD, "root openness")).item()
 
-@dataclass(frozen=True)
-class Shared:
-    """The state after a sweep that all shards need: that of the frequent words, and the root's totals."""
-
-    sweep: int
-    context_tables: np.ndarray
-    openness: np.ndarray
-    root_mass: np.ndarray
-    root_customers: int
-    root_tables: int
-    root_openness: float
-
-    @classmethod
-    def after(cls, model: Hierarchy, totals: np.ndarray, before: "Shared | None") -> "Shared":
-        """Finish a sweep from the sum of all shards' ``totals``; the first state has a table per dish."""
-        sweep = before.sweep + 1 if before else 0
-        random = np.random.default_rng([model.seed, sweep, model.shards])
-        context_tables, customers = totals[:-2].reshape(2, -1)
-        tables = np.minimum(customers, 1)
-        if before:
-            tables = model.draw_root_tables(customers, before.root_openness, random)
-        root_tables = int(tables.sum() + totals[-1])
-        return cls(
-            sweep,
-            context_tables.astype(np.float32),
-            model.contexts.draw_openness(context_tables, random).astype(np.float32),
-            (customers - model.root.discount * tables).astype(np.float32),
-            int(customers.sum() + totals[-2]),
-            root_tables,
-            float(model.root.draw_openness(root_tables, random)),
-        )
-
-
-class Seating:
-    """One shard's restaurants. Equal counts and shared states always give the same chain.
-
-    ``contexts`` and ``words`` count the distinct training pairs of each key, and ``repeats`` lists the
-    pairs that may have more than one table, by their positions in those two.
-    """
-
-    def __init__(self, model: Hierarchy, shard: int, contexts: np.ndarray, words: np.ndarray, repeats: np.ndarray):
-        self.model, self.shard = model, shard
-        self.contexts, self.words, self.repeats = contexts, words, repeats
-        self.tables = np.ones(len(repeats), np.int64)
-        self.context_tables, self.root_customers = contexts["pairs"], words["pairs"]
-        self.root_tables = np.minimum(self.root_customers, 1)
-        self.own_contexts = self.owns(contexts["key"]) & (contexts["pairs"] > 0)
-        self.own_words = self.owns(words["key"]) & (words["pairs"] > 0)
-
-    def owns(self, keys: np.ndarray) -> np.ndarray:
-        return (keys < 0) & (keys % self.model.shards == self.shard)
-
-    def seat(self, tables: np.ndarray) -> None:
-        """Give the repeated pairs so many tables, each of which is a customer of the root."""
-        self.tables = tables
-        self.context_tables = self.contexts["pairs"] + sums(self.repeats["context"], tables - 1, len(self.contexts))
-        self.root_customers = self.words["pairs"] + sums(self.repeats["word"], tables - 1, len(self.words))
-
-    def sweep(self, shared: Shared) -> None:
-        model, own = self.model, self.own_words
-        random = np.random.default_rng([model.seed, shared.sweep, self.shard])
-        openness = np.zeros(len(self.contexts))
-        openness[self.own_contexts] = model.contexts.draw_openness(self.context_tables[self.own_contexts], random)
-        context, word = self.repeats["context"], self.repeats["word"]
-        weights = overlaid(self.contexts["key"], openness, shared.openness)[context] * self.parent(shared)[word]
-        self.seat(model.contexts.draw_tables(self.repeats["customers"], weights, random))
-        self.root_tables[own] = model.draw_root_tables(self.root_customers[own], shared.root_openness, random)
-
-    def totals(self) -> np.ndarray:
-        """Tables per frequent context and per frequent word, then the root's rare customers and tables."""
-        frequent = np.zeros((2, self.model.frequent), np.int64)
-        sides = (self.contexts["key"], self.context_tables), (self.words["key"], self.root_customers)
-        for row, (keys, values) in zip(frequent, sides, strict=True):
-            row[keys[keys >= 0]] = values[keys >= 0]
-        rare = self.root_customers[self.own_words].sum(), self.root_tables[self.own_words].sum()
-        return np.append(frequent, rare)
-
-    def parent(self, shared: Shared) -> np.ndarray:
-        """The root's predictive probability of each word that is frequent or owned."""
-        root = self.model.root
-        mass = overlaid(self.words["key"], self.root_customers - root.discount * self.root_tables, shared.root_mass)
-        base = (root.strength + root.discount * shared.root_tables) / (self.model.distinct + 1)
-        return (mass + base) / (root.strength + shared.root_customers)
-
-    def backoff(self, shared: Shared) -> np.ndarray:
-        """The mass that each frequent or owned context leaves to its parent."""
-        process = self.model.contexts
-        tables = overlaid(self.contexts["key"], self.context_tables, shared.context_tables)
-        return process.strength + process.discount * tables
-
-
-def overlaid(keys: np.ndarray, local: np.ndarray, frequent: np.ndarray) -> np.ndarray:
-    """The local values of sorted keys, with the shared ones in place for frequent words."""
-    rare = np.searchsorted(keys, 0)
-    return np.concatenate([local[:rare], frequent[keys[rare:]]], dtype=np.float64)
-
-
-def sums(groups: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
-    return np.bincount(groups, values, size).astype(np.int64)
-
-
-def numbered(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct keys in order and each key's place among them, sorting only the distinct ones."""
-    encoded = pa.array(np.ascontiguousarray(keys)).dictionary_encode()
-    distinct, places = np.unique(encoded.dictionary.to_numpy(), return_inverse=True)
-    return distinct, places[encoded.indices.to_numpy()]
+    def masses(self, words: np.ndarray, customers: np.ndarray, tables: np.ndarray, openness: float) -> np.ndarray:
+        """The root's weight on each word's tables, and on those that have no customer yet."""
+        occupied = self._draws(words, "occupied").gamma(customers - self.root.discount * tables)
+        return occupied + self.unoccupied_masses(words, openness)
+
+    def unoccupied_masses(self, words: np.ndarray, openness: float) -> np.ndarray:
+        discount = self.root.discount
+        return self._draws(words, "unoccupied").tilted_stable(discount, openness / discount / (self.distinct + 1))
+
+    def pair_tables(
+        self, contexts: np.ndarray, words: np.ndarray, customers: np.ndarray, weights: np.ndarray
+    ) -> np.ndarray:
+        pairs = mix(contexts.view(np.uint64)) + words.view(np.uint64)
+        return self.contexts.draw_tables(customers, weights, self._draws(pairs, "pair tables"))
+
+    def rescaled_openness(self, openness: float, mass: float, customers: int) -> float:
+        """The root's openness after its total ``mass`` is drawn anew for a changed number of customers."""
+        new_mass = self._draws(NO_WORD, "total mass").gamma(np.array([self.root.strength + customers])).item()
+        return openness * (new_mass / mass) ** self.root.discount if customers else openness
+
+    def root_tables(self, words: np.ndarray, customers: np.ndarray, openness: float) -> np.ndarray:
+        return self.root.draw_tables(customers, openness / (self.distinct + 1), self._draws(words, "root tables"))
+
+    def _draws(self, keys: np.ndarray, purpose: str) -> Draws:
+        return Draws(keys.view(np.uint64)).fork(self.seed, self.number, purpose)

@@ -1,163 +1,131 @@
-"""Counting a corpus's words, and dealing its pairs of neighbouring words out to even shards.
+"""Counting a corpus's words and pairs of neighbouring words in shards of even size.
 
-A pair goes to the shard of its rare word, so that shard knows all about the word. A pair of two
-frequent words goes anywhere by its own hash, which spreads every hot word over all shards, and a pair
-of two rare words goes to both of theirs.
+There are three kinds of shard. A *block* is some documents as a row of tokens, a *word shard* owns the
+words in a range of hashes, and a *pair shard* owns pairs by their own hash. A block tells an owner about
+each of its distinct words and pairs once, so the commonest of them cost one record per block. The owner
+notes who asked, in order, and can later answer with values alone.
 """
 
-from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import partial
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from gridspark.llm.batches import bounded_ranges, offsets_of, run_starts
-from gridspark.llm.frames import checkpointed
-from gridspark.llm.parcels import PARCELS, addressed, records_of
-from gridspark.llm.words import BASE, find, mix
+from gridspark.llm.batches import lists_of, offsets_of, regrouped, spaced_words
+from gridspark.llm.packing import pack
+from gridspark.llm.parcels import Shard
+from gridspark.llm.words import mix
 
-SLICE_BYTES, SLICE_ROWS = 1 << 22, 1 << 16
-# What a record asks of its shard: to count the pair, to score it for the document, to report the
-# pair's probability, or to pass the use on to where that report will be joined to it.
-TRAIN, SCORE, REPORT, WAIT = 1, 2, 4, 8
-USE = np.dtype([("context", "i8"), ("word", "i8"), ("doc", "i8"), ("times", "i4"), ("roles", "u1")])
+# rows: length, trains. tokens: a place among the block's words. vocabulary: hash, training count.
+BLOCKS = "ids array<long>, rows binary, tokens binary, vocabulary binary, n_tokens long, train_tokens long"
+# hashes and counts: of each word, the most frequent first. word_askers: block, word.
+WORDS = "shard long, hashes binary, counts binary, word_askers binary, n_distinct long"
+# members: id, distinct pairs that it starts, and ends. repeaters: the ids in repeated pairs.
+# repeats: context and word among the repeaters, customers. pair_askers: block, pair as in ``count_pairs``.
+PAIRS = "shard long, members binary, repeaters binary, repeats binary, pair_askers binary, n_distinct long"
 
 
-@dataclass(frozen=True)
-class Vocabulary:
-    """Totals of the corpus, and the hashes and training counts of its frequent words by rank."""
-
-    tokens: int
-    train_tokens: int
-    distinct: int
-    hashes: np.ndarray
-    counts: np.ndarray
-
-
-def count_words(texts: DataFrame, max_frequent: int) -> Vocabulary:
-    """A word is frequent above one ``max_frequent``-th of all tokens, which fewer than so many can be."""
-    counted = texts.mapInArrow(_word_counts, "hash long, seen long, trained long").groupBy("hash")
-    words = checkpointed(counted.agg(F.sum("seen").alias("seen"), F.sum("trained").alias("trained")))
-    totals = F.sum("seen"), F.sum("trained"), F.count_if(F.col("trained") > 0)
-    tokens, train_tokens, distinct = words.agg(*map(F.zeroifnull, totals)).first()
-    frequent = words.where(F.col("seen") > tokens // max_frequent).toArrow()
-    frequent = frequent.sort_by([("seen", "descending"), ("hash", "ascending")])
-    hashes, counts = frequent["hash"].to_numpy(), frequent["trained"].to_numpy()
-    return Vocabulary(tokens, train_tokens, distinct, hashes, counts)
-
-
-def training_pairs(texts: DataFrame, vocabulary: Vocabulary, shards: int) -> DataFrame:
-    """Parcels with the counts of all pairs in the texts that train."""
-    return texts.where("trains").mapInArrow(partial(_count_parcels, vocabulary.hashes, shards), PARCELS)
-
-
-def pair_uses(texts: DataFrame, vocabulary: Vocabulary, shards: int) -> DataFrame:
-    """Parcels with the same counts, and with every document's uses of each pair.
-
-    Uses wait for a report if no one shard can score them, or if they are so many that they would
-    outgrow their shard. Those are dealt out by document.
-    """
-    return texts.mapInArrow(partial(_use_parcels, vocabulary.hashes, shards), PARCELS)
-
-
-@dataclass(frozen=True)
-class Tokens:
-    """A slice of documents as a row of tokens. The empty word ends each text and starts the next."""
-
-    docs: pa.RecordBatch
-    row: np.ndarray
-    word: np.ndarray
-    hashes: np.ndarray
-
-    @classmethod
-    def of(cls, docs: pa.RecordBatch) -> "Tokens":
-        lists = pc.ascii_split_whitespace(pc.ascii_lower(docs["text"]))
-        filled = pc.greater(pc.binary_length(lists.flatten()), 0)
-        words = lists.flatten().filter(filled).dictionary_encode()
-        sizes = np.bincount(lists.value_parent_indices().filter(filled).to_numpy(), minlength=len(docs))
+def cut_blocks(block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``BLOCKS`` of rows with ``id``, ``text`` and ``trains``. The empty word ends each text and starts the next."""
+    for docs in regrouped(batches, "text", block_bytes):
+        words, sizes = spaced_words(pc.ascii_lower(docs["text"]))
         spellings = [*words.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False), b""]
-        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64).view(np.int64)
-        word = np.insert(words.indices.to_numpy(), offsets_of(sizes)[1:], len(hashes) - 1)
-        return cls(docs, np.repeat(np.arange(len(docs)), sizes + 1), word, hashes)
-
-    def pairs(self, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The sorted keys of the words, and each token's pair as two places among them in one number."""
-        ranks = find(frequent, self.hashes)
-        keys, places = np.unique(np.where(ranks >= 0, ranks, self.hashes | -(1 << 63)), return_inverse=True)
-        words = places[self.word]
-        return keys, np.roll(words, 1) * len(keys) + words
-
-
-def _tokenised(batches: Iterator[pa.RecordBatch]) -> Iterator[Tokens]:
-    for batch in batches:
-        for rows in bounded_ranges(pc.binary_length(batch["text"]).to_numpy(), SLICE_BYTES, SLICE_ROWS):
-            yield Tokens.of(batch[rows])
-
-
-def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        parts = []
-        for tokens in _tokenised([batch]):
-            trains = np.asarray(tokens.docs["trains"])[tokens.row]
-            seen, trained = (np.bincount(w, minlength=len(tokens.hashes)) for w in (tokens.word, tokens.word[trains]))
-            parts.append(pa.table({"hash": tokens.hashes, "seen": seen, "trained": trained}))
-        merged = pa.concat_tables(parts).group_by("hash", use_threads=False)
-        merged = merged.aggregate([("seen", "sum"), ("trained", "sum")])
-        yield from merged.rename_columns({"seen_sum": "seen", "trained_sum": "trained"}).to_batches()
-
-
-def _count_parcels(frequent: np.ndarray, shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator:
-    for tokens in _tokenised(batches):
-        keys, pairs = tokens.pairs(frequent)
-        pairs, times = _tally(pairs)
-        context, word = keys[pairs // len(keys)], keys[pairs % len(keys)]
-        yield addressed(*_to_owners(records_of(USE, context, word, 0, times, TRAIN), shards))
-
-
-def _use_parcels(frequent: np.ndarray, shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator:
-    for tokens in _tokenised(batches):
-        docs = tokens.docs
-        keys, pairs = tokens.pairs(frequent)
-        uses, times = _tally(pairs * len(docs) + tokens.row)
-        pairs, row = np.divmod(uses, len(docs))
-        context, word = keys[pairs // len(keys)], keys[pairs % len(keys)]
-        doc, named = docs["id"].fill_null(0).to_numpy()[row], np.asarray(docs["id"].is_valid())[row]
-        trains = np.asarray(docs["trains"])[row]
-
-        first = run_starts(pairs)
-        pair = np.cumsum(first) - 1
-        waits = (context < 0) & (word < 0) | (np.bincount(pair) > max(len(uses) // shards, 1))[pair]
-        roles = np.where(waits, WAIT * named, TRAIN * trains + SCORE * named)
-        records = records_of(USE, context, word, doc, times, roles)
-        targets = np.where(waits, doc_shards(doc, shards), _home(context, word, shards))
-
-        asks = first & waits
-        counts = np.bincount(pair, times * trains)[pair[asks]]
-        owners, questions = _to_owners(records_of(USE, context[asks], word[asks], 0, counts, TRAIN | REPORT), shards)
-        yield addressed(np.append(targets, owners), np.append(records, questions))
-
-
-def doc_shards(docs: np.ndarray, shards: int) -> np.ndarray:
-    return (mix(docs.view(np.uint64)) % shards).view(np.int64)
-
-
-def _tally(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    values = np.sort(values)
-    starts = np.flatnonzero(run_starts(values))
-    return values[starts], np.diff(starts, append=len(values))
-
-
-def _home(context: np.ndarray, word: np.ndarray, shards: int) -> np.ndarray:
-    anywhere = mix(context.view(np.uint64) * np.uint64(BASE) + word.view(np.uint64)).view(np.int64)
-    return np.where(context < 0, context, np.where(word < 0, word, anywhere)) % shards
-
-
-def _to_owners(records: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
-    home, other = _home(records["context"], records["word"], shards), records["word"] % shards
-    twice = (records["word"] < 0) & (other != home)
-    return np.append(home, other[twice]), np.append(records, records[twice])
+        hashes, place = np.unique(np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64), return_inverse=True)
+        tokens = place[np.insert(words.indices.to_numpy(), offsets_of(sizes)[1:], len(spellings) - 1)]
+        trains = np.asarray(docs["trains"])
+        counts = np.bincount(tokens[np.repeat(trains, sizes + 1)], minlength=len(hashes))
+        columns = {
+            "ids": lists_of(docs["id"], [len(docs)]),
+            "rows": [pack(sizes + 1, trains)],
+            "tokens": [pack(tokens)],
+            "vocabulary": [pack(hashes.view(np.int64), counts)],
+            "n_tokens": [len(tokens)],
+            "train_tokens": [counts.sum()],
+        }
+        yield pa.record_batch(columns)
+
+
+def owners(shards: int) -> dict[str, Callable[..., np.ndarray]]:
+    """Which shard gets a record that starts with a word's hash, with the ids of a pair, or with one id."""
+
+    def by_hash(hashes: np.ndarray, *_) -> np.ndarray:
+        return ((hashes.view(np.uint64) >> 32) * shards >> 32).view(np.int64)
+
+    def by_pair(contexts: np.ndarray, words: np.ndarray, *_) -> np.ndarray:
+        return (mix(mix(contexts.view(np.uint64)) + words.view(np.uint64)) % shards).view(np.int64)
+
+    def by_id(ids: np.ndarray, *_) -> np.ndarray:
+        return ids % shards
+
+    return {"words": by_hash, "pairs": by_pair, "totals": by_id}
+
+
+def list_words(block: Shard) -> np.ndarray:
+    """A block's words are sorted by hash, so their owners' answers come back in the block's own order."""
+    return block.read("vocabulary", 2)
+
+
+def count_words(shard: Shard) -> dict:
+    blocks, hashes, counts = shard.received("words", 2)
+    hashes, word = np.unique(hashes, return_inverse=True)
+    counts = sums(word, counts, len(hashes))
+    order = np.argsort(-counts, stable=True)
+    return {
+        "shard": [shard.number],
+        "hashes": [pack(hashes[order])],
+        "counts": [pack(counts[order])],
+        "word_askers": [pack(blocks, np.argsort(order)[word])],
+        "n_distinct": [np.count_nonzero(counts)],
+    }
+
+
+def name_words(shards: int, shard: Shard) -> list[np.ndarray]:
+    """A word's id says where it lives: in shard ``id % shards``, at place ``id // shards``."""
+    blocks, word = shard.read("word_askers", 2)
+    return [blocks, word * shards + shard.number]
+
+
+def pairs_of(block: Shard, words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The context and the word of each distinct pair of a block, and each token's pair."""
+    (tokens,) = block.read("tokens", 1)
+    pairs, pair = np.unique(np.roll(tokens, 1) * words + tokens, return_inverse=True)
+    return *np.divmod(pairs, words), pair
+
+
+def list_pairs(block: Shard) -> list[np.ndarray]:
+    (*_, ids), (lengths, trains) = block.received("ids_of_words", 2), block.read("rows", 2)
+    context, word, pair = pairs_of(block, len(ids))
+    counts = np.bincount(pair[np.repeat(trains > 0, lengths)], minlength=len(word))
+    return [ids[context], ids[word], counts]
+
+
+def count_pairs(shard: Shard) -> dict:
+    """An asker's pair is noted as 0 if training never saw it, 1 if once, and else as 2 plus its repeat."""
+    blocks, *ends, counts = shard.received("pairs", 3)
+    ids, (context, word) = _numbered(*ends)
+    pairs, pair = np.unique(context * len(ids) + word, return_inverse=True)
+    (context, word), customers = np.divmod(pairs, len(ids)), sums(pair, counts, len(pairs))
+    starts, finishes = (np.bincount(side[customers > 0], minlength=len(ids)) for side in (context, word))
+    trained, repeated = starts + finishes > 0, customers > 1
+    repeaters, sides = _numbered(context[repeated], word[repeated])
+    return {
+        "shard": [shard.number],
+        "members": [pack(ids[trained], starts[trained], finishes[trained])],
+        "repeaters": [pack(ids[repeaters])],
+        "repeats": [pack(*sides, customers[repeated])],
+        "pair_askers": [pack(blocks, np.where(repeated, 1 + np.cumsum(repeated), customers)[pair])],
+        "n_distinct": [np.count_nonzero(customers)],
+    }
+
+
+def sums(groups: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
+    return np.bincount(groups, values, size).astype(np.int64)
+
+
+def _numbered(contexts: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values of both in order, and two lines of places among them. Only the distinct are sorted."""
+    encoded = pa.array(np.concatenate([contexts, words])).dictionary_encode()
+    distinct, places = np.unique(encoded.dictionary.to_numpy(), return_inverse=True)
+    return distinct, places[encoded.indices.to_numpy()].reshape(2, -1)
