@@ -65,11 +65,11 @@ class Features:
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             counts = np.zeros(self.buckets, np.int64)
             for batch in batches:
-                for texts in text_slices(batch[0], SLICE_BYTES, SLICE_ROWS):
+                for texts in text_slices(batch["text"], SLICE_BYTES, SLICE_ROWS):
                     counts += np.bincount(self.of(texts)[1], minlength=self.buckets)
             yield pa.record_batch({"bucket": np.flatnonzero(counts), "count": counts[counts > 0]})
 
-        partial_counts = docs.select(readable(text)).mapInArrow(count, "bucket long, count long")
+        partial_counts = docs.select(readable(text).alias("text")).mapInArrow(count, "bucket long, count long")
         buckets, totals = partial_counts.groupBy("bucket").sum("count").toArrow().columns
         counts = np.zeros(self.buckets, np.int64)
         counts[buckets.to_numpy()] = totals.to_numpy()
