@@ -119,6 +119,12 @@ def offsets_of(lengths: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
 
+def ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """So many consecutive numbers from each start, end to end."""
+    offsets = offsets_of(counts)
+    return np.repeat(starts - offsets[:-1], counts) + np.arange(offsets[-1])
+
+
 def run_starts(*columns: np.ndarray) -> np.ndarray:
     """For sorted rows, whether each differs from the one before it."""
     differs = np.zeros(len(columns[0]), bool)
@@ -133,3 +139,22 @@ def tally(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     values = np.sort(values)
     starts = np.flatnonzero(run_starts(values))
     return values[starts], np.diff(starts, append=len(values))
+
+
+def distinct_places(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ones of some non-negative integers in order, and each value's place among them.
+
+    Where a position fits in below each value, a plain sort does this several times faster than ``unique``.
+    """
+    shift = len(values).bit_length()
+    if int(values.max(initial=0)) >> (63 - shift):
+        return np.unique(values, return_inverse=True)
+    ordered = values << shift
+    ordered |= np.arange(len(values))
+    ordered.sort()
+    positions = ordered & ((1 << shift) - 1)
+    ordered >>= shift
+    starts, places = run_starts(ordered), np.empty_like(values)
+    places[positions] = np.cumsum(starts)
+    places -= 1
+    return ordered.compress(starts), places

@@ -19,14 +19,15 @@ def pack(*columns: np.ndarray) -> bytes:
         values = np.ascontiguousarray(column, np.int64).view(np.uint64)
         width = (int(values.max(initial=1)).bit_length() + 7) // 8
         planes.append(values.view(np.uint8).reshape(-1, 8).T[:width])
-    return bytes([len(planes), *map(len, planes)]) + zstandard.compress(np.concatenate(planes).ravel(), level=1)
+    stacked = np.concatenate(planes, out=np.empty((sum(map(len, planes)), len(columns[0])), np.uint8))
+    return bytes([len(planes), *map(len, planes)]) + zstandard.compress(stacked.ravel(), level=1)
 
 
 def columns_in(parcel: bytes) -> int:
     return parcel[0]
 
 
-def unpack(parcels: Iterable[bytes], columns: int) -> np.ndarray:
+def unpack(parcels: Iterable[bytes], columns: int, by_first_number: bool = False) -> np.ndarray:
     """The columns of several packed values end to end, as the lines of one matrix."""
     opened = []
     for parcel in parcels:
@@ -34,6 +35,8 @@ def unpack(parcels: Iterable[bytes], columns: int) -> np.ndarray:
         edges = offsets_of(list(parcel[1:header]))
         planes = np.frombuffer(zstandard.decompress(parcel[header:]), np.uint8)
         opened.append((edges.tolist(), planes.reshape(edges[-1], -1)))
+    if by_first_number:
+        opened.sort(key=lambda parcel: int.from_bytes(parcel[1][: parcel[0][1], 0].tobytes(), "little"))
     starts = offsets_of([planes.shape[1] for _, planes in opened]).tolist()
     matrix = np.zeros((columns, starts[-1], 8), np.uint8)
     for start, end, (edges, planes) in zip(starts, starts[1:], opened, strict=False):

@@ -35,17 +35,16 @@ class Shard:
 
     def received(self, name: str, columns: int) -> np.ndarray:
         """The sender and the columns of what was sent under a name, by sender and then in the order of sending."""
-        records = self.read(name, 1 + columns)
-        order = stable_order(records[0])
-        for line in records:
-            line[:] = line[order]
-        return records
+        records = unpack(self.rows[name].drop_null().to_pylist(), 1 + columns, by_first_number=True)
+        in_order = (records[0, 1:] >= records[0, :-1]).all()
+        return records if in_order else records.take(stable_order(records[0]), axis=1)
 
     def answers(self, name: str, columns: int, asked: np.ndarray) -> np.ndarray:
         """The values of one answer for each of the shards ``asked``, in the order of asking."""
-        places = np.empty_like(asked)
-        places[stable_order(asked)] = np.arange(len(asked))
-        return self.received(name, 1 + columns)[2:].take(places, axis=1)
+        values, order = self.received(name, 1 + columns)[2:], stable_order(asked)
+        for line in values:
+            line[order] = line.copy()
+        return values
 
 
 @dataclass(frozen=True)
@@ -73,7 +72,7 @@ class Router:
 
         def signed(shard: Shard) -> list[np.ndarray]:
             columns = function(shard)
-            return [np.full(len(columns[0]), shard.number), *columns]
+            return [np.broadcast_to(shard.number, len(columns[0])), *columns]
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield from (self.parcels(name, records) for records in _buffered(map(signed, _shards(batches))))

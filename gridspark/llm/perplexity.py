@@ -120,16 +120,17 @@ class Predictor:
     def score_block(self, block: Shard) -> dict:
         contexts, root, samples = self.contexts, self.root, len(self.root_totals)
         ids, seen, *seats = block.received("word_counts", 3 + 3 * samples)[2:]
-        context, word, pair = word_pairs.pairs_of(block, len(ids))
+        context, word, pair = word_pairs.pairs_of(block)
         owners = word_pairs.owners(self.shards)["pairs"](ids[context], ids[word])
         customers, summed_tables = block.answers("pair_counts", 2, owners)
 
-        mass = samples * customers - contexts.discount * summed_tables
-        for at, (all_customers, all_tables) in enumerate(self.root_totals):
-            own_tables, root_customers, root_tables = seats[3 * at : 3 * at + 3]
-            base = (root.strength + root.discount * all_tables) / (self.distinct + 1)
-            parent = (root_customers - root.discount * root_tables + base) / (root.strength + all_customers)
-            mass += (contexts.strength + contexts.discount * own_tables)[context] * parent[word]
+        own_tables, root_customers, root_tables = (np.column_stack(seats[kind::3]) for kind in range(3))
+        all_customers, all_tables = np.array(self.root_totals).T
+        base = (root.strength + root.discount * all_tables) / (self.distinct + 1)
+        parents = (root_customers - root.discount * root_tables + base) / (root.strength + all_customers)
+        backoffs = contexts.strength + contexts.discount * own_tables
+        mass = np.einsum("ij,ij->i", backoffs.take(context, axis=0), parents.take(word, axis=0))
+        mass += samples * customers - contexts.discount * summed_tables
         # A word's restaurant has a customer for each time that the word was seen.
         log_probability = np.log10(mass / (samples * (contexts.strength + seen))[context])
         log_frequency = np.log10((seen + 1) / (self.train_tokens + self.distinct + 1))

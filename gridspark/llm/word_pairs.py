@@ -13,7 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from gridspark.llm.batches import lists_of, offsets_of, regrouped, spaced_words
+from gridspark.llm.batches import distinct_places, lists_of, offsets_of, regrouped, spaced_words, tally
 from gridspark.llm.packing import pack
 from gridspark.llm.parcels import Shard
 from gridspark.llm.words import mix
@@ -87,16 +87,15 @@ def name_words(shards: int, shard: Shard) -> list[np.ndarray]:
     return [blocks, word * shards + shard.number]
 
 
-def pairs_of(block: Shard, words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def pairs_of(block: Shard) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The context and the word of each distinct pair of a block, and each token's pair."""
     (tokens,) = block.read("tokens", 1)
-    pairs, pair = np.unique(np.roll(tokens, 1) * words + tokens, return_inverse=True)
-    return *np.divmod(pairs, words), pair
+    return _distinct_pairs(np.roll(tokens, 1), tokens)
 
 
 def list_pairs(block: Shard) -> list[np.ndarray]:
     (*_, ids), (lengths, trains) = block.received("ids_of_words", 2), block.read("rows", 2)
-    context, word, pair = pairs_of(block, len(ids))
+    context, word, pair = pairs_of(block)
     counts = np.bincount(pair[np.repeat(trains > 0, lengths)], minlength=len(word))
     return [ids[context], ids[word], counts]
 
@@ -104,16 +103,16 @@ def list_pairs(block: Shard) -> list[np.ndarray]:
 def count_pairs(shard: Shard) -> dict:
     """An asker's pair is noted as 0 if training never saw it, 1 if once, and else as 2 plus its repeat."""
     blocks, *ends, counts = shard.received("pairs", 3)
-    ids, (context, word) = _numbered(*ends)
-    pairs, pair = np.unique(context * len(ids) + word, return_inverse=True)
-    (context, word), customers = np.divmod(pairs, len(ids)), sums(pair, counts, len(pairs))
-    starts, finishes = (np.bincount(side[customers > 0], minlength=len(ids)) for side in (context, word))
-    trained, repeated = starts + finishes > 0, customers > 1
+    context, word, pair = _distinct_pairs(*ends)
+    customers = sums(pair, counts, len(word))
+    (starters, starts), (finishers, finishes) = (tally(side.compress(customers)) for side in (context, word))
+    members, (starter, finisher) = _numbered(starters, finishers)
+    repeated = customers > 1
     repeaters, sides = _numbered(context[repeated], word[repeated])
     return {
         "shard": [shard.number],
-        "members": [pack(ids[trained], starts[trained], finishes[trained])],
-        "repeaters": [pack(ids[repeaters])],
+        "members": [pack(members, sums(starter, starts, len(members)), sums(finisher, finishes, len(members)))],
+        "repeaters": [pack(repeaters)],
         "repeats": [pack(*sides, customers[repeated])],
         "pair_askers": [pack(blocks, np.where(repeated, 1 + np.cumsum(repeated), customers)[pair])],
         "n_distinct": [np.count_nonzero(customers)],
@@ -124,8 +123,18 @@ def sums(groups: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
     return np.bincount(groups, values, size).astype(np.int64)
 
 
-def _numbered(contexts: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct values of both in order, and two lines of places among them. Only the distinct are sorted."""
-    encoded = pa.array(np.concatenate([contexts, words])).dictionary_encode()
-    distinct, places = np.unique(encoded.dictionary.to_numpy(), return_inverse=True)
-    return distinct, places[encoded.indices.to_numpy()].reshape(2, -1)
+def _numbered(contexts: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The distinct values of both in order, and the places of each among them."""
+    distinct, places = distinct_places(np.concatenate([contexts, words]))
+    return distinct, np.split(places, [len(contexts)])
+
+
+def _distinct_pairs(contexts: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    shift = int(words.max(initial=0)).bit_length()
+    if int(contexts.max(initial=0)) >> (63 - shift):
+        # Two ids of a vocabulary of billions do not fit into one number, but their places do.
+        ids, places = _numbered(contexts, words)
+        context, word, pair = _distinct_pairs(*places)
+        return ids[context], ids[word], pair
+    pairs, pair = distinct_places(contexts << shift | words)
+    return pairs >> shift, pairs & ((1 << shift) - 1), pair

@@ -16,9 +16,12 @@ INVERSE_BASE = pow(BASE, -1, 1 << 64)
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Spread the bits of unsigned 64-bit values (the SplitMix64 finaliser)."""
-    values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
-    values = (values ^ (values >> 27)) * np.uint64(0x94D049BB133111EB)
-    return values ^ (values >> 31)
+    shifted = values >> 30
+    values = values ^ shifted
+    for factor, shift in (0xBF58476D1CE4E5B9, 27), (0x94D049BB133111EB, 31):
+        values *= np.uint64(factor)
+        values ^= np.right_shift(values, shift, out=shifted)
+    return values
 
 
 def code_points(texts: pa.Array) -> np.ndarray:
@@ -62,8 +65,8 @@ class Words:
         row = np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(start, offsets)))
 
         prefix_sums = np.zeros(len(codes) + 1, np.uint64)
-        np.cumsum(code_points(pc.utf8_lower(texts)) * _powers(BASE, len(codes)), out=prefix_sums[1:])
-        return cls(codes, offsets, row, start, end, prefix_sums, _powers(INVERSE_BASE, len(codes))[start])
+        np.cumsum(code_points(pc.utf8_lower(texts)) * powers(BASE, len(codes)), out=prefix_sums[1:])
+        return cls(codes, offsets, row, start, end, prefix_sums, powers(INVERSE_BASE, len(codes))[start])
 
     def hashes(self, prefix: int | None = None) -> np.ndarray:
         """A 64-bit hash of each word in lower case, or of its first ``prefix`` characters."""
@@ -72,5 +75,5 @@ class Words:
         return mix(polynomial + np.uint64(prefix or 0))
 
 
-def _powers(base: int, count: int) -> np.ndarray:
+def powers(base: int, count: int) -> np.ndarray:
     return np.cumprod(np.full(count, base, np.uint64))
