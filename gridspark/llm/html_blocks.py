@@ -1,90 +1,122 @@
-"""A page as the sequence of its leaf blocks of text, each with the path of elements that holds it."""
+"""A page as a tree of elements and the sequence of its leaves of visible text.
+
+A leaf is a block's text, or the part of it inside or between inline elements that have a name of their
+own. Nothing here judges what belongs to the article.
+"""
 
 import re
-import zlib
-from collections import Counter
+from collections import defaultdict
+from dataclasses import dataclass
 from html.parser import HTMLParser
 from typing import NamedTuple
 
-PATH_BITS = 256
-# What a block's markup says about it. A doubtful wrapper can still hold the article; furniture cannot.
-UNMARKED, ARTICLE, DOUBTFUL, FURNITURE = ZONES = range(4)
-
-# Elements by how HTML treats them.
-INLINE = set(
-    """a abbr b bdi bdo big cite code data del dfn em font i img ins kbd mark nobr picture q rp rt ruby s
-    samp small source span strike strong sub sup time tt u var wbr""".split()
+# Elements and attributes by how HTML treats them.
+CONTROLS = set("button label select textarea ins".split())
+INLINE = CONTROLS | set(
+    """a abbr b bdi bdo big cite code data del dfn em font i kbd mark nobr picture q rp rt ruby s
+    samp small span strike strong sub sup time tt u var""".split()
 )
+INLINE_VOID = set("img source wbr".split())
 VOID = set("area base br col embed hr input link meta param track".split())
 INVISIBLE = set("script style title template noscript svg iframe object canvas audio video".split())
 CLOSED_BY_NEXT = set("li dt dd td th tr option".split())
-# Elements, roles and words of classes and ids that name a part of a page.
-ARTICLE_ELEMENTS = set("article main".split())
-ARTICLE_WORDS = set("article articlebody content entry main post story".split())
-FURNITURE_ELEMENTS = set("nav header footer aside menu dialog button select textarea label".split())
-FURNITURE_WORDS = set("comment comments replies related complementary contentinfo".split())
-DOUBTFUL_WORDS = set(
-    """ad ads advert advertisement sponsor sponsored promo banner nav navbar navigation menu breadcrumb
-    breadcrumbs pagination header masthead footer copyright sidebar widget cookie cookies consent notice
-    alert popup modal newsletter subscribe signup search share social""".split()
-)
-WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+NAMING = set("class id role itemprop".split())
 CUT_OFF_MARKUP = re.compile("<[A-Za-z/!?]")
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
-class Block(NamedTuple):
-    """``path`` has a bit for the hash of every tag and class word above the text."""
+@dataclass(slots=True)
+class Element:
+    """``names`` has its classes, id and role. It holds the leaves from ``first`` up to ``end``."""
+
+    tag: str
+    names: str
+    parent: int
+    first: int
+    end: int = 0
+
+
+class Leaf(NamedTuple):
+    """A leaf that is not ``spaced`` touches the one before it, and one that ``continues`` is in its block."""
 
     text: str
-    path: int
-    zone: int
+    holder: int
     link_share: float
+    spaced: bool
+    continues: bool
+
+
+class Page(NamedTuple):
+    """The first element stands for the whole page and is its own parent."""
+
+    elements: list[Element]
+    leaves: list[Leaf]
+
+    def text(self, chosen) -> str:
+        """The chosen leaves, with one space wherever the page has white space or a new block between them."""
+        parts, spaced = [], False
+        for leaf, keep in zip(self.leaves, chosen, strict=True):
+            spaced |= leaf.spaced
+            if keep:
+                parts.append(" " * (spaced and bool(parts)) + leaf.text)
+                spaced = False
+        return "".join(parts)
+
 
+class _Open(NamedTuple):
+    """An open tag. ``block`` is where the innermost one that is not inline stands on the stack."""
 
-class Element(NamedTuple):
     tag: str
-    path: int
-    zone: int
+    element: int
+    block: int
     visible: bool
+    linked: bool
 
 
-class BlockParser(HTMLParser):
-    """Collects ``blocks``. It closes what browsers close and ignores end tags that open nothing."""
+class _Parser(HTMLParser):
+    """It closes what browsers close and ignores end tags that open nothing."""
 
     def __init__(self):
         super().__init__()
-        self.blocks: list[Block] = []
-        self._stack, self._open = [Element("", 0, UNMARKED, True)], Counter()
-        self._pieces, self._link_chars, self._in_link = [], 0, False
+        self.page = Page([Element("", "", 0, 0)], [])
+        self._stack, self._places = [_Open("", 0, 0, True, False)], defaultdict(list)
+        self._pieces, self._link_chars, self._spaced, self._continues = [], 0, True, False
 
     def handle_starttag(self, tag, attrs):
-        if tag in INLINE:
-            self._in_link |= tag == "a" and any(name == "href" for name, _ in attrs)
+        if tag in INLINE_VOID:
             return
-        self._end_block()
-        if tag in VOID:
-            return
-        if self._stack[-1].tag == "p" and tag not in INVISIBLE:
-            self.handle_endtag("p")
-        if self._stack[-1].tag == tag and tag in CLOSED_BY_NEXT:
-            self.handle_endtag(tag)
-        self._stack.append(_element(tag, {name: value or "" for name, value in attrs}, self._stack[-1]))
-        self._open[tag] += 1
+        if not (inline := tag in INLINE):
+            self._end_block()
+            if tag in VOID:
+                return
+            outer = self._stack[self._stack[-1].block]
+            if outer.tag == "p" and tag not in INVISIBLE or outer.tag == tag and tag in CLOSED_BY_NEXT:
+                self._close_from(outer.block)
+        _, element, block, visible, linked = self._stack[-1]
+        names = ""
+        for name, value in attrs:
+            if name in NAMING and value:
+                names += f" {value}"
+            elif name == "hidden" or name == "style" and HIDING_STYLE.search(value or ""):
+                visible = False
+            linked |= name == "href"
+        if names or not inline or tag in CONTROLS:
+            self._end_leaf()
+            self.page.elements.append(Element(tag, names, element, len(self.page.leaves)))
+            element = len(self.page.elements) - 1
+        self._places[tag].append(place := len(self._stack))
+        self._stack.append(_Open(tag, element, block if inline else place, visible and tag not in INVISIBLE, linked))
 
     def handle_endtag(self, tag):
-        if tag in INLINE:
-            self._in_link &= tag != "a"
-            return
-        self._end_block()
-        still_open = self._open[tag]
-        while still_open and self._open[tag] == still_open:
-            self._open[self._stack.pop().tag] -= 1
+        if not (inline := tag in INLINE or tag in INLINE_VOID):
+            self._end_block()
+        if (places := self._places.get(tag)) and (not inline or places[-1] > self._stack[-1].block):
+            self._close_from(places[-1])
 
     def handle_data(self, data):
         if self._stack[-1].visible:
             self._pieces.append(data)
-            self._link_chars += len(data) * self._in_link
+            self._link_chars += len(data) * self._stack[-1].linked
 
     def parse_marked_section(self, i, report=1):
         """Browsers read ``<![`` as a comment, where some versions of the base class raise."""
@@ -94,45 +126,35 @@ class BlockParser(HTMLParser):
         if not CUT_OFF_MARKUP.match(self.rawdata):
             super().close()
         self._end_block()
+        self._close_from(1)
+        self.page.elements[0].end = len(self.page.leaves)
+
+    def _close_from(self, place: int):
+        while len(self._stack) > place:
+            if (element := self._stack[-1].element) != self._stack[-2].element:
+                self._end_leaf()
+                self.page.elements[element].end = len(self.page.leaves)
+            self._places[self._stack.pop().tag].pop()
 
     def _end_block(self):
+        self._end_leaf()
+        self._spaced, self._continues = True, False
+
+    def _end_leaf(self):
         if not self._pieces:
             return
-        raw, holder = "".join(self._pieces), self._stack[-1]
+        raw = "".join(self._pieces)
+        self._spaced |= raw[:1].isspace()
         if text := " ".join(raw.split()):
-            path = holder.path | _bit(f"leaf {holder.tag}")
-            self.blocks.append(Block(text, path, holder.zone, self._link_chars / len(raw)))
+            holder, link_share = self._stack[-1].element, self._link_chars / len(raw)
+            self.page.leaves.append(Leaf(text, holder, link_share, self._spaced, self._continues))
+            self._spaced, self._continues = raw[-1].isspace(), True
         self._pieces, self._link_chars = [], 0
 
 
-def leaf_blocks(html: str) -> list[Block]:
-    """The visible blocks in page order, with references decoded and white space made single spaces."""
-    parser = BlockParser()
+def parse_page(html: str) -> Page:
+    """References are decoded, and white space inside a leaf becomes single spaces."""
+    parser = _Parser()
     parser.feed(html)
     parser.close()
-    return parser.blocks
-
-
-def _bit(mark: str) -> int:
-    return 1 << zlib.crc32(mark.encode()) % PATH_BITS
-
-
-def _element(tag: str, attributes: dict[str, str], parent: Element) -> Element:
-    path, visible, words = parent.path | _bit(tag), parent.visible and tag not in INVISIBLE, set()
-    if attributes and tag not in ("html", "body"):
-        names = " ".join(attributes.get(name, "") for name in ("class", "id", "role", "itemprop"))
-        words = {word.lower() for word in WORD.findall(names)}
-        visible &= "hidden" not in attributes and not HIDING_STYLE.search(attributes.get("style", ""))
-    for word in words:
-        path |= _bit(f"class {word}")
-    return Element(tag, path, _zone(tag, words, parent.zone), visible)
-
-
-def _zone(tag: str, words: set[str], outer: int) -> int:
-    if outer == FURNITURE or tag in FURNITURE_ELEMENTS or words & FURNITURE_WORDS:
-        return FURNITURE
-    if tag in ARTICLE_ELEMENTS:
-        return ARTICLE
-    if tag == "form" or words & DOUBTFUL_WORDS:
-        return DOUBTFUL
-    return ARTICLE if outer == UNMARKED and words & ARTICLE_WORDS else outer
+    return parser.page

@@ -27,8 +27,10 @@ def logits(parameters: Parameters, features: np.ndarray, lengths: np.ndarray) ->
     return _layers(parameters, features, lengths, tapes=None) @ parameters["read_out"]
 
 
-def gradient(parameters: Parameters, features: np.ndarray, lengths: np.ndarray, labels: np.ndarray) -> Parameters:
-    """The slope of the mean cross-entropy, by backpropagation through time."""
+def gradient(
+    parameters: Parameters, features: np.ndarray, lengths: np.ndarray, labels: np.ndarray
+) -> tuple[Parameters, np.ndarray]:
+    """The slope of the mean cross-entropy at the parameters and at the features, by backpropagation through time."""
     tapes = {direction: [] for direction in DIRECTIONS}
     layers = _layers(parameters, features, lengths, tapes)
     error = (sigmoid(layers @ parameters["read_out"]) - labels) / len(labels)
@@ -40,7 +42,8 @@ def gradient(parameters: Parameters, features: np.ndarray, lengths: np.ndarray,
         slopes[f"{direction}_input"], slopes[f"{direction}_state"] = projected.T @ d_gates, states.T @ d_gates
         slopes[f"{direction}_bias"] = d_gates.sum(axis=0)
         d_projected = d_projected + d_gates @ parameters[f"{direction}_input"].T
-    return slopes | {"projection": features.T @ (d_projected * (1 - projected**2))}
+    d_drive = d_projected * (1 - projected**2)
+    return slopes | {"projection": features.T @ d_drive}, d_drive @ parameters["projection"].T
 
 
 def _layers(parameters: Parameters, features: np.ndarray, lengths: np.ndarray, tapes: dict | None) -> np.ndarray:

@@ -1,12 +1,15 @@
-"""The main text of web pages, chosen block by block by a bidirectional LSTM.
+"""The main text of web pages, chosen leaf by leaf by a bidirectional LSTM.
 
-The network reads a page's leaf blocks in both directions, each as its hashed tag path, its hashed
-words and a few measures, so every decision sees the whole page (Leonhardt, Anand and Khosla, 2020).
-It needs no hand labels. Pages whose markup names their article label themselves, and their prose is
-also set in other layouts, some without any telling markup, where only context gives the answer.
+The network reads a page's leaves in both directions, each as its tag path, its hashed words and a few
+measures, so every decision sees the whole page (Leonhardt, Anand and Khosla, 2020). It needs no hand
+labels and follows no rule: it learns from the corpus's own prose, set in thousands of made-up layouts.
 """
 
+from collections import Counter
+from collections.abc import Callable
+from dataclasses import dataclass
 from functools import partial
+from itertools import batched, chain, cycle
 from random import Random
 
 import numpy as np
@@ -16,17 +19,32 @@ from pyspark.sql import functions as F
 
 from gridspark.llm import lstm
 from gridspark.llm.batches import map_texts, offsets_of
-from gridspark.llm.html_blocks import ARTICLE, PATH_BITS, ZONES, Block, leaf_blocks
+from gridspark.llm.html_blocks import Page, parse_page
 from gridspark.llm.optimise import Parameters, adam
-from gridspark.llm.page_layouts import rearranged_page
+from gridspark.llm.page_layouts import made_up_page
 from gridspark.llm.sampling import labelled_sample
-from gridspark.llm.words import Words
+from gridspark.llm.tag_paths import Leaves, marks_of, names_of
 
-WORD_BUCKETS = 64
-PAGES_PER_STEP = 24
+PAGES_PER_STEP, PAGES_PER_TASK = 16, 256
+# A mark is learned if so many of the first made-up pages' elements have it, which no random class name does.
+MIN_MARK_USES, SURVEYED_PAGES = 2, 250
 SEED = 42
 # Stands in for prose when the sample has none, so that even an empty table gives a working model.
-FILLER = "Lorem ipsum dolor sit amet, consectetur adipiscing elit, sed do eiusmod tempor incididunt. " * 4
+FILLER = "Lorem ipsum dolor sit amet, consectetur adipiscing elit, sed do eiusmod tempor incididunt. " * 8
+
+
+@dataclass(frozen=True)
+class Labeller:
+    """The network, and the hashes of the tags and class words that it has vectors for."""
+
+    marks: np.ndarray
+    parameters: Parameters
+
+    def choose(self, pages: list[Page]) -> list[np.ndarray]:
+        """For each page, which of its leaves belong to the article."""
+        leaves = Leaves.of(pages, self.marks)
+        logits = lstm.logits(self.parameters, leaves.vectors(self.parameters)[0], leaves.lengths)
+        return np.split(logits > 0, offsets_of(leaves.lengths)[1:-1])
 
 
 def train(
@@ -36,66 +54,73 @@ def train(
     *,
     max_pages: int = 400,
     max_chars: int = 8_000_000,
-    rearranged_pages: int = 1000,
-    width: int = 16,
-    steps: int = 200,
-) -> Parameters:
-    """Fit on at most ``max_pages`` pages with ``max_chars`` characters, and on rearrangements of them."""
+) -> Labeller:
+    """``fit`` on the prose of at most ``max_pages`` pages with ``max_chars`` characters, or of none."""
     texts = pages.select(F.col(id_column).alias("id"), F.col(html).alias("text"))
     sample = labelled_sample(texts, texts.select("id", F.lit(0).alias("label")), max_pages, max_chars)
-    parsed = [leaf_blocks(page) for _, page in sorted(sample.select("draw", "text").collect())]
-    labelled = [(blocks, [block.zone == ARTICLE for block in blocks]) for blocks in parsed]
-    labelled = [(blocks, labels) for blocks, labels in labelled if any(labels)]
-
-    prose = [block.text for blocks in parsed for block in blocks if len(block.text) > 60] or [FILLER]
-    random = Random(SEED)
-    labelled += [rearranged_page(prose, random) for _ in range(rearranged_pages)]
-    examples = [(block_features(blocks), np.float32(labels)) for blocks, labels in labelled]
+    parsed = (parse_page(page) for _, page in sorted(sample.select("draw", "text").collect()))
 
-    def gradient(parameters: Parameters) -> Parameters:
-        features, labels = zip(*random.choices(examples, k=PAGES_PER_STEP), strict=True)
-        lengths = np.array([len(page) for page in labels])
-        return lstm.gradient(parameters, np.concatenate(features), lengths, np.concatenate(labels))
+    def in_tasks(function: Callable, seeds: range) -> list:
+        return pages.sparkSession.sparkContext.parallelize(seeds, len(seeds)).map(function).collect()
 
-    start = lstm.initial_parameters(examples[0][0].shape[1], width, np.random.default_rng(SEED))
-    return adam(start, gradient, steps, rate=0.02)
+    return fit([leaf.text for page in parsed for leaf in page.leaves if len(leaf.text) > 60], in_tasks)
 
 
-def extract(pages: DataFrame, model: Parameters, html: str = "html") -> DataFrame:
+def fit(
+    paragraphs: list[str],
+    apply: Callable = map,
+    *,
+    layouts: int = 3072,
+    width: int = 24,
+    steps: int = 1536,
+    seed: int = SEED,
+) -> Labeller:
+    """Learn from so many ``layouts``, filled with the paragraphs. They are made in lots through ``apply``."""
+    paragraphs = paragraphs or [FILLER[:end] for end in range(100, len(FILLER), 7)]
+    surveyed = (element for page, _ in _made_up(paragraphs, SURVEYED_PAGES, seed) for element in page.elements)
+    names = Counter(name for element in surveyed for name in names_of(element.tag, element.names))
+    uses = Counter(mark for name, count in names.items() for mark in marks_of(name) * min(count, MIN_MARK_USES))
+    marks = np.array(sorted(mark for mark, count in uses.items() if count >= MIN_MARK_USES))
+
+    lots = apply(partial(_batches, paragraphs, marks), range(seed, seed + max(layouts // PAGES_PER_TASK, 1)))
+    random = np.random.default_rng(seed)
+    batches = cycle(sorted(chain.from_iterable(lots), key=lambda _: random.random()))
+    leaves, _ = next(batches)
+    start = leaves.initial_parameters(len(marks), width, random)
+    start |= lstm.initial_parameters(leaves.vectors(start)[0].shape[1], width, random)
+    return Labeller(marks, adam(start, lambda parameters: gradient(parameters, *next(batches)), steps, rate=0.01))
+
+
+def gradient(parameters: Parameters, leaves: Leaves, labels: np.ndarray) -> Parameters:
+    """The slope of the mean cross-entropy, through the LSTM and on into the tag paths."""
+    vectors, values = leaves.vectors(parameters)
+    slopes, d_vectors = lstm.gradient(parameters, vectors, leaves.lengths, labels)
+    return slopes | leaves.gradient(parameters, values, d_vectors)
+
+
+def extract(pages: DataFrame, model: Labeller, html: str = "html") -> DataFrame:
     """Add the article's ``text`` and its ``n_chars``, replacing columns so named. Nothing is shuffled.
 
     The whole page is read, however long or badly nested, and its chosen blocks are joined by single
     spaces. A null or empty page, or one without an article, gives an empty text. Repeated rows get
-    the same.
+    the same, and an empty table gives no rows.
     """
     extracted = pages.withColumn("text", map_texts(html, partial(articles, model), "string", max_bytes=1 << 20))
     return extracted.withColumn("n_chars", F.length("text").cast("long"))
 
 
-def articles(model: Parameters, pages: pa.Array) -> pa.StringArray:
-    parsed = [leaf_blocks(page) for page in pages.to_pylist()]
-    lengths = np.array([len(blocks) for blocks in parsed])
-    features = block_features([block for blocks in parsed for block in blocks])
-    choices = np.split(lstm.logits(model, features, lengths) > 0, offsets_of(lengths)[1:-1])
-    texts = (
-        " ".join(block.text for block, chosen in zip(blocks, page, strict=True) if chosen)
-        for blocks, page in zip(parsed, choices, strict=True)
-    )
-    return pa.array(texts, pa.string())
-
-
-def block_features(blocks: list[Block]) -> np.ndarray:
-    """A row per block: tag path, word frequencies, zone, length, share of link text and a constant."""
-    paths = b"".join(block.path.to_bytes(PATH_BITS // 8) for block in blocks)
-    words = Words.of(pa.array([block.text for block in blocks], pa.string()))
-    cells = words.row * WORD_BUCKETS + (words.hashes() % WORD_BUCKETS).view(np.int64)
-    counts = np.bincount(cells, minlength=len(blocks) * WORD_BUCKETS).reshape(-1, WORD_BUCKETS)
-    sizes = counts.sum(axis=1, keepdims=True)
-    columns = [
-        np.unpackbits(np.frombuffer(paths, np.uint8)).reshape(-1, PATH_BITS) * np.float32(0.5),
-        counts / (sizes + 4),
-        2 * np.eye(len(ZONES))[[block.zone for block in blocks]],
-        np.log1p(sizes) / 2,
-        np.array([(2 * block.link_share, 1) for block in blocks]).reshape(-1, 2),
-    ]
-    return np.hstack(columns, dtype=np.float32)
+def articles(model: Labeller, pages: pa.Array) -> pa.StringArray:
+    parsed = [parse_page(page) for page in pages.to_pylist()]
+    return pa.array(map(Page.text, parsed, model.choose(parsed)), pa.string())
+
+
+def _made_up(paragraphs: list[str], count: int, seed: int) -> list[tuple[Page, list[bool]]]:
+    prose, random = [text.split() for text in paragraphs], Random(seed)
+    return [made_up_page(prose, random) for _ in range(count)]
+
+
+def _batches(paragraphs: list[str], marks: np.ndarray, seed: int) -> list[tuple[Leaves, np.ndarray]]:
+    """Pages of like length share a batch, because a step takes as long as its longest page."""
+    examples = sorted(_made_up(paragraphs, PAGES_PER_TASK, seed), key=lambda example: len(example[1]))
+    batches = (zip(*batch, strict=True) for batch in batched(examples, PAGES_PER_STEP))
+    return [(Leaves.of(pages, marks), np.concatenate(labels, dtype=np.float32)) for pages, labels in batches]

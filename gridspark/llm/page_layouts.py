@@ -1,52 +1,204 @@
-"""Training pages with known labels: a corpus's own prose, set in layouts that the corpus may lack."""
+"""Training pages whose labels are known by construction: a corpus's own prose, set in made-up layouts.
+
+No single sign gives the answer away. The words that name furniture also describe wrappers and articles,
+teasers and comments use the article's own markup, and some pages have no telling markup at all.
+"""
 
 from html import escape
 from random import Random
 
-from gridspark.llm.html_blocks import DOUBTFUL_WORDS, FURNITURE_WORDS, Block, BlockParser
-
-ARTICLE_WRAPPERS = ("article", "main", 'div class="post"', 'div id="content"', "div", "div", "section", "td")
-NAMED_FURNITURE = (
-    *("nav", "header", "footer", "aside", "form") * 6,
-    *(f'div class="{word}"' for word in sorted(DOUBTFUL_WORDS | FURNITURE_WORDS)),
-)
-PROSE_TAGS = ("p",) * 8 + ("h2", "h3", "li", "blockquote", "pre", "div", "td")
-
-
-def rearranged_page(prose: list[str], random: Random) -> tuple[list[Block], list[bool]]:
-    """The blocks of one made-up page, and for each whether it belongs to the article."""
-
-    def words(limit: int) -> str:
-        return escape(" ".join(random.choice(prose).split()[: random.randint(1, limit)]))
-
-    def wrapped(tag: str, inner: str) -> str:
-        # A meaningless class now and then teaches the network to ignore words that it does not know.
-        noise = f' itemprop="{"".join(random.choices("bcdfgkx", k=4))}"' * (random.random() < 0.4)
-        return f"<{tag}{noise}>{inner}</{tag.split()[0]}>"
-
-    def paragraphs(most: int) -> str:
-        links = [f' <a href="/">{words(3)}</a>', "", "", ""]
-        texts = (words(random.choice([6, 300, 300])) + random.choice(links) for _ in range(random.randint(1, most)))
-        return "".join(wrapped(random.choice(PROSE_TAGS), text) for text in texts)
-
-    def furniture() -> str:
-        item = random.choice(["li", "div", "span"])
-        links = "".join(wrapped(item, f'<a href="/">{words(4)}</a> ') for _ in range(random.randint(2, 7)))
-        if random.random() < 0.3:
-            return wrapped("div", random.choice([links, wrapped("ul", links), words(8)]))
-        return wrapped(random.choice(NAMED_FURNITURE), random.choice([links, words(30), paragraphs(4)]))
-
-    wrapper = random.choice(ARTICLE_WRAPPERS)
-    parts = [(random.choice(["<html><body>", "<html><body><div>", "<body>", ""]), False)]
-    parts += [(furniture(), False) for _ in range(random.randint(0, 3))]
-    parts += [(f"<{wrapper}>" + wrapped("h1", words(10)) * (random.random() < 0.7) + paragraphs(6), True)]
-    for _ in range(random.randint(0, 2)):
-        inset = wrapped(random.choice(NAMED_FURNITURE), random.choice([words(30), paragraphs(3)]))
-        parts += [(inset, False), (paragraphs(4) * (random.random() < 0.7), True)]
-    parts += [(f"</{wrapper.split()[0]}>", True), *((furniture(), False) for _ in range(random.randint(0, 3)))]
-
-    parser, labels = BlockParser(), []
-    for html, in_article in parts:
-        parser.feed(html)
-        labels += [in_article] * (len(parser.blocks) - len(labels))
-    return parser.blocks, labels
+from gridspark.llm.html_blocks import Page, parse_page
+
+# Words that sites use in their class names, by what they usually name.
+ARTICLE = "article content entry main post story text body prose blog".split()
+BARS = "nav navbar navigation menu header masthead banner topbar toolbar breadcrumb breadcrumbs search".split()
+FOOTERS = "footer copyright colophon contentinfo legal pagination pager".split()
+SIDES = "sidebar aside widget widgets complementary rail related recommended teaser trending popular".split()
+ADVERTS = "ad ads advert adverts advertisement advertising adsbygoogle sponsor sponsored promo promoted".split()
+NOTICES = "cookie cookies consent gdpr notice alert popup modal newsletter subscribe signup login paywall".split()
+EXTRAS = "share sharing social meta byline tags toc".split()
+COMMENTS = "comment comments reply replies respond responses discussion disqus thread feedback".split()
+FURNITURE = BARS + FOOTERS + SIDES + ADVERTS + NOTICES + EXTRAS + COMMENTS
+PLACES = "site page top bottom left right primary secondary global user js".split()
+BOXES = "area list box block wrap wrapper container inner section row col column layout grid item slot".split()
+STYLES = "lead intro highlight quote note caption title headline summary code math name".split()
+# How a class says something about an element instead of naming it.
+STATES = """has-{} with-{} no-{} without-{} show-{} hide-{} is-{} tag-{} category-{} topic-{} layout-{}
+    {}-open {}-closed {}-enabled {}-disabled {}-active {}-visible {}-free content-{}-wrap""".split()
+PHRASES = """Home|About us|Contact|Privacy policy|All rights reserved|© 2024|Advertisement|Buy now|Share this
+|Read more|Reply|Subscribe to our newsletter|We use cookies|Sign in|Next|Related articles""".split("|")
+# Stands before every piece of the article while a page is made, and is gone before the network reads it.
+IN_ARTICLE = ""
+
+
+def made_up_page(prose: list[list[str]], random: Random) -> tuple[Page, list[bool]]:
+    """One page from paragraphs given as words, and for each of its leaves whether it is part of the article."""
+    page = parse_page(_Layout(prose, random).page())
+    leaves = [leaf._replace(text=leaf.text.replace(IN_ARTICLE, "")) for leaf in page.leaves]
+    return page._replace(leaves=leaves), [IN_ARTICLE in leaf.text for leaf in page.leaves]
+
+
+class _Layout:
+    def __init__(self, prose: list[list[str]], random: Random):
+        self.prose, self.random, self.pick = prose, random, random.choice
+        self.semantic, self.clutter = self.pick([0, 0.5, 1]), self.pick([0, 0.25, 0.25, 0.5, 1, 1])
+        self.marked = self.pick(["article", "article", "main", "class", "class", None])
+
+    def page(self) -> str:
+        if self.chance(0.03):
+            bars = self.tag(self.pick(["nav", "div", "header"]), self.links(), self.name(BARS) * self.chance(0.4))
+            return self.wrapped(bars + self.some(1, lambda: self.tag("footer", self.words(8))))
+        column = self.maybe(1, self.inset) * self.chance(0.3) + self.article() + self.maybe(2, self.afterword)
+        if self.marked in ("article", "class") and self.chance(0.5):
+            column = self.tag("main", column) if self.chance(0.6) else self.tag("div", column, self.name(ARTICLE))
+        columns = [self.maybe(1, self.sidebar) * self.chance(0.6), self.wrapped(column), self.maybe(2, self.sidebar)]
+        if self.chance(0.15):
+            columns.insert(self.pick([0, 3]), self.links())
+            columns = [self.tag("table", self.tag("tr", "".join(self.tag("td", cell) for cell in columns if cell)))]
+        top = self.maybe(3, lambda: self.outer(BARS + ADVERTS + NOTICES, "nav header form dialog"))
+        bottom = self.maybe(2, lambda: self.outer(FOOTERS + ADVERTS + NOTICES, "footer footer nav form"))
+        body = self.wrapped(top + self.wrapped("".join(columns)) + bottom)
+        return self.tag("html", self.tag("body", body, self.states())) if self.chance(0.6) else body
+
+    def article(self) -> str:
+        title = self.tag(self.pick(["h1", "h1", "h1", "h2"]), self.own(12), self.own_name()) * self.chance(0.7)
+        if title and self.marked and self.chance(0.2):
+            title = self.tag("header", title + self.some(1, lambda: self.furniture(EXTRAS)), self.own_name("header"))
+        count = self.pick([0, 1, 1, 2, 2, 3, 4, 6, 40 if self.chance(0.2) else 9])
+        lead = self.own(self.pick([4, 300, 300])) if self.marked or not self.clutter else self.own(300, 15)
+        parts = [self.tag("p", lead) if self.chance(0.9) else f"<br>{lead}<br>"]
+        parts += [self.passage() for _ in range(count)] + [self.inset() for _ in range(self.pick([0, 0, 1, 2]))]
+        body = "".join(self.random.sample(parts, len(parts)))
+        body = title + (self.tag("div", body, self.name(ARTICLE)) if self.marked and self.chance(0.3) else body)
+        body += self.comments() * self.chance(0.2)
+        if self.marked == "class":
+            return self.tag(self.pick(["div", "div", "section"]), body, self.name(ARTICLE), self.states())
+        if self.marked:
+            return self.tag(self.marked, body, self.name(ARTICLE) * self.chance(0.4), self.states())
+        return self.tag(self.pick(["div", "section"]), body) if self.chance(0.7) else body
+
+    def passage(self) -> str:
+        def inline() -> str:
+            if self.chance(0.2):
+                return self.inline_advert()
+            return self.tag(self.pick(["a href=/", "a href=/", "span", "em", "ins"]), self.own(5), self.own_name())
+
+        def text() -> str:
+            pieces = [inline() for _ in range(self.pick([0, 0, 0, 1, 2]))]
+            pieces.append(self.own(self.pick([3, 12, 40, 300, 300])))
+            return " ".join(self.random.sample(pieces, len(pieces))) + f" {self.own(30)}" * self.chance(0.3)
+
+        def several(tag: str) -> str:
+            return "".join(self.tag(tag, text()) for _ in range(self.random.randint(1, 3)))
+
+        if self.chance(0.7):
+            tag = self.pick(["p"] * 8 + ["h2", "h3", "blockquote", "pre", "div", "figcaption"])
+            return self.tag(tag, text(), self.own_name()) if self.chance(0.93) else f"<br>{text()}<br>"
+        outer, inner = self.pick("ul li,ol li,table td,dl dd,section p,div p,div p,blockquote p".split(",")).split()
+        return self.tag(outer, several(inner) + self.some(1, self.passage) * (inner == "p"), self.own_name())
+
+    def inset(self) -> str:
+        if self.chance(0.3):
+            return f"<br>{self.inline_advert()}<br>"
+        return self.furniture(ADVERTS * 3 + SIDES + NOTICES + EXTRAS + BARS + FOOTERS, "aside form nav footer")
+
+    def inline_advert(self) -> str:
+        if self.chance(0.15):
+            return self.tag(self.pick(["button", "label", "select", "textarea"]), self.words(3))
+        return self.tag(self.pick(["span", "ins", "a href=/"]), self.words(self.pick([4, 60])), self.name(ADVERTS))
+
+    def afterword(self) -> str:
+        if self.marked in ("article", "class") and self.chance(0.25):
+            return self.comments([self.nonsense()])
+        return self.comments() if self.chance(0.5) else self.inset()
+
+    def comments(self, words: list[str] = COMMENTS) -> str:
+        def comment() -> str:
+            lines = self.tag("div", self.words(3)) * self.chance(0.5) + self.paragraphs(2) + self.some(1, self.link)
+            name = self.name(COMMENTS + ARTICLE) * self.chance(0.5)
+            return self.tag(self.pick(["div", "li", "article"]), lines, name)
+
+        inner = self.paragraphs(2) if self.chance(0.3) else comment() + self.some(2, comment)
+        return self.tag(self.pick(["div", "div", "section", "ol", "ul"]), inner, self.name(words))
+
+    def sidebar(self) -> str:
+        return self.outer(["sidebar"] * 4 + SIDES + ADVERTS, "aside aside nav")
+
+    def outer(self, words: list[str], tags: str) -> str:
+        """Furniture beside the article. It may lack a name if it is no prose, or if the article has one."""
+        if self.chance(0.75):
+            return self.furniture(words, tags)
+        short = self.links() if self.chance(0.7) else self.words(6)
+        inner = self.paragraphs(3) if self.marked and self.chance(0.5) else short
+        return self.tag(self.pick(["div", "div", "section"]), inner, self.name(BOXES + PLACES) * self.chance(0.4))
+
+    def furniture(self, words: list[str], tags: str = "") -> str:
+        def teaser() -> str:
+            inner = self.tag(self.pick(["h1", "h2", "h3", "h3"]), self.link()) * self.chance(0.6) + self.paragraphs(2)
+            return self.tag("article", inner) if self.chance(0.7) else self.tag("div", inner, self.name(ARTICLE))
+
+        def heading() -> str:
+            return self.tag(self.pick(["h1", "h2", "h3", "label", "button"]), self.words(5))
+
+        kinds = [self.links, self.links, teaser, heading, lambda: self.words(40), lambda: self.paragraphs(3)]
+        if tags and self.chance(self.semantic):
+            tag = self.pick(tags.split())
+            inner = self.some(1, kinds[-2]) + self.tag("label", self.words(4)) if tag == "form" else self.pick(kinds)()
+            return self.tag(tag, inner + self.some(1, heading), self.name(words) * self.chance(0.3))
+        inner = self.pick(kinds)() + self.some(1, self.pick(kinds))
+        tag = self.pick(["div"] * 4 + (["section", "ul"] if "<" in inner else ["p"]))
+        return self.tag(tag, inner, self.name(words))
+
+    def wrapped(self, inner: str) -> str:
+        for _ in range(self.pick([0, 0, 0, 1, 1, 2])):
+            tag = self.pick(["div"] * 5 + ["section", "form", "form", "form"])
+            inner = self.tag(tag, inner, self.name(BOXES + PLACES) * self.chance(0.6), self.states())
+        return inner
+
+    def links(self) -> str:
+        item, gap = self.pick(["li", "li", "div", "", ""]), self.pick([" ", " | ", "<br>"])
+        links = [self.link() for _ in range(self.random.randint(2, 6))]
+        return self.tag("ul", "".join(self.tag(item, link) for link in links)) if item else gap.join(links)
+
+    def link(self) -> str:
+        return self.tag("a href=/", self.words(self.pick([1, 3, 9])))
+
+    def paragraphs(self, most: int) -> str:
+        return "".join(self.tag("p", self.words(self.pick([20, 300]))) for _ in range(self.random.randint(1, most)))
+
+    def words(self, most: int, least: int = 1) -> str:
+        if most < 10 and self.chance(0.3):
+            return self.pick(PHRASES)
+        return escape(" ".join(self.pick(self.prose)[-self.random.randint(least, most) :]).replace(IN_ARTICLE, ""))
+
+    def own(self, most: int, least: int = 1) -> str:
+        return IN_ARTICLE + self.words(most, least)
+
+    def own_name(self, *words: str) -> str:
+        return f"{self.pick(ARTICLE + [''] * 9)}-{self.pick(words or STYLES + BOXES)}" * self.chance(0.3)
+
+    def name(self, words: list[str]) -> str:
+        before, after = (self.pick([*others, *[self.nonsense()] * 9]) for others in (PLACES + ARTICLE, BOXES + ARTICLE))
+        return "-".join(filter(None, [before * self.chance(0.25), self.pick(words), after * self.chance(0.3)]))
+
+    def states(self) -> str:
+        def state() -> str:
+            return " " + self.pick(STATES).format(self.name(["sidebar", "comments"] * 10 + FURNITURE))
+
+        return self.some(2, state) * self.chance(0.6)
+
+    def nonsense(self) -> str:
+        return "".join(self.random.choices("bcdfgkmqxz", k=7))
+
+    def tag(self, opening: str, inner: str, *names: str) -> str:
+        classes = " ".join(filter(None, names)) or self.chance(0.1) and self.nonsense()
+        return f"<{opening}{f' class={classes!r}' if classes else ''}>{inner}</{opening.split()[0]}>"
+
+    def some(self, most: int, make) -> str:
+        return "".join(make() for _ in range(self.random.randint(0, most)))
+
+    def maybe(self, most: int, make) -> str:
+        return self.some(most, make) if self.chance(self.clutter) else ""
+
+    def chance(self, share: float) -> bool:
+        return self.random.random() < share

@@ -6,12 +6,14 @@ import pyarrow as pa
 import pytest
 
 from gridspark.llm import lstm, main_text, queries
-from gridspark.llm.html_blocks import leaf_blocks
+from gridspark.llm.html_blocks import parse_page
+from gridspark.llm.tag_paths import Leaves, marks_of, names_of
+from tests.llm.site_layouts import LINKS, MISLEADING, SURROUNDINGS, UNSEEN
 from tests.llm.support import by_id, frame, prose, records, sample_table
 
 PAGES = "page_id long, html string"
 FIRST, SECOND, OTHER = prose(1, 60), prose(2, 45), prose(3, 50)
-LINKS = '<a href="/a">Home</a> <a href="/b">News</a> <a href="/c">About us</a>'
+TEXTS = {"a": FIRST, "b": SECOND, "title": prose(4, 6), "other": OTHER}
 
 
 @pytest.fixture(scope="module")
@@ -27,22 +29,62 @@ def model(spark):
         ("a <![odd]> b <![ c>d &amp", ["a b d &"]),
         ('<div title="a>b">1 < 2</div></span></div><p hidden>no<p>yes', ["1 < 2", "yes"]),
         ('<div style="display: none"><p>no</div><ul><li>a<li>b</ul><p>cut off <a hre', ["a", "b", "cut off"]),
+        ('<p>a<span class="x"><span>b</span>c</span><i hidden>no</i>d<img/>e', ["a", "bc", "de"]),
     ],
 )
 def test_leaf_blocks(page, blocks):
-    assert [block.text for block in leaf_blocks(page)] == blocks
+    assert [leaf.text for leaf in parse_page(page).leaves] == blocks
 
 
-def test_backpropagation_matches_finite_differences():
+def test_leaves_of_one_block_are_joined_as_the_page_joins_them():
+    page = parse_page('<p>un<b class="x">bro</b>ken <i id="y">and</i> <i id="z">so</i>.</p><p>on</p>')
+    assert page.text([True] * 7) == "unbroken and so. on"
+    assert page.text([False, True, True, False, False, True, False]) == "broken ."
+
+
+def logits_by_hand(model, page):
+    """One element, one leaf and one step at a time."""
+    weights, measured, elements = model.parameters, Leaves.of([page], model.marks), []
+    known, nothing = dict(zip(model.marks.tolist(), weights["marks"])), np.zeros(len(weights["names"]))
+    for element, measures in zip(page.elements, measured.element_measures):
+        names = [sum(known.get(m, nothing) for m in marks_of(name)) for name in names_of(element.tag, element.names)]
+        own = np.maximum(np.maximum(names, 0).sum(axis=0) @ weights["names"] + measures @ weights["measures"], 0)
+        elements.append((np.maximum(own, elements[element.parent][0]) if elements else own, own))
+    rows = [np.hstack([*elements[leaf.holder], more]) for leaf, more in zip(page.leaves, measured.leaf_measures)]
+    inputs = [np.tanh(row @ weights["projection"]) for row in rows]
+
+    def read(items, way):
+        state = cell = nothing
+        for item in items:
+            gates = item @ weights[f"{way}_input"] + state @ weights[f"{way}_state"] + weights[f"{way}_bias"]
+            take, keep, show, _ = np.split(1 / (1 + np.exp(-gates)), 4)
+            cell = keep * cell + take * np.tanh(np.split(gates, 4)[3])
+            yield (state := show * np.tanh(cell))
+
+    layers = [inputs, [*read(inputs, "forward")], [*read(inputs[::-1], "backward")][::-1]]
+    return np.hstack(layers) @ weights["read_out"]
+
+
+def test_the_batched_network_equals_a_plain_forward_pass(model):
+    pages = [parse_page(layout.format(**TEXTS)) for layout in UNSEEN.values()]
+    leaves = Leaves.of([parse_page(""), *pages], model.marks)
+    batched = lstm.logits(model.parameters, leaves.vectors(model.parameters)[0], leaves.lengths)
+    np.testing.assert_allclose(batched, np.concatenate([logits_by_hand(model, page) for page in pages]), atol=1e-3)
+
+
+def test_backpropagation_matches_finite_differences(model):
     random = np.random.default_rng(0)
-    parameters = {name: value.astype(float) for name, value in lstm.initial_parameters(5, 3, random).items()}
-    features, lengths, labels = random.normal(size=(9, 5)), np.array([2, 0, 6, 1]), random.integers(2, size=9)
+    parameters = {name: random.normal(0, 0.2, value.shape) for name, value in model.parameters.items()}
+    leaves = Leaves.of([parse_page(layout.format(**TEXTS)) for layout in ["", *UNSEEN.values()]], model.marks)
+    labels = random.integers(2, size=leaves.lengths.sum())
 
     def loss(values):
-        logits = lstm.logits(values, features, lengths)
+        logits = lstm.logits(values, leaves.vectors(values)[0], leaves.lengths)
         return np.mean(np.logaddexp(0, logits) - labels * logits)
 
-    for name, slope in lstm.gradient(parameters, features, lengths, labels).items():
+    slopes = main_text.gradient(parameters, leaves, labels)
+    assert slopes.keys() == parameters.keys()
+    for name, slope in slopes.items():
         nudge = random.normal(0, 1e-6, slope.shape)
         up, down = (loss(parameters | {name: parameters[name] + sign * nudge}) for sign in (1, -1))
         assert (up - down) / 2 == pytest.approx((slope * nudge).sum(), rel=1e-4)
@@ -74,6 +116,19 @@ def test_layouts_that_training_never_saw(model, layout):
     assert main_text.articles(model, pa.array([layout])).to_pylist() == [f"{FIRST} Yes. {SECOND}"]
 
 
+@pytest.mark.parametrize("layout", MISLEADING)
+def test_misleading_markup_gives_exactly_the_article(model, layout):
+    pages = [around % MISLEADING[layout].format(**TEXTS) for around in SURROUNDINGS]
+    assert main_text.articles(model, pa.array(pages)).to_pylist() == [f"{FIRST} {SECOND}"] * len(pages)
+
+
+def test_block_precision_and_recall_on_other_families_of_layouts(model):
+    pages = [parse_page(layout.format(**TEXTS)) for layout in UNSEEN.values()]
+    wanted = np.array([leaf.text in (FIRST, SECOND, TEXTS["title"]) for page in pages for leaf in page.leaves])
+    chosen = np.concatenate(model.choose(pages))
+    assert wanted[chosen].mean() >= 0.9 and chosen[wanted].mean() >= 0.9
+
+
 def test_odd_pages(spark, model):
     deep = "<article>" + "<div><b>" * 3000 + "<p>é😀 x</p>" * 3000
     pages = [None, "", f"<nav>{LINKS}</nav>", deep, deep, f"<main>{'word ' * 300_000}"]
