@@ -3,9 +3,11 @@
 Items and documents are cut into windows of tokens, both word for word and as templates, and joined
 on the windows' hashes. Windows that put an item at the same place in a document form an alignment.
 A template alignment counts only if it fills the slots consistently: where the item repeats a value,
-the document repeats one too. That tells a re-parameterised question from a mere look-alike.
+the document repeats one too, and different people stay different. That tells a re-parameterised
+question from a mere look-alike.
 """
 
+import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -15,19 +17,24 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridspark.llm.batches import lists_of, offsets_of, readable, text_slices
-from gridspark.llm.frames import checkpointed
-from gridspark.llm.templates import LITERAL, Canonicaliser, Tokens
+from gridspark.llm.batches import offsets_of, readable, run_starts, text_slices
+from gridspark.llm.frames import broadcast_if_short, checkpointed
+from gridspark.llm.templates import LITERAL, NAME, NUMBER, Canonicaliser, Tokens
 
-WINDOWS = "id long, templated boolean, key long, position long, length long, tokens long, slots array<long>"
-SIEVE_BITS_PER_WINDOW = 2048
+log = logging.getLogger(__name__)
+
+# ``anchor`` is the hash of a window's first few tokens, and ``tokens`` the length of its whole text.
+WINDOWS = """id long, templated boolean, key long, anchor long, position long, length long, tokens long,
+    slots array<struct<kind: int, value: long, parts: array<long>>>"""
+# With fewer literal words, even a whole item's template would fit too much ordinary text.
+MIN_ITEM_LITERALS = 2
+SIEVE_BITS_PER_WINDOW = 4096
 MAX_SIEVE_BITS = 1 << 28
-MAX_BROADCAST_IDS = 2_000_000
 
 
 @dataclass(frozen=True)
 class Sieve:
-    """One bit for each item window, in 32 MB at most. It spares the join nearly all document windows."""
+    """A bit for each item window and anchor, in 32 MB at most. It spares the join nearly all document windows."""
 
     shift: int
     words: np.ndarray
@@ -35,7 +42,8 @@ class Sieve:
     @classmethod
     def of(cls, windows: DataFrame, count: int) -> "Sieve":
         address_bits = (min(max(count, 1) * SIEVE_BITS_PER_WINDOW, MAX_SIEVE_BITS) - 1).bit_length()
-        bits = windows.select(F.shiftrightunsigned("key", 64 - address_bits).alias("bit"))
+        keys = windows.select(F.explode(F.array("key", "anchor")).alias("key"))
+        bits = keys.select(F.shiftrightunsigned("key", 64 - address_bits).alias("bit"))
         filled = bits.groupBy(F.expr("bit div 64")).agg(F.expr("bit_or(shiftleft(1L, int(bit % 64)))"))
         places, values = (column.to_numpy() for column in filled.toArrow().columns)
         words = np.zeros((1 << address_bits) // 64, np.uint64)
@@ -67,16 +75,19 @@ def benchmark_matches(
     one place has ``min_passage`` of them word for word. ``coverage`` is the better share of the two
     readings, and ``reparameterised`` says that the template is the better one and has other values.
 
-    A window needs ``min_literals`` tokens that are not slots. An item shorter than ``window`` is one
-    window, so one with fewer than ``min_literals`` tokens, such as a bare answer, matches nothing.
-    Neither do null texts or null ids. Whole texts are read, repeated rows count once, and other
-    columns are ignored.
+    A window has ``window`` tokens and is lengthened until ``min_literals`` of them are no slots, up to
+    the whole item. ``items_without_template`` lists the items that are too bare even so. In a consistent
+    alignment no name is out of place, and ``min_consistency`` of all its different fillings are in place.
+
+    Null texts and null ids match nothing, and neither does an empty table. Whole texts are read, repeated
+    rows count once, and other columns are ignored.
     """
-    items = _identified(benchmark, item_id, item_text)
-    items = checkpointed(items.mapInArrow(partial(_item_windows, window, min_literals), WINDOWS))
+    items = checkpointed(_windows_of(benchmark, item_id, item_text, window, min_literals))
+    if bare := _without_template(benchmark, item_id, items).count():
+        log.warning("%d benchmark items have no template; items_without_template lists them.", bare)
     counts = dict(items.groupBy("length").count().collect())
-    sieve = Sieve.of(items, sum(counts.values()))
-    found = _identified(docs, id_column, text).mapInArrow(partial(_sifted_windows, sieve, [*counts]), WINDOWS)
+    sifted = partial(_sifted_windows, Sieve.of(items, sum(counts.values())), min_literals, sorted(counts))
+    found = _identified(docs, id_column, text).mapInArrow(sifted, WINDOWS)
 
     slots = F.zip_with("item.slots", "doc.slots", lambda old, new: F.struct(old.alias("old"), new.alias("new")))
     hits = found.alias("doc").join(items.alias("item"), ["templated", "key"])
@@ -90,12 +101,13 @@ def benchmark_matches(
         _union(F.expr("sequence(item.position, item.position + item.length - 1)")).alias("covered"),
         _union(slots).alias("slots"),
     )
-    values = F.size(F.array_distinct("slots.old"))
-    consistent = alignments.where(values >= min_consistency * F.size("slots"))
+    misplaced = _misplaced(F.col("slots"))
+    few = F.size("slots") - F.size(misplaced) >= min_consistency * F.size("slots")
+    consistent = alignments.where(few & ~F.array_contains(misplaced.old.kind, NAME))
     readings = consistent.groupBy("doc", "item", "templated", "tokens").agg(
         (F.size(_union(F.col("covered"))) / F.col("tokens")).alias("coverage"),
         F.max(F.size("covered")).alias("passage"),
-        F.bool_or(F.exists("slots", lambda slot: slot.old != slot.new)).alias("reparameterised"),
+        F.bool_or(F.exists("slots", lambda slot: ~_same(slot.old, slot.new))).alias("reparameterised"),
     )
     quoted = ~F.col("templated") & (F.col("passage") >= min_passage)
     return (
@@ -108,6 +120,13 @@ def benchmark_matches(
     )
 
 
+def items_without_template(
+    benchmark: DataFrame, item_id: str = "item_id", item_text: str = "text", *, window: int = 8, min_literals: int = 4
+) -> DataFrame:
+    """The ``item_id``s whose variants cannot be caught, and whether they are at least ``quotable`` word for word."""
+    return _without_template(benchmark, item_id, _windows_of(benchmark, item_id, item_text, window, min_literals))
+
+
 def flag_contamination(docs: DataFrame, matches: DataFrame, id_column: str = "doc_id") -> DataFrame:
     """For every row of ``docs`` its id, ``contaminated`` and a digest of its ``benchmark_matches``.
 
@@ -134,8 +153,39 @@ def flag_contamination(docs: DataFrame, matches: DataFrame, id_column: str = "do
 
 def without_matches(docs: DataFrame, matches: DataFrame, id_column: str = "doc_id") -> DataFrame:
     """The rows of ``docs`` that have no match. If the others are few, no text is shuffled."""
-    ids = checkpointed(matches.select(id_column).distinct())
-    return docs.join(F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids, id_column, "anti")
+    return docs.join(broadcast_if_short(checkpointed(matches.select(id_column).distinct())), id_column, "anti")
+
+
+def _same(one: Column, other: Column) -> Column:
+    """Names are the same if one has all words of the other, as "Suppose Sue" and "Sue Lee" have of "Sue"."""
+    shared = F.size(F.array_intersect(one.parts, other.parts))
+    return (one.value == other.value) | (one.kind == NAME) & (shared == F.least(F.size(one.parts), F.size(other.parts)))
+
+
+def _different(one: Column, other: Column) -> Column:
+    """Names and units that share a part are neither surely the same nor surely different."""
+    return (one.value != other.value) & ((one.kind == NUMBER) | ~F.arrays_overlap(one.parts, other.parts))
+
+
+def _misplaced(slots: Column) -> Column:
+    """The fillings that contradict a smaller one. Two numbers or units may become equal, but two people may not."""
+
+    def contradicts(one: Column, other: Column) -> Column:
+        splits = _same(one.old, other.old) & _different(one.new, other.new)
+        merges = (one.old.kind == NAME) & _different(one.old, other.old) & _same(one.new, other.new)
+        return (one.old.kind == other.old.kind) & (other < one) & (splits | merges)
+
+    return F.filter(slots, lambda one: F.exists(slots, lambda other: contradicts(one, other)))
+
+
+def _windows_of(benchmark: DataFrame, item_id: str, item_text: str, window: int, min_literals: int) -> DataFrame:
+    return _identified(benchmark, item_id, item_text).mapInArrow(partial(_item_windows, window, min_literals), WINDOWS)
+
+
+def _without_template(benchmark: DataFrame, item_id: str, windows: DataFrame) -> DataFrame:
+    readings = windows.groupBy(F.col("id").alias("item_id")).agg(F.bool_or("templated").alias("templated"))
+    items = benchmark.select(F.col(item_id).cast("long").alias("item_id")).distinct().join(readings, "item_id", "left")
+    return items.where("templated IS NOT TRUE").select("item_id", F.isnotnull("templated").alias("quotable"))
 
 
 def _identified(rows: DataFrame, id_column: str, text: str) -> DataFrame:
@@ -159,37 +209,44 @@ def _readings(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, b
 
 
 def _item_windows(window: int, min_literals: int, batches: Iterator[pa.RecordBatch]) -> Iterator:
+    """The shortest telling window from each token on. An item's last window runs to its end."""
     for ids, templated, tokens in _readings(batches):
-        lengths = np.minimum(tokens.sizes(len(ids)), window)
-        literals = offsets_of(tokens.kind == LITERAL)
-        for length in np.unique(lengths[lengths > 0]).tolist():
-            starts, keys = tokens.windows(length)
-            telling = literals[starts + length] - literals[starts] >= min_literals
-            keep = telling & (lengths[tokens.row[starts]] == length)
-            yield _window_rows(ids, templated, tokens, length, starts[keep], keys[keep])
-
-
-def _sifted_windows(sieve: Sieve, lengths: list[int], batches: Iterator[pa.RecordBatch]) -> Iterator:
+        edges, starts, literals = tokens.edges(len(ids)), np.arange(len(tokens.row)), offsets_of(tokens.kind == LITERAL)
+        ends = np.maximum(starts + window, np.searchsorted(literals, literals[:-1] + min_literals))
+        limits = edges[tokens.row + 1]
+        will_do = (limits - starts >= min_literals) & (literals[limits] - literals[:-1] >= MIN_ITEM_LITERALS)
+        starts = starts[(ends <= limits) | will_do & (starts == edges[tokens.row])]
+        is_last = np.roll(run_starts(tokens.row[starts]), -1)
+        ends = np.where(is_last, limits[starts], ends[starts])
+        yield _window_rows(ids, templated, tokens, min_literals, starts, ends)
+
+
+def _sifted_windows(sieve: Sieve, anchor: int, lengths: list[int], batches: Iterator[pa.RecordBatch]) -> Iterator:
+    """Every place is hashed once for its anchor, and only the few that pass are tried with all lengths."""
     for ids, templated, tokens in _readings(batches):
+        hashed, count = tokens.hasher(), max(len(tokens.row) - anchor + 1, 0)
+        places = np.flatnonzero(sieve.passes(hashed(slice(count), slice(anchor, anchor + count))))
+        room, found = tokens.edges(len(ids))[tokens.row[places] + 1] - places, []
         for length in lengths:
-            starts, keys = tokens.windows(length)
-            if (keep := sieve.passes(keys)).any():
-                yield _window_rows(ids, templated, tokens, length, starts[keep], keys[keep])
+            starts = places[room >= length]
+            if len(starts := starts[sieve.passes(hashed(starts, starts + length))]):
+                found.append([starts, starts + length])
+        if found:
+            yield _window_rows(ids, templated, tokens, anchor, *np.concatenate(found, axis=1))
 
 
 def _window_rows(
-    ids: np.ndarray, templated: bool, tokens: Tokens, length: int, starts: np.ndarray, keys: np.ndarray
+    ids: np.ndarray, templated: bool, tokens: Tokens, anchor: int, starts: np.ndarray, ends: np.ndarray
 ) -> pa.RecordBatch:
-    rows, sizes = tokens.row[starts], tokens.sizes(len(ids))
-    inside = starts[:, None] + np.arange(length)
-    is_slot = tokens.kind[inside] != LITERAL
+    rows, edges, hashed = tokens.row[starts], tokens.edges(len(ids)), tokens.hasher()
     columns = {
         "id": ids[rows],
         "templated": np.full(len(rows), templated),
-        "key": keys.view(np.int64),
-        "position": starts - offsets_of(sizes)[rows],
-        "length": np.full(len(rows), length),
-        "tokens": sizes[rows],
-        "slots": lists_of(tokens.value[inside[is_slot]].view(np.int64), is_slot.sum(axis=1)),
+        "key": hashed(starts, ends).view(np.int64),
+        "anchor": hashed(starts, starts + anchor).view(np.int64),
+        "position": starts - edges[rows],
+        "length": ends - starts,
+        "tokens": np.diff(edges)[rows],
+        "slots": tokens.slots(starts, ends),
     }
     return pa.record_batch(columns)

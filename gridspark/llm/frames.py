@@ -12,6 +12,7 @@ from gridspark.session import enable_checkpoints, scratch_folder
 from gridspark.sources.files import Files, StagingFolder
 
 RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+MAX_BROADCAST_KEYS = 2_000_000
 # Rows may hold megabytes each, so the writer looks at its buffers after every one and keeps them small.
 LARGE_ROW_OPTIONS = {
     "compression": "zstd",
@@ -112,6 +113,11 @@ def spread_join(rows: DataFrame, listing: DataFrame, key: str) -> DataFrame:
     return left.join(right, [key, salt], "left").drop(salt)
 
 
+def broadcast_if_short(listing: DataFrame) -> DataFrame:
+    """A stored listing of keys, marked for broadcast if a count shows that it is short enough."""
+    return F.broadcast(listing) if listing.count() <= MAX_BROADCAST_KEYS else listing
+
+
 def unused_name() -> str:
     """A name for a working column that no caller's column can clash with."""
     return f"column_{uuid.uuid4().hex}"

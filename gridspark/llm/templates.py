@@ -5,12 +5,13 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from gridspark.llm.words import BASE, Words, find
+from gridspark.llm.batches import lists_of, ranges, struct_of
+from gridspark.llm.words import BASE, INVERSE_BASE, Words, find, mix, powers
 
 LITERAL, NUMBER, NAME, UNIT = range(4)
 
-# Signs that stand for a unit, and the English words for numbers and for common units.
-UNIT_SIGNS = "$€£¥%°"
+# Signs that are tokens by themselves, and the English words for numbers and for common units.
+CURRENCY_SIGNS, OTHER_UNIT_SIGNS, OPERATORS = "$€£¥", "%°", "+×÷="
 NUMBER_WORDS = """
     zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen
     sixteen seventeen eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety
@@ -21,62 +22,110 @@ UNIT_WORDS = """
     inch inches foot feet ft yard yards mile miles mph
     mg g kg gram grams kilogram kilograms ounce ounces oz pound pounds lb lbs ton tons tonnes
     ml liter liters litre litres gallon gallons cup cups
-    seconds minute minutes hour hours day days week weeks month months year years
+    second seconds minute minutes hour hours day days week weeks month months year years
     cent cents dollar dollars euro euros yen percent degree degrees celsius fahrenheit
     watt watts kw kwh volt volts joule joules
 """
-# What may stand inside one value, as in "1,250.5", "twenty-one" or "Mary Ann".
-JOINERS = [ord(mark) for mark in " ,.-"]
+# Words that are neither a name when they open a sentence nor a unit when they follow a number.
+COMMON_WORDS = """
+    the this that these those there it its i we you each every all some any both no not more less fewer
+    and or but so if then than as because while after before since
+    of to in on at by for from with into over per about plus minus times
+    is are was were be has have had do does did can could would should
+    what which who whom whose when where why how
+    add calculate compute convert divide evaluate find let multiply round simplify solve subtract write
+"""
+# Words that change along with a name or a number. A template has the first of a line for all of it.
+AGREEING_WORDS = (
+    "he she they him her them his hers their himself herself themselves",
+    "mr mrs ms miss dr",
+    "a an",
+)
+# What may stand inside one value, as in "1,250.5" or "3/4", and as in "twenty-one" or "Mary Ann".
+DIGIT_JOINERS, WORD_JOINERS = ",./:", " -"
+# Units that begin alike, such as "box" and "boxes", may be the same.
+STEM_CHARS = 3
+SIGNS = CURRENCY_SIGNS + OTHER_UNIT_SIGNS + OPERATORS
 
 
 @dataclass(frozen=True)
 class Tokens:
-    """The tokens of some texts: their ``row``, their ``kind``, and a hash of their ``value``."""
+    """The tokens of some texts, with their ``row`` and ``kind``.
+
+    ``value`` is a hash of all of a token, and ``parts[first : first + count]`` has one for each of its words.
+    """
 
     row: np.ndarray
     kind: np.ndarray
     value: np.ndarray
+    first: np.ndarray
+    count: np.ndarray
+    parts: np.ndarray
 
-    def windows(self, length: int) -> tuple[np.ndarray, np.ndarray]:
-        """The start and hash of each window inside one text. A slot counts by its kind alone."""
+    def hasher(self):
+        """A function that hashes windows, given their starts and ends. A slot counts by its kind alone."""
         symbols = np.where(self.kind == LITERAL, self.value, self.kind.astype(np.uint64))
-        count = max(len(symbols) - length + 1, 0)
-        hashes = np.full(count, length, np.uint64)
-        for shift in range(length):
-            hashes += symbols[shift : shift + count]
-            hashes *= np.uint64(BASE)
-        starts = np.flatnonzero(self.row[:count] == self.row[length - 1 :])
-        return starts, hashes[starts]
+        running, unshift = np.zeros(len(symbols) + 1, np.uint64), powers(INVERSE_BASE, len(symbols))
+        np.cumsum(symbols * powers(BASE, len(symbols)), out=running[1:])
+        return lambda starts, ends: mix((running[ends] - running[starts]) * unshift[starts])
 
-    def sizes(self, texts: int) -> np.ndarray:
-        return np.bincount(self.row, minlength=texts)
+    def edges(self, texts: int) -> np.ndarray:
+        """Where each text's tokens start, followed by where the last ones end."""
+        return np.searchsorted(self.row, np.arange(texts + 1))
+
+    def slots(self, starts: np.ndarray, ends: np.ndarray) -> pa.ListArray:
+        """The ``kind``, ``value`` and ``parts`` of the slots in each window."""
+        places = np.flatnonzero(self.kind != LITERAL)
+        firsts, lasts = np.searchsorted(places, [starts, ends])
+        slot = places[ranges(firsts, lasts - firsts)]
+        parts = lists_of(self.parts[ranges(self.first[slot], self.count[slot])].view(np.int64), self.count[slot])
+        fields = struct_of(kind=self.kind[slot].astype(np.int32), value=self.value[slot].view(np.int64), parts=parts)
+        return lists_of(fields, lasts - firsts)
 
 
 class Canonicaliser:
     """Reads texts both word for word and as templates. Case and punctuation never count as content."""
 
     def __init__(self):
-        lists = NUMBER_WORDS, UNIT_SIGNS + UNIT_WORDS
-        numbers, units = (Words.of(pa.array([words]), UNIT_SIGNS).hashes() for words in lists)
-        self.known = np.concatenate([numbers, units])
-        self.kinds = np.repeat(np.int8([NUMBER, UNIT, LITERAL]), [len(numbers), len(units), 1])
+        lists = [NUMBER_WORDS, CURRENCY_SIGNS + OTHER_UNIT_SIGNS + UNIT_WORDS, OPERATORS + COMMON_WORDS]
+        words = Words.of(pa.array([*lists, *AGREEING_WORDS]), SIGNS)
+        self.known = words.hashes()
+        # The last entries are those of unknown words, which are found at -1.
+        self.kinds = np.append(np.select([words.row == 0, words.row == 1], [NUMBER, UNIT], LITERAL), LITERAL)
+        self.agrees = np.append(words.row >= len(lists), False)
+        self.first_of_line = self.known[np.searchsorted(words.row, words.row)]
 
     def read(self, texts: pa.Array) -> tuple[Tokens, Tokens]:
         """The verbatim tokens and the template tokens.
 
-        Any capitalised word is taken for a name, since a question often opens with one. Neighbouring
-        slots of one kind are one slot.
+        A name is any capitalised word but the common ones. A unit is a listed word, or what a number
+        counts, as in "5 apples". Neighbouring slots of one kind are one slot, and "$5" reads as "5 $".
         """
-        words = Words.of(texts, UNIT_SIGNS)
-        value = words.hashes()
-        initial = words.codes[words.start].view("U1")
-        kind = self.kinds[find(self.known, value)]
-        kind[(kind == LITERAL) & np.strings.isupper(initial)] = NAME
-        kind[np.strings.isdigit(initial)] = NUMBER
+        words = Words.of(texts, SIGNS)
+        value, initial = words.hashes(), words.codes[words.start].view("U1")
+        gap, before = words.start - np.roll(words.end, 1), words.codes[words.start - 1].view("U1")
+        adjacent = (gap == 1) & (words.row == np.roll(words.row, 1))
+        listed, is_digit, is_upper = find(self.known, value), np.strings.isdigit(initial), np.strings.isupper(initial)
+
+        kind = np.where(is_digit, NUMBER, self.kinds[listed]).astype(np.int8)
+        counted = np.roll(kind == NUMBER, 1) & adjacent & (np.strings.isspace(before) | (before == "-"))
+        kind[counted & (listed < 0) & ~is_digit] = UNIT
+        kind[is_upper & ((listed < 0) | (kind == UNIT) & ~counted)] = NAME
 
         opens = np.ones(len(kind), bool)
-        same = np.flatnonzero((kind[1:] == kind[:-1]) & (kind[1:] != LITERAL))
-        gap = words.end[same]
-        opens[same + 1] = (words.start[same + 1] != gap + 1) | ~np.isin(words.codes[gap], JOINERS)
-        template = Tokens(words.row[opens], kind[opens], np.add.reduceat(value, np.flatnonzero(opens)))
-        return Tokens(words.row, np.zeros_like(kind), value), template
+        same = np.flatnonzero(adjacent & (kind == np.roll(kind, 1)) & (kind != LITERAL))
+        joiners = (np.isin(before[same], list(marks)) for marks in (DIGIT_JOINERS, WORD_JOINERS))
+        opens[same] = ~np.where(is_digit[same], *joiners)
+        first = np.flatnonzero(opens)
+        count = np.diff(first, append=len(kind))
+        canonical = np.where(self.agrees[listed], self.first_of_line[listed], value)
+        canonical[~opens] = mix(canonical[~opens] + np.roll(canonical, 1)[~opens])
+        values = np.add.reduceat(canonical, first)
+
+        order = np.arange(len(first))
+        amounts = np.flatnonzero(((kind == NUMBER) & (gap == 0))[first])
+        amounts = amounts[np.isin(before[first[amounts]], list(CURRENCY_SIGNS))]
+        order[amounts], order[amounts - 1] = amounts - 1, amounts
+        first, parts = first[order], np.where(kind == UNIT, words.hashes(STEM_CHARS), value)
+        template = Tokens(words.row[first], kind[first], values[order], first, count[order], parts)
+        return Tokens(words.row, np.zeros_like(kind), value, first[:0], count[:0], parts[:0]), template

@@ -1,8 +1,12 @@
 """The benchmark questions here are made up for the tests."""
 
 import re
+from itertools import product
+from random import Random
+from typing import NamedTuple
 
-from gridspark.llm import decontamination, queries
+from gridspark.llm import decontamination, queries, templates
+from gridspark.llm.templates import LITERAL, NAME, NUMBER, UNIT
 from tests.llm.support import by_id, frame, prose, records, sample_table
 from tests.support import rows_of
 
@@ -82,3 +86,132 @@ def test_the_query_finds_the_items_that_a_plain_search_finds(spark, sample_dir):
     found = by_id(queries.benchmark_contamination(spark, sample_dir))
     assert {doc: row["item_ids"] for doc, row in found.items()} == expected
     assert any(expected.values())
+
+
+# p and q are people, he is a pronoun, x, y, z and w are numbers, and u and v are units or things.
+PATTERNS = [
+    "{p} has {x} {u} and buys {y} more. How many does {p} have now?",
+    "What is {x}% of {y} {u}?",
+    "{p} pays {x} {u} for {y} {v}, {q} pays {z} {u} for {w} {v}. Who pays less?",
+    "{p} had {x} {u} and gave {y} {u} to {q}.",
+    "Convert {x} km to miles.",
+    "{p} earns ${x} a day. If {he} works {y} days and {he} spends ${z}, how much has {he} saved?",
+    "What is the mean of {x}, {y}, {z}, {w}, {x}, {y}, {z}, {w}, {x}, {y}, {z}, {w}, {x}, {y}?",
+    "Mr. {p} is {x} years older than Ms. {q}. In {y} years, how old will {q} be?",
+    "What is {x} + {y}?",
+]
+PEOPLE = ["Sue", "Kim", "Mary Ann", "Zoë", "Miles", "Will", "Jean-Luc", "Priya Raman", "Oluwaseun"]
+AMOUNTS = ["2", "7", "19", "1,250.5", "0.25", "twenty-one", "three", "3/4", "480"]
+COUNTED = ["kg", "dollars", "apples", "pens", "litres", "furlongs", "boxes"]
+
+
+def variant(pattern, random):
+    values = [*random.sample(PEOPLE, 2), *random.sample(AMOUNTS, 4), *random.sample(COUNTED, 2)]
+    return pattern.format(he=random.choice(["he", "she"]), **dict(zip("pqxyzwuv", values, strict=True)))
+
+
+class Token(NamedTuple):
+    kind: int
+    words: tuple[str, ...]
+
+
+def read_by_hand(text):
+    """The verbatim and the template tokens, one word at a time."""
+    units = {*templates.UNIT_WORDS.split(), *templates.CURRENCY_SIGNS, *templates.OTHER_UNIT_SIGNS}
+    agreeing = {word: line.split()[0] for line in templates.AGREEING_WORDS for word in line.split()}
+    common = {*templates.COMMON_WORDS.split(), *templates.OPERATORS, *agreeing}
+    verbatim, tokens, prices = [], [Token(LITERAL, ())], []
+    for gap, word in re.findall(rf"(?s)(.*?)([^\W_]+|[{templates.SIGNS}])", text):
+        lower, last = word.lower(), tokens[-1]
+        counted = last.kind == NUMBER and gap in (" ", "\n", "-")
+        if word[0].isdigit() or lower in templates.NUMBER_WORDS.split():
+            kind = NUMBER
+        elif lower in common:
+            kind = LITERAL
+        elif word[0].isupper() and not (counted and lower in units):
+            kind = NAME
+        else:
+            kind = UNIT if counted or lower in units else LITERAL
+        verbatim.append(Token(LITERAL, (lower,)))
+        if kind == last.kind != LITERAL and gap in list(",./:" if word[0].isdigit() else " -"):
+            tokens[-1] = Token(kind, (*last.words, lower))
+            continue
+        prices += [len(tokens)] * (kind == NUMBER and not gap and last.words[-1:] == ("$",))
+        tokens.append(Token(kind, (agreeing.get(lower, lower),)))
+    for at in prices:
+        tokens[at - 1 : at + 1] = tokens[at], tokens[at - 1]
+    return verbatim, tokens[1:]
+
+
+def windows_by_hand(item):
+    def literals(start, end):
+        return sum(token.kind == LITERAL for token in item[start:end])
+
+    spans = {start: end for end in range(len(item), 0, -1) for start in range(end - 7) if literals(start, end) >= 4}
+    if spans or len(item) >= 4 and literals(0, None) >= 2:
+        spans[max(spans, default=0)] = len(item)
+    return [range(*span) for span in spans.items()]
+
+
+def is_consistent(fillings):
+    def sameness(one, other):
+        ours, theirs = ({word[: 3 if one.kind == UNIT else None] for word in slot.words} for slot in (one, other))
+        if one == other or one.kind == NAME and (ours <= theirs or theirs <= ours):
+            return "same"
+        return "unsure" if one.kind != NUMBER and ours & theirs else "different"
+
+    misplaced = {
+        max(first, second)
+        for first, second in product(fillings, repeat=2)
+        if (kind := first[0].kind) == second[0].kind
+        and [*map(sameness, first, second)] in [["same", "different"], ["different", "same"]][: 1 + (kind == NAME)]
+    }
+    return all(old.kind != NAME for old, _ in misplaced) and len(misplaced) * 10 <= len(fillings)
+
+
+def coverage_by_hand(doc, item, quoted):
+    """The item is laid on every place of the document."""
+    covered, passage, windows = set(), 0, windows_by_hand(item)
+    for offset in range(-len(item), len(doc)):
+        facing = {at: doc[at + offset] for at in range(len(item)) if 0 <= at + offset < len(doc)}
+        fits = {at for at, new in facing.items() if new == item[at] or new.kind == item[at].kind != LITERAL}
+        places = {at for window in windows if fits.issuperset(window) for at in window}
+        if is_consistent({(item[at], facing[at]) for at in places if item[at].kind != LITERAL}):
+            covered, passage = covered | places, max(passage, len(places))
+    return len(covered) / len(item) if 2 * len(covered) >= len(item) or quoted and passage >= 13 else 0
+
+
+def test_variants_are_caught_exactly_where_a_plain_matcher_catches_them(spark):
+    random = Random(7)
+    items = [variant(pattern, random) for pattern in PATTERNS]
+    openings = ["", "Suppose ", "Question 4: ", f"{prose(1, 20)}.\n", "Exercise 12 "]
+    texts = [f"{opening}{variant(pattern, random)} Answer: 5" for pattern in PATTERNS for opening in openings * 2]
+    variants = [(doc, doc // (2 * len(openings))) for doc in range(len(texts))]
+    for words in [text.split() for text in texts * 2]:
+        words[random.randrange(len(words))] = random.choice([*PEOPLE, *AMOUNTS, *COUNTED, "", "and so"])
+        texts.append(" ".join(words))
+    found = decontamination.benchmark_matches(frame(spark, enumerate(texts)), frame(spark, enumerate(items), ITEMS))
+    found = {(doc, item): coverage for doc, item, coverage, _ in rows_of(found)}
+
+    docs, items = (list(enumerate(map(read_by_hand, rows))) for rows in (texts, items))
+    expected = {(d, i): max(map(coverage_by_hand, doc, item, (True, False))) for d, doc in docs for i, item in items}
+    assert found == {pair: coverage for pair, coverage in expected.items() if coverage}
+    assert all(found.get(pair) == 1 for pair in variants)
+    assert len(variants) * 1.2 < len(found) < len(texts) * 0.9
+
+
+def test_people_stay_apart_and_bare_items_are_listed(spark, caplog):
+    items = ["Tom had 9 pens and gave 3 pens to Ann.", "What is 15% of 80 dollars?", "Tom has 5 apples", "42", None]
+    texts = [
+        "Kim had 8 pens and gave 8 pens to Lee.",
+        "Kim had 1 box and gave 7 boxes to Lee.",
+        "Kim had 8 pens and gave 7 pens to Kim.",
+        "Suppose Kim had 8 pens and gave 7 pens to Kim.",
+        "Tax is 5% of 20 dollars. Sue has 6 pears.",
+        "Tom has 5 apples",
+    ]
+    benchmark = frame(spark, enumerate(items), ITEMS)
+    matches = decontamination.benchmark_matches(frame(spark, enumerate(texts)), benchmark)
+    assert rows_of(matches, "doc_id", "item_id") == [(0, 0), (1, 0), (5, 2)]
+    assert rows_of(decontamination.items_without_template(benchmark)) == [(2, True), (3, False), (4, False)]
+    assert "3 benchmark items have no template" in caplog.text
