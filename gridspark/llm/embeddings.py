@@ -1,11 +1,10 @@
 """Near-duplicate embeddings, found through spherical-cap filters.
 
-Each distinct vector is list-decoded to the filters of a random product code whose caps hold it.
-Vectors meet where they share a label and a filter, and their exact cosine decides. A pair that
-shares several filters counts only in the first, so links are counted without ever being listed.
+Each distinct vector is list-decoded to the filters of a random product code whose caps hold it (see
+``caps``). Vectors meet where they share a label and a filter, and their exact cosine decides. A pair
+that shares several filters counts only in the first, so links are counted without ever being listed.
 """
 
-from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -13,14 +12,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridspark.llm.batches import lists_of
+from gridspark.llm.caps import CapFilters, as_matrix, cap_entries
 from gridspark.llm.components import component_names
-from gridspark.llm.frames import checkpointed
-from gridspark.llm.product_codes import ProductCode, unit_rows
+from gridspark.llm.frames import broadcast_if_short, checkpointed
 from gridspark.llm.tiles import Comparison, bucket_links
 
-DECODED_ROWS = 512
-
 
 def near_duplicates(
     vectors: DataFrame,
@@ -30,23 +26,22 @@ def near_duplicates(
     *,
     min_cosine: float = 0.98,
     recall: float = 0.99,
-    blocks: int = 3,
-    max_codewords: int = 256,
-    list_size: int = 12,
+    levels: int = 3,
+    sample_rows: int = 512,
     tile_rows: int = 2048,
 ) -> DataFrame:
     """For every row its integer id, ``n_links``, ``component_id`` and ``kept``.
 
     Rows link if their labels are equal and their cosine is at least ``min_cosine``; without a
-    ``label`` column all rows may link. No link is false. Equal vectors always link, and the code is
-    sized to find ``recall`` of the pairs right at the threshold and more of the closer ones. It has
-    up to ``max_codewords ** blocks`` filters; raise that for labels with many millions of vectors.
+    ``label`` column all rows may link. No link is false. Equal vectors always link, and each label's
+    code is sized, on about ``sample_rows`` of its vectors, to find ``recall`` of the pairs right at the
+    threshold and more of the closer ones. Crowded caps are decoded again, up to ``levels`` times in all.
     A component is named after its smallest id, which is the one kept.
 
     A row links nothing if its id, label or vector is null, or the vector is empty, zero or holds a
     null or non-finite number. Vectors of different lengths do not link. Repeated rows each get their
     row and link each other, and different vectors under one id each have their own links. Other
-    columns are ignored.
+    columns are ignored, and an empty table gives no rows.
     """
     rows = vectors.select(
         F.col(id_column).cast("long").alias("row_id"),
@@ -54,21 +49,17 @@ def near_duplicates(
         F.col(vector).alias("vector"),
     )
     usable, unusable = rows.where(_is_usable()), rows.where(~_is_usable())
-    lengths = usable.select(F.size("vector")).distinct().collect()
-    codes = {
-        length: ProductCode.tuned(length, min_cosine, recall, blocks, max_codewords, list_size)
-        for (length,) in lengths
-    }
     distinct = usable.groupBy("label", "vector").agg(F.min("row_id").alias("name"), F.count("*").alias("copies"))
-    decoded = distinct.withColumn("filters", _filters(codes, "vector"))
     # The numbers are only read from the checkpoint, so a repeated task cannot change them.
-    members = checkpointed(decoded.withColumn("id", F.monotonically_increasing_id()))
+    members = checkpointed(distinct.withColumn("id", F.monotonically_increasing_id()))
 
-    entries = members.withColumn("filter", F.explode("filters")).select(
+    crowds = members.select("id", "vector", F.xxhash64("label", F.size("vector")).alias("crowd"))
+    filtered = checkpointed(members.join(_shared(CapFilters(min_cosine, recall, levels, sample_rows), crowds), "id"))
+    entries = filtered.withColumn("filter", F.explode("filters")).select(
         "id", "filter", F.struct("label", F.size("vector").alias("length"), "filter").alias("bucket")
     )
     comparison = partial(_first_meetings, min_cosine)
-    links = checkpointed(bucket_links(entries, members.drop("label", "name"), comparison, tile_rows))
+    links = checkpointed(bucket_links(entries, filtered.drop("label", "name"), comparison, tile_rows))
     partners = links.groupBy("id").agg(F.sum("partners").alias("partners"))
     linked = partners.join(component_names(members, links.select("id", "root")), "id")
 
@@ -94,39 +85,22 @@ def _is_usable() -> Column:
     return F.coalesce(named & finite & F.exists("vector", lambda x: x != 0), F.lit(False))
 
 
-def _matrix(vectors: pa.ListArray) -> np.ndarray:
-    """Equally long vectors as doubles, each scaled by a power of two so that no square overflows."""
-    matrix = vectors.flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1)
-    return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
-
-
-def _filters(codes: dict[int, ProductCode], vector: str) -> Column:
-    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            for start in range(0, len(batch), DECODED_ROWS):
-                yield _decode_by_length(codes, batch[start : start + DECODED_ROWS])
-
-    return F.arrow_udf(decode, "array<long>")(vector)
-
-
-def _decode_by_length(codes: dict[int, ProductCode], vectors: pa.ListArray) -> pa.ListArray:
-    lengths = vectors.value_lengths().to_numpy()
-    lists = []
-    for length in np.unique(lengths):
-        units = unit_rows(_matrix(vectors.filter(lengths == length)))
-        rows, filters = codes[length].decode(units)
-        lists.append(lists_of(filters, np.bincount(rows, minlength=len(units))))
-    return pa.concat_arrays(lists).take(np.argsort(np.argsort(lengths, stable=True)))
+def _shared(filters: CapFilters, crowds: DataFrame) -> DataFrame:
+    """For each ``id`` that meets another vector, the ``filters`` in which it does."""
+    entries = cap_entries(crowds, filters)
+    shared = checkpointed(entries.groupBy("cap").count().where("count > 1").select("cap"))
+    return entries.join(broadcast_if_short(shared), "cap").groupBy("id").agg(F.collect_set("cap").alias("filters"))
 
 
 def _first_meetings(min_cosine: float, members: pa.StructArray) -> Comparison:
-    """Links between the members of one filter, less the pairs that share an earlier filter."""
-    matrix = _matrix(members.field("vector"))
+    """Links between members of one filter, less the pairs that share an earlier filter."""
+    matrix = as_matrix(members.field("vector"))
     norms = np.linalg.norm(matrix, axis=1)
     lists = members.field("filters")
     filters = lists.flatten().to_numpy()
-    is_earlier = filters < members.field("filter")[0].as_py()
-    owners = np.repeat(np.arange(len(members)), lists.value_lengths().to_numpy())[is_earlier]
+    owners = np.repeat(np.arange(len(members)), lists.value_lengths().to_numpy())
+    is_earlier = filters < members.field("filter").to_numpy()[owners]
+    owners = owners[is_earlier]
     names, earlier = np.unique(filters[is_earlier], return_inverse=True)
 
     def compare(left: np.ndarray, right: np.ndarray) -> np.ndarray:

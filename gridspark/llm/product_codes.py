@@ -4,15 +4,20 @@ A direction is one codeword from each of a few small codes, side by side, so its
 vector is a sum of one term per block (Becker, Ducas, Gama and Laarhoven, 2016).
 """
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
 
 SEED = 42
-TRIAL_PAIRS = 2000
+TRIAL_PAIRS = 1000
 SLACK = 1e-12
 # Narrower blocks cannot hold many different codewords, and equal ones would flood the lists.
 MIN_BLOCK_WIDTH = 8
+MIN_BLOCKS, MAX_WORDS = 3, 1024
+LIST_SIZES = (12, 16, 24, 32, 48, 64, 96, 128)
+# How many of an evenly spread set of vectors one of them may meet in all its filters.
+STRANGERS = 4
 
 
 def unit_rows(vectors: np.ndarray) -> np.ndarray:
@@ -31,7 +36,7 @@ class ProductCode:
     def draw(cls, dimension: int, blocks: int, words: int, list_size: int) -> "ProductCode":
         """A code whose caps are so large that a vector lies in ``list_size`` of them on average."""
         random = np.random.default_rng(SEED)
-        blocks = max(1, min(blocks, dimension // MIN_BLOCK_WIDTH))
+        blocks = _fitting(blocks, dimension)
         rotation = np.linalg.qr(random.standard_normal((dimension, dimension))).Q
         codewords = [
             axes @ unit_rows(random.standard_normal((words, axes.shape[1]))).T / np.sqrt(blocks)
@@ -39,18 +44,6 @@ class ProductCode:
         ]
         return cls(np.stack(codewords), _cap_height(dimension, list_size / words**blocks), list_size)
 
-    @classmethod
-    def tuned(
-        cls, dimension: int, cosine: float, recall: float, blocks: int, max_words: int, list_size: int
-    ) -> "ProductCode":
-        """The largest code in which random pairs at exactly ``cosine`` meet as often as ``recall``."""
-        words = max_words if dimension > 1 else 1
-        code = cls.draw(dimension, blocks, words, list_size)
-        while words > 1 and code.recall(cosine) < recall:
-            words //= 2
-            code = cls.draw(dimension, blocks, words, list_size)
-        return code
-
     def decode(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Rows and filter numbers, both ascending, of every cap that holds one of the unit vectors.
 
@@ -78,11 +71,38 @@ class ProductCode:
         return len(np.unique(np.intersect1d(*entries, assume_unique=True) % TRIAL_PAIRS)) / TRIAL_PAIRS
 
     def _last_listed_score(self, scores: np.ndarray) -> np.ndarray:
+        """The i-th best sum and the j-th best term can be among the best ``list_size`` only if i * j is no more."""
         sums = np.zeros((scores.shape[1], 1))
-        for terms in np.sort(scores, axis=2)[:, :, -self.list_size :]:
-            extended = (sums[:, :, None] + terms[:, None, :]).reshape(len(sums), -1)
-            sums = np.sort(extended, axis=1)[:, -self.list_size :]
-        return sums[:, 0]
+        for terms in np.sort(-scores, axis=2)[:, :, : self.list_size]:
+            ranks = np.outer(np.arange(sums.shape[1]) + 1, np.arange(terms.shape[1]) + 1)
+            so_far, term = np.nonzero(ranks <= self.list_size)
+            sums = np.sort(sums[:, so_far] + terms[:, term], axis=1)[:, : self.list_size]
+        return -sums[:, -1]
+
+
+def tuned_shape(dimension: int, cosine: float, recall: float, vectors: int) -> tuple[int, int, int]:
+    """Blocks, words and list size of a code in which random pairs at exactly ``cosine`` meet as often as ``recall``.
+
+    The filters grow with the vectors, so that each meets a few ``STRANGERS`` only, and the lists grow until
+    trials reach the recall. If the longest do not, the code gets coarser.
+    """
+
+    def suffices(blocks: int, words: int, list_size: int) -> bool:
+        return words == 1 or ProductCode.draw(dimension, blocks, words, list_size).recall(cosine) >= recall
+
+    for list_size in LIST_SIZES:
+        filters = vectors * list_size**2 / STRANGERS
+        blocks = _fitting(max(MIN_BLOCKS, math.ceil(math.log(filters, MAX_WORDS))), dimension)
+        words = min(math.ceil(filters ** (1 / blocks)), MAX_WORDS) if dimension > 1 else 1
+        if suffices(blocks, words, list_size):
+            return blocks, words, list_size
+    while not suffices(blocks, words, list_size):
+        words = words * 2 // 3
+    return blocks, words, list_size
+
+
+def _fitting(blocks: int, dimension: int) -> int:
+    return max(1, min(blocks, dimension // MIN_BLOCK_WIDTH))
 
 
 def _cap_height(dimension: int, share: float) -> float:

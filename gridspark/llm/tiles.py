@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridspark.llm.batches import bounded_ranges
 from gridspark.llm.components import merge_roots
 from gridspark.llm.frames import checkpointed
 
@@ -27,7 +28,7 @@ def bucket_links(
     """Compare the members that share a bucket.
 
     ``entries`` has ``bucket`` and ``id``, and ``members`` has one row per ``id`` with its number of
-    ``copies``. ``comparison`` gets a group's members with all columns of both. The result has ``id``,
+    ``copies``. ``comparison`` gets some groups' members with all columns of both. The result has ``id``,
     the ``root`` that it is connected to in a group, and the ``partners`` found there, copies counted.
     """
     sizes = entries.groupBy("bucket").count().where("count > 1")
@@ -50,21 +51,27 @@ def bucket_links(
 
 
 def _link_groups(comparison: Callable, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Most groups have two or three members, so as many as fit into a block are compared in one go."""
     for batch in batches:
-        groups = zip(batch["members"], batch["one_tile"].to_pylist(), strict=True)
-        found = [_link_group(group.values, one_tile, comparison(group.values)) for group, one_tile in groups]
+        found = []
+        for one_tile in (True, False):
+            groups = batch["members"].filter(np.asarray(batch["one_tile"]) == one_tile)
+            sizes = groups.value_lengths().to_numpy()
+            for rows in bounded_ranges(sizes, BLOCK_ROWS, BLOCK_ROWS):
+                members, group = groups[rows].flatten(), np.repeat(np.arange(rows.start, rows.stop), sizes[rows])
+                found.append(_link_members(members, group, one_tile, comparison(members)))
         if found:
             yield pa.record_batch(list(np.concatenate(found, axis=1)), names=["id", "root", "partners"])
 
 
-def _link_group(members: pa.StructArray, one_tile: bool, compare: Comparison) -> np.ndarray:
+def _link_members(members: pa.StructArray, group: np.ndarray, one_tile: bool, compare: Comparison) -> np.ndarray:
     ids, copies = members.field("id").to_numpy(), members.field("copies").to_numpy()
     is_upper = members.field("upper").to_numpy(zero_copy_only=False)
     lower, upper = np.flatnonzero(~is_upper), np.flatnonzero(is_upper)
     roots, partners = np.arange(len(ids)), np.zeros(len(ids), np.int64)
     for start in range(0, len(lower), BLOCK_ROWS):
         left, right = lower[start : start + BLOCK_ROWS], lower[start:] if one_tile else upper
-        linked = compare(left, right)
+        linked = compare(left, right) & (group[left, None] == group[right])
         if one_tile:
             linked &= left[:, None] < right
         partners[left] += linked @ copies[right]

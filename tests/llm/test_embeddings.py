@@ -4,8 +4,10 @@ import numpy as np
 import pytest
 
 from gridspark.llm import embeddings, queries
+from gridspark.llm.caps import CapFilters, cap_entries
+from gridspark.llm.frames import checkpointed
 from gridspark.llm.product_codes import ProductCode, unit_rows
-from tests.llm.support import by_id, frame, records, sample_table, smallest_reachable
+from tests.llm.support import by_id, frame, records, sample_table, smallest_reachable, write_tables
 
 SCHEMA = "vec_id long, embedding array<double>, label int"
 
@@ -64,12 +66,41 @@ def test_an_empty_table(spark):
     assert records(embeddings.near_duplicates(frame(spark, [], SCHEMA), label=None)) == []
 
 
-def test_the_query_equals_brute_force(spark, small_dir):
-    rows = sample_table(small_dir, "embeddings")
-    units, labels = unit_rows(np.array([row["embedding"] for row in rows])), np.array([r["label"] for r in rows])
+def at_cosine(units, cosine, random):
+    across = random.standard_normal(units.shape)
+    across = unit_rows(across - units * (across * units).sum(axis=1, keepdims=True))
+    return cosine * units + (1 - cosine**2) ** 0.5 * across
+
+
+def test_the_query_equals_brute_force_on_planted_links(spark, small_dir, tmp_path):
+    rows, random = sample_table(small_dir, "embeddings"), np.random.default_rng(1)
+    units, labels = unit_rows(np.array([row["embedding"] for row in rows])), [row["label"] for row in rows]
+    units = np.vstack([units, at_cosine(units[:40], 0.995, random), at_cosine(units[:40], 0.975, random)])
+    labels = np.array([*labels, *labels[:35], *[-1] * 5, *labels[:40]])
+    planted = frame(spark, zip(range(len(units)), units.tolist(), labels.tolist()), SCHEMA)
+    found = by_id(queries.embedding_duplicates(spark, write_tables(tmp_path, embeddings=planted)), "vec_id")
     expected = ((units @ units.T >= 0.98) & (labels[:, None] == labels)).sum(axis=1) - 1
-    found = by_id(queries.embedding_duplicates(spark, small_dir), "vec_id")
-    assert [found[row["vec_id"]]["n_links"] for row in rows] == expected.tolist()
+    assert [found[number]["n_links"] for number in range(len(units))] == expected.tolist()
+    assert expected.sum() >= 70
+
+
+@pytest.mark.parametrize("topics", [1, 5])
+def test_work_grows_linearly_when_vectors_share_directions(spark, topics):
+    random, rows = np.random.default_rng(3), []
+    for size in (2000, 8000):
+        # Two vectors of a topic have a cosine of about 0.75. The first 500 get a partner at the threshold.
+        shared = unit_rows(random.standard_normal((topics, 64)))[np.arange(size) % topics]
+        units = unit_rows(0.75**0.5 * shared + random.normal(0, 0.5 / 8, (size, 64)))
+        rows += [(size + at, vector, size) for at, vector in enumerate(units.tolist())]
+        rows += [(-size - at, vector, size) for at, vector in enumerate(at_cosine(units[:500], 0.98, random).tolist())]
+    crowds = frame(spark, rows, "id long, vector array<double>, crowd long").select("id", "vector", "crowd")
+    entries = cap_entries(checkpointed(crowds), CapFilters()).toArrow().to_pandas()
+
+    met = entries.assign(id=entries.id.abs()).value_counts().reset_index().query("count > 1").id.nunique()
+    caps = [entries[entries.id.between(size, 2 * size)].cap.value_counts() for size in (2000, 8000)]
+    few, many = ((sizes * (sizes - 1) // 2).sum() for sizes in caps)
+    assert met >= 0.95 * 1000
+    assert many < 5 * few and many < 100 * 8000
 
 
 def test_different_vectors_under_one_id_keep_their_own_links(spark):
