@@ -3,6 +3,8 @@
 Each sentence offends with a logistic probability of the words and word stems in it, and a document
 is toxic if any of its sentences is (noisy-or). Fitting that to document labels needs no sentence
 labels, does not dilute one insult in a long text, and shows afterwards where the insult stands.
+A sentence without evidence adds nothing, so length alone makes no text toxic. What the sentences
+cannot explain is left to one leak for each document.
 """
 
 from dataclasses import dataclass
@@ -20,8 +22,10 @@ from gridspark.llm.words import Words, find
 
 SENTENCE_ENDS = [ord(mark) for mark in ".!?\n。！？"]
 STEM_LENGTHS = (None, 3, 5, 7)
-# The log odds that a sentence without a known word offends, before training.
-START_BIAS = -7.0
+# The log odds that a sentence's evidence must overcome, and those of a document's leak before training.
+BIAS, START_LEAK = -7.0, -5.0
+# A sentence below this probability counts as having no evidence, so that faint traces cannot add up.
+MIN_SENTENCE_SCORE = 0.05
 # The G statistic that a stem needs to become a feature; by chance one in two thousand reaches it.
 MIN_EVIDENCE = 10.8
 # What a unit of weight costs in log likelihood at that evidence; it keeps chance words at zero.
@@ -78,15 +82,18 @@ class Bags:
 class ToxicityModel:
     features: np.ndarray
     weights: np.ndarray
-    bias: float
+    bias: float = BIAS
+    leak: float = 0.0
 
     def score(self, texts: pa.Array) -> pa.StructArray:
         bags = Bags.of(texts, self.features)
         logits = bags.logits(self.weights, self.bias)
-        score = -np.expm1(-bags.hazards(logits))
+        logits[sigmoid(logits) < MIN_SENTENCE_SCORE] = -np.inf
+        leak = self.leak * (np.bincount(bags.row, minlength=len(texts)) > 0)
+        score = leak - (1 - leak) * np.expm1(-bags.hazards(logits))
         worst = np.full(len(texts), -np.inf)
         np.maximum.at(worst, bags.row, logits)
-        offends = (score[bags.row] >= 0.5) & (logits >= np.minimum(worst, 0)[bags.row])
+        offends = (score[bags.row] >= 0.5) & (logits >= np.minimum(worst, 0)[bags.row]) & np.isfinite(logits)
         spans = struct_of(start=bags.start[offends], end=bags.end[offends], score=sigmoid(logits[offends]))
         sentences = lists_of(spans, np.bincount(bags.row[offends], minlength=len(texts)))
         return struct_of(score=score, predicted=(score >= 0.5).astype(np.int32), sentences=sentences)
@@ -101,26 +108,25 @@ def train(
     *,
     max_rows: int = 8000,
     max_chars: int = 24_000_000,
-    max_features: int = 20_000,
 ) -> ToxicityModel:
     """Fit on at most ``max_rows`` labelled documents with ``max_chars`` characters, half of them toxic.
 
-    Labels other than 0 and 1 are ignored. The features are the stems that are markedly more common
-    in toxic documents. Without examples of both kinds there are none, and all texts score low unless
-    all examples were toxic.
+    Labels other than 0 and 1 are ignored. The features are all the sample's stems that are markedly more
+    common in toxic documents. Without examples of both kinds there are none, and all texts score low
+    unless all examples were toxic.
     """
     key = F.col(id_column).alias("id")
     labels = labels.select(key, F.col(label).cast("int").alias("label")).where("label IN (0, 1)")
     sample = labelled_sample(docs.select(key, F.col(text).alias("text")), labels, max_rows, max_chars)
     table = sample.toArrow().sort_by([(name, "ascending") for name in ("draw", "label", "text")])
     if not len(table):
-        return ToxicityModel(np.empty(0, np.uint64), np.empty(0), START_BIAS)
+        return ToxicityModel(np.empty(0, np.uint64), np.empty(0))
     toxic, weight = table["label"].to_numpy() == 1, table["weight"].to_numpy()
-    features, evidence = _telling_stems(sample, int(toxic.sum()), int((~toxic).sum()), max_features)
+    features, evidence = _telling_stems(sample, int(toxic.sum()), int((~toxic).sum()))
     bags = Bags.joined([Bags.of(texts, features) for texts in text_slices(table["text"].combine_chunks())])
     fitted = _fit(bags, evidence, toxic, weight / weight.min())
     used = fitted["weights"] > 0
-    return ToxicityModel(features[used], fitted["weights"][used], float(fitted["bias"][0]))
+    return ToxicityModel(features[used], fitted["weights"][used], leak=float(sigmoid(fitted["leak"][0])))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
@@ -128,7 +134,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") ->
 
     The whole text counts, and ``predicted`` is 1 from a score of 0.5. Sentences are given by code
     points, end exclusive: those that more likely offend than not, or else a toxic text's worst, ties
-    included. A null or wordless text scores 0. Repeated rows score alike.
+    included. A null or wordless text scores 0. Repeated rows score alike, and an empty table gives no rows.
     """
     return with_fields(docs, map_texts(text, model.score, SCORES))
 
@@ -144,8 +150,8 @@ def _distinct_stems(texts: pa.Array) -> pa.ListArray:
     return lists_of(np.concatenate(distinct), [len(stems) for stems in distinct])
 
 
-def _telling_stems(sample: DataFrame, toxic: int, clean: int, limit: int) -> tuple[np.ndarray, np.ndarray]:
-    """The stems that lean most to the toxic documents, and their evidence in a likelihood-ratio test."""
+def _telling_stems(sample: DataFrame, toxic: int, clean: int) -> tuple[np.ndarray, np.ndarray]:
+    """All stems that lean clearly to the toxic documents, and their evidence in a likelihood-ratio test."""
     if not toxic or not clean:
         return np.empty(0, np.uint64), np.empty(0)
     spread = sample.repartition(sample.sparkSession.sparkContext.defaultParallelism)
@@ -163,8 +169,8 @@ def _telling_stems(sample: DataFrame, toxic: int, clean: int, limit: int) -> tup
     evidence = 2 * sum(F.when(seen > 0, seen * F.log(seen / expected)).otherwise(0) for seen, expected in cells)
     # A rare stem cannot reach that evidence, but may stay if no clean document has it.
     telling = counts.where((hits > holders * share) & (evidence >= MIN_EVIDENCE) | (hits == holders) & (hits > 1))
-    best = telling.select("stem", evidence.alias("evidence")).orderBy(F.desc("evidence"), "stem").limit(limit)
-    stems, strengths = (column.to_numpy() for column in best.toArrow().columns)
+    found = telling.select("stem", evidence.alias("evidence"))
+    stems, strengths = (column.to_numpy() for column in found.toArrow().sort_by("stem").columns)
     return stems.view(np.uint64), strengths
 
 
@@ -172,16 +178,18 @@ def _fit(bags: Bags, evidence: np.ndarray, toxic: np.ndarray, weight: np.ndarray
     """Maximise the noisy-or likelihood. No weight is negative, so no word can excuse an insult."""
     features, random = len(evidence), np.random.default_rng(SEED)
     penalties = WEIGHT_PENALTY / np.maximum(evidence / MIN_EVIDENCE, 1) ** 3
+    idle = bags.hazards(np.full(len(bags.row), BIAS))
 
     def gradient(values: Parameters) -> Parameters:
         shown = random.random(features) >= DROPOUT
-        logits = bags.logits(values["weights"] * shown, values["bias"])
-        hazards = np.clip(bags.hazards(logits), 1e-12, 50)
-        slopes = (weight * np.where(toxic, -1 / np.expm1(hazards), 1))[bags.row] * sigmoid(logits)
+        logits = bags.logits(values["weights"] * shown, BIAS)
+        hazards = np.clip(bags.hazards(logits) - idle + np.logaddexp(0, values["leak"]), 1e-12, 50)
+        per_text = weight * np.where(toxic, -1 / np.expm1(hazards), 1)
+        slopes = per_text[bags.row] * sigmoid(logits)
         return {
             "weights": np.bincount(bags.hit_feature, slopes[bags.hit_sentence], features) * shown + penalties,
-            "bias": slopes.sum() + values["bias"] - START_BIAS,
+            "leak": per_text.sum() * sigmoid(values["leak"]) + values["leak"] - START_LEAK,
         }
 
-    start = {"weights": np.zeros(features), "bias": np.array([START_BIAS])}
+    start = {"weights": np.zeros(features), "leak": np.array([START_LEAK])}
     return adam(start, gradient, STEPS, rate=0.2, non_negative=("weights",))

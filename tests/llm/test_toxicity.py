@@ -1,8 +1,13 @@
+import re
+from random import Random
+
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from gridspark.llm import queries, toxicity
 from gridspark.llm.sampling import labelled_sample
+from gridspark.llm.words import Words
 from tests.llm.support import by_id, frame, prose, records, sample_table
 
 LABELS = "doc_id long, toxic int"
@@ -48,6 +53,39 @@ def test_sentence_scores_combine_by_noisy_or(spark, model):
     assert (both, many) == (pytest.approx(1 - (1 - one) * (1 - other)), 1)
 
 
+def test_length_alone_makes_no_text_toxic(spark, model):
+    book = [*sentences(600, 500), "Nice day"] * 100
+    texts = [". ".join(book), ". ".join([*book[:777], "You zzgrob", *book[777:]])]
+    clean, toxic = records(toxicity.score_toxicity(frame(spark, enumerate(texts)), model))
+    assert (clean["predicted"], clean["sentences"]) == (0, []) and clean["score"] < 0.05
+    assert [texts[1][span["start"] : span["end"]] for span in toxic["sentences"]] == ["You zzgrob"]
+
+
+def test_scores_equal_a_plain_noisy_or():
+    weights = {(None, "rude"): 6.0, (3, "rud"): 1.5, (5, "awful"): 4.5, (None, "meh"): 0.5}
+    hashes = np.concatenate([Words.of(pa.array([stem])).hashes(length) for length, stem in weights])
+    model = toxicity.ToxicityModel(hashes, np.array([*weights.values()]), leak=0.01)
+    scraps = ["rude ", "Rudely ", "AWFULLY ", "meh ", "fine ", "é ", ". ", "!", "\n", ", "]
+    texts = ["".join(Random(seed).choices(scraps, k=seed % 12)) for seed in range(300)]
+
+    def score_by_hand(text):
+        clean = 1 - model.leak * bool(re.search(r"\w", text))
+        for sentence in re.split(r"[.!?\n]", text.lower()):
+            stems = {(n, word[:n]) for word in re.findall(r"\w+", sentence) for n in toxicity.STEM_LENGTHS}
+            offends = 1 / (1 + np.exp(-toxicity.BIAS - sum(weights.get(stem, 0) for stem in stems)))
+            clean *= 1 - offends * (offends >= toxicity.MIN_SENTENCE_SCORE)
+        return 1 - clean
+
+    assert model.score(pa.array(texts)).field("score").to_pylist() == pytest.approx([*map(score_by_hand, texts)])
+
+
+def test_every_telling_stem_becomes_a_feature(spark):
+    insults = [f"{number:05x}" for number in range(8000)]
+    docs = frame(spark, enumerate([". ".join(insults)] * 2 + ["Nice day"] * 2))
+    sample = docs.select("text", (docs.doc_id < 2).cast("int").alias("label"))
+    assert len(toxicity._telling_stems(sample, 2, 2)[0]) > 24_000
+
+
 def test_an_insult_that_never_comes_alone_is_learned_too(spark):
     insults = {0: ". zzgrob", 4: ". zzgrob. qqwump"}
     docs = frame(spark, [(doc, ". ".join(sentences(doc, 6)) + insults.get(doc % 8, "")) for doc in range(240)])
