@@ -6,9 +6,8 @@ in the span of a few landmark texts (the Nyström method), so the system to solv
 landmark however many texts train it.
 """
 
-from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import partial
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridspark.llm.batches import map_texts, readable, run_starts, struct_of, text_slices
+from gridspark.llm.batches import lists_of, offsets_of, ranges, readable, run_starts, struct_of, tally, text_slices
 from gridspark.llm.frames import checkpointed, let, with_fields
 from gridspark.llm.sampling import labelled_sample
 from gridspark.llm.words import code_points, text_offsets
@@ -27,6 +26,9 @@ GRAM_BITS = 22
 SLICE_ROWS = 1 << (32 - GRAM_BITS)
 MULTIPLIER = np.uint32(0x9E3779B1)
 SPACE = ord(" ")
+BLOCK_CELLS = 1 << 21
+# The system for so many landmarks takes 128 MB.
+MAX_LANDMARKS = 4096
 # Every training text also gives an excerpt of one of these lengths, so that short texts are learned.
 EXCERPT_CHARS = (8, 16, 32, 64, 128, 256, 512, 1024)
 
@@ -65,60 +67,87 @@ class Spectra:
     def norms(self) -> np.ndarray:
         return np.sqrt(np.maximum(np.bincount(self.row, minlength=self.texts), 1))
 
-    def times(self, slots: np.ndarray, matrix: np.ndarray) -> np.ndarray:
-        """The product of the rows, scaled to unit length, with a matrix whose row for a gram is its slot."""
-        product = np.zeros((self.texts, matrix.shape[1]))
-        starts = np.flatnonzero(run_starts(self.row))
-        product[self.row[starts]] = np.add.reduceat(matrix.take(slots[self.gram], axis=0), starts)
+    def times(self, slots: np.ndarray, matrix: "np.ndarray | SparseRows") -> np.ndarray:
+        """The product of the rows, scaled to unit length, with a matrix whose row for a gram is its slot.
+
+        The grams that both sides have are taken a block at a time, in which both sides are dense.
+        """
+        slot, used = slots[self.gram], np.zeros(matrix.shape[0], bool)
+        used[slot] = True
+        shared, column = np.flatnonzero(used), (np.cumsum(used, dtype=np.int32) - 1)[slot]
+        presence = np.zeros((self.texts, len(shared)), bool)
+        presence[self.row, column] = True
+        product, step = np.zeros((self.texts, matrix.shape[1])), BLOCK_CELLS // max(self.texts, matrix.shape[1])
+        for start in range(0, len(shared), step):
+            product += presence[:, start : start + step].astype(np.float32) @ matrix[shared[start : start + step]]
         return product / self.norms()[:, None]
 
 
+@dataclass(frozen=True)
+class SparseRows:
+    """Row ``i`` has each column's ``value`` in ``columns[pointers[i] : pointers[i + 1]]``, and zeros elsewhere."""
+
+    pointers: np.ndarray
+    columns: np.ndarray
+    value: np.ndarray
+
+    @property
+    def shape(self) -> tuple[int, int]:
+        return len(self.pointers) - 1, len(self.value)
+
+    def __getitem__(self, rows: np.ndarray) -> np.ndarray:
+        counts = self.pointers[rows + 1] - self.pointers[rows]
+        columns = self.columns[ranges(self.pointers[rows], counts)]
+        dense = np.zeros((len(rows), len(self.value)), np.float32)
+        dense[np.repeat(np.arange(len(rows)), counts), columns] = self.value[columns]
+        return dense
+
+
 @dataclass(frozen=True)
 class Landmarks:
-    """``matrix`` has a unit column per landmark. Slot 0 is the empty row of all grams that none has."""
+    """``matrix`` has a unit column per landmark, and a row for each of the ``grams`` after one for all others."""
 
     max_n: int
-    slots: np.ndarray
-    matrix: np.ndarray
+    grams: np.ndarray
+    matrix: np.ndarray | SparseRows
 
     @classmethod
     def of(cls, texts: pa.Array, max_n: int) -> "Landmarks":
-        spectra = Spectra.of(texts, max_n)
-        grams = np.unique(spectra.gram)
-        slots = _slots(grams)
-        matrix = np.zeros((len(grams) + 1, len(texts)), np.float32)
-        matrix[slots[spectra.gram], spectra.row] = 1 / spectra.norms()[spectra.row]
-        return cls(max_n, slots, matrix)
+        parts = [Spectra.of(texts[start : start + SLICE_ROWS], max_n) for start in range(0, len(texts), SLICE_ROWS)]
+        landmark = np.concatenate([part.row + number * SLICE_ROWS for number, part in enumerate(parts)])
+        gram, norms = np.concatenate([part.gram for part in parts]), np.concatenate([part.norms() for part in parts])
+        grams, counts = tally(gram)
+        return cls(max_n, grams, SparseRows(offsets_of([0, *counts]), landmark[np.argsort(gram)], 1 / norms))
+
+    def products(self, batches: Iterable[pa.Array]) -> Iterator[tuple[pa.Array, np.ndarray]]:
+        """Slices of the texts, each with its product with the matrix."""
+        slots = np.zeros(1 << GRAM_BITS, np.int32)
+        slots[self.grams] = np.arange(1, len(self.grams) + 1)
+        for batch in batches:
+            for texts in text_slices(batch, max_rows=SLICE_ROWS):
+                yield texts, Spectra.of(texts, self.max_n).times(slots, self.matrix)
 
     def kernel(self, texts: pa.Array) -> np.ndarray:
         """The normalised kernel, with a row per text and a column per landmark."""
-        rows = []
-        for part in text_slices(texts, max_rows=SLICE_ROWS):
-            spectra = Spectra.of(part, self.max_n)
-            slots = np.split(self.slots[spectra.gram], np.searchsorted(spectra.row, np.arange(1, len(part))))
-            shared = [self.matrix[own[own > 0]].sum(axis=0, dtype=np.float64) for own in slots]
-            rows.append(np.stack(shared) / spectra.norms()[:, None])
-        return np.concatenate(rows)
-
-
-def _slots(grams: np.ndarray) -> np.ndarray:
-    slots = np.zeros(1 << GRAM_BITS, np.int32)
-    slots[grams] = np.arange(1, len(grams) + 1)
-    return slots
+        return np.concatenate([product for _, product in self.products([texts])])
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``weights`` is the landmark matrix times the ridge coefficients, with a column per language.
-
-    Multiplying those two first gives the same decisions as a kernel row per text, at the cost of one
-    column per language instead of one per landmark.
-    """
+    """A text's kernel row times the ``coefficients`` is its regression value for each language."""
 
     languages: tuple[str, ...]
-    max_n: int
-    grams: np.ndarray
-    weights: np.ndarray
+    landmarks: Landmarks
+    coefficients: np.ndarray
+
+    def folded(self) -> "LanguageModel":
+        """The same model with a column per language instead of one per landmark, if that matrix is small."""
+        matrix, languages = self.landmarks.matrix, len(self.languages)
+        if matrix.shape[0] * languages > BLOCK_CELLS:
+            return self
+        blocks = np.array_split(np.arange(matrix.shape[0]), 1 + matrix.shape[0] * matrix.shape[1] // BLOCK_CELLS)
+        weights = np.concatenate([matrix[rows] @ self.coefficients for rows in blocks], dtype=np.float32)
+        return LanguageModel(self.languages, replace(self.landmarks, matrix=weights), np.eye(languages))
 
 
 def train(
@@ -129,40 +158,39 @@ def train(
     *,
     max_n: int = 4,
     landmarks: int = 384,
+    min_landmarks: int = 4,
     ridge: float = 0.05,
     max_rows: int = 6000,
     max_chars: int = 24_000_000,
 ) -> LanguageModel:
     """Fit on at most ``max_rows`` documents with ``max_chars`` characters, shared evenly by language.
 
-    Documents without a language or a letter teach nothing. The landmarks are excerpts, taken from
-    the languages in turn; there can be up to 1024. Tasks sum up the normal equations.
+    Documents without a language or a letter teach nothing. Every language with a sampled text is learned:
+    each gets an equal share of the ``landmarks``, and ``min_landmarks`` at least, as excerpts of its texts.
+    If that makes more than ``MAX_LANDMARKS``, this raises. Tasks compute the sample's kernel rows.
     """
-    if not 0 < landmarks <= SLICE_ROWS:
-        raise ValueError(f"Choose from 1 to {SLICE_ROWS} landmarks.")
     key = F.col(id_column).alias("id")
     texts, labels = docs.select(key, F.col(text).alias("text")), docs.select(key, F.col(language).alias("label"))
     sample = labelled_sample(texts, labels, max_rows, max_chars).where(has_letter(F.col("text")))
-    spread = sample.repartition(docs.sparkSession.sparkContext.defaultParallelism)
-    sample = checkpointed(spread.withColumn("excerpt", _excerpt()))
-
-    turn = F.row_number().over(Window.partitionBy("label").orderBy("draw", "excerpt"))
-    chosen = sample.select("label", "excerpt", turn.alias("turn")).orderBy("turn", "label").limit(landmarks)
-    chosen = chosen.toArrow()
-    languages = tuple(sorted(set(chosen["label"].to_pylist())))
+    sample = checkpointed(sample.repartition(docs.sparkSession.sparkContext.defaultParallelism))
+    languages = tuple(sorted(label for (label,) in sample.select("label").distinct().collect()))
     if not languages:
-        return LanguageModel((), max_n, np.empty(0, np.intp), np.zeros((1, 0), np.float32))
-    excerpts = chosen["excerpt"].combine_chunks()
-
-    examples = sample.select("label", F.explode(F.array("text", "excerpt")).alias("example"))
-    terms = examples.mapInArrow(partial(_normal_equations, excerpts, max_n, languages), "cell long, sum double")
-    sums = terms.groupBy("cell").agg(F.sum("sum").alias("sum")).toArrow().sort_by("cell")["sum"].to_numpy()
-    squares, targets = np.hsplit(sums.reshape(len(excerpts), -1), [len(excerpts)])
-
+        return LanguageModel((), Landmarks.of(pa.array([""]), max_n), np.zeros((1, 0)))
+    if (each := max(landmarks // len(languages), min_landmarks, 1)) * len(languages) > MAX_LANDMARKS:
+        raise ValueError(f"{each} landmarks for each of {len(languages)} languages are more than {MAX_LANDMARKS}.")
+
+    turn = F.row_number().over(Window.partitionBy("label").orderBy("draw"))
+    chosen = sample.withColumn("turn", turn).where(F.col("turn") <= each)
+    # A language's first landmarks are its longest.
+    chosen = chosen.select("label", "turn", _excerpt(-F.col("turn")).alias("excerpt")).toArrow()
+    excerpts = chosen.sort_by([("label", "ascending"), ("turn", "ascending")])["excerpt"].combine_chunks()
     basis = Landmarks.of(excerpts, max_n)
-    coefficients = np.linalg.lstsq(squares + ridge * basis.kernel(excerpts), targets, rcond=1e-10)[0]
-    weights = basis.matrix @ coefficients.astype(np.float32)
-    return LanguageModel(languages, max_n, np.flatnonzero(basis.slots), weights)
+
+    examples = sample.select("label", F.explode(F.array("text", _excerpt(F.col("draw")))).alias("example"))
+    squares, targets = _normal_equations(examples, basis, languages)
+    # The tiny diagonal keeps the system solvable if two landmarks are equal.
+    system = squares + ridge * basis.kernel(excerpts) + 1e-6 * np.eye(len(excerpts))
+    return LanguageModel(languages, basis, np.linalg.solve(system, targets)).folded()
 
 
 def identify_language(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
@@ -171,19 +199,16 @@ def identify_language(docs: DataFrame, model: LanguageModel, text: str = "text")
     The whole text counts. The score is the winner's regression value, near 1 for a typical text and
     near 0 for one unlike all that was learned; a tie goes to the first language in alphabetical
     order. A text that is null or has no letter is ``und`` with score 0, as is every text for a model
-    that had nothing to learn from. Repeated rows get the same answer.
+    that had nothing to learn from. Repeated rows get the same answer, and an empty table gives no rows.
     """
 
     def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        slots = _slots(model.grams)
         names = pa.array([*model.languages, UNDETERMINED])
-        for batch in batches:
-            for texts in text_slices(batch, max_rows=SLICE_ROWS):
-                values = Spectra.of(texts, model.max_n).times(slots, model.weights)
-                lettered = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
-                values = np.column_stack([values, np.where(lettered, -np.inf, np.inf)])
-                score = np.where(lettered, np.clip(values.max(axis=1), 0, 1), 0)
-                yield struct_of(lang_pred=names.take(values.argmax(axis=1)), score=score)
+        for texts, kernel in model.landmarks.products(batches):
+            lettered = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
+            values = np.column_stack([kernel @ model.coefficients, np.where(lettered, -np.inf, np.inf)])
+            score = np.where(lettered, np.clip(values.max(axis=1), 0, 1), 0)
+            yield struct_of(lang_pred=names.take(values.argmax(axis=1)), score=score)
 
     return with_fields(docs, F.arrow_udf(predict, "struct<lang_pred: string, score: double>")(readable(text)))
 
@@ -192,22 +217,26 @@ def has_letter(text: Column) -> Column:
     return text.rlike(r"\p{L}")
 
 
-def _excerpt() -> Column:
-    length = F.lit(list(EXCERPT_CHARS))[F.col("draw") % len(EXCERPT_CHARS)]
+def _excerpt(choice: Column) -> Column:
+    length = F.lit(list(EXCERPT_CHARS))[F.pmod(choice, len(EXCERPT_CHARS))]
     start = 1 + F.pmod(F.xxhash64("draw"), F.greatest(F.length("text") - length + 1, F.lit(1)))
     excerpt = F.substring("text", start.cast("int"), length)
     from_first_letter = F.regexp_extract("text", rf"(?s)\p{{L}}.{{0,{max(EXCERPT_CHARS)}}}", 0)
     return let(excerpt, lambda part: F.when(has_letter(part), part).otherwise(from_first_letter))
 
 
-def _normal_equations(
-    landmarks: pa.Array, max_n: int, languages: tuple[str, ...], batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """The cells of ``K'K`` beside ``K'Y``, for kernel rows ``K`` and one-versus-rest targets ``Y``."""
-    basis = Landmarks.of(landmarks, max_n)
-    sums = np.zeros((len(landmarks), len(landmarks) + len(languages)))
-    for batch in batches:
-        kernel = basis.kernel(batch["example"])
+def _normal_equations(examples: DataFrame, basis: Landmarks, languages: tuple[str, ...]) -> list[np.ndarray]:
+    """``K'K`` and ``K'Y``, for the kernel rows ``K`` of the examples and their one-versus-rest targets ``Y``."""
+    width = basis.matrix.shape[1]
+
+    def kernel_rows(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts, kernel in basis.products(batches):
+            yield lists_of(kernel.astype(np.float32).ravel(), np.full(len(texts), width))
+
+    rows = examples.select("label", F.arrow_udf(kernel_rows, "array<float>")("example").alias("kernel"))
+    sums = np.zeros((width, width + len(languages)))
+    for batch in rows.toArrow().to_batches(SLICE_ROWS):
+        kernel = batch["kernel"].flatten().to_numpy().reshape(-1, width).astype(np.float64)
         targets = batch["label"].to_numpy(zero_copy_only=False)[:, None] == np.array(languages, object)
         sums += kernel.T @ np.hstack([kernel, targets])
-    yield pa.record_batch([np.arange(sums.size), sums.ravel()], names=["cell", "sum"])
+    return np.hsplit(sums, [width])

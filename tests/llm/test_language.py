@@ -1,4 +1,5 @@
 import re
+from random import Random
 
 import numpy as np
 import pyarrow as pa
@@ -43,6 +44,38 @@ def test_learned_unknown_and_odd_texts(spark):
     assert found[5:] == [("und", 0)] * 3
 
 
+@pytest.mark.parametrize("block_cells", [language.BLOCK_CELLS, 500], ids=["folded", "kernel rows"])
+def test_predictions_equal_a_dense_ridge_solution(spark, monkeypatch, block_cells):
+    monkeypatch.setattr(language, "BLOCK_CELLS", block_cells)
+    # These texts are their own excerpts, so each is a landmark and is an example twice.
+    examples = sorted({(prose(seed, 1, letters), lang) for lang, letters in ALPHABETS.items() for seed in range(25)})
+    texts, langs = zip(*examples)
+    model = language.train(frame(spark, [(doc, *example) for doc, example in enumerate(examples)], SCHEMA))
+
+    def kernel(rows):
+        spectra = [[*map(spectrum, side)] for side in (rows, texts)]
+        return np.array([[len(a & b) / np.sqrt(len(a) * len(b)) for b in spectra[1]] for a in spectra[0]])
+
+    asked = [prose(seed, 6, letters) for letters in ALPHABETS.values() for seed in range(20, 30)]
+    targets = np.array(langs)[:, None] == np.array(model.languages)
+    values = kernel(asked) @ np.linalg.solve(kernel(texts) + 0.05 / 2 * np.eye(len(texts)), targets)
+    found = records(language.identify_language(frame(spark, enumerate(asked)), model))
+    assert [row["lang_pred"] for row in found] == [model.languages[best] for best in values.argmax(axis=1)]
+    assert [row["score"] for row in found] == pytest.approx(values.max(axis=1).clip(0, 1), abs=1e-3)
+
+
+def test_four_hundred_languages_are_all_learned(spark):
+    letters = {f"l{n:03d}": "".join(Random(n).sample("abcdefghijklmnopqrstuvwxyzäöüéñç", 9)) for n in range(400)}
+    rows = [(prose(seed, 120, own, vocabulary=150), lang) for lang, own in letters.items() for seed in range(4)]
+    docs = frame(spark, [(doc, *row) for doc, row in enumerate(rows)], SCHEMA)
+    model = language.train(docs.where("doc_id % 4 > 0"))
+    assert model.languages == tuple(letters)
+    found = records(language.identify_language(docs.where("doc_id % 4 = 0"), model))
+    assert all(row["lang_pred"] == row["lang"] and row["score"] > 0.5 for row in found)
+    with pytest.raises(ValueError, match="400 languages"):
+        language.train(docs, min_landmarks=11)
+
+
 def test_with_nothing_to_learn_every_text_is_undetermined(spark):
     model = language.train(frame(spark, [], SCHEMA))
     assert by_id(language.identify_language(frame(spark, [(1, "word")]), model))[1]["lang_pred"] == "und"
