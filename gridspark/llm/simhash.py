@@ -10,7 +10,6 @@ base, depend on that block alone. ``k`` differing bits spoil at most ``k`` famil
 agree exactly on all the others, and Spark can group by those coordinates without losing a link.
 """
 
-import uuid
 from dataclasses import dataclass
 from functools import partial
 from itertools import combinations, repeat
@@ -23,13 +22,14 @@ from pyspark.sql import functions as F
 
 from gridspark.llm.batches import map_texts
 from gridspark.llm.components import component_names
-from gridspark.llm.frames import checkpointed
+from gridspark.llm.frames import broadcast_if_short, checkpointed, spread_join, unused_name
 from gridspark.llm.tiles import Comparison, bucket_links
 
 BITS = 64
 HASH_SEED = 42
-FAMILY_PIVOTS = 6
-FREE_PIVOTS = 33
+# So many pivots tell nearly all values of a block apart, which ``families_for`` relies on.
+FAMILY_PIVOTS = 14
+FREE_PIVOTS = 25
 STRANGERS_PER_CELL = 2
 TILE_ROWS = 4096
 
@@ -135,7 +135,7 @@ def near_duplicates(
     Fingerprints link at ``max_distance`` differing bits or fewer, and a component is named after its
     smallest id. Null and wordless texts link like any others, and repeated rows each get their row.
     A row without an id links nothing: it takes the component of an equal fingerprint, else null.
-    Sharing an id does not link two texts. Other columns are ignored.
+    Sharing an id does not link two texts. Other columns are ignored, and an empty table gives no rows.
 
     The last two settings change only the cost, and the first of them follows the corpus by default.
     """
@@ -146,7 +146,7 @@ def near_duplicates(
     )
 
 
-def without_near_duplicates(
+def surplus_rows(
     docs: DataFrame,
     id_column: str = "doc_id",
     text: str = "text",
@@ -156,18 +156,38 @@ def without_near_duplicates(
     agreeing_families: int | None = None,
     tile_rows: int = TILE_ROWS,
 ) -> DataFrame:
-    """Exactly one row of each component of ``near_duplicates``, with all its columns.
+    """What must go for exactly one row of each component of ``near_duplicates`` to stay.
 
-    The smallest id stays, and a hash of the text decides between rows that share it. Null and
-    wordless texts form one component. A row without an id cannot stand for one, and goes.
+    A line names an ``id`` and the ``digest`` of a text, how many such ``rows`` go, the ``kept_id`` that
+    stays for them, and whether they are ``repeats`` of that very row. The smallest id stays, and the digest
+    decides between rows that share it. Null and wordless texts form one component. A row without an id
+    cannot stand for one, and goes. An empty table has no surplus.
     """
     rows = _fingerprinted(docs, id_column, text, shingle_words)
     classes = _classes(rows, max_distance, agreeing_families, tile_rows)
-    key = {f"{field}_{uuid.uuid4().hex}": _name(id_column, text)[field] for field in ("id", "digest")}
-    firsts = classes.where(F.col("name") == F.col("component")).select("name.*").toDF(*key)
-    # Each task merges its repeats of a row before the one shuffle of the texts, which the join reuses.
-    distinct = docs.withColumns(key).dropDuplicates([*key])
-    return distinct.join(firsts, [*key], "semi").drop(*key)
+    named = spread_join(rows, classes.drop("name"), "fingerprint").groupBy("name", "component").count()
+    repeats = F.col("name").eqNullSafe(F.col("component"))
+    surplus = named.select("name.*", F.col("count") - repeats.cast("long"), "component.id", repeats)
+    return checkpointed(surplus.toDF("id", "digest", "rows", "kept_id", "repeats").where("rows > 0"))
+
+
+def without_surplus(docs: DataFrame, surplus: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
+    """The rows that stay, with all their columns. While the list is short, only repeated rows are shuffled."""
+    key = {unused_name(): _name(id_column, text)[field] for field in ("id", "digest")}
+    keyed = docs.where(F.isnotnull(id_column)).withColumns(key)
+
+    def keys_of(lines: DataFrame) -> DataFrame:
+        return broadcast_if_short(lines.select("id", "digest").toDF(*key))
+
+    kept = keyed.join(keys_of(surplus), [*key], "anti")
+    if not (repeated := surplus.where("repeats")).isEmpty():
+        kept = kept.union(keyed.join(keys_of(repeated), [*key], "semi").dropDuplicates([*key]))
+    return kept.drop(*key)
+
+
+def without_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text: str = "text", **settings) -> DataFrame:
+    """The rows that are not among the ``surplus_rows`` for these settings."""
+    return without_surplus(docs, surplus_rows(docs, id_column, text, **settings), id_column, text)
 
 
 def _name(id_column: str, text: str) -> Column:

@@ -8,7 +8,8 @@ import xxhash
 from gridspark.llm import queries, simhash
 from gridspark.llm.components import connected_components
 from gridspark.llm.tiles import bucket_links
-from tests.llm.support import by_id, frame, prose, records, sample_table, smallest_reachable
+from tests.llm.support import by_id, frame, plan_of, prose, records, sample_table, shuffled_columns, smallest_reachable
+from tests.support import rows_of
 
 
 def fingerprint_by_hand(text):
@@ -63,6 +64,26 @@ def test_an_id_that_two_texts_share_does_not_join_their_groups(spark):
     assert sorted((row["doc_id"], row["text"] or "") for row in records(kept)) == [(1, one), (5, other), (8, "")]
 
 
+def test_dropping_a_few_rows_shuffles_only_the_repeated_ones(spark, tmp_path):
+    frame(spark, [(doc, prose(doc % 40, 30)) for doc in [*range(44), 7]]).write.parquet(f"{tmp_path}/docs")
+    docs = spark.read.parquet(f"{tmp_path}/docs")
+    surplus = simhash.surplus_rows(docs)
+    assert rows_of(surplus.drop("digest")) == [(7, 1, 7, True), *((doc, 1, doc - 40, False) for doc in range(40, 44))]
+    assert shuffled_columns(simhash.without_surplus(docs, surplus.where("NOT repeats"))) == []
+    kept = simhash.without_surplus(docs, surplus)
+    (_, below_shuffle) = re.split(r"- Exchange \(", plan_of(kept).partition("\n\n")[0])
+    assert "LeftSemi" in below_shuffle and "LeftAnti" not in below_shuffle
+    assert rows_of(kept, "doc_id") == [(doc,) for doc in range(40)]
+
+
+def test_a_family_of_pivots_tells_nearly_all_values_of_its_block_apart():
+    pivots, bits = simhash.Pivots.draw(3, 2), np.arange(0, 64, 5, dtype=np.uint64)
+    blocks = ((np.arange(1 << len(bits), dtype=np.uint64)[:, None] >> bits // 5 & 1) << bits).sum(axis=1)
+    base, *family = pivots.table(blocks)[: 1 + simhash.FAMILY_PIVOTS]
+    _, alike = np.unique(family - base, axis=1, return_counts=True)
+    assert -np.log2(((alike / len(blocks)) ** 2).sum()) > len(bits) - 0.3
+
+
 def test_an_empty_table(spark):
     assert records(simhash.near_duplicates(frame(spark, []))) == []
 
