@@ -15,14 +15,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridspark.llm.frames import with_fields
-from gridspark.llm.pii_candidates import LABELERS, SOURCES, candidates, of_source
+from gridspark.llm.gazetteer import Gazetteer
+from gridspark.llm.pii_candidates import SOURCES, Labeler, candidates, labelers, of_source
 from gridspark.llm.spans import replaced
 from gridspark.llm.weak_labels import LabelModel, fit_logistic
 
 KINDS = list(dict.fromkeys(source.kind for source in SOURCES))
 # What the classifier sees beside the votes, as a part of the match and a pattern on it.
 SHAPES = (("value", ".{24}"), ("value", " "), ("before", r"""[:=][\s"']*$"""), ("before", r"(^|[.!?\n])\s*$"))
-FEATURES = 1 + len(LABELERS) + len(SHAPES)
+# The classifier starts out as if it had seen so many spans for each way in which strong labelers decide.
+STRONG_EXAMPLES = 30
 
 
 @dataclass(frozen=True)
@@ -31,23 +33,26 @@ class SpanModel:
 
     reliabilities: tuple[dict[str, float], ...]
     weights: np.ndarray
+    gazetteer: Gazetteer
 
 
-def train(docs: DataFrame, text: str = "text") -> SpanModel:
+def train(docs: DataFrame, text: str = "text", gazetteer: Gazetteer | None = None) -> SpanModel:
     """Learn from every candidate span of the corpus; no labels are needed.
 
+    Names are found by their context or by the ``gazetteer``, whose built-in lists are short.
     Only one count per source and combination of features leaves the executors. A source that never
     matches keeps the prior belief that its labelers are mostly right.
     """
-    candidate = F.col("candidate")
+    candidate, gazetteer = F.col("candidate"), gazetteer or Gazetteer()
+    voters = labelers(gazetteer)
     proposed = docs.select(F.explode(candidates(F.col(text))).alias("candidate"))
-    patterns = sorted(proposed.groupBy(candidate.source, _features(candidate)).count().collect())
+    patterns = sorted(proposed.groupBy(candidate.source, _features(candidate, voters)).count().collect())
     fitted = [
-        _fit_source(source.kind, [(features, count) for at, features, count in patterns if at == number])
+        _fit_source(source.kind, voters, [(features, count) for at, features, count in patterns if at == number])
         for number, source in enumerate(SOURCES)
     ]
     reliabilities, weights = zip(*fitted, strict=True)
-    return SpanModel(reliabilities, np.stack(weights))
+    return SpanModel(reliabilities, np.stack(weights), gazetteer)
 
 
 def find_personal_data(docs: DataFrame, model: SpanModel, text: str = "text") -> DataFrame:
@@ -56,12 +61,13 @@ def find_personal_data(docs: DataFrame, model: SpanModel, text: str = "text") ->
     A span has its ``kind``, ``start`` and exclusive ``end`` in code points, and the classifier's
     ``score``. Valid emails, IP addresses, card numbers and international phone numbers are ``certain``
     and stay whatever their score; all others need 0.5. Spans of different kinds may overlap. A null
-    or empty text has none, and repeated rows get the same.
+    or empty text has none, repeated rows get the same, and an empty table gives no rows.
     """
     weights = F.from_json(F.lit(json.dumps(model.weights.tolist())), "array<array<double>>")
 
     def judged(candidate: Column) -> Column:
-        terms = F.zip_with(_features(candidate), weights[candidate.source], lambda on, weight: on * weight)
+        features = _features(candidate, labelers(model.gazetteer))
+        terms = F.zip_with(features, weights[candidate.source], lambda on, weight: on * weight)
         score = 1 / (1 + F.exp(-F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)))
         span = F.struct(
             of_source(candidate, lambda source: source.kind).alias("kind"),
@@ -86,22 +92,29 @@ def redact(docs: DataFrame, model: SpanModel, text: str = "text") -> DataFrame:
     return find_personal_data(docs, model, text).withColumn(text, tagged)
 
 
-def _features(candidate: Column) -> Column:
-    tests = [labeler.test(candidate) for labeler in LABELERS]
+def _features(candidate: Column, everyone: tuple[Labeler, ...]) -> Column:
+    tests = [labeler.test(candidate) for labeler in everyone]
     tests += [candidate.match[part].rlike(pattern) for part, pattern in SHAPES]
     return F.array(F.lit(1), *(F.when(test, 1).otherwise(0) for test in tests))
 
 
-def _fit_source(kind: str, patterns: list[tuple[list[int], int]]) -> tuple[dict[str, float], np.ndarray]:
-    features = np.array([features for features, _ in patterns], float).reshape(-1, FEATURES)
+def _fit_source(
+    kind: str, everyone: tuple[Labeler, ...], patterns: list[tuple[list[int], int]]
+) -> tuple[dict[str, float], np.ndarray]:
+    width = 1 + len(everyone) + len(SHAPES)
+    features = np.array([features for features, _ in patterns], float).reshape(-1, width)
     counts = np.array([count for _, count in patterns], float)
-    voters = {1 + at: labeler for at, labeler in enumerate(LABELERS) if kind in labeler.kinds}
+    voters = {1 + at: labeler for at, labeler in enumerate(everyone) if kind in labeler.kinds}
     voted = features[:, [*voters]]
     labels = LabelModel.fit(voted, np.array([labeler.sign for labeler in voters.values()]), counts)
 
     # Where examples are few, the classifier leans to a cautious copy of the label model.
-    prior = np.zeros(FEATURES)
+    prior = np.zeros(width)
     prior[0], prior[[*voters]] = labels.log_odds()
-    weights = fit_logistic(features, labels.posterior(voted), counts, prior / 2)
+    in_favour, against = ([at for at, one in voters.items() if one.strong and one.sign == sign] for sign in (1, -1))
+    assumed = [([0, yes], 1) for yes in in_favour] + [([0, yes, no], 0) for yes in in_favour for no in against]
+    examples = np.vstack([features, *(np.isin(range(width), present) for present, _ in assumed)])
+    targets = np.append(labels.posterior(voted), [truth for _, truth in assumed])
+    weights = fit_logistic(examples, targets, np.append(counts, [STRONG_EXAMPLES] * len(assumed)), prior / 2)
     precisions = (labels.right / (labels.right + labels.wrong)).tolist()
     return dict(zip((labeler.name for labeler in voters.values()), precisions, strict=True)), weights

@@ -8,27 +8,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from gridspark.llm.frames import let
+from gridspark.llm.gazetteer import Gazetteer, is_listed
 from gridspark.llm.spans import located, scan
 
-# Gazetteers: frequent names in English, German, French and Spanish, and words that mark places,
-# organisations and titles of works instead of people.
-GIVEN_NAMES = """
-    james john robert michael william david richard joseph thomas charles daniel paul peter george bob
-    mary patricia jennifer linda elizabeth barbara susan sarah karen emily emma olivia alice anna jane
-    hans klaus wolfgang jürgen stefan andreas lukas ursula monika petra sabine julia
-    jean pierre michel philippe jacques françois louis marie nathalie isabelle sophie camille
-    josé antonio manuel francisco juan carlos miguel luis maría maria carmen ana isabel laura lucía
-"""
-SURNAMES = """
-    smith johnson williams brown jones miller davis wilson anderson taylor moore jackson lee clark doe
-    müller schmidt schneider fischer weber meyer wagner becker schulz hoffmann
-    martin bernard dubois durand dupont moreau laurent lefebvre leroy roux
-    garcía garcia rodríguez rodriguez gonzález fernández lópez lopez martínez martinez sánchez pérez gómez
-"""
+# Words that mark places, organisations and titles of works instead of people.
 IMPERSONAL_WORDS = """
     the a an of and in on at for this that is der die das und le les des et el los las
     license licence public general version university college institute school hospital museum church
     company corporation inc ltd gmbh foundation bank press park street road avenue square airport river
+    sir madam customer customers team user member reader friends valued
 """
 MAIL_PROVIDERS = "gmail googlemail yahoo hotmail outlook icloud aol proton protonmail gmx orange"
 # Mailboxes of a role, private and loopback networks, and stand-ins for a real value.
@@ -45,6 +33,11 @@ QUANTITY = r"^ ?(?:%(?!%)|€|(?:kg|km|bytes|units)\b)"
 
 MAILBOX = "A-Za-z0-9._%+-"
 CAPITALISED = r"\p{Lu}\p{Ll}++"
+# What follows the first capital of one word of a name, as in "Ann", "O'Neill", "McKay" or "Jean-Luc".
+NAME_TAIL = r"(?:['’]\p{Lu})?+\p{Ll}++(?:-?\p{Lu}\p{Ll}++)?+"
+# Words that nothing but a name follows directly.
+TITLES = "Mr Mrs Ms Dr Prof Herr Frau Madame Monsieur Señor Señora"
+GREETINGS = "dear regards sincerely liebe lieber cher chère estimado estimada"
 
 
 def any_word(words: str) -> str:
@@ -145,16 +138,16 @@ SOURCES = (
     Source(
         "secret",
         "digit",
-        r"""(?<=["'=])[A-Za-z0-9_/+-]{20,}+(?![@.]\w)""",
-        "token secret password passwd key apikey",
+        r"""(?<=["'=: ])(?=[\w/+-]{20})(?<=["'=:]|[=:] |[Bb]earer )[\w/+-]++(?:\.[\w-]{20,}+){0,2}+(?![@.]\w)""",
+        "token secret password passwd key apikey bearer authorization",
         lambda value: F.when(value.rlike("^(?:[^0-9]*+[0-9]++){3}") & value.rlike("[A-Za-z]"), True),
     ),
     # A capitalised word before the last two of a run is most often a title or opens the sentence.
     Source(
         "name",
         "",
-        rf"\p{{Lu}}(?<!\p{{L}}.)\p{{Ll}}++ {CAPITALISED}(?!\p{{L}}| {CAPITALISED})",
-        "mr mrs ms dr prof herr frau madame monsieur señor señora name dear signed regards sincerely",
+        rf"\p{{Lu}}(?<!\p{{L}}.){NAME_TAIL} \p{{Lu}}{NAME_TAIL}(?!\p{{L}}| \p{{Lu}}{NAME_TAIL})",
+        "named called signed contact author",
     ),
 )
 
@@ -182,12 +175,16 @@ def of_source(candidate: Column, attribute: Callable[[Source], object]) -> Colum
 
 @dataclass(frozen=True)
 class Labeler:
-    """Where its ``test`` holds on a candidate of its ``kinds``, it votes for (1) or against (-1)."""
+    """Where its ``test`` holds on a candidate of its ``kinds``, it votes for (1) or against (-1).
+
+    The vote of a ``strong`` labeler decides unless the corpus shows otherwise, and one against wins.
+    """
 
     name: str
     sign: int
     kinds: frozenset[str]
     test: Callable[[Column], Column]
+    strong: bool = False
 
 
 def _announcing(words: str, words_between: int) -> str:
@@ -198,6 +195,11 @@ def _value_is(pattern: str) -> Callable[[Column], Column]:
     return lambda candidate: candidate.match.value.rlike(pattern)
 
 
+def _word_is_listed(which: int, words: frozenset[str]) -> Callable[[Column], Column]:
+    """For the first (1) or the last (-1) word of the value."""
+    return lambda candidate: is_listed(F.substring_index(candidate.match.value, " ", which), words)
+
+
 def _comes_after(words: str, words_between: int) -> Callable[[Column], Column]:
     return lambda candidate: candidate.match.before.rlike(_announcing(words, words_between))
 
@@ -209,17 +211,23 @@ def _has_own_cue(candidate: Column) -> Column:
 
 ALL = frozenset(source.kind for source in SOURCES)
 NAMES, NUMBERS = frozenset({"name"}), frozenset({"ip", "card", "phone", "national_id"})
-LABELERS = (
-    Labeler("regex_valid_format", 1, ALL - NAMES, lambda candidate: candidate.valid),
-    Labeler("regex_failed_check", -1, NUMBERS | {"iban"}, lambda candidate: ~candidate.valid),
-    Labeler("regex_impersonal_value", -1, NUMBERS | {"email", "secret"}, _value_is(IMPERSONAL_VALUE)),
-    Labeler("gazetteer_given_name", 1, NAMES, _value_is(f"(?iu)^{any_word(GIVEN_NAMES)} ")),
-    Labeler("gazetteer_surname", 1, NAMES, _value_is(f"(?iu) {any_word(SURNAMES)}$")),
-    Labeler("gazetteer_common_word", -1, NAMES, _value_is(f"(?i)(^| ){any_word(IMPERSONAL_WORDS)}( |$)")),
-    Labeler("gazetteer_provider", 1, frozenset({"email"}), _value_is(rf"(?i)@{any_word(MAIL_PROVIDERS)}\.")),
-    Labeler("gazetteer_issuer", 1, frozenset({"card"}), lambda c: c.valid & _value_is(CARD_ISSUER)(c)),
-    Labeler("context_own_cue", 1, ALL, _has_own_cue),
-    Labeler("context_personal_cue", 1, ALL - NAMES, _comes_after(PERSONAL_CUES, 3)),
-    Labeler("context_thing_cue", -1, NUMBERS | {"secret"}, _comes_after(THING_CUES, 1)),
-    Labeler("context_quantity", -1, NUMBERS, lambda candidate: candidate.match.after.rlike(QUANTITY)),
-)
+
+
+def labelers(gazetteer: Gazetteer) -> tuple[Labeler, ...]:
+    common_word = f"(?i)(^| ){any_word(IMPERSONAL_WORDS)}( |$)| {any_word(TITLES)}$"
+    introduction = rf"(?iu)(?<!\p{{L}})(?:{any_word(TITLES)}\.?|{any_word(GREETINGS)},?|name(?: is|:))\s+$"
+    return (
+        Labeler("regex_valid_format", 1, ALL - NAMES, lambda candidate: candidate.valid),
+        Labeler("regex_failed_check", -1, NUMBERS | {"iban"}, lambda candidate: ~candidate.valid),
+        Labeler("regex_impersonal_value", -1, NUMBERS | {"email", "secret"}, _value_is(IMPERSONAL_VALUE)),
+        Labeler("gazetteer_given_name", 1, NAMES, _word_is_listed(1, gazetteer.given_names), strong=True),
+        Labeler("gazetteer_surname", 1, NAMES, _word_is_listed(-1, gazetteer.surnames), strong=True),
+        Labeler("gazetteer_common_word", -1, NAMES, _value_is(common_word), strong=True),
+        Labeler("gazetteer_provider", 1, frozenset({"email"}), _value_is(rf"(?i)@{any_word(MAIL_PROVIDERS)}\.")),
+        Labeler("gazetteer_issuer", 1, frozenset({"card"}), lambda c: c.valid & _value_is(CARD_ISSUER)(c)),
+        Labeler("context_own_cue", 1, ALL, _has_own_cue),
+        Labeler("context_introduction", 1, NAMES, lambda c: c.match.before.rlike(introduction), strong=True),
+        Labeler("context_personal_cue", 1, ALL - NAMES, _comes_after(PERSONAL_CUES, 3)),
+        Labeler("context_thing_cue", -1, NUMBERS | {"secret"}, _comes_after(THING_CUES, 1)),
+        Labeler("context_quantity", -1, NUMBERS, lambda candidate: candidate.match.after.rlike(QUANTITY)),
+    )
