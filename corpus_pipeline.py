@@ -2,55 +2,90 @@
 
 Every stage takes the session, the documents that its predecessor kept and the data folder. All but
 the last return the columns of ``documents``; other columns are left behind. No documents in means
-none out.
+none out. A stage that drops rows also tells ``explain`` how to list them, and ``run`` stores those lists.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from gridspark.llm import decontamination, language, pieces, pii, simhash
+from gridspark.llm.frames import checkpointed
 from gridspark.llm.tables import read_table
 from gridspark.session import scratch_folder
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 # Texts in a learned language score near 1, even mixed or very short ones above this, and others near 0.
 MIN_LANGUAGE_SCORE = 0.2
+# How many ``rows`` of a document went and why, and the documents or benchmark items that caused it.
+DROPS = "doc_id long, rows long, reason string, caused_by array<long>, stage string"
+
+# Takes a function that makes a stage's ``DROPS`` once the rows that it kept are stored.
+Explain = Callable[[Callable[[DataFrame], DataFrame]], None]
+
+
+def _unexplained(_) -> None:
+    pass
 
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def keep_known_languages(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, explain: Explain = _unexplained
+) -> DataFrame:
     """Drop texts that are null, have no letter or resemble no language that ``lang`` names.
 
-    A null ``lang`` is filled with the prediction. If no document has one, all texts with a letter stay.
+    A null ``lang`` is filled with the prediction. A text with a letter stays if nothing could be learned
+    about its ``lang``, or about any.
     """
-    model = language.train(docs)
+    model, lettered = language.train(docs), language.has_letter(F.col("text"))
+
+    def drops(kept: DataFrame) -> DataFrame:
+        reason = F.when(lettered, "unknown_language").otherwise("no_letter")
+        entering = docs.select("doc_id", reason.alias("reason"), F.lit(1).alias("rows"))
+        leaving = kept.select("doc_id", F.lit("unknown_language"), F.lit(-1))
+        return entering.union(leaving).groupBy("doc_id", "reason").agg(F.sum("rows").alias("rows")).where("rows > 0")
+
+    explain(drops)
     if not model.languages:
-        return docs.where(language.has_letter(F.col("text"))).select(*COLUMNS)
-    known = language.identify_language(docs, model).where(F.col("score") >= MIN_LANGUAGE_SCORE)
+        return docs.where(lettered).select(*COLUMNS)
+    unlearned = ~F.col("lang").isin(*model.languages) & lettered
+    known = language.identify_language(docs, model).where((F.col("score") >= MIN_LANGUAGE_SCORE) | unlearned)
     return known.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*COLUMNS)
 
 
-def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def drop_near_duplicates(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, explain: Explain = _unexplained
+) -> DataFrame:
     """Of each group of SimHash near duplicates, keep one row: that with the smallest id.
 
     Null and wordless texts form one group. A row without an id cannot stand for a group, and goes.
     """
-    return simhash.without_near_duplicates(docs.select(*COLUMNS), shingle_words=3, max_distance=3)
+    surplus = simhash.surplus_rows(docs, shingle_words=3, max_distance=3)
+    reason = F.when(F.isnull("id"), "no_id").when(F.col("repeats"), "repeated_row").otherwise("near_duplicate")
+    columns = {"doc_id": F.col("id"), "reason": reason, "caused_by": F.array_compact(F.array("kept_id"))}
+    explain(lambda _: surplus.withColumns(columns))
+    return simhash.without_surplus(docs.select(*COLUMNS), surplus)
 
 
-def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str, explain: Explain = _unexplained) -> DataFrame:
     """Drop every row of a document that holds an item of ``benchmark``. Null texts and ids hold none."""
-    matches = decontamination.benchmark_matches(docs, read_table(spark, sf_dir, "benchmark"))
+    matches = checkpointed(decontamination.benchmark_matches(docs, read_table(spark, sf_dir, "benchmark")))
+    reason = F.when(F.col("reparameterised"), "benchmark_variant").otherwise("benchmark_passage")
+    flagged = decontamination.flag_contamination(docs, matches).where("contaminated")
+    causes = flagged.groupBy("doc_id", reason.alias("reason"), F.col("item_ids").alias("caused_by"))
+    explain(lambda _: causes.agg(F.count("*").alias("rows")))
     return decontamination.without_matches(docs.select(*COLUMNS), matches)
 
 
-def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str, _: Explain = _unexplained) -> DataFrame:
     """Replace personal data by tags and correct ``n_chars``. Every row stays, and clean ones unchanged."""
     redacted = pii.redact(docs, pii.train(docs))
     length = F.when(F.size("spans") > 0, F.length("text")).otherwise(F.col("n_chars"))
     return redacted.withColumn("n_chars", length).select(*COLUMNS)
 
 
-def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str, _: Explain = _unexplained) -> DataFrame:
     """Add ``token_ids`` and ``n_tokens`` to every row; ``text`` is now what the ids decode to."""
     encoded = pieces.round_trip(docs.select(*COLUMNS), pieces.Vocabulary.load())
     return encoded.withColumn("text", F.col("decoded")).drop("decoded")
@@ -65,11 +100,20 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, writing each result to a new folder of the shared storage."""
-    folder = scratch_folder(spark)
+def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``, writing each result into a new folder, by default in shared storage."""
+    folder = folder or scratch_folder(spark)
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}.parquet")
+        explanations = []
+        stage(spark, docs, sf_dir, explanations.append).write.parquet(f"{folder}/{name}.parquet")
         docs = read_table(spark, folder, name)
+        for drops in explanations:
+            listed = drops(docs).to(StructType.fromDDL(DROPS))
+            listed.drop("stage").write.parquet(f"{folder}/drops.parquet/stage={name}")
     return docs
+
+
+def read_drops(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``DROPS`` of the run that wrote to a folder. Their ``rows`` and its result add up to its input."""
+    return spark.read.schema(DROPS).parquet(f"{folder}/drops.parquet")
