@@ -125,7 +125,7 @@ def decode(ids: Column | str, vocabulary: Vocabulary) -> Column:
 def tokenise(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataFrame:
     """Add ``token_ids`` and ``n_tokens``, replacing columns so named. Nothing is shuffled.
 
-    A null text has null ids and no tokens. Repeated rows get the same ids.
+    A null text has null ids and no tokens. Repeated rows get the same ids, and an empty table gives no rows.
     """
     return _counted(docs.withColumn("token_ids", encode(text, vocabulary)))
 

@@ -27,7 +27,7 @@ def judge_urls(
     URL's path starts with the rule's. The longest rule wins, and of equally long ones that with the
     longer host. A rule listed with both verdicts blocks, one without a host or a known verdict is
     ignored, and one without a path fits every path. Where no rule fits, as for a null URL, ``rule``
-    is null and the verdict is ``default``. Repeated rows are judged alike.
+    is null and the verdict is ``default``. Repeated rows are judged alike, and an empty table gives no rows.
 
     Every URL yields one key for each shape of rule. These keys, over all pages, are the universe of
     a cascade that knows which are rules; a second cascade over the rules knows which of them block.

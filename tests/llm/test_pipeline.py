@@ -8,6 +8,7 @@ import pytest
 import corpus_pipeline
 from gridspark.llm import pieces
 from tests.llm.support import by_id, frame, prose, records
+from tests.support import rows_of
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 ITEM = prose(900, 30)
@@ -31,7 +32,7 @@ def test_every_stages_decisions_take_effect(spark, tmp_path):
     leaking, personal = (90, f"{prose(90, 80)} {ITEM}", "aa"), (91, f"{prose(91, 80)} me@example.org", "aa")
     folder = corpus(spark, tmp_path, [*clean, *rejected, *copies, leaking, personal])
 
-    result = corpus_pipeline.run(spark, folder)
+    result = corpus_pipeline.run(spark, folder, f"{folder}/run")
     assert result.columns == [*corpus_pipeline.COLUMNS, "token_ids", "n_tokens"]
     expected = {doc: text for doc, text, _ in clean} | {91: f"{prose(91, 80)} [EMAIL]"}
     found = by_id(result.withColumn("decoded", pieces.decode("token_ids", pieces.Vocabulary.load())))
@@ -39,6 +40,15 @@ def test_every_stages_decisions_take_effect(spark, tmp_path):
     for doc, row in found.items():
         assert (row["text"], row["decoded"], row["n_chars"]) == (expected[doc], expected[doc], len(expected[doc]))
     assert found[60]["lang"] == "aa"
+    assert rows_of(corpus_pipeline.read_drops(spark, f"{folder}/run")) == [
+        (None, 1, "no_id", [], "simhash_near_dedup"),
+        (0, 1, "repeated_row", [0], "simhash_near_dedup"),
+        *((doc, 1, "no_letter", None, "language_id") for doc in (70, 71, 72)),
+        (73, 1, "unknown_language", None, "language_id"),
+        (80, 1, "near_duplicate", [1], "simhash_near_dedup"),
+        (81, 1, "near_duplicate", [60], "simhash_near_dedup"),
+        (90, 1, "benchmark_passage", [1], "decontamination"),
+    ]
 
 
 @pytest.mark.parametrize(
