@@ -37,14 +37,9 @@ class Patience:
     rounds: int = 20
     min_gain: float = 0.015
 
-    def runs_out(self, errors: Sequence[float]) -> int | None:
-        """After how many rounds of a validation curve that happens, if it does."""
-        best = np.minimum.accumulate(errors)
-        stalled = np.flatnonzero(best[self.rounds :] >= best[: -self.rounds] * (1 - self.min_gain))
-        return int(stalled[0]) + self.rounds + 1 if len(stalled) else None
-
-    def best_round(self, errors: Sequence[float]) -> int:
-        return int(np.argmin(errors[: self.runs_out(errors)])) + 1
+    def runs_out(self, errors: Sequence[float]) -> bool:
+        """Whether that is so at the end of a validation curve."""
+        return len(errors) > self.rounds and min(errors) >= min(errors[: -self.rounds]) * (1 - self.min_gain)
 
 
 PATIENCE = Patience()
@@ -103,7 +98,7 @@ def fit_pooled_model(
             rounds = min(2 * len(errors) or FIRST_SPELLS * patience.rounds, settings.rounds)
             fits = partial(trial, rounds), partial(_boost, examples, settings, rounds)
             errors, ensemble = run_together(spark, fits)
-        ensemble = _first_rounds(spark, ensemble, patience.best_round(errors))
+        ensemble = _first_rounds(spark, ensemble, int(np.argmin(errors)) + 1)
         log.info("Round %d of %d predicted %s best", ensemble.getNumTrees, len(errors), f"{last:%Y-%m}")
     return PooledModel(ensemble, fills, errors, _gains(ensemble, examples))
 

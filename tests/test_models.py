@@ -156,9 +156,9 @@ def test_one_saved_pooled_fit_beats_yesterdays_price_and_serves_all_studies(
 
     monkeypatch.setattr(pooled, "fit_pooled_model", stop)
     curve = as_pandas(forecasting.pooled_validation_curve(spark, sample_dir, warehouse_dir=str(tmp_path)))
-    print("CURVE", curve.kept.sum(), curve.validation_mse.round(4).tolist(), ((validated.actual - validated.predicted) ** 2).mean())
-    assert curve[curve.kept].validation_mse.iloc[-1] < 0.0415
-    assert (curve[curve.kept].validation_mse.diff() > 0).any()
+    errors = curve[curve.kept].validation_mse
+    at_first_setback = errors[errors.diff() > 0].iloc[0]
+    assert errors.iloc[-1] == curve.validation_mse.min() < 0.95 * at_first_setback
     shares = forecasting.feature_importance(spark, sample_dir, warehouse_dir=str(tmp_path))
     shares = dict(rows_of(shares, "feature", "gain_pct"))
     assert sum(share for name, share in shares.items() if name.startswith("wind")) > shares["weekday"]
@@ -221,18 +221,18 @@ def test_the_last_month_decides_how_long_the_pooled_model_boosts(odd_rows):
 
 
 @pytest.mark.parametrize(
-    "errors, runs_out, best",
+    "errors, runs_out",
     [
-        ([9], None, 1),
-        ([9, 8, 8.5, 7, 7.5, 7.6, 6], None, 7),
-        ([9, 8, 8.5, 8.1, 8, 1], 5, 2),
-        ([9, 8, 7.99, 7.98, 7.97, 1], 5, 5),
-        ([0, 0, 0, 0], 4, 1),
+        ([9, 10, 11], False),
+        ([9, 8, 7, 6, 6.5], False),
+        ([9, 8, 8.5, 8.6, 7], False),
+        ([9, 8, 8.5, 8.1, 8], True),
+        ([9, 8, 7.99, 7.98, 7.97], True),
+        ([0, 0, 0, 0], True),
     ],
 )
-def test_only_a_whole_spell_without_gain_ends_boosting(errors, runs_out, best):
-    patience = pooled.Patience(rounds=3, min_gain=0.01)
-    assert (patience.runs_out(errors), patience.best_round(errors)) == (runs_out, best)
+def test_only_a_whole_spell_without_gain_ends_boosting(errors, runs_out):
+    assert pooled.Patience(rounds=3, min_gain=0.01).runs_out(errors) == runs_out
 
 
 def test_a_saved_pooled_model_predicts_alike_and_serves_only_the_same_rows(odd_rows, tmp_path, monkeypatch):
