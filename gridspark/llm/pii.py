@@ -25,6 +25,8 @@ KINDS = list(dict.fromkeys(source.kind for source in SOURCES))
 SHAPES = (("value", ".{24}"), ("value", " "), ("before", r"""[:=][\s"']*$"""), ("before", r"(^|[.!?\n])\s*$"))
 # The classifier starts out as if it had seen so many spans for each way in which strong labelers decide.
 STRONG_EXAMPLES = 30
+# The least soft label of a span that strong labelers vote for and none against.
+STRONG_BELIEF = 0.8
 
 
 @dataclass(frozen=True)
@@ -112,9 +114,10 @@ def _fit_source(
     prior = np.zeros(width)
     prior[0], prior[[*voters]] = labels.log_odds()
     in_favour, against = ([at for at, one in voters.items() if one.strong and one.sign == sign] for sign in (1, -1))
-    assumed = [([0, yes], 1) for yes in in_favour] + [([0, yes, no], 0) for yes in in_favour for no in against]
+    decided = features[:, in_favour].any(axis=1) & ~features[:, against].any(axis=1)
+    assumed = [case for yes in in_favour for case in [([0], 0), ([0, yes], 1), *(([0, yes, no], 0) for no in against)]]
     examples = np.vstack([features, *(np.isin(range(width), present) for present, _ in assumed)])
-    targets = np.append(labels.posterior(voted), [truth for _, truth in assumed])
+    targets = np.append(np.maximum(labels.posterior(voted), decided * STRONG_BELIEF), [truth for _, truth in assumed])
     weights = fit_logistic(examples, targets, np.append(counts, [STRONG_EXAMPLES] * len(assumed)), prior / 2)
     precisions = (labels.right / (labels.right + labels.wrong)).tolist()
     return dict(zip((labeler.name for labeler in voters.values()), precisions, strict=True)), weights

@@ -146,7 +146,8 @@ SOURCES = (
     Source(
         "name",
         "",
-        rf"\p{{Lu}}(?<!\p{{L}}.){NAME_TAIL} \p{{Lu}}{NAME_TAIL}(?!\p{{L}}| \p{{Lu}}{NAME_TAIL})",
+        rf"\p{{Lu}}(?<!\p{{L}}.){NAME_TAIL} (?=\p{{Lu}})(?!{any_word(TITLES)}(?!\p{{L}}))"
+        rf"\p{{Lu}}{NAME_TAIL}(?!\p{{L}}| \p{{Lu}}{NAME_TAIL})",
         "named called signed contact author",
     ),
 )
@@ -177,7 +178,7 @@ def of_source(candidate: Column, attribute: Callable[[Source], object]) -> Colum
 class Labeler:
     """Where its ``test`` holds on a candidate of its ``kinds``, it votes for (1) or against (-1).
 
-    The vote of a ``strong`` labeler decides unless the corpus shows otherwise, and one against wins.
+    The vote of a ``strong`` labeler suffices, unless another strong one votes against.
     """
 
     name: str
@@ -214,7 +215,7 @@ NAMES, NUMBERS = frozenset({"name"}), frozenset({"ip", "card", "phone", "nationa
 
 
 def labelers(gazetteer: Gazetteer) -> tuple[Labeler, ...]:
-    common_word = f"(?i)(^| ){any_word(IMPERSONAL_WORDS)}( |$)| {any_word(TITLES)}$"
+    common_word = f"(?i)(^| ){any_word(IMPERSONAL_WORDS)}( |$)"
     introduction = rf"(?iu)(?<!\p{{L}})(?:{any_word(TITLES)}\.?|{any_word(GREETINGS)},?|name(?: is|:))\s+$"
     return (
         Labeler("regex_valid_format", 1, ALL - NAMES, lambda candidate: candidate.valid),
