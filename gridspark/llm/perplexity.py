@@ -39,7 +39,7 @@ def score_documents(
     burn_in: int = 3,
     samples: int = 3,
     seed: int = 42,
-    block_bytes: int = 12 << 20,
+    block_bytes: int = 8 << 20,
     shard_tokens: int = 1 << 20,
     min_shards: int = 32,
     routes: int | None = None,
