@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from gridspark.llm.batches import lists_of, offsets_of, readable, regrouped, releasing, spaced_words, tally
-from gridspark.llm.frames import stored
+from gridspark.llm.frames import stored, total
 from gridspark.llm.packing import pack, unpack
 
 SHARD_BYTES = 12 << 20
@@ -71,15 +71,15 @@ class TermMatrix:
         # The numbers are only read from the stored table, so a repeated task cannot change them.
         local = stored(local.withColumn("shard", F.monotonically_increasing_id()))
 
-        sections = 1 + local.select(F.zeroifnull(F.sum("n_words"))).first()[0] // SECTION_WORDS
+        sections = 1 + total(local, "n_words") // SECTION_WORDS
         entries = local.select("shard", F.posexplode("words").alias("place", "word"))
         entries = entries.withColumn("section", F.pmod(F.xxhash64("word"), sections))
         number = F.dense_rank().over(Window.partitionBy("section").orderBy("word")).cast("long") - 1
         entries = entries.withColumn("term", number * sections + F.col("section"))
 
-        meeting = local.drop("words").groupBy("shard").cogroup(
-            entries.select(F.col("shard").alias("owner"), "place", "term").groupBy("owner")
-        )
+        # Storing the numbers frees the shuffle of the words before the shards meet them in the next.
+        numbers = stored(entries.select("shard", "place", "term"))
+        meeting = local.drop("words").groupBy("shard").cogroup(numbers.groupBy("shard"))
         return cls(entries.select("word", "term").distinct(), stored(meeting.applyInArrow(_global_shard, layout)))
 
     def row_totals(self) -> DataFrame:
