@@ -122,6 +122,10 @@ class _Parser(HTMLParser):
         """Browsers read ``<![`` as a comment, where some versions of the base class raise."""
         return self.parse_bogus_comment(i, report)
 
+    def updatepos(self, i, j):
+        """Nothing asks for line numbers, so they are not counted."""
+        return j
+
     def close(self):
         if not CUT_OFF_MARKUP.match(self.rawdata):
             super().close()

@@ -6,7 +6,7 @@ labels and follows no rule: it learns from the corpus's own prose, set in thousa
 """
 
 from collections import Counter
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import batched, chain, cycle
@@ -60,7 +60,7 @@ def train(
     sample = labelled_sample(texts, texts.select("id", F.lit(0).alias("label")), max_pages, max_chars)
     parsed = (parse_page(page) for _, page in sorted(sample.select("draw", "text").collect()))
 
-    def in_tasks(function: Callable, seeds: range) -> list:
+    def in_tasks(function: Callable, seeds: Sequence[int]) -> list:
         return pages.sparkSession.sparkContext.parallelize(seeds, len(seeds)).map(function).collect()
 
     return fit([leaf.text for page in parsed for leaf in page.leaves if len(leaf.text) > 60], in_tasks)
@@ -75,7 +75,7 @@ def fit(
     steps: int = 1536,
     seed: int = SEED,
 ) -> Labeller:
-    """Learn from so many ``layouts``, filled with the paragraphs. They are made in lots through ``apply``."""
+    """Learn from so many ``layouts``, filled with the paragraphs. The work is done through ``apply``."""
     paragraphs = paragraphs or [FILLER[:end] for end in range(100, len(FILLER), 7)]
     surveyed = (element for page, _ in _made_up(paragraphs, SURVEYED_PAGES, seed) for element in page.elements)
     names = Counter(name for element in surveyed for name in names_of(element.tag, element.names))
@@ -83,12 +83,9 @@ def fit(
     marks = np.array(sorted(mark for mark, count in uses.items() if count >= MIN_MARK_USES))
 
     lots = apply(partial(_batches, paragraphs, marks), range(seed, seed + max(layouts // PAGES_PER_TASK, 1)))
-    random = np.random.default_rng(seed)
-    batches = cycle(sorted(chain.from_iterable(lots), key=lambda _: random.random()))
-    leaves, _ = next(batches)
-    start = leaves.initial_parameters(len(marks), width, random)
-    start |= lstm.initial_parameters(leaves.vectors(start)[0].shape[1], width, random)
-    return Labeller(marks, adam(start, lambda parameters: gradient(parameters, *next(batches)), steps, rate=0.01))
+    # Tasks use one thread for matrix products. On matrices this small, further threads would only spin.
+    (parameters,) = apply(partial(_descend, [*chain.from_iterable(lots)], len(marks), width, steps), [seed])
+    return Labeller(marks, parameters)
 
 
 def gradient(parameters: Parameters, leaves: Leaves, labels: np.ndarray) -> Parameters:
@@ -124,3 +121,12 @@ def _batches(paragraphs: list[str], marks: np.ndarray, seed: int) -> list[tuple[
     examples = sorted(_made_up(paragraphs, PAGES_PER_TASK, seed), key=lambda example: len(example[1]))
     batches = (zip(*batch, strict=True) for batch in batched(examples, PAGES_PER_STEP))
     return [(Leaves.of(pages, marks), np.concatenate(labels, dtype=np.float32)) for pages, labels in batches]
+
+
+def _descend(examples: list[tuple[Leaves, np.ndarray]], marks: int, width: int, steps: int, seed: int) -> Parameters:
+    random = np.random.default_rng(seed)
+    batches = cycle(sorted(examples, key=lambda _: random.random()))
+    leaves, _ = next(batches)
+    start = leaves.initial_parameters(marks, width, random)
+    start |= lstm.initial_parameters(leaves.vectors(start)[0].shape[1], width, random)
+    return adam(start, lambda parameters: gradient(parameters, *next(batches)), steps, rate=0.01)

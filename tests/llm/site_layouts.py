@@ -25,7 +25,8 @@ SURROUNDINGS = ["%s", f"<html><body><nav>{LINKS}</nav>%s<footer>© 2025 Example<
 
 UNSEEN = {
     "blog theme": f"""<body class="single single-post postid-7 right-sidebar"><a class="skip-link" href="#c">Skip</a>
-        <div id="page" class="hfeed site"><header id="masthead"><p class="site-title">Site</p><nav>{LINKS}</nav></header>
+        <div id="page" class="hfeed site"><header id="masthead"><p class="site-title">Site</p>
+        <nav>{LINKS}</nav></header>
         <div id="primary" class="content-area"><main id="main"><article class="post-7 type-post hentry category-ads">
         <header class="entry-header"><h1 class="entry-title">{{title}}</h1><div class="entry-meta">3 May</div></header>
         <div class="entry-content">{BOTH}<div class="sharedaddy sd-sharing">{LINKS}</div></div>
