@@ -1,10 +1,17 @@
 """A content-addressed archive of WARC records: every payload once, and every header byte for byte.
 
 A payload's address is its SHA-256. Payloads are stored in buckets by address, so putting records
-together again moves only the short headers, and no payload is shuffled on reading.
+together again moves only the short headers, and no payload is shuffled on reading. Later crawls add
+their headers and only the payloads that are new::
+
+    archive.json               the number of buckets; written last
+    headers/, payloads/        the first records' headers, and the payloads of all records
+    additions/<id>/            the headers of an appended batch
+    batches/<name>             that id; written last
 """
 
 import json
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -13,11 +20,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridspark.llm.frames import LARGE_ROW_OPTIONS, checkpointed, releasing_shuffles, shuffle_width
+from gridspark.llm.frames import LARGE_ROW_OPTIONS, checkpointed, releasing_shuffles, shuffle_width, stored
 from gridspark.sources.files import Files
 
 HEADERS = "header binary, address binary, payload_bytes long"
 PAYLOADS = "address binary, payload binary"
+BATCH_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9._-]*")
 
 
 def address_of(payload: Column | str) -> Column:
@@ -26,7 +34,7 @@ def address_of(payload: Column | str) -> Column:
 
 @dataclass(frozen=True)
 class Archive:
-    """The archive in a folder. It counts as written once its description is, and never changes after."""
+    """The archive in a folder. It counts as written once its description is, and only grows after."""
 
     spark: SparkSession
     folder: str
@@ -38,12 +46,7 @@ class Archive:
         Repeated records are kept as often as they occur. Other columns are ignored, and an empty table
         makes an empty archive.
         """
-        header, payload = (F.coalesce(name, F.lit(b"")) for name in ("header", "payload"))
-        return cls.of_parts(
-            records.select(header, address_of(payload), F.length(payload)).toDF("header", "address", "payload_bytes"),
-            records.select(payload.alias("payload")),
-            folder,
-        )
+        return cls.of_parts(*_parts(records), folder)
 
     @classmethod
     def of_parts(cls, headers: DataFrame, payloads: DataFrame, folder: str) -> "Archive":
@@ -54,32 +57,52 @@ class Archive:
         """
         archive = cls(headers.sparkSession, str(folder).rstrip("/"))
         buckets = shuffle_width(archive.spark)
-        copies = payloads.groupBy(address_of("payload").alias("address")).agg(F.collect_set("payload").alias("all"))
-        collision = F.raise_error(F.concat(F.lit("Different payloads share the address "), F.hex("address")))
-        only = F.when(F.size("all") == 1, F.col("all")[0]).otherwise(collision)
         with releasing_shuffles(archive.spark), archive._table_name() as name:
             typed = headers.select("header", "address", F.col("payload_bytes").cast("long"))
             typed.write.parquet(f"{archive.folder}/headers", compression="zstd")
-            writer = copies.select("address", only.alias("payload")).write.bucketBy(buckets, "address")
+            writer = _distinct(payloads).write.bucketBy(buckets, "address")
             writer.saveAsTable(name, "parquet", path=f"{archive.folder}/payloads", **LARGE_ROW_OPTIONS)
         Files(archive.spark).write_text(f"{archive.folder}/archive.json", json.dumps({"buckets": buckets}))
         return archive
 
+    def append(self, records: DataFrame, batch: str) -> bool:
+        """Add rows such as ``of_records`` takes, unless a batch of that name is in; return whether they were added.
+
+        Only new payloads are written. One that comes again is compared with the stored bytes, which stay in
+        their bucket, and raises if they differ. The records appear together at the end, so after a stop the
+        same call finishes the batch and stores no payload twice. Only one job may append at a time.
+        """
+        if not BATCH_NAME.fullmatch(batch):
+            raise ValueError("A batch's name starts with a letter or digit, followed by those, '.', '_' or '-'.")
+        buckets, files = self._description()["buckets"], Files(self.spark)
+        if files.read_text(marker := f"{self.folder}/batches/{batch}"):
+            return False
+        (headers, payloads), addition = _parts(records), uuid.uuid4().hex
+        addresses = stored(headers, f"{self.folder}/additions/{addition}").select("address").distinct()
+        known = self._unverified().join(addresses.hint("shuffle_hash"), "address", "semi")
+        known = known.withColumnRenamed("payload", "known").hint("merge")
+        compared = _distinct(payloads).join(known, "address", "left")
+        is_new = F.when(F.isnull("known"), True).when(F.col("known") == F.col("payload"), False).otherwise(_collision())
+        # Each task then writes one file, instead of one for every bucket.
+        new = compared.where(is_new).select("address", "payload").repartition(buckets, "address")
+        with releasing_shuffles(self.spark), self._payload_table() as name:
+            new.write.insertInto(name)
+        files.write_text(marker, addition)
+        return True
+
     def headers(self) -> DataFrame:
         """A row per record. Its ``payload_bytes`` are 0 if it carries none, as a revisit does."""
         self._description()
-        return self.spark.read.schema(HEADERS).parquet(f"{self.folder}/headers")
+        files, batches = Files(self.spark), f"{self.folder}/batches"
+        finished = filter(None, (files.read_text(f"{batches}/{name}") for name in files.names_in(batches)))
+        additions = (f"{self.folder}/additions/{addition}" for addition in finished)
+        return self.spark.read.schema(HEADERS).parquet(f"{self.folder}/headers", *additions)
 
     def payloads(self) -> DataFrame:
         """A row per distinct payload. Reading one whose bytes no longer match its address raises."""
-        layout = f"({PAYLOADS}) USING parquet CLUSTERED BY (address) INTO {self._description()['buckets']:d} BUCKETS"
-        location = f"{self.folder}/payloads".replace("\\", "\\\\").replace("'", "\\'")
-        with self._table_name() as name:
-            self.spark.sql(f"CREATE TABLE {name} {layout} LOCATION '{location}'")
-            stored = self.spark.table(name)
         damaged = F.raise_error(F.concat(F.lit("The payload is damaged at "), F.hex("address")))
         verified = F.when(address_of("payload") == F.col("address"), F.col("payload")).otherwise(damaged)
-        return stored.select("address", verified.alias("payload"))
+        return self._unverified().select("address", verified.alias("payload"))
 
     def records(self) -> DataFrame:
         """Every record's original ``header`` and ``payload``. A missing or damaged payload raises.
@@ -106,11 +129,40 @@ class Archive:
         whole = joined.select("header", F.coalesce("payload", missing).alias("payload"))
         return whole.unionByName(bare.select("header", F.lit(b"").alias("payload")))
 
+    def faults(self) -> DataFrame:
+        """Check every payload without raising: the ``address``, ``fault`` and ``records`` of each faulty one.
+
+        A payload is ``missing``, ``damaged``, ``repeated``, or ``unused`` by any record, as an unfinished
+        batch leaves it. Only addresses are shuffled. A sound or empty archive gives no rows.
+        """
+        intact = address_of("payload").eqNullSafe(F.col("address")).alias("intact")
+        checked = self._unverified().select("address", intact).groupBy("address")
+        found = checked.agg(F.count("*").alias("copies"), F.bool_and("intact").alias("intact"))
+        named = self.headers().groupBy("address").agg(F.count("*").alias("records"))
+        fault = F.when(F.isnull("copies"), "missing").when(~F.col("intact"), "damaged")
+        fault = fault.when(F.col("copies") > 1, "repeated").when(F.isnull("records"), "unused")
+        faulty = found.join(named, "address", "full").withColumn("fault", fault).where(F.isnotnull("fault"))
+        return faulty.select("address", "fault", F.zeroifnull("records").alias("records"))
+
+    def _unverified(self) -> DataFrame:
+        with self._payload_table() as name:
+            return self.spark.table(name)
+
     def _description(self) -> dict:
         if not (description := Files(self.spark).read_text(f"{self.folder}/archive.json")):
             raise FileNotFoundError(f"{self.folder} holds no finished archive.")
         return json.loads(description)
 
+    @contextmanager
+    def _payload_table(self) -> Iterator[str]:
+        options = ", ".join(f"'{option}' = '{value}'" for option, value in LARGE_ROW_OPTIONS.items())
+        buckets = f"CLUSTERED BY (address) INTO {self._description()['buckets']:d} BUCKETS"
+        location = f"{self.folder}/payloads".replace("\\", "\\\\").replace("'", "\\'")
+        with self._table_name() as name:
+            layout = f"({PAYLOADS}) USING parquet OPTIONS ({options}) {buckets}"
+            self.spark.sql(f"CREATE TABLE {name} {layout} LOCATION '{location}'")
+            yield name
+
     @contextmanager
     def _table_name(self) -> Iterator[str]:
         """Spark keeps buckets only for tables with a name. Dropping this one leaves its files alone."""
@@ -119,3 +171,19 @@ class Archive:
             yield name
         finally:
             self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
+def _parts(records: DataFrame) -> tuple[DataFrame, DataFrame]:
+    header, payload = (F.coalesce(name, F.lit(b"")) for name in ("header", "payload"))
+    headers = records.select(header, address_of(payload), F.length(payload).cast("long"))
+    return headers.toDF("header", "address", "payload_bytes"), records.select(payload.alias("payload"))
+
+
+def _distinct(payloads: DataFrame) -> DataFrame:
+    copies = payloads.groupBy(address_of("payload").alias("address")).agg(F.collect_set("payload").alias("all"))
+    only = F.when(F.size("all") == 1, F.col("all")[0]).otherwise(_collision())
+    return copies.select("address", only.alias("payload"))
+
+
+def _collision() -> Column:
+    return F.raise_error(F.concat(F.lit("Different payloads share the address "), F.hex("address")))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from gridspark.llm import archive, queries, queries_sql, warc, warc_files
 from gridspark.llm.archive import Archive
+from gridspark.sources.files import Files
 from tests.llm.support import frame, prose, records, run_sql, shuffled_columns, write_tables
 from tests.support import assert_same_table, rows_of
 
@@ -123,6 +124,52 @@ def test_a_damaged_or_missing_payload_raises(spark, tmp_path, payloads, message)
     file.with_name(f".{file.name}.crc").unlink()
     with pytest.raises(Exception, match=message):
         stored.records().collect()
+    address, fault = hashlib.sha256(b"payload").digest(), "damaged" if payloads else "missing"
+    assert records(stored.faults()) == [{"address": address, "fault": fault, "records": 1}]
+
+
+def contents(stored):
+    return Counter((row["header"], row["payload"]) for row in records(stored.records()))
+
+
+def test_a_later_crawl_adds_its_records_and_only_its_new_payloads(spark, tmp_path):
+    first = [(b"first %d" % page, b"payload %d" % page) for page in range(30)]
+    second = [*((b"second %d" % page, b"payload %d" % page) for page in range(20, 45)), *[(b"hot", b"payload 3")] * 40]
+    stored = Archive.of_records(frame(spark, first, RECORDS), tmp_path)
+    before = {file: file.read_bytes() for file in tmp_path.rglob("*.parquet")}
+
+    assert stored.append(frame(spark, [*second, (None, None)], RECORDS), "crawl-2")
+    assert not stored.append(frame(spark, second, RECORDS), "crawl-2")
+    assert stored.append(frame(spark, [], RECORDS), "crawl-3")
+    assert contents(stored) == Counter([*first, *second, (b"", b"")])
+    assert stored.payloads().count() == 46
+    assert stored.faults().isEmpty()
+    assert all(file.read_bytes() == content for file, content in before.items())
+    with pytest.raises(ValueError, match="batch's name"):
+        stored.append(frame(spark, second, RECORDS), "../outside")
+
+
+def test_a_stopped_batch_stays_hidden_until_it_is_run_again(spark, tmp_path, monkeypatch):
+    def stop(*_):
+        raise OSError("stopped")
+
+    stored, later = Archive.of_records(frame(spark, [], RECORDS), tmp_path), frame(spark, [(b"b", b"new")], RECORDS)
+    with monkeypatch.context() as patched, pytest.raises(OSError, match="stopped"):
+        patched.setattr(Files, "write_text", stop)
+        stored.append(later, "later")
+    assert not contents(stored)
+    assert rows_of(stored.faults(), "fault", "records") == [("unused", 0)]
+    assert stored.append(later, "later")
+    assert contents(stored) == {(b"b", b"new"): 1}
+    assert stored.faults().isEmpty()
+
+
+def test_a_later_payload_cannot_take_the_address_of_a_stored_one(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(archive, "address_of", lambda payload: F.substring(payload, 1, 1))
+    stored = Archive.of_records(frame(spark, [(b"", b"one")], RECORDS), tmp_path)
+    with pytest.raises(Exception, match="share the address"):
+        stored.append(frame(spark, [(b"", b"other")], RECORDS), "later")
+    assert contents(stored) == {(b"", b"one"): 1}
 
 
 def test_payloads_that_share_an_address_are_refused(spark, tmp_path, monkeypatch):
