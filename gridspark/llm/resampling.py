@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from gridspark.llm.batches import bytes_of, map_texts, offsets_of, readable, struct_of, text_slices
 from gridspark.llm.crc import crc32
-from gridspark.llm.frames import checkpointed, with_fields
+from gridspark.llm.frames import broadcast_if_short, checkpointed, with_fields
 from gridspark.session import report_frame
 
 SCALE = 1000
@@ -144,6 +144,29 @@ def resample(
     return everyone.select(F.col("id").alias(id_column), "n_features", "weight", "score", "rank")
 
 
+def drawn_documents(docs: DataFrame, draw: DataFrame, id_column: str = "doc_id") -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose id has a rank in the ``draw`` that ``resample`` made.
+
+    All rows of a drawn id come, and none without an id. No text is shuffled while the drawn ids are few
+    enough to broadcast. An empty table or draw gives no rows.
+    """
+    ids = checkpointed(draw.where(F.isnotnull("rank")).select(id_column).distinct())
+    return docs.join(broadcast_if_short(ids), id_column, "semi").select(*docs.columns)
+
+
+def divergence(
+    docs: DataFrame, target: DataFrame, text: str = "text", target_text: str = "text", features: Features | None = None
+) -> float:
+    """How far the documents are from the target: the Kullback-Leibler divergence of their buckets, in nats.
+
+    What it falls by from a corpus to its ``drawn_documents`` tells what a draw has gained before any model
+    is trained on it. Both tables are counted as ``train`` counts them.
+    """
+    features = features or Features()
+    wanted, present = features.counts(target, target_text) + 1.0, features.counts(docs, text) + 1.0
+    return float(np.average(np.log(wanted * present.sum() / (present * wanted.sum())), weights=wanted))
+
+
 def _words(texts: pa.Array) -> tuple[pa.LargeBinaryArray, np.ndarray]:
     data, offsets = bytes_of(pc.ascii_lower(texts))
     in_word = (data - ord("a") < 26) | (data - ord("0") < 10) | (data > 0x7F)

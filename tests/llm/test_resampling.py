@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from gridspark.llm import queries, queries_sql, resampling
 from gridspark.llm.crc import crc32
 from gridspark.llm.resampling import Features
-from tests.llm.support import frame, plan_of, prose, records, run_sql, write_tables
+from tests.llm.support import frame, plan_of, prose, records, run_sql, shuffled_columns, write_tables
 from tests.support import assert_same_table
 
 ITEMS = "item_id long, text string"
@@ -85,6 +85,23 @@ def test_the_draw_favours_texts_like_the_target(spark):
     assert sum(row["doc_id"] % 5 == 0 for row in drawn) > 0.7 * len(drawn) > 0
 
 
+def test_the_drawn_documents_come_whole_and_lie_closer_to_the_target(spark):
+    rows, items = [*DOCS[:200], (200, None), (None, prose(6, 40, "xyzqw"))], [(1, prose(1, 50_000, "xyzqw"))]
+    docs, target, features = frame(spark, rows), frame(spark, items, ITEMS), Features(buckets=500)
+    draw = resampling.resample(docs, resampling.train(docs, target, features=features))
+    drawn, ids = resampling.drawn_documents(docs, draw), {row["doc_id"] for row in records(draw.dropna())}
+    assert records(drawn) == [row for row in records(docs) if row["doc_id"] in ids]
+    assert not shuffled_columns(drawn)
+
+    def shares(table):
+        counts = Counter([*range(features.buckets), *(b for _, text in table for b in buckets_by_hand(text, features))])
+        return [counts[bucket] / counts.total() for bucket in range(features.buckets)]
+
+    before, after = (resampling.divergence(part, target, features=features) for part in (docs, drawn))
+    assert before == pytest.approx(sum(p * math.log(p / q) for p, q in zip(shares(items), shares(rows))))
+    assert 0 < after < before / 2
+
+
 def test_ties_at_the_cut_go_to_the_smaller_id_without_a_single_task(spark):
     rows = [(doc, "word " * 20) for doc in [*range(6000), *[1] * 3000]]
     docs = frame(spark, rows)
@@ -100,6 +117,8 @@ def test_ties_at_the_cut_go_to_the_smaller_id_without_a_single_task(spark):
 def test_empty_tables(spark):
     nothing, docs = frame(spark, []), frame(spark, DOCS[:50])
     assert records(resampling.resample(nothing, resampling.train(nothing, nothing))) == []
+    assert records(resampling.drawn_documents(docs, frame(spark, [], "doc_id long, rank long"))) == []
+    assert resampling.divergence(nothing, nothing) == 0
     found = records(resampling.resample(docs, resampling.train(docs, nothing)))
     assert Counter(tuple(row.values()) for row in found) == drawn_by_hand(DOCS[:50], [], Features(), 10)
 
