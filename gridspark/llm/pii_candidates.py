@@ -38,6 +38,8 @@ NAME_TAIL = r"(?:['’]\p{Lu})?+\p{Ll}++(?:-?\p{Lu}\p{Ll}++)?+"
 # Words that nothing but a name follows directly.
 TITLES = "Mr Mrs Ms Dr Prof Herr Frau Madame Monsieur Señor Señora"
 GREETINGS = "dear regards sincerely liebe lieber cher chère estimado estimada"
+# Small words inside a name, as in "Vincent van Gogh".
+PARTICLES = "van von de da di del la bin ibn"
 
 
 def any_word(words: str) -> str:
@@ -91,6 +93,19 @@ class Source:
     certain: bool = False
 
 
+def _name_pattern() -> str:
+    """One to four words after a title, two to four after a greeting, or else the last two of a run.
+
+    A capitalised word before those two most often opens the sentence. Initials and particles are not counted.
+    """
+    word = rf"(?!{any_word(f'{TITLES} {GREETINGS.title()}')}(?!\p{{L}}))\p{{Lu}}{NAME_TAIL}(?!\p{{L}})"
+    further = rf"(?: (?:\p{{Lu}}\. |{any_word(PARTICLES)} ){{0,2}}+(?=\p{{Lu}}){word})"
+    titled = rf"(?<=\b{any_word(TITLES)}\.? ){word}{further}{{0,3}}+"
+    greeted = rf"(?<=(?iu:\b(?:{any_word(GREETINGS)},?|name(?: is|:))\s)){word}{further}{{1,3}}+"
+    last_two = rf"{word}{further}(?! (?:\p{{Lu}}\. ){{0,2}}+\p{{Lu}}{NAME_TAIL})"
+    return rf"(?=\p{{Lu}})(?<!\p{{L}})(?:{titled}|(?={word}{further})(?:{greeted}|{last_two}))"
+
+
 MAIL_CUES = "email e-mail mail mailto write courriel correo"
 PHONE_CUES = "phone tel telephone call mobile cell fax telefon téléphone teléfono"
 # The look-behinds and possessive quantifiers change no match. They keep a long run of letters or digits
@@ -142,14 +157,7 @@ SOURCES = (
         "token secret password passwd key apikey bearer authorization",
         lambda value: F.when(value.rlike("^(?:[^0-9]*+[0-9]++){3}") & value.rlike("[A-Za-z]"), True),
     ),
-    # A capitalised word before the last two of a run is most often a title or opens the sentence.
-    Source(
-        "name",
-        "",
-        rf"\p{{Lu}}(?<!\p{{L}}.){NAME_TAIL} (?=\p{{Lu}})(?!{any_word(TITLES)}(?!\p{{L}}))"
-        rf"\p{{Lu}}{NAME_TAIL}(?!\p{{L}}| \p{{Lu}}{NAME_TAIL})",
-        "named called signed contact author",
-    ),
+    Source("name", "", _name_pattern(), "named called signed contact author"),
 )
 
 
