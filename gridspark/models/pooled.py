@@ -7,6 +7,7 @@ shows what the zone models gain over a shared one.
 import hashlib
 import json
 import logging
+import math
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -28,6 +29,8 @@ log = logging.getLogger(__name__)
 
 # Here ``rounds`` is only an upper bound; a validation month decides.
 POOLED_SETTINGS = BoostSettings(rounds=500)
+# Every level of every tree is a pass over the rows, so a task gets far fewer than a scan would give it.
+ROWS_PER_TASK = 50_000
 
 
 @dataclass(frozen=True)
@@ -77,11 +80,13 @@ def fit_pooled_model(
 
     The trial learns from the earlier months, side by side with the real fit, and one pass gives its error
     after every round. While that curve is still falling at its end, both start again with twice the rounds.
-    Rows of a single month cannot be validated, and get the rounds of the zone models.
+    Rows of a single month cannot be validated, and get the rounds of the zone models. The order and
+    partitioning of the rows do not change the model.
     """
     spark, month = rows.sparkSession, utc_month("ts")
     enable_checkpoints(spark)
-    first, last = rows.select(F.min(month), F.max(month)).first()
+    first, last, count = rows.select(F.min(month), F.max(month), F.count("*")).first()
+    rows = _dealt(rows, math.ceil(count / ROWS_PER_TASK) or 1)
     fills, errors = _means(rows), []
     examples = _examples(rows, fills)
 
@@ -127,6 +132,16 @@ def saved_or_fitted(
     return model
 
 
+def _dealt(rows: DataFrame, tasks: int) -> DataFrame:
+    """The rows in even shares and an order that only their content decides, kept in shared storage.
+
+    MLlib takes its thresholds from a sample by position, so any other layout would give other trees.
+    """
+    key = ["ts", "price_area"]
+    needed = rows.select(*key, *FEATURES, TARGET)
+    return needed.repartition(tasks, *key).sortWithinPartitions(*needed.columns).checkpoint()
+
+
 def _means(rows: DataFrame) -> dict[str, float]:
     """A feature that is never known has the mean 0."""
     return rows.select(*(F.zeroifnull(F.avg(name)).alias(name) for name in NUMERIC_FEATURES)).first().asDict()

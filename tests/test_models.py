@@ -246,6 +246,19 @@ def test_a_saved_pooled_model_predicts_alike_and_serves_only_the_same_rows(odd_r
             pooled.saved_or_fitted(tmp_path, rows, settings)
 
 
+def test_the_layout_of_its_rows_does_not_change_the_pooled_model(spark, monkeypatch):
+    # Made-up hours, and more of them than MLlib looks at when it chooses thresholds.
+    noise = {name: F.pmod(F.xxhash64("id", F.lit(name)), 4096) / 4096 for name in pooled.NUMERIC_FEATURES}
+    calendar = {name: F.lit(values[0]) for name, values in pooled.CALENDAR_VALUES.items()}
+    key = {"ts": F.timestamp_seconds(F.col("id") % 700 * 3600), "price_area": F.expr("string(id div 700)")}
+    rows = spark.range(21_000).withColumns(key | noise | calendar)
+    rows = rows.withColumn(TARGET, F.col("wind_sea_ms") + F.col("temp_c"))
+    monkeypatch.setattr(pooled, "ROWS_PER_TASK", 8_000)
+    layouts = rows, rows.repartition(5).sortWithinPartitions(F.desc("id"))
+    fits = [pooled.fit_pooled_model(layout, BoostSettings(rounds=2, depth=2)) for layout in layouts]
+    np.testing.assert_allclose(*(rows_of(fit.predict(rows), "id", "predicted_price") for fit in fits))
+
+
 def test_a_leaking_feature_shows_in_a_comparison(odd_rows):
     rows = odd_rows.withColumn("leak", F.col(TARGET))
     report = backtest.compare_features(rows, {"honest": FEATURES, "leaky": [*FEATURES, "leak"]})
