@@ -27,7 +27,7 @@ HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNO
 
 @dataclass(slots=True)
 class Element:
-    """``names`` has its classes, id and role. It holds the leaves from ``first`` up to ``end``."""
+    """``names`` has its classes, id, role and any custom tag. It holds the leaves from ``first`` up to ``end``."""
 
     tag: str
     names: str
@@ -93,7 +93,7 @@ class _Parser(HTMLParser):
             if outer.tag == "p" and tag not in INVISIBLE or outer.tag == tag and tag in CLOSED_BY_NEXT:
                 self._close_from(outer.block)
         _, element, block, visible, linked = self._stack[-1]
-        names = ""
+        names = tag if "-" in tag else ""
         for name, value in attrs:
             if name in NAMING and value:
                 names += f" {value}"

@@ -15,7 +15,8 @@ BARS = "nav navbar navigation menu header masthead banner topbar toolbar breadcr
 FOOTERS = "footer copyright colophon contentinfo legal pagination pager".split()
 SIDES = "sidebar aside widget widgets complementary rail related recommended teaser trending popular".split()
 ADVERTS = "ad ads advert adverts advertisement advertising adsbygoogle sponsor sponsored promo promoted".split()
-NOTICES = "cookie cookies consent gdpr notice alert popup modal newsletter subscribe signup login paywall".split()
+NOTICES = """cookie cookies consent gdpr notice alert popup modal newsletter subscribe subscription signup login
+    paywall""".split()
 EXTRAS = "share sharing social meta byline tags toc".split()
 COMMENTS = "comment comments reply replies respond responses discussion disqus thread feedback".split()
 FURNITURE = BARS + FOOTERS + SIDES + ADVERTS + NOTICES + EXTRAS + COMMENTS
@@ -42,12 +43,16 @@ class _Layout:
     def __init__(self, prose: list[list[str]], random: Random):
         self.prose, self.random, self.pick = prose, random, random.choice
         self.semantic, self.clutter = self.pick([0, 0.5, 1]), self.pick([0, 0.25, 0.25, 0.5, 1, 1])
-        self.marked = self.pick(["article", "article", "main", "class", "class", None])
+        self.marked = self.pick(["article", "article", "main", "class", "class", None, None])
+        # How often furniture beside the article has no name, or one in words that were never learned.
+        self.nameless = self.pick([0.1, 0.25, 0.9])
 
     def page(self) -> str:
         if self.chance(0.03):
             bars = self.tag(self.pick(["nav", "div", "header"]), self.links(), self.name(BARS) * self.chance(0.4))
             return self.wrapped(bars + self.some(1, lambda: self.tag("footer", self.words(8))))
+        if not self.marked and self.chance(0.25):
+            return self.wrapped(self.plain_parts())
         column = self.maybe(1, self.inset) * self.chance(0.3) + self.article() + self.maybe(2, self.afterword)
         if self.marked in ("article", "class") and self.chance(0.5):
             column = self.tag("main", column) if self.chance(0.6) else self.tag("div", column, self.name(ARTICLE))
@@ -60,8 +65,18 @@ class _Layout:
         body = self.wrapped(top + self.wrapped("".join(columns)) + bottom)
         return self.tag("html", self.tag("body", body, self.states())) if self.chance(0.6) else body
 
+    def plain_parts(self) -> str:
+        """Bars and an article in bare elements of one kind, side by side as comments are."""
+        tag = self.pick(["div", "div", "section"])
+
+        def bar() -> str:
+            return self.tag(tag, self.links() if self.chance(0.6) else self.words(6))
+
+        article = self.tag(tag, self.tag("p", self.own(300, 15)) + self.some(4, self.passage))
+        return self.some(2, bar) + article + self.some(3, bar)
+
     def article(self) -> str:
-        title = self.tag(self.pick(["h1", "h1", "h1", "h2"]), self.own(12), self.own_name()) * self.chance(0.7)
+        title = self.tag(self.pick(["h1"] * 4 + ["h2", "h3"]), self.own(12), self.own_name()) * self.chance(0.7)
         if title and self.marked and self.chance(0.2):
             title = self.tag("header", title + self.some(1, lambda: self.furniture(EXTRAS)), self.own_name("header"))
         count = self.pick([0, 1, 1, 2, 2, 3, 4, 6, 40 if self.chance(0.2) else 9])
@@ -71,11 +86,15 @@ class _Layout:
         body = "".join(self.random.sample(parts, len(parts)))
         body = title + (self.tag("div", body, self.name(ARTICLE)) if self.marked and self.chance(0.3) else body)
         body += self.comments() * self.chance(0.2)
-        if self.marked == "class":
-            return self.tag(self.pick(["div", "div", "section"]), body, self.name(ARTICLE), self.states())
-        if self.marked:
-            return self.tag(self.marked, body, self.name(ARTICLE) * self.chance(0.4), self.states())
-        return self.tag(self.pick(["div", "section"]), body) if self.chance(0.7) else body
+        if not self.marked:
+            return self.tag(self.pick(["div", "section"]), body) if self.chance(0.7) else body
+        # Publishing systems also call a whole titled article a widget, or promoted.
+        misnomer = f"{self.nonsense()}-" * self.chance(0.4) + self.name(SIDES + ADVERTS + NOTICES)
+        own, outer = self.random.sample([misnomer * (bool(title) and self.chance(0.3)), ""], 2)
+        tag = self.pick(["div", "div", "section"]) if self.marked == "class" else self.marked
+        name = self.name(ARTICLE) * (self.marked == "class" or self.chance(0.4))
+        article = self.tag(tag, body, name, own, self.states())
+        return self.tag("div", article + self.comments() * self.chance(0.3), outer) if outer else article
 
     def passage(self) -> str:
         def inline() -> str:
@@ -92,7 +111,7 @@ class _Layout:
             return "".join(self.tag(tag, text()) for _ in range(self.random.randint(1, 3)))
 
         if self.chance(0.7):
-            tag = self.pick(["p"] * 8 + ["h2", "h3", "blockquote", "pre", "div", "figcaption"])
+            tag = self.pick(["p"] * 8 + ["h2", "h3", "h4", "blockquote", "pre", "div", "figcaption"])
             return self.tag(tag, text(), self.own_name()) if self.chance(0.93) else f"<br>{text()}<br>"
         outer, inner = self.pick("ul li,ol li,table td,dl dd,section p,div p,div p,blockquote p".split(",")).split()
         return self.tag(outer, several(inner) + self.some(1, self.passage) * (inner == "p"), self.own_name())
@@ -108,7 +127,7 @@ class _Layout:
         return self.tag(self.pick(["span", "ins", "a href=/"]), self.words(self.pick([4, 60])), self.name(ADVERTS))
 
     def afterword(self) -> str:
-        if self.marked in ("article", "class") and self.chance(0.25):
+        if self.marked in ("article", "class") and self.chance(self.nameless):
             return self.comments([self.nonsense()])
         return self.comments() if self.chance(0.5) else self.inset()
 
@@ -126,10 +145,12 @@ class _Layout:
 
     def outer(self, words: list[str], tags: str) -> str:
         """Furniture beside the article. It may lack a name if it is no prose, or if the article has one."""
-        if self.chance(0.75):
+        if not self.chance(self.nameless):
             return self.furniture(words, tags)
         short = self.links() if self.chance(0.7) else self.words(6)
-        inner = self.paragraphs(3) if self.marked and self.chance(0.5) else short
+        box = self.tag(self.pick(["h2", "h3", "h4"]), self.words(3)) * self.chance(0.4) + self.paragraphs(3)
+        is_prose = self.marked and self.chance(0.2 if self.marked == "class" else 0.5)
+        inner = self.pick([box, self.tag("div", box)]) if is_prose else short
         return self.tag(self.pick(["div", "div", "section"]), inner, self.name(BOXES + PLACES) * self.chance(0.4))
 
     def furniture(self, words: list[str], tags: str = "") -> str:
@@ -146,6 +167,7 @@ class _Layout:
             inner = self.some(1, kinds[-2]) + self.tag("label", self.words(4)) if tag == "form" else self.pick(kinds)()
             return self.tag(tag, inner + self.some(1, heading), self.name(words) * self.chance(0.3))
         inner = self.pick(kinds)() + self.some(1, self.pick(kinds))
+        inner += self.tag(self.pick(["form", "div"]), self.tag("button", self.words(2))) * self.chance(0.15)
         tag = self.pick(["div"] * 4 + (["section", "ul"] if "<" in inner else ["p"]))
         return self.tag(tag, inner, self.name(words))
 

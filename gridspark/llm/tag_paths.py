@@ -19,7 +19,7 @@ from gridspark.llm.words import Words, find
 
 WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 WORD_BUCKETS = 32
-# An element is told which share of the page's text under each of these tags it holds.
+# An element is told which share of the page's text under each of these tags it holds, and if there is any.
 LANDMARKS = ("h1", "main", "article", "p")
 
 
@@ -138,6 +138,7 @@ class _Tree:
         plain = (chars * (1 - np.array([leaf.link_share for leaf in leaves]))).astype(np.int64)
         family = self.parent << 32 | self.signature
         _, kin, alike = np.unique(family, return_inverse=True, return_counts=True)
+        landmarks = [self._share(chars * self._covered(self.tags == tag)) for tag in LANDMARKS]
         columns = [
             np.ones(len(self.root)),
             self._share(plain),
@@ -146,7 +147,8 @@ class _Tree:
             1 - self._inside(plain) / np.maximum(self._inside(chars), 1),
             np.log1p(np.minimum(self._inside(chars), 3000)) / 8,
             alike[kin] > 1,
-            *(self._share(chars * self._covered(self.tags == tag)) for tag in LANDMARKS),
+            *landmarks,
+            *(1 - shares[self.root] for shares in landmarks),
         ]
         return np.stack(columns, axis=1, dtype=np.float32)
 

@@ -61,3 +61,71 @@ UNSEEN = {
         </article><section class="more-stories"><article><h3><a href=x>Another day</a></h3></article>
         <article><h3><a href=y>And a third</a></h3></article></section></main><footer>{LINKS}</footer>""",
 }
+
+# Systems whose articles bear the names of furniture, or whose furniture bears none.
+ODDLY_NAMED = {
+    "card grid": f"""<nav class="navbar navbar-expand-lg">{LINKS}</nav><div class="container"><div class="row">
+        <div class="col-md-8"><div class="blog-post"><h1 class="mb-1">{{title}}</h1>{BOTH}</div></div>
+        <div class="col-md-4"><div class="card"><h4>About</h4><p class="card-text">{{other}}</p></div></div></div></div>
+        <footer class="py-5 text-center">{LINKS}</footer>""",
+    "public service": f"""<div class="gov-cookie-banner" role="region"><p>{{other}}</p></div>
+        <header class="gov-header">{LINKS}</header><div class="gov-width-container">
+        <div class="gov-breadcrumbs">{LINKS}</div><main class="gov-main-wrapper" id="content">
+        <h1 class="gov-heading-xl">{{title}}</h1><div class="gov-speak">{BOTH}</div></main>
+        <div class="gov-feedback"><h2>Is this page useful?</h2><button>Yes</button></div></div>""",
+    "regions and fields": f"""<body class="path-node page-node-type-article"><div class="region region-header">{LINKS}
+        </div><div class="region region-content"><h1 class="page-title">{{title}}</h1>
+        <article class="node node--promoted node--view-mode-full"><div class="field field--name-body">{BOTH}</div>
+        </article></div><div class="region region-sidebar-first"><div class="block"><p>{{other}}</p></div></div>""",
+    "newsletter": f"""<div id="entry"><div class="main-menu">{LINKS}</div><div class="single-post-container">
+        <article class="typography newsletter-post post"><h1 class="post-title">{{title}}</h1>
+        <div class="body markup"><p>{{a}}</p><div class="subscription-widget-wrap"><p>{{other}}</p>
+        <form><button>Subscribe</button></form></div><p>{{b}}</p></div></article></div></div>""",
+    "custom elements": f"""<app-root><app-header><nav>{LINKS}</nav></app-header><main><app-story><h1>{{title}}</h1>
+        <rich-text>{BOTH}</rich-text></app-story></main><app-consent><p>{{other}}</p></app-consent>
+        <app-footer>{LINKS}</app-footer></app-root>""",
+    "roles only": f"""<div role="banner">{LINKS}</div><div role="main"><h1>{{title}}</h1>{BOTH}</div>
+        <div role="complementary"><p>{{other}}</p></div><div role="contentinfo">Made in 2025</div>""",
+    "recipe": f"""<header>{LINKS}</header><main><article class="recipe"><h1>{{title}}</h1>
+        <ul class="ingredients"><li>{{a}}</li></ul><div class="ad-slot ad-slot--inline">Advertisement</div>
+        <ol class="steps"><li>{{b}}</li></ol></article><section class="reviews"><div class="review">
+        <p>{{other}}</p></div><div class="review"><p>{{other}}</p></div></section></main>""",
+    "hosted blog": f"""<div class="header-outer">{LINKS}</div><div class="main-outer"><div class="widget Blog">
+        <div class="post hentry"><h3 class="post-title entry-title">{{title}}</h3><div class="post-body entry-content">
+        {{a}}<br><br>{{b}}</div><div class="post-footer">Posted at noon</div></div><div class="comments">
+        <dl><dd class="comment-body">{{other}}</dd></dl></div></div></div><div class="foot section">{LINKS}</div>""",
+}
+
+# Written after the training layouts were settled. Changing those to suit these would spoil the measure.
+HELD_OUT = {
+    "page builder": f"""<div class="builder-location-header">{LINKS}</div><main><section class="builder-section">
+        <div class="builder-widget-wrap"><div class="builder-widget builder-widget-heading"><h1>{{title}}</h1></div>
+        <div class="builder-widget builder-widget-post-content">{BOTH}</div></div></section></main>
+        <div class="builder-location-footer"><p>{{other}}</p></div>""",
+    "static site": f"""<header class="site-header"><div class="wrapper">{LINKS}</div></header>
+        <main class="page-content"><div class="wrapper"><article class="post h-entry"><header class="post-header">
+        <h1 class="post-title p-name">{{title}}</h1><p class="post-meta"><time>3 May</time></p></header>
+        <div class="post-content e-content">{BOTH}</div></article></div></main>
+        <footer class="site-footer h-card"><div class="footer-col"><p>{{other}}</p></div></footer>""",
+    "journal": f"""<div class="journal-banner">{LINKS}</div><div id="article-container"><h1 class="c-title">{{title}}
+        </h1><section class="abstract"><p>{{a}}</p></section><section id="sec1" class="article-section"><p>{{b}}</p>
+        </section></div><aside class="metrics"><h2>Cited by</h2><p>{{other}}</p></aside>""",
+    "help centre": f"""<header class="header">{LINKS}</header><main role="main"><div class="article-container">
+        <aside class="article-sidebar"><h3>In this section</h3>{LINKS}</aside><article class="article">
+        <h1 class="article-title">{{title}}</h1><section class="article-info"><div class="article-body">{BOTH}</div>
+        </section><footer><div class="article-votes">Was this helpful?</div></footer></article></div></main>""",
+    "portal": f"""<div class="header container-header">{LINKS}</div><div class="site-grid">
+        <div class="container-component"><div class="com-content-article item-page"><div class="page-header">
+        <h1>{{title}}</h1></div><div class="com-content-article__body">{BOTH}</div></div></div>
+        <div class="container-sidebar-right"><div class="moduletable"><p>{{other}}</p></div></div></div>""",
+    "shop blog": f"""<div class="announcement-bar"><p>Free delivery this week</p></div><sticky-header>{LINKS}
+        </sticky-header><main id="MainContent" class="content-for-layout"><article class="article-template">
+        <h1>{{title}}</h1><div class="article-template__content rte">{BOTH}</div></article></main>
+        <cart-drawer><h2>Your cart</h2><p>{{other}}</p></cart-drawer>""",
+    "plain home page": f"""<body bgcolor="white"><p>{LINKS}</p><hr><h1>{{title}}</h1>{BOTH}<hr>
+        <address><a href="/me">The webmaster</a></address></body>""",
+    "handbook": f"""<nav class="md-tabs">{LINKS}</nav><main class="md-main"><div class="md-sidebar md-sidebar--primary">
+        {LINKS}</div><div class="md-content"><article class="md-content__inner md-typeset"><h1 id="use">{{title}}</h1>
+        <p>{{a}}</p><div class="admonition warning"><p>{{b}}</p></div></article></div></main>
+        <div class="md-dialog"><p>{{other}}</p></div>""",
+}
