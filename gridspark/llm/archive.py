@@ -58,8 +58,7 @@ class Archive:
         archive = cls(headers.sparkSession, str(folder).rstrip("/"))
         buckets = shuffle_width(archive.spark)
         with releasing_shuffles(archive.spark), archive._table_name() as name:
-            typed = headers.select("header", "address", F.col("payload_bytes").cast("long"))
-            typed.write.parquet(f"{archive.folder}/headers", compression="zstd")
+            _typed(headers).write.parquet(f"{archive.folder}/headers", compression="zstd")
             writer = _distinct(payloads).write.bucketBy(buckets, "address")
             writer.saveAsTable(name, "parquet", path=f"{archive.folder}/payloads", **LARGE_ROW_OPTIONS)
         Files(archive.spark).write_text(f"{archive.folder}/archive.json", json.dumps({"buckets": buckets}))
@@ -72,13 +71,14 @@ class Archive:
         their bucket, and raises if they differ. The records appear together at the end, so after a stop the
         same call finishes the batch and stores no payload twice. Only one job may append at a time.
         """
-        if not BATCH_NAME.fullmatch(batch):
-            raise ValueError("A batch's name starts with a letter or digit, followed by those, '.', '_' or '-'.")
-        buckets, files = self._description()["buckets"], Files(self.spark)
-        if files.read_text(marker := f"{self.folder}/batches/{batch}"):
+        return self.append_parts(*_parts(records), batch)
+
+    def append_parts(self, headers: DataFrame, payloads: DataFrame, batch: str) -> bool:
+        """The same for the two tables that ``of_parts`` takes."""
+        if self.holds(batch):
             return False
-        (headers, payloads), addition = _parts(records), uuid.uuid4().hex
-        addresses = stored(headers, f"{self.folder}/additions/{addition}").select("address").distinct()
+        buckets, addition = self._description()["buckets"], uuid.uuid4().hex
+        addresses = stored(_typed(headers), f"{self.folder}/additions/{addition}").select("address").distinct()
         known = self._unverified().join(addresses.hint("shuffle_hash"), "address", "semi")
         known = known.withColumnRenamed("payload", "known").hint("merge")
         compared = _distinct(payloads).join(known, "address", "left")
@@ -87,9 +87,15 @@ class Archive:
         new = compared.where(is_new).select("address", "payload").repartition(buckets, "address")
         with releasing_shuffles(self.spark), self._payload_table() as name:
             new.write.insertInto(name)
-        files.write_text(marker, addition)
+        Files(self.spark).write_text(f"{self.folder}/batches/{batch}", addition)
         return True
 
+    def holds(self, batch: str) -> bool:
+        """Whether a batch of that name has been appended in full."""
+        if not BATCH_NAME.fullmatch(batch):
+            raise ValueError("A batch's name starts with a letter or digit, followed by those, '.', '_' or '-'.")
+        return bool(Files(self.spark).read_text(f"{self.folder}/batches/{batch}"))
+
     def headers(self) -> DataFrame:
         """A row per record. Its ``payload_bytes`` are 0 if it carries none, as a revisit does."""
         self._description()
@@ -179,6 +185,10 @@ def _parts(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     return headers.toDF("header", "address", "payload_bytes"), records.select(payload.alias("payload"))
 
 
+def _typed(headers: DataFrame) -> DataFrame:
+    return headers.select("header", "address", F.col("payload_bytes").cast("long"))
+
+
 def _distinct(payloads: DataFrame) -> DataFrame:
     copies = payloads.groupBy(address_of("payload").alias("address")).agg(F.collect_set("payload").alias("all"))
     only = F.when(F.size("all") == 1, F.col("all")[0]).otherwise(_collision())

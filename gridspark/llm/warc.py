@@ -54,24 +54,37 @@ def archive_pages(
     is the response. A null html is empty, a null or empty URL is ``about:blank``, and white space in a
     URL is percent-encoded. Other columns are ignored, and an empty table makes an empty archive.
     """
-    payload = F.coalesce(F.col(html).cast("binary"), F.lit(b""))
-    # Record ids are only read from the checkpoint, so a repeated task cannot change them.
-    capture = F.struct(
-        F.isnull(id_column).alias("unnamed"),
-        F.col(id_column).cast("long").alias("page_id"),
-        _target_uri(F.col(url)).alias("uri"),
-        F.concat(F.lit("<urn:uuid:"), F.uuid(), F.lit(">")).alias("record_id"),
-    )
-    captures = pages.select(capture, address_of(payload), F.length(payload), payload_digest(payload))
-    captures = checkpointed(captures.toDF("capture", "address", "size", "digest"))
+    captures = _captures(pages, id_column, url, html)
+    headers = _headers(captures, _first_captures(captures, min_revisit_bytes), captured_at, _date(captured_at))
+    return Archive.of_parts(headers, pages.select(_payload(html)), folder)
 
-    groups = captures.where(F.col("size") >= min_revisit_bytes).groupBy("address")
-    firsts = groups.agg(F.min("capture").alias("first"), F.count("*").alias("copies")).where("copies > 1")
-    revisits = F.coalesce(F.col("first.record_id") != F.col("capture.record_id"), F.lit(False))
-    headers = spread_join(captures, firsts, "address").withColumn("revisits", revisits)
-    headers = headers.withColumn("payload_bytes", F.when(F.col("revisits"), 0).otherwise(F.col("size")))
-    headers = headers.withColumn("header", _header(captured_at))
-    return Archive.of_parts(headers, pages.select(payload.alias("payload")), folder)
+
+def append_pages(
+    archive: Archive,
+    pages: DataFrame,
+    batch: str,
+    id_column: str = "page_id",
+    url: str = "url",
+    html: str = "html",
+    *,
+    captured_at: datetime = UNKNOWN_TIME,
+    min_revisit_bytes: int = 0,
+) -> bool:
+    """Add a later crawl's pages as ``Archive.append`` adds records; return whether the batch was new.
+
+    A page whose payload the archive has in a response revisits that record, whatever their ids, and names
+    its URL and date. Of several such responses the oldest is taken; one without a record id cannot be.
+    All other pages, odd ones and an empty table included, are treated as ``archive_pages`` treats them.
+    """
+    if archive.holds(batch):
+        return False
+    captures = _captures(pages, id_column, url, html)
+    recurring = captures.where(F.col("size") >= min_revisit_bytes).select("address").distinct()
+    earlier = checkpointed(_oldest_responses(archive.headers(), recurring))
+    own = _first_captures(captures, min_revisit_bytes).join(earlier, "address", "anti")
+    firsts = earlier.unionByName(own.withColumn("first_date", _date(captured_at)))
+    headers = _headers(captures, firsts, captured_at, F.col("first_date"))
+    return archive.append_parts(headers, pages.select(_payload(html)), batch)
 
 
 def index(records: DataFrame) -> DataFrame:
@@ -109,6 +122,53 @@ def _resolved(records: DataFrame, measures: dict[str, Column]) -> DataFrame:
     return everything.select("page_id", "url", "record_type", "refers_to", "measures.*")
 
 
+def _payload(html: str) -> Column:
+    return F.coalesce(F.col(html).cast("binary"), F.lit(b"")).alias("payload")
+
+
+def _capture(page_id: Column, uri: Column, record_id: Column) -> Column:
+    """What a record is known by. The smallest one is the response among equal payloads."""
+    fields = {"unnamed": page_id.isNull(), "page_id": page_id, "uri": uri, "record_id": record_id}
+    return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+
+def _captures(pages: DataFrame, id_column: str, url: str, html: str) -> DataFrame:
+    payload, record_id = _payload(html), F.concat(F.lit("<urn:uuid:"), F.uuid(), F.lit(">"))
+    capture = _capture(F.col(id_column).cast("long"), _target_uri(F.col(url)), record_id)
+    captures = pages.select(capture, address_of(payload), F.length(payload), payload_digest(payload))
+    # Record ids are only read from the checkpoint, so a repeated task cannot change them.
+    return checkpointed(captures.toDF("capture", "address", "size", "digest"))
+
+
+def _first_captures(captures: DataFrame, min_revisit_bytes: int) -> DataFrame:
+    """The ``first`` capture of each ``address`` that others revisit."""
+    groups = captures.where(F.col("size") >= min_revisit_bytes).groupBy("address")
+    return groups.agg(F.min("capture").alias("first"), F.count("*").alias("copies")).where("copies > 1").drop("copies")
+
+
+def _oldest_responses(headers: DataFrame, addresses: DataFrame) -> DataFrame:
+    """The ``first`` stored response and its ``first_date`` for those of the addresses that have one."""
+    record_id, date = field("WARC-Record-ID"), field("WARC-Date")
+    capture = _capture(field("WARC-Page-ID").try_cast("long"), field("WARC-Target-URI"), record_id)
+    instant = date.try_cast("timestamp")
+    dated = F.struct(instant.isNull(), instant, capture.alias("first"), date.alias("first_date"))
+    responses = headers.where((F.lower(field("WARC-Type")) == RESPONSE) & record_id.isNotNull())
+    # Grouping comes before the join, so that each task merges the responses of a common payload first.
+    oldest = responses.groupBy("address").agg(F.min(dated).alias("oldest")).join(addresses, "address")
+    return oldest.select("address", "oldest.first", "oldest.first_date")
+
+
+def _headers(captures: DataFrame, firsts: DataFrame, captured_at: datetime, first_date: Column) -> DataFrame:
+    revisits = F.coalesce(F.col("first.record_id") != F.col("capture.record_id"), F.lit(False))
+    headers = spread_join(captures, firsts, "address").withColumn("revisits", revisits)
+    headers = headers.withColumn("payload_bytes", F.when(F.col("revisits"), 0).otherwise(F.col("size")))
+    return headers.withColumn("header", _header(_date(captured_at), first_date))
+
+
+def _date(moment: datetime) -> Column:
+    return F.lit(f"{moment.astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}")
+
+
 def _target_uri(url: Column) -> Column:
     uri = F.coalesce(F.nullif(url, F.lit("")), F.lit(UNKNOWN_URL))
     for character in UNSAFE_IN_URL:
@@ -116,8 +176,8 @@ def _target_uri(url: Column) -> Column:
     return uri
 
 
-def _header(captured_at: datetime) -> Column:
-    revisits, date = F.col("revisits"), F.lit(f"{captured_at.astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}")
+def _header(date: Column, first_date: Column) -> Column:
+    revisits = F.col("revisits")
     http = _lines("HTTP/1.1 200 OK", {"Content-Type": "text/html; charset=utf-8", "Content-Length": F.col("size")})
     fields = {
         "WARC-Type": F.when(revisits, REVISIT).otherwise(RESPONSE),
@@ -129,7 +189,7 @@ def _header(captured_at: datetime) -> Column:
         "WARC-Profile": F.when(revisits, REVISIT_PROFILE),
         "WARC-Refers-To": F.when(revisits, F.col("first.record_id")),
         "WARC-Refers-To-Target-URI": F.when(revisits, F.col("first.uri")),
-        "WARC-Refers-To-Date": F.when(revisits, date),
+        "WARC-Refers-To-Date": F.when(revisits, first_date),
         "WARC-Truncated": F.when(revisits, "length"),
         "Content-Type": "application/http; msgtype=response",
         "Content-Length": F.octet_length(http) + F.col("payload_bytes").cast("long"),

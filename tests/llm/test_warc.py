@@ -6,6 +6,7 @@ import hashlib
 import io
 import zlib
 from collections import Counter
+from datetime import UTC, datetime
 from email.parser import BytesHeaderParser
 
 import pyarrow as pa
@@ -149,6 +150,33 @@ def test_a_later_crawl_adds_its_records_and_only_its_new_payloads(spark, tmp_pat
         stored.append(frame(spark, second, RECORDS), "../outside")
 
 
+def test_pages_of_a_later_crawl_revisit_the_oldest_stored_response(spark, tmp_path):
+    may, june, july = (datetime(2025, month, 1, tzinfo=UTC) for month in (5, 6, 7))
+    first = [(50, "http://example.org/old", "unchanged"), (51, None, "unchanged"), (52, None, None)]
+    second = [(1, None, "unchanged"), (2, None, "brand new"), (3, None, "brand new"), (4, None, "")]
+    third = [*((page, None, "unchanged") for page in range(100, 140)), (0, None, "brand new"), (None, None, None)]
+    stored = warc.archive_pages(frame(spark, first, PAGES), tmp_path / "archive", captured_at=may)
+    assert warc.append_pages(stored, frame(spark, second, PAGES), "june", captured_at=june, min_revisit_bytes=1)
+    assert not warc.append_pages(stored, frame(spark, third, PAGES), "june")
+    assert warc.append_pages(stored, frame(spark, third, PAGES), "july", captured_at=july)
+    assert warc.append_pages(stored, frame(spark, [], PAGES), "august")
+    assert stored.payloads().count() == 3 and stored.faults().isEmpty()
+
+    warc_files.write_files(stored.records(), tmp_path / "warc")
+    found = records(warc.pages_of(warc_files.read_files(spark, tmp_path / "warc")))
+    responses, originals = {50, 52, 2, 4}, {"unchanged": 50, "": 52, "brand new": 2}
+    assert Counter((row["page_id"], row["html"], row["refers_to"]) for row in found) == Counter(
+        (page, html or "", None if page in responses else originals[html or ""])
+        for page, _, html in first + second + third
+    )
+    written = {fields["WARC-Record-ID"]: fields for fields, _ in read_by_hand(tmp_path / "warc")}
+    for fields in written.values():
+        if fields["WARC-Type"] == "revisit":
+            original = written[fields["WARC-Refers-To"]]
+            assert fields["WARC-Refers-To-Date"] == original["WARC-Date"]
+            assert fields["WARC-Refers-To-Target-URI"] == original["WARC-Target-URI"]
+
+
 def test_a_stopped_batch_stays_hidden_until_it_is_run_again(spark, tmp_path, monkeypatch):
     def stop(*_):
         raise OSError("stopped")
