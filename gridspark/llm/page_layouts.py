@@ -54,6 +54,8 @@ class _Layout:
         if not self.marked and self.chance(0.25):
             return self.wrapped(self.plain_parts())
         column = self.maybe(1, self.inset) * self.chance(0.3) + self.article() + self.maybe(2, self.afterword)
+        if self.marked == "article" and self.chance(0.3):
+            column += self.stranger()
         if self.marked in ("article", "class") and self.chance(0.5):
             column = self.tag("main", column) if self.chance(0.6) else self.tag("div", column, self.name(ARTICLE))
         columns = [self.maybe(1, self.sidebar) * self.chance(0.6), self.wrapped(column), self.maybe(2, self.sidebar)]
@@ -84,7 +86,10 @@ class _Layout:
         parts = [self.tag("p", lead) if self.chance(0.9) else f"<br>{lead}<br>"]
         parts += [self.passage() for _ in range(count)] + [self.inset() for _ in range(self.pick([0, 0, 1, 2]))]
         body = "".join(self.random.sample(parts, len(parts)))
-        body = title + (self.tag("div", body, self.name(ARTICLE)) if self.marked and self.chance(0.3) else body)
+        if title and self.marked and self.chance(0.15):
+            body = self.built(title, body)
+        else:
+            body = title + (self.tag("div", body, self.name(ARTICLE)) if self.marked and self.chance(0.3) else body)
         body += self.comments() * self.chance(0.2)
         if not self.marked:
             return self.tag(self.pick(["div", "section"]), body) if self.chance(0.7) else body
@@ -96,6 +101,12 @@ class _Layout:
         article = self.tag(tag, body, name, own, self.states())
         return self.tag("div", article + self.comments() * self.chance(0.3), outer) if outer else article
 
+    def built(self, *blocks: str) -> str:
+        """As page builders set an article: every block is in a box, and all boxes bear one name of furniture."""
+        family = f"{self.nonsense()}-{self.pick(['widget'] * 6 + SIDES + BOXES)}"
+        boxes = (self.tag("div", block, family, f"{family}-{self.pick(ARTICLE + STYLES)}") for block in blocks)
+        return self.tag("div", "".join(boxes), f"{family}-{self.pick(BOXES)}" * self.chance(0.6))
+
     def passage(self) -> str:
         def inline() -> str:
             if self.chance(0.2):
@@ -131,6 +142,13 @@ class _Layout:
             return self.comments([self.nonsense()])
         return self.comments() if self.chance(0.5) else self.inset()
 
+    def stranger(self) -> str:
+        """Prose that only its place gives away: it follows the article's element, under no known name."""
+        tag, name = self.pick(["div", "div", "li", "blockquote"]), self.nonsense() * self.chance(0.7)
+        entries = "".join(self.tag(tag, self.paragraphs(2), name) for _ in range(self.random.randint(1, 3)))
+        inner = self.pick([entries, entries, self.paragraphs(2)])
+        return self.tag(self.pick(["div", "section"]), inner, self.name(BOXES + PLACES) * self.chance(0.3))
+
     def comments(self, words: list[str] = COMMENTS) -> str:
         def comment() -> str:
             lines = self.tag("div", self.words(3)) * self.chance(0.5) + self.paragraphs(2) + self.some(1, self.link)
@@ -186,7 +204,9 @@ class _Layout:
         return self.tag("a href=/", self.words(self.pick([1, 3, 9])))
 
     def paragraphs(self, most: int) -> str:
-        return "".join(self.tag("p", self.words(self.pick([20, 300]))) for _ in range(self.random.randint(1, most)))
+        """Prose outside the article, which may be styled as the article's is."""
+        texts = [self.words(self.pick([20, 300])) for _ in range(self.random.randint(1, most))]
+        return "".join(self.tag("p", text, self.own_name()) for text in texts)
 
     def words(self, most: int, least: int = 1) -> str:
         if most < 10 and self.chance(0.3):

@@ -96,8 +96,7 @@ ODDLY_NAMED = {
         <dl><dd class="comment-body">{{other}}</dd></dl></div></div></div><div class="foot section">{LINKS}</div>""",
 }
 
-# Written after the training layouts were settled. Changing those to suit these would spoil the measure.
-HELD_OUT = {
+THEMES = {
     "page builder": f"""<div class="builder-location-header">{LINKS}</div><main><section class="builder-section">
         <div class="builder-widget-wrap"><div class="builder-widget builder-widget-heading"><h1>{{title}}</h1></div>
         <div class="builder-widget builder-widget-post-content">{BOTH}</div></div></section></main>
@@ -129,3 +128,33 @@ HELD_OUT = {
         <p>{{a}}</p><div class="admonition warning"><p>{{b}}</p></div></article></div></main>
         <div class="md-dialog"><p>{{other}}</p></div>""",
 }
+
+# Written after the training layouts were settled. Changing those to suit these would spoil the measure.
+HELD_OUT = {
+    "magazine": f"""<div class="gh-viewport"><header id="gh-head">{LINKS}</header><main class="gh-main">
+        <article class="gh-article post"><header class="gh-article-header"><h1>{{title}}</h1></header>
+        <section class="gh-content gh-canvas">{BOTH}</section></article></main><section class="gh-cta">
+        <h2>Join us</h2><p>{{other}}</p></section><footer class="gh-foot">{LINKS}</footer></div>""",
+    "university": f"""<div id="utility">{LINKS}</div><div id="wrapper"><div id="leftnav"><ul><li><a href="/x">Staff</a>
+        <li><a href="/y">Courses</a></ul></div><div id="maincontent"><h1>{{title}}</h1>{BOTH}</div></div>
+        <div id="pagefooter"><p>{{other}}</p></div>""",
+    "press release": f"""<header>{LINKS}</header><main><div class="release"><h1>{{title}}</h1>
+        <div class="release-body"><div class="row"><div class="col-lg-10">{BOTH}</div></div></div></div>
+        <section class="related-releases"><h2>More</h2><p>{{other}}</p></section></main>""",
+    "block editor": f"""<div class="wp-site-blocks"><header class="wp-block-template-part">{LINKS}</header>
+        <main class="wp-block-group is-layout-flow"><h1 class="wp-block-post-title">{{title}}</h1>
+        <div class="wp-block-post-content">{BOTH}</div><div class="wp-block-comments"><ol><li><p>{{other}}</p></ol>
+        </div></main><footer class="wp-block-template-part"><p>Made with care</p></footer></div>""",
+    "code host": f"""<div class="AppHeader">{LINKS}</div><div class="Layout"><div class="Layout-main"><div id="readme">
+        <article class="markdown-body"><h1>{{title}}</h1><p>{{a}}</p><blockquote><p>{{b}}</p></blockquote></article>
+        </div></div><div class="Layout-sidebar"><h2>About</h2><p class="f4 my-3">{{other}}</p></div></div>""",
+    "travel guide": f"""<nav>{LINKS}</nav><main><article><h1>{{title}}</h1>{BOTH}</article><div class="ratings">
+        <div class="rating"><p>{{other}}</p></div><div class="rating"><p>{{other}}</p></div></div></main>""",
+    "mobile page": f"""<amp-sidebar id="drawer">{LINKS}</amp-sidebar><header class="amp-bar">Daily News</header>
+        <article class="amp-story"><h1>{{title}}</h1><p>{{a}}</p><amp-ad class="ad"><div>Loading</div></amp-ad>
+        <p>{{b}}</p></article><footer>{LINKS}</footer>""",
+    "site builder": f"""<div id="SITE_CONTAINER"><header id="SITE_HEADER">{LINKS}</header><main id="PAGES_CONTAINER">
+        <div id="comp-k1"><h1 class="font_0">{{title}}</h1></div><div id="comp-k2" class="rich-text">
+        <p class="font_8">{{a}}</p><p class="font_8">{{b}}</p></div></main>
+        <footer id="SITE_FOOTER"><p class="font_9">{{other}}</p></footer></div>""",
+}

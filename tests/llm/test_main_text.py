@@ -8,7 +8,7 @@ import pytest
 from gridspark.llm import lstm, main_text, queries
 from gridspark.llm.html_blocks import parse_page
 from gridspark.llm.tag_paths import Leaves, marks_of, names_of
-from tests.llm.site_layouts import HELD_OUT, LINKS, MISLEADING, ODDLY_NAMED, SURROUNDINGS, UNSEEN
+from tests.llm.site_layouts import HELD_OUT, LINKS, MISLEADING, ODDLY_NAMED, SURROUNDINGS, THEMES, UNSEEN
 from tests.llm.support import by_id, frame, prose, records, sample_table
 
 PAGES = "page_id long, html string"
@@ -122,19 +122,14 @@ def test_misleading_markup_gives_exactly_the_article(model, layout):
     assert main_text.articles(model, pa.array(pages)).to_pylist() == [f"{FIRST} {SECOND}"] * len(pages)
 
 
-@pytest.mark.parametrize("layout", ["regions and fields", "hosted blog", "custom elements"])
+@pytest.mark.parametrize("layout", ["regions and fields", "hosted blog", "custom elements", "recipe", "page builder"])
 def test_structure_outweighs_an_odd_name(model, layout):
-    page = ODDLY_NAMED[layout].format(**TEXTS)
+    page = (ODDLY_NAMED | THEMES)[layout].format(**TEXTS)
     assert main_text.articles(model, pa.array([page])).to_pylist() == [f"{TEXTS['title']} {FIRST} {SECOND}"]
 
 
 @pytest.mark.parametrize(
-    "families",
-    [
-        pytest.param(UNSEEN, id="unseen"),
-        pytest.param(HELD_OUT, id="held out"),
-        pytest.param(ODDLY_NAMED, id="oddly named", marks=pytest.mark.xfail(reason="Precision is only 0.89 here.")),
-    ],
+    "families", [UNSEEN, ODDLY_NAMED, THEMES, HELD_OUT], ids=["unseen", "oddly named", "themes", "held out"]
 )
 def test_block_precision_and_recall_on_other_families_of_layouts(model, families):
     pages = [parse_page(layout.format(**TEXTS)) for layout in families.values()]
