@@ -48,6 +48,8 @@ class Patience:
 PATIENCE = Patience()
 # MLlib cannot resume a fit, so the first one boosts for this many spells of patience.
 FIRST_SPELLS = 6
+# With more rows the curve is seldom flat by then, so the first fit already takes the second one's rounds.
+MANY_ROWS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -99,10 +101,15 @@ def fit_pooled_model(
     if first == last:
         ensemble = _boost(examples, settings, min(settings.rounds, BoostSettings().rounds))
     else:
+        curve = []
         while len(errors) < settings.rounds and not patience.runs_out(errors):
             rounds = min(2 * len(errors) or FIRST_SPELLS * patience.rounds, settings.rounds)
-            fits = partial(trial, rounds), partial(_boost, examples, settings, rounds)
-            errors, ensemble = run_together(spark, fits)
+            if len(curve) < rounds:
+                fitted = min(2 * rounds, settings.rounds) if count > MANY_ROWS and not curve else rounds
+                fits = partial(trial, fitted), partial(_boost, examples, settings, fitted)
+                curve, ensemble = run_together(spark, fits)
+            # A longer fit begins with the trees of a shorter one, so fitting ahead changes no result.
+            errors = curve[:rounds]
         ensemble = _first_rounds(spark, ensemble, int(np.argmin(errors)) + 1)
         log.info("Round %d of %d predicted %s best", ensemble.getNumTrees, len(errors), f"{last:%Y-%m}")
     return PooledModel(ensemble, fills, errors, _gains(ensemble, examples))

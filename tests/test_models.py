@@ -332,3 +332,18 @@ def test_training_and_the_morning_forecast(spark, sample_dir, tmp_path):
     ModelRegistry(warehouse).save("2025-11-16", lacking_a_zone, QUICK)
     forecasting.morning_forecast(spark, sample_dir, warehouse_dir=tmp_path)
     assert rows_of(spark.read.parquet(f"{run}/borrowed_models.parquet")) == [(complete[0], "2025-11-16")]
+
+
+@pytest.mark.parametrize("min_gain, rounds", [(0, 4), (0.9, 2)])
+def test_many_rows_are_fitted_ahead_without_changing_the_pooled_model(odd_rows, monkeypatch, min_gain, rounds):
+    rows, boost, lengths = odd_rows.withColumn(TARGET, F.col("hour_of_day") * 1.0), pooled._boost, []
+    arguments = rows, BoostSettings(rounds=4, depth=1), pooled.Patience(rounds=1, min_gain=min_gain)
+    monkeypatch.setattr(pooled, "FIRST_SPELLS", 2)
+    stepwise = pooled.fit_pooled_model(*arguments)
+    monkeypatch.setattr(pooled, "MANY_ROWS", 0)
+    monkeypatch.setattr(pooled, "_boost", lambda *given: lengths.append(given[-1]) or boost(*given))
+    ahead = pooled.fit_pooled_model(*arguments)
+    assert lengths == [4, 4]
+    assert len(ahead.validation_errors) == rounds and ahead.rounds == stepwise.rounds
+    assert ahead.validation_errors == pytest.approx(stepwise.validation_errors)
+    assert ahead.gains == pytest.approx(stepwise.gains)
