@@ -76,6 +76,8 @@ def _option(parameter: inspect.Parameter) -> dict:
         return {"type": month, "metavar": "YYYY-MM", "required": default is not None}
     if name.endswith("day"):
         return {"type": day, "metavar": "YYYY-MM-DD", "required": default is not None}
+    if name == "files_per_batch":
+        return {"type": int, "help": "default: all that are waiting"}
     if name == "zones":
         return {"nargs": "+", "metavar": "ZONE", "help": "default: all"}
     if name == "municipalities":

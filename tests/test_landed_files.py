@@ -210,3 +210,13 @@ def test_an_empty_folder_creates_the_tables_and_a_missing_one_raises(spark, empt
     os.mkdir(warehouse.landing)
     landing.load_folder(warehouse, warehouse.landing)
     assert all(warehouse.holds(feed.table) for feed in DAILY_FEEDS)
+
+
+def test_a_backlog_of_files_rewrites_its_months_in_one_batch(spark, tmp_path, monkeypatch):
+    for number in range(1001):
+        drop_off(tmp_path / "landing", name_of(number), readings())
+    batches = []
+    monkeypatch.setattr(streams, "_apply", lambda *arguments: batches.append(arguments[-2].count()))
+    monkeypatch.setattr(entry_points, "stream_files", lambda *arguments: streams.stream_files(*arguments, [CO2_FEED]))
+    entry_points.watch_landing(spark, str(tmp_path))
+    assert batches == [1001]
