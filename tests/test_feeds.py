@@ -3,6 +3,7 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from gridspark.sources import feeds
 from gridspark.sources import responses as landed
@@ -52,6 +53,18 @@ def test_copies_are_merged_only_where_a_shuffle_pays(spark, tasks, repeats, rows
     assert tuple(spread.selectExpr("count(*)", "sum(copies)").first()) == (rows, 100 + repeats)
 
 
+@pytest.mark.parametrize("copies", [1, 2])
+def test_a_feed_that_lies_in_one_of_many_files_is_parsed_in_shares_of_bounded_size(spark, monkeypatch, copies):
+    monkeypatch.setattr(landed, "BODY_BYTES_PER_TASK", 5000)
+    files, per_file = spark.sparkContext.defaultParallelism + 1, 2000 * copies
+    table = spark.range(files * per_file, numPartitions=files)
+    feed = table.where(f"id < {per_file}").selectExpr("id % 2000 AS response_id", "repeat(' ', 100) AS body")
+    shares = landed.spread_for_parsing(feed).groupBy(F.spark_partition_id()).agg(F.sum(F.length("body")).alias("size"))
+    sizes = [share.size for share in shares.collect()]
+    assert sum(sizes) == 2000 * 100
+    assert max(sizes) <= 2 * 5000
+
+
 def test_only_one_complete_json_object_is_well_formed(spark):
     cut_off = '{"records": [{"Minutes5UTC": "2025-11-01T00:05", "PriceArea": "Z"}, {"Minu'
     responses = [response(number, feeds.CO2, body) for number, body in enumerate([*BAD_BODIES, cut_off])]
