@@ -220,3 +220,12 @@ def test_a_backlog_of_files_rewrites_its_months_in_one_batch(spark, tmp_path, mo
     monkeypatch.setattr(entry_points, "stream_files", lambda *arguments: streams.stream_files(*arguments, [CO2_FEED]))
     entry_points.watch_landing(spark, str(tmp_path))
     assert batches == [1001]
+
+
+def test_many_small_files_share_few_tasks(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    for number in range(150 * cores):
+        drop_off(tmp_path, name_of(number), readings())
+    responses = landed_files.read_responses(spark, tmp_path)
+    assert responses.count() == 150 * cores
+    assert responses.selectExpr("spark_partition_id()").distinct().count() <= 2 * cores
