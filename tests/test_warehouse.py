@@ -134,3 +134,12 @@ def test_scratch_folders_are_new_and_lie_in_the_shared_checkpoint_folder(spark):
     first, second = scratch_folder(spark), scratch_folder(spark)
     assert first != second
     assert first.startswith(spark.conf.get("spark.checkpoint.dir", "/"))
+
+
+def test_rows_are_copied_into_their_months_without_being_gathered_and_sorted(spark, warehouse_with):
+    warehouse, plans = warehouse_with(spot_prices=PRICES), spark._jsparkSession.sharedState().statusStore()
+    warehouse.adopt(SPOT_PRICES)
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    plan = plans.executionsList().last().physicalPlanDescription()
+    assert "WriteFiles" in plan and "Sort" not in plan
+    assert rows_of(warehouse.read(SPOT_PRICES)) == sorted(PRICES)
