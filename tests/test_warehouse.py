@@ -143,3 +143,14 @@ def test_rows_are_copied_into_their_months_without_being_gathered_and_sorted(spa
     plan = plans.executionsList().last().physicalPlanDescription()
     assert "WriteFiles" in plan and "Sort" not in plan
     assert rows_of(warehouse.read(SPOT_PRICES)) == sorted(PRICES)
+
+
+def test_compaction_sorts_a_bounded_number_of_rows_in_each_task(warehouse_with, monkeypatch):
+    monkeypatch.setattr("gridspark.sources.warehouse.ROWS_PER_SORT", 100)
+    rows = [(utc("2025-08-10"), f"Z{zone:04d}", 1.5, NOW) for zone in range(2000)]
+    warehouse = warehouse_with(spot_prices=rows[::-1])
+    compaction.compact_history(warehouse, NOW, [SPOT_PRICES])
+    files = sorted(Path(SPOT_PRICES.path(warehouse.root)).glob("*/*.parquet"))
+    zones = [pq.read_table(file)["price_area"].to_pylist() for file in files]
+    assert max(map(len, zones)) <= 200
+    assert [zone for in_file in zones for zone in in_file] == [zone for _, zone, *_ in rows]
