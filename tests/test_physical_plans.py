@@ -137,3 +137,10 @@ def test_only_responses_are_decoded_in_small_batches(spark, small_dir):
     reader = Snapshot(session, small_dir).read(FEED_RESPONSES).sparkSession
     assert (reader.conf.get(batch_rows), reader.conf.get("spark.sql.shuffle.partitions")) == ("16", "3")
     assert session.conf.get(batch_rows) == "4096"
+
+
+def test_the_completeness_check_shuffles_the_weather_by_day_and_joins_no_hours(plan_of):
+    plan = plan_of(features.day_completeness)
+    above_weather = plan.partition("/weather_forecasts.parquet")[0].rpartition("Exchange hashpartitioning")[2]
+    assert "ts#" not in above_weather.splitlines()[0]
+    assert not re.search(r"Join \[[^]]*\bts#", plan)
