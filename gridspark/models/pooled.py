@@ -1,4 +1,4 @@
-"""One boosted model over all zones together, fitted across the cluster by MLlib.
+"""One boosted model over all zones together, fitted across the cluster by MLlib or, on many rows, in blocks.
 
 It answers questions about the market as a whole, such as which features carry the price, and
 shows what the zone models gain over a shared one.
@@ -10,7 +10,9 @@ import logging
 import math
 import uuid
 from collections.abc import Sequence
+from contextlib import closing
 from dataclasses import dataclass
+from datetime import date
 from functools import partial
 
 import numpy as np
@@ -20,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridspark.functions.clock import utc_month
+from gridspark.models import blocks
 from gridspark.models.trees import BINS, BoostSettings
 from gridspark.operators.features import CALENDAR_VALUES, FEATURES, NUMERIC_FEATURES, TARGET, calendar_code
 from gridspark.session import enable_checkpoints, run_together
@@ -50,6 +53,8 @@ PATIENCE = Patience()
 FIRST_SPELLS = 6
 # With more rows the curve is seldom flat by then, so the first fit already takes the second one's rounds.
 MANY_ROWS = 1_000_000
+# MLlib keeps several objects per row and renews some in every round. More rows than this are boosted in blocks.
+MOST_MLLIB_ROWS = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -60,17 +65,19 @@ class PooledModel:
     round that was tried, and ``gains`` the training error that each feature removes.
     """
 
-    ensemble: GBTRegressionModel
+    ensemble: GBTRegressionModel | blocks.Ensemble
     fills: dict[str, float]
     validation_errors: list[float]
     gains: dict[str, float]
 
     @property
     def rounds(self) -> int:
-        return self.ensemble.getNumTrees
+        return len(self.ensemble.trees) if isinstance(self.ensemble, blocks.Ensemble) else self.ensemble.getNumTrees
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``predicted_price``."""
+        if isinstance(self.ensemble, blocks.Ensemble):
+            return self.ensemble.predict(rows)
         scored = self.ensemble.transform(_vectors(rows, self.fills))
         return scored.select(*rows.columns, F.col("prediction").alias("predicted_price"))
 
@@ -81,13 +88,15 @@ def fit_pooled_model(
     """Fit on all rows, and keep as many rounds as served a trial on their last month best.
 
     The trial learns from the earlier months, side by side with the real fit, and one pass gives its error
-    after every round. While that curve is still falling at its end, both start again with twice the rounds.
+    after every round. While that curve is still falling at its end, both are taken to twice the rounds.
     Rows of a single month cannot be validated, and get the rounds of the zone models. The order and
     partitioning of the rows do not change the model.
     """
     spark, month = rows.sparkSession, utc_month("ts")
-    enable_checkpoints(spark)
     first, last, count = rows.select(F.min(month), F.max(month), F.count("*")).first()
+    if count > MOST_MLLIB_ROWS:
+        return _fit_in_blocks(rows, first, last, settings, patience)
+    enable_checkpoints(spark)
     rows = _dealt(rows, math.ceil(count / ROWS_PER_TASK) or 1)
     fills, errors = _means(rows), []
     examples = _examples(rows, fills)
@@ -102,8 +111,7 @@ def fit_pooled_model(
         ensemble = _boost(examples, settings, min(settings.rounds, BoostSettings().rounds))
     else:
         curve = []
-        while len(errors) < settings.rounds and not patience.runs_out(errors):
-            rounds = min(2 * len(errors) or FIRST_SPELLS * patience.rounds, settings.rounds)
+        while rounds := _next_rounds(errors, settings, patience):
             if len(curve) < rounds:
                 fitted = min(2 * rounds, settings.rounds) if count > MANY_ROWS and not curve else rounds
                 fits = partial(trial, fitted), partial(_boost, examples, settings, fitted)
@@ -131,14 +139,58 @@ def saved_or_fitted(
     files, folder = Files(rows.sparkSession), f"{folder}/{version}"
     if saved := files.read_text(f"{folder}/model.json"):
         notes = json.loads(saved)
-        return PooledModel(**notes | {"ensemble": GBTRegressionModel.load(f"{folder}/{notes['ensemble']}")})
-    model, trees = fit_pooled_model(rows, settings, patience), f"trees-{uuid.uuid4().hex}"
+        return PooledModel(**notes | {"ensemble": _load_trees(files, f"{folder}/{notes['ensemble']}")})
+    model = fit_pooled_model(rows, settings, patience)
     # The notes come last, so a fit that stops while saving is simply made again.
-    model.ensemble.save(f"{folder}/{trees}")
+    trees = _save_trees(files, folder, model.ensemble)
     files.write_text(f"{folder}/model.json", json.dumps(vars(model) | {"ensemble": trees}))
     return model
 
 
+def _save_trees(files: Files, folder: str, ensemble: GBTRegressionModel | blocks.Ensemble) -> str:
+    """Save the trees in the folder under a new name, and return that."""
+    name = f"trees-{uuid.uuid4().hex}"
+    if isinstance(ensemble, blocks.Ensemble):
+        name += ".json"
+        files.write_text(f"{folder}/{name}", json.dumps(vars(ensemble)))
+    else:
+        ensemble.save(f"{folder}/{name}")
+    return name
+
+
+def _load_trees(files: Files, path: str) -> GBTRegressionModel | blocks.Ensemble:
+    if path.endswith(".json"):
+        return blocks.Ensemble(**json.loads(files.read_text(path)))
+    return GBTRegressionModel.load(path)
+
+
+def _next_rounds(errors: Sequence[float], settings: BoostSettings, patience: Patience) -> int:
+    """How far to boost after this much of the validation curve; 0 if it is long enough."""
+    if len(errors) >= settings.rounds or patience.runs_out(errors):
+        return 0
+    return min(2 * len(errors) or FIRST_SPELLS * patience.rounds, settings.rounds)
+
+
+def _fit_in_blocks(
+    rows: DataFrame, first: date, last: date, settings: BoostSettings, patience: Patience
+) -> PooledModel:
+    """Trial and real fit take half the cores each, and go on from their last tree when more rounds are due."""
+    spark, month = rows.sparkSession, utc_month("ts")
+    cores = math.ceil(spark.sparkContext.defaultParallelism / 2)
+    errors, kept = [], min(settings.rounds, BoostSettings().rounds)
+    with closing(blocks.Booster(rows, _means(rows), settings, cores)) as whole:
+        if first != last:
+            earlier = rows.where(month < last)
+            with closing(blocks.Booster(earlier, _means(earlier), settings, cores)) as trial:
+                while rounds := _next_rounds(errors, settings, patience):
+                    tried, _ = run_together(spark, [partial(fit.boost, rounds) for fit in (trial, whole)])
+                    errors = tried.errors(rows.where(month == last))
+            kept = int(np.argmin(errors)) + 1
+            log.info("Round %d of %d predicted %s best", kept, len(errors), f"{last:%Y-%m}")
+        ensemble = whole.boost(kept)
+    return PooledModel(ensemble, ensemble.fills, errors, ensemble.gains())
+
+
 def _dealt(rows: DataFrame, tasks: int) -> DataFrame:
     """The rows in even shares and an order that only their content decides, kept in shared storage.
 
