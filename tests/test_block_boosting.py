@@ -4,9 +4,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from gridspark.jobs import backtest
 from gridspark.models import blocks, pooled
 from gridspark.models.trees import BoostSettings
 from gridspark.operators.features import CALENDAR_VALUES, NUMERIC_FEATURES, TARGET
+from gridspark.sources.warehouse import Warehouse
 from tests.support import rows_of, stop
 
 
@@ -66,3 +68,11 @@ def test_a_model_from_blocks_predicts_alike_from_any_layout_and_after_saving(spa
     monkeypatch.setattr(pooled, "fit_pooled_model", stop)
     np.testing.assert_allclose(predictions(pooled.saved_or_fitted(tmp_path, rows, settings), rows), expected)
     assert np.isfinite(expected).all()
+
+
+def test_the_last_month_is_validated_without_mllib_on_many_rows(spark, sample_dir, tmp_path, monkeypatch):
+    count_as_many(monkeypatch)
+    warehouse, settings = Warehouse(spark, tmp_path, sample_dir), BoostSettings(rounds=6)
+    tested = backtest.validate_pooled_model(warehouse, settings).toArrow().to_pandas()
+    assert np.isfinite(tested.predicted).all()
+    assert (tested.predicted - tested.actual).abs().mean() < (tested.naive - tested.actual).abs().mean()
