@@ -347,3 +347,11 @@ def test_many_rows_are_fitted_ahead_without_changing_the_pooled_model(odd_rows,
     assert len(ahead.validation_errors) == rounds and ahead.rounds == stepwise.rounds
     assert ahead.validation_errors == pytest.approx(stepwise.validation_errors)
     assert ahead.gains == pytest.approx(stepwise.gains)
+
+
+@pytest.mark.parametrize("study", [backtest.ceiling_ablation, backtest.gas_ablation])
+def test_reading_an_ablation_again_fits_no_tree_again(spark, odd_dir, tmp_path, capsys, study):
+    report = study(Warehouse(spark, tmp_path, odd_dir), QUICK)
+    report.explain()
+    assert "InArrow" not in capsys.readouterr().out
+    assert report.select("variant").distinct().count() == 2
