@@ -355,3 +355,14 @@ def test_reading_an_ablation_again_fits_no_tree_again(spark, odd_dir, tmp_path,
     report.explain()
     assert "InArrow" not in capsys.readouterr().out
     assert report.select("variant").distinct().count() == 2
+
+
+def test_a_study_gets_more_tasks_with_more_variants_and_predicts_alike(odd_rows, monkeypatch):
+    monkeypatch.setattr(boosted, "_task_count", lambda rows: 1)
+    monkeypatch.setattr(boosted, "FITS_PER_TASK", 24, raising=False)
+    one, two = (
+        boosted.walk_forward(with_fold(odd_rows), variants, BoostSettings(rounds=2))
+        for variants in ({"full": FEATURES}, {"full": FEATURES, "numeric": NUMERIC_FEATURES})
+    )
+    assert 1 < one.rdd.getNumPartitions() < two.rdd.getNumPartitions()
+    assert_same_table(two.drop("numeric").toArrow(), one.toArrow())
