@@ -9,7 +9,7 @@ import math
 import operator
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import cache, partial
 from itertools import batched
 
 import numpy as np
@@ -30,7 +30,10 @@ BATCHES_PER_BLOCK = 6
 TREES_PER_CACHE = 2
 # After so many they are derived from the targets again, which keeps their lineage short without any file.
 TREES_PER_LINEAGE = 40
+# So many rows are counted at a time, which keeps their working arrays in the processor's cache.
+ROWS_PER_COUNT = 16_384
 _CATEGORICAL = is_categorical(FEATURES)
+_PAIRS = math.ceil(len(FEATURES) / 2)
 
 
 @dataclass(frozen=True)
@@ -171,7 +174,9 @@ def _edges(rows: DataFrame, fills: dict[str, float], count: int) -> list[list[fl
 
 
 def _binned(columns: Iterable[pa.Array], edges: list) -> np.ndarray:
-    return np.array([np.searchsorted(cuts, np.asarray(line)) for cuts, line in zip(edges, columns)], dtype=np.uint8)
+    """One line for every two features, ``paired`` once here instead of in every pass."""
+    bins = [np.searchsorted(cuts, np.asarray(line)) for cuts, line in zip(edges, columns)]
+    return paired(np.array(bins, dtype=np.uint16))
 
 
 def _packed(edges: list, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -181,46 +186,65 @@ def _packed(edges: list, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
 
 
 def _blocks(packed: Iterator) -> Iterator[tuple]:
-    """A block is one line of bins per feature, and the rows' residuals."""
+    """A block is one line of bins per pair of features, and the rows' residuals."""
     for rows in batched(packed, BATCHES_PER_BLOCK):
-        bins = np.hstack([np.frombuffer(row.bins, np.uint8).reshape(len(FEATURES), -1) for row in rows])
+        bins = np.hstack([np.frombuffer(row.bins, np.uint16).reshape(_PAIRS, -1) for row in rows])
         yield bins, np.hstack([np.frombuffer(row.targets, np.float32) for row in rows])
 
 
 def _nodes(splits: list, bins: np.ndarray) -> np.ndarray:
     """The node that each row reaches below the splits, numbered within its level."""
+
+    @cache
+    def line_of(feature: int) -> np.ndarray:
+        pair = bins[feature // 2]
+        return (pair & BINS - 1 if feature % 2 else pair // BINS).astype(np.uint8)
+
     node = np.zeros(bins.shape[1], dtype=np.uint8)
     for level in splits:
         right = np.zeros(len(node), dtype=bool)
         for number, (feature, mask) in enumerate(level):
-            # A mask of all bins from one on is a threshold, which is far quicker to test than a set.
-            cut, line = BINS - mask.bit_count(), bins[feature]
-            right |= (node == number) & (np.uint32(mask) >> line & 1 != 0 if mask % (1 << cut) else line >= cut)
+            right |= (node == number) & _in_mask(line_of(feature), mask)
         node = node + node + right.view(np.uint8)
     return node
 
 
-def _values(tree: dict, bins: np.ndarray) -> np.ndarray:
-    return np.take(tree["leaves"], _nodes(tree["splits"], bins), mode="clip")
+def _in_mask(line: np.ndarray, mask: int) -> np.ndarray:
+    """A mask of all bins from one on is a threshold, which is far quicker to test than a set."""
+    cut = BINS - mask.bit_count()
+    return np.uint32(mask) >> line.astype(np.uint32) & 1 != 0 if mask % (1 << cut) else line >= cut
+
+
+def _values(tree: dict, bins: np.ndarray, kind: type = float) -> np.ndarray:
+    return np.array(tree["leaves"], kind).take(_nodes(tree["splits"], bins), mode="wrap")
 
 
 def _after(trees: list[dict], block: tuple) -> tuple:
     bins, residual = block
     for tree in trees:
-        residual = residual - _values(tree, bins).astype(np.float32)
+        residual = residual - _values(tree, bins, np.float32)
     return bins, residual
 
 
 def _count(trees: list[dict], splits: list, nodes: list[int], blocks: Iterator[tuple]) -> Iterator[np.ndarray]:
-    """What the trees leave over, added up by node, feature and bin. The imaginary part counts the rows."""
-    joint = np.zeros((len(nodes), math.ceil(len(FEATURES) / 2), BINS * BINS), dtype=complex)
-    for block in blocks:
-        bins, residual = _after(trees, block)
-        node, pairs = _nodes(splits, bins), paired(bins.astype(np.uint16))
-        for number, cells in zip(nodes, joint):
-            rows = np.flatnonzero(node == number) if splits else slice(None)
-            weights = residual[rows].astype(complex) + 1j
-            for totals, line in zip(cells, pairs):
-                np.add.at(totals, line[rows].astype(np.intp), weights)
-    joint = joint.reshape(len(nodes), -1, BINS, BINS)
+    """What the trees leave over, added up by node, feature and bin. The imaginary part counts the rows.
+
+    ``nodes`` has one child of each of the lowest splits. Other rows are dropped before any tree is applied.
+    """
+    joint = np.zeros((_PAIRS, len(nodes) * BINS * BINS), dtype=complex)
+    weights = np.full(ROWS_PER_COUNT, 1j)
+    for bins, residual in blocks:
+        node = _nodes(splits, bins)
+        if splits:
+            (rows,) = np.logical_or.reduce([node == number for number in nodes]).nonzero()
+            # Every row exists, and wrapping is quicker than the check that would raise.
+            bins, residual, node = (values.take(rows, -1, mode="wrap") for values in (bins, residual, node))
+        _, residual = _after(trees, (bins, residual))
+        cells = bins + node // 2 * np.uint16(BINS * BINS) if len(nodes) > 1 else bins
+        for start in range(0, len(residual), ROWS_PER_COUNT):
+            share, added = slice(start, start + ROWS_PER_COUNT), weights[: len(residual) - start]
+            added.real = residual[share]
+            for totals, line in zip(joint, cells[:, share]):
+                np.add.at(totals, line.astype(np.intp), added)
+    joint = joint.reshape(_PAIRS, len(nodes), BINS, BINS).swapaxes(0, 1)
     yield np.concatenate([joint.sum(3), joint.sum(2)], axis=2).reshape(len(nodes), -1, BINS)

@@ -76,3 +76,20 @@ def test_the_last_month_is_validated_without_mllib_on_many_rows(spark, sample_di
     tested = backtest.validate_pooled_model(warehouse, settings).toArrow().to_pandas()
     assert np.isfinite(tested.predicted).all()
     assert (tested.predicted - tested.actual).abs().mean() < (tested.naive - tested.actual).abs().mean()
+
+
+def test_a_pass_applies_the_latest_tree_only_to_the_rows_that_it_counts(monkeypatch):
+    random, values, scored = np.random.default_rng(6), blocks._values, []
+    lines, targets = random.integers(0, 32, (12, 1000)), random.integers(0, 99, 1000).astype(np.float32)
+    block = blocks._binned(lines, [np.arange(31) + 0.5] * 12), targets
+    from_16, odd = 0xFFFF0000, 0xAAAAAAAA
+    latest, splits = {"splits": [[(5, odd)]], "leaves": [1, 4]}, [[(0, from_16)], [(9, odd), (3, from_16)]]
+    monkeypatch.setattr(blocks, "ROWS_PER_COUNT", 64, raising=False)
+    monkeypatch.setattr(blocks, "_values", lambda *given: scored.append(given[1].shape[1]) or values(*given))
+    (totals,) = blocks._count([latest], splits, [1, 2], [block])
+
+    residual = targets - np.where(lines[5] % 2, 4, 1)
+    nodes = (lines[0] < 16) & (lines[9] % 2 == 1), (lines[0] >= 16) & (lines[3] < 16)
+    for counted, rows in zip(totals, nodes, strict=True):
+        np.testing.assert_equal(counted, (residual[rows] + 1j) @ (lines[:, rows, None] == np.arange(32)))
+    assert sum(scored) == np.sum(nodes)
