@@ -65,6 +65,16 @@ def test_a_feed_that_lies_in_one_of_many_files_is_parsed_in_shares_of_bounded_si
     assert max(sizes) <= 2 * 5000
 
 
+def test_an_even_scan_of_repeated_responses_is_merged_and_parsed_in_shares_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(landed, "BODY_BYTES_PER_TASK", 5000)
+    table = spark.range(4000, numPartitions=max(80, spark.sparkContext.defaultParallelism))
+    spread = landed.spread_for_parsing(table.selectExpr("id % 2000 AS response_id", "repeat(' ', 100) AS body"))
+    sizes = [size for _, size in spread.groupBy(F.spark_partition_id()).agg(F.sum(F.length("body"))).collect()]
+    assert sum(sizes) == 2000 * 100
+    assert max(sizes) <= 2 * 5000
+    assert int(spread.sparkSession.conf.get("spark.sql.shuffle.partitions")) >= 4000 * 100 / 5000
+
+
 def test_only_one_complete_json_object_is_well_formed(spark):
     cut_off = '{"records": [{"Minutes5UTC": "2025-11-01T00:05", "PriceArea": "Z"}, {"Minu'
     responses = [response(number, feeds.CO2, body) for number, body in enumerate([*BAD_BODIES, cut_off])]
