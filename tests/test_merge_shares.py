@@ -70,3 +70,11 @@ def test_few_records_are_merged_into_many_stored_rows_in_bounded_shares(narrow,
     report = loading.nightly_ingest(narrow, folder, month=date(2025, 11, 1))
     assert ("co2_emissions", 2, 0, 2, len(HOURS)) in rows_of(report)
     assert max(shares) <= 2 * SHARE
+
+
+def test_shares_that_compress_well_are_not_merged_again_by_adaptive_execution(spark, shares, tmp_path):
+    body = {"hourly": {"time": TIMES, "wind_speed_100m_previous_day1": [9] * len(TIMES)}}
+    folder = write_tables(tmp_path, feed_responses=[response(1, feeds.WEATHER_VINTAGE, body, location="sea")])
+    stored = loading.ingest_weather_vintage(with_settings(spark, {"spark.sql.shuffle.partitions": 1}), folder)
+    assert rows_of(stored, "ts", "day_before_ms") == [(hour, 9) for hour in HOURS]
+    assert max(shares) <= 2 * SHARE
