@@ -78,3 +78,16 @@ def test_shares_that_compress_well_are_not_merged_again_by_adaptive_execution(sp
     stored = loading.ingest_weather_vintage(with_settings(spark, {"spark.sql.shuffle.partitions": 1}), folder)
     assert rows_of(stored, "ts", "day_before_ms") == [(hour, 9) for hour in HOURS]
     assert max(shares) <= 2 * SHARE
+
+
+def test_an_evenly_scanned_feed_of_unusable_records_is_set_aside_in_bounded_shares(narrow, tmp_path, monkeypatch):
+    monkeypatch.setattr(ingest, "ROWS_PER_SORT", SHARE, raising=False)
+    monkeypatch.setattr("gridspark.sources.responses.spread_for_parsing", lambda responses: responses)
+    records = [{"TimeUTC": time, "PriceArea": "untracked", "DayAheadPriceDKK": 800} for time in TIMES]
+    landed = [response(1, feeds.QUARTER_HOUR_PRICES, {"records": records})] * 2
+    folder = write_tables(tmp_path / "snapshot", price_areas=ZONES, feed_responses=landed)
+    loading.nightly_ingest(narrow, folder, month=date(2025, 11, 1), warehouse_dir=tmp_path / "warehouse")
+    set_aside = narrow.read.parquet(f"{tmp_path}/warehouse/rejected/spot_prices/*")
+    sizes = [size for _, size in set_aside.select(F.input_file_name().alias("f")).groupBy("f").count().collect()]
+    assert sum(sizes) == len(TIMES)
+    assert max(sizes) <= 2 * SHARE
