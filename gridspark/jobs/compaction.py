@@ -22,20 +22,33 @@ def first_unsettled_month(as_of: datetime) -> date:
     return month_of(as_of - SETTLED_AFTER)
 
 
-def compact_history(warehouse: Warehouse, as_of: datetime, tables: Sequence[Table] = MARKET_TABLES) -> int:
-    """Compact the settled months that are not compact yet, and return how many those were."""
+def import_compacted(
+    warehouse: Warehouse, as_of: datetime, tables: Sequence[Table] = MARKET_TABLES
+) -> dict[str, list[date]]:
+    """Copy in the tables that the warehouse lacks with their settled months compact, and list those by table."""
+    unsettled, missing = first_unsettled_month(as_of), [table for table in tables if not warehouse.holds(table)]
+    run_together(warehouse.spark, [partial(warehouse.adopt, table, unsettled) for table in missing])
+    return {table.name: warehouse.partitions(table, Period(end=midnight(unsettled))) for table in missing}
+
+
+def compact_history(
+    warehouse: Warehouse,
+    as_of: datetime,
+    tables: Sequence[Table] = MARKET_TABLES,
+    imported: dict[str, list[date]] | None = None,
+) -> int:
+    """Compact the settled months that are not compact yet, and return how many those were.
+
+    ``imported`` is what ``import_compacted`` returned earlier in the same run; those months count too, once each.
+    """
     settled = Period(end=midnight(first_unsettled_month(as_of)))
 
     def compact(table: Table) -> int:
         warehouse.adopt(table)
-        due = [
-            table.partition_span(month)
-            for month in warehouse.partitions(table, settled)
-            if not warehouse.is_compact(table, month)
-        ]
+        due = [month for month in warehouse.partitions(table, settled) if not warehouse.is_compact(table, month)]
         if due:
-            warehouse.rewrite(table, due, lambda rows: rows, compact=True)
-        return len(due)
+            warehouse.rewrite(table, [*map(table.partition_span, due)], lambda rows: rows, compact=True)
+        return len({*due, *(imported or {}).get(table.name, ())})
 
     return sum(run_together(warehouse.spark, [partial(compact, table) for table in tables]))
 

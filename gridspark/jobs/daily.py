@@ -41,7 +41,8 @@ def run_daily_cycle(warehouse: Warehouse, day: date, morning_only: bool = False)
 
     Each load applies the responses fetched before its run time that are not applied yet, however late
     they landed. A step is logged after it has finished and can be repeated safely, so a rerun after a
-    stop picks up where that one ended.
+    stop picks up where that one ended. Market tables that are still only in the snapshot are compacted as
+    they are copied in, so their history is written once.
     """
 
     def log_of_day() -> DataFrame:
@@ -51,7 +52,10 @@ def run_daily_cycle(warehouse: Warehouse, day: date, morning_only: bool = False)
         line = (day, step.stage, step.name, step.action(), step.unit)
         warehouse.append(CYCLE_LOG, report_frame(warehouse.spark, [line], CYCLE_LOG.schema))
 
-    steps = _morning_steps(warehouse, day) + ([] if morning_only else _evening_steps(warehouse, day))
+    steps = _morning_steps(warehouse, day)
+    if not morning_only:
+        imported = compaction.import_compacted(warehouse, local_instant(day, EVENING_RUN))
+        steps += _evening_steps(warehouse, day, imported)
     done = {row.step for row in log_of_day().select("step").collect()}
     for stage in sorted({step.stage for step in steps}):
         due = [step for step in steps if step.stage == stage and step.name not in done]
@@ -73,7 +77,7 @@ def _morning_steps(warehouse: Warehouse, day: date) -> list[Step]:
     ]
 
 
-def _evening_steps(warehouse: Warehouse, day: date) -> list[Step]:
+def _evening_steps(warehouse: Warehouse, day: date, imported: dict[str, list[date]]) -> list[Step]:
     now, tomorrow = local_instant(day, EVENING_RUN), day + DAY
     load = partial(catch_up.load_new_responses, warehouse, MARKET_FEEDS, fetched_before=now)
     brief = partial(briefings.queue_evening_messages, warehouse, tomorrow, tomorrow)
@@ -82,5 +86,5 @@ def _evening_steps(warehouse: Warehouse, day: date) -> list[Step]:
         Step(3, "nightly_load", "rows upserted", load),
         Step(4, "rollup_refresh", "rollups", partial(catch_up.repair_rollups, warehouse)),
         Step(4, "evening_briefing", "messages", lambda: brief().count()),
-        Step(5, "compaction", "months", partial(compaction.compact_history, warehouse, now)),
+        Step(5, "compaction", "months", partial(compaction.compact_history, warehouse, now, imported=imported)),
     ]

@@ -13,7 +13,7 @@ from gridspark.sources.tables import (
     PRODUCTION_FORECASTS,
     WEATHER_FORECASTS,
 )
-from gridspark.sources.warehouse import Warehouse
+from gridspark.sources.warehouse import Warehouse, _write
 from tests.support import (
     Stopped,
     assert_same_table,
@@ -115,3 +115,26 @@ def test_days_stay_due_until_their_rollups_are_repaired(warehouse_with):
         assert catch_up.load_new_responses(warehouse, [feeds.CO2_FEED], utc("2025-11-17")) == 1
     assert [catch_up.repair_rollups(warehouse) for _ in range(2)] == [1, 0]
     assert rows_of(warehouse.read(CO2_DAILY.table), "avg_co2") == [(7,), (7,)]
+
+
+def test_a_first_cycle_writes_settled_history_once_unless_a_load_revises_it(warehouse_with, monkeypatch):
+    written = []
+    warehouse = warehouse_with(
+        price_areas=[("Z", "west", "sea", "east")],
+        co2_emissions=[(utc(f"2025-{month}-01"), "Z", 1.0, LOADED) for month in ("08", "09", "11")],
+        feed_responses=[co2_response(1, "09-01", 9, "2025-11-16T10:00")],
+    )
+
+    def write(table, rows, *given, **named):
+        if table is CO2_EMISSIONS:
+            written.extend(ts.month for (ts,) in rows_of(rows, "ts"))
+        _write(table, rows, *given, **named)
+
+    nothing = warehouse.spark.range(0)
+    monkeypatch.setattr("gridspark.sources.warehouse._write", write)
+    monkeypatch.setattr(daily, "_morning_steps", lambda *_: [])
+    monkeypatch.setattr(briefings, "queue_evening_messages", lambda *_: nothing)
+    assert dict(rows_of(daily.run_daily_cycle(warehouse, SUNDAY), "step", "items"))["compaction"] == 2
+    assert [value for _, value in rows_of(warehouse.read(CO2_EMISSIONS), "ts", "co2_g_per_kwh")] == [1, 9, 1]
+    assert [warehouse.is_compact(CO2_EMISSIONS, date(2025, month, 1)) for month in (8, 9, 11)] == [True, True, False]
+    assert written.count(8) == written.count(11) == 1

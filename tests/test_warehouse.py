@@ -154,3 +154,13 @@ def test_compaction_sorts_a_bounded_number_of_rows_in_each_task(warehouse_with,
     zones = [pq.read_table(file)["price_area"].to_pylist() for file in files]
     assert max(map(len, zones)) <= 200
     assert [zone for in_file in zones for zone in in_file] == [zone for _, zone, *_ in rows]
+
+
+def test_a_stopped_compacting_import_is_finished_by_the_next_job(spark, warehouse_with, monkeypatch):
+    warehouse = warehouse_with(spot_prices=PRICES)
+    monkeypatch.setattr(warehouse, "_overwrite", stop)
+    with pytest.raises(Stopped):
+        compaction.import_compacted(warehouse, NOW, [SPOT_PRICES])
+    restarted = Warehouse(spark, warehouse.root)
+    assert rows_of(restarted.read(SPOT_PRICES)) == sorted(PRICES)
+    assert [restarted.is_compact(SPOT_PRICES, date(2025, month, 1)) for month in (8, 9, 10)] == [True, True, False]
